@@ -3,9 +3,14 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+import tillhouse
+
+# The few functions that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(tillhouse)
+
 # Results depend on the first: the bank's timestamps mean UTC. The rest let Spark split a hot join key.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
