@@ -6,12 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.facts import Facts, counted, summed, with_customer_name
-from tillhouse.functions.calendar import age_group_by_year, day_of, days_until, each_month, month_start, months_crossed
+from tillhouse.functions.calendar import (
+    age_group_by_year,
+    day_of,
+    days_until,
+    each_month,
+    moment_literal,
+    month_start,
+    months_crossed,
+    whole_days_between,
+)
 from tillhouse.functions.columns import first_match, grade
 from tillhouse.functions.money import amount_if, or_zero, percent, ratio
 from tillhouse.operators.quantiles import ntile
 from tillhouse.session import map_concurrently
-from tillhouse.workspace import materialize_counted
+from tillhouse.workspace import materialize_counted, materialize_measured
 
 # The idle days from which a customer has each churn tier and base score.
 CHURN_TIERS = {45: "Medium", 90: "High", 180: "Critical"}
@@ -107,6 +116,23 @@ def rfm_measures(facts: Facts, as_of: date) -> DataFrame:
     )
 
 
+def rfm_until_latest(facts: Facts, latest: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialized `rfm_measures` and their number, with recency in whole 24-hour periods up to a moment.
+
+    That moment is the latest of the facts unless `latest` names another.
+    """
+    totals = facts.totals("customer_id").select("customer_id", "last_txn_at", "txn_count", "total_volume")
+    totals, found = materialize_measured(totals, customers=F.count("*"), micros=F.unix_micros(F.max("last_txn_at")))
+    until = moment_literal(found["micros"]) if latest is None else latest
+    measures = totals.select(
+        "customer_id",
+        whole_days_between("last_txn_at", until).alias("recency_days"),
+        F.col("txn_count").alias("frequency"),
+        F.col("total_volume").alias("monetary"),
+    )
+    return measures, found["customers"]
+
+
 def rfm_segments(facts: Facts, as_of: date) -> DataFrame:
     """Quintile scores of recency, frequency and monetary value, 5 being best, and the segment they make."""
     measures, customer_count = materialize_counted(rfm_measures(facts, as_of))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.facts import Facts, summed
-from tillhouse.functions.calendar import each_month, is_weekend, month_name, month_start
+from tillhouse.functions.calendar import is_weekend, month_name, month_start
 from tillhouse.functions.money import MONEY_TOTAL, amount_if, amount_of_type, growth_pct, or_zero, ratio, total
+from tillhouse.operators.series import fill_month_gaps
 
 
 def headline(facts: Facts) -> DataFrame:
@@ -75,17 +76,6 @@ def monthly_trend(facts: Facts, *, by_calendar: bool = False) -> DataFrame:
     )
 
 
-def fill_month_gaps(monthly: DataFrame, *keys: str) -> DataFrame:
-    """Repeat each series' row into the months that are missing after it, marking those as `is_gap`."""
-    next_listed = F.lead("month_start").over(Window.partitionBy(*keys).orderBy("month_start"))
-    return (
-        monthly.withColumn("_until", F.coalesce(F.add_months(next_listed, -1), "month_start"))
-        .withColumn("_month", each_month("month_start", "_until"))
-        .withColumns({"is_gap": F.col("_month") > F.col("month_start"), "month_start": F.col("_month")})
-        .drop("_until", "_month")
-    )
-
-
 def growth_rates(facts: Facts, loans: DataFrame) -> DataFrame:
     """Month-on-month growth of deposits and new lending, and year-on-year growth of active customers."""
     lending = loans.groupBy(month_start("start_date").alias("month_start")).agg(

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import within_days
 from tillhouse.functions.columns import ColumnLike
 from tillhouse.functions.money import ratio, total
 from tillhouse.functions.risk import z_score
@@ -15,6 +17,9 @@ from tillhouse.sources.folders import BankTables
 
 ACCOUNT_COLUMNS = ("account_id", "customer_id", "branch_id", "account_type")
 
+# The column by which stored tables of transactions are partitioned.
+YEAR_PARTITION = "txn_year"
+
 # Below this, a count times a sum of squared amounts fits decimal(38,4).
 _EXACT_SQUARES_LIMIT = 1e33
 
@@ -57,6 +62,20 @@ class Facts:
         """Narrow by a condition on transaction columns."""
         return replace(self, transactions=self.transactions.where(condition))
 
+    def between(self, first_day: date | None, last_day: date | None) -> Self:
+        """Narrow to whole days; None leaves that end open. Of a stored table, only those years are read."""
+        if first_day is None and last_day is None:
+            return self
+        first_day, last_day = first_day or date.min, last_day or date.max
+        in_period = within_days("transaction_date", first_day, last_day)
+        if YEAR_PARTITION in self.transactions.columns:
+            in_period &= F.col(YEAR_PARTITION).between(first_day.year, last_day.year)
+        return self.where(in_period)
+
+    def with_columns(self, **columns: Column) -> Self:
+        """Derive further transaction columns."""
+        return replace(self, transactions=self.transactions.withColumns(columns))
+
     def on_accounts(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         """Narrow by a filter or semi-join on the account's columns."""
         if self.accounts is None:
@@ -70,7 +89,7 @@ class Facts:
         return self.transactions.join(self.accounts, "account_id")
 
     def totals(self, *keys: str, **extra: Measure) -> DataFrame:
-        """Activity per combination of account columns, with any further measures.
+        """Activity per combination of account or transaction columns, with any further measures.
 
         Gives `txn_count`, `total_volume`, `avg_ticket`, `first_txn_at`, `last_txn_at`, `account_count` and
         `branch_count`; Spark computes only those that are used. Transactions are summed per account before the
@@ -84,10 +103,8 @@ class Facts:
             **extra,
         }
         first_step = [measure.per_account.alias(name) for name, measure in measures.items()]
-        if self.accounts is None:
-            per_account = self.transactions.groupBy(*ACCOUNT_COLUMNS).agg(*first_step)
-        else:
-            per_account = self.transactions.groupBy("account_id").agg(*first_step).join(self.accounts, "account_id")
+        grain = [name for name in dict.fromkeys([*ACCOUNT_COLUMNS, *keys]) if name in self.transactions.columns]
+        per_account = replace(self, transactions=self.transactions.groupBy(*grain).agg(*first_step)).rows()
         second_step = [measure.merge(name).alias(name) for name, measure in measures.items()]
         return (
             per_account.groupBy(*keys)

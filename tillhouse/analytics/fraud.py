@@ -11,13 +11,24 @@ from tillhouse.functions.risk import is_after_hours, is_near_limit, leading_digi
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import attach_summary
 from tillhouse.operators.windows import with_trailing
+from tillhouse.sources.frames import union_all
 from tillhouse.workspace import materialize
 
 TIME_ORDER = ("transaction_date", "transaction_id")
 
+# A burst is at least so many transactions that move more than so much.
+BURST_COUNT = 5
+BURST_VOLUME = 50_000
+
+# So many amounts just under the reporting limit on one day look like one amount split up.
+STRUCTURING_COUNT = 3
+
+# A transfer of at least this amount ties its two accounts together.
+RING_LINK_AMOUNT = 9_000
+
 
 def velocity(
-    facts: Facts, customers: DataFrame, *, run_length: int = 5, min_volume: int = 50_000, limit: int = 100
+    facts: Facts, customers: DataFrame, *, run_length: int = BURST_COUNT, min_volume: int = BURST_VOLUME, limit: int = 100
 ) -> DataFrame:
     """The heaviest runs of consecutive transactions by one customer, each named by its last transaction."""
 
@@ -43,18 +54,21 @@ def velocity(
     )
 
 
-def structuring(facts: Facts, customers: DataFrame, *, min_count: int = 3) -> DataFrame:
+def structuring(facts: Facts, customers: DataFrame, *, min_count: int = STRUCTURING_COUNT) -> DataFrame:
     """Days on which a customer made several transactions just under the reporting limit."""
-    days = (
+    return with_customer_name(_structured_days(facts, min_count), customers).select(
+        "customer_id", "customer_name", "txn_day", "near_count", "near_volume", F.lit("High").alias("risk_tier")
+    )
+
+
+def _structured_days(facts: Facts, min_count: int) -> DataFrame:
+    return (
         facts.where(is_near_limit("amount"))
         .rows()
         .groupBy("customer_id", day_of("transaction_date").alias("txn_day"))
         .agg(F.count("*").alias("near_count"), total("amount").alias("near_volume"))
         .where(F.col("near_count") >= min_count)
     )
-    return with_customer_name(days, customers).select(
-        "customer_id", "customer_name", "txn_day", "near_count", "near_volume", F.lit("High").alias("risk_tier")
-    )
 
 
 def amount_outliers(
@@ -167,12 +181,11 @@ def after_hours(facts: Facts) -> DataFrame:
     )
 
 
-def rings(transactions: DataFrame, *, min_amount: int = 9_000, min_accounts: int = 3) -> DataFrame:
+def rings(transactions: DataFrame, *, min_amount: int = RING_LINK_AMOUNT, min_accounts: int = 3) -> DataFrame:
     """Groups of accounts that chains of large transfers tie together, one row per member."""
     sender, receiver = F.col("account_id"), F.col("related_account_id")
     pairs = materialize(
-        transactions.where(F.col("transaction_type") == "Transfer")
-        .where((F.col("amount") >= min_amount) & (sender != receiver))
+        transactions.where(_is_link(min_amount))
         .groupBy(F.least(sender, receiver).alias("node"), F.greatest(sender, receiver).alias("other"))
         .agg(F.count("*").alias("transfers"), F.sum("amount").alias("volume"))
     )
@@ -190,3 +203,27 @@ def rings(transactions: DataFrame, *, min_amount: int = 9_000, min_accounts: int
         .where(F.col("ring_size") >= min_accounts)
         .select(F.col("node").alias("account_id"), "ring_id", "ring_size", "ring_transfers", "ring_volume")
     )
+
+
+def _is_link(min_amount: int) -> Column:
+    to_another = F.col("account_id") != F.col("related_account_id")
+    return (F.col("transaction_type") == "Transfer") & (F.col("amount") >= min_amount) & to_another
+
+
+def in_known_patterns(facts: Facts) -> DataFrame:
+    """The `transaction_id` of facts in a structured day, a burst within one clock hour or a ring; once per pattern."""
+    timed = facts.with_columns(txn_day=day_of("transaction_date"), txn_hour=F.date_trunc("hour", "transaction_date"))
+    bursts = (
+        timed.rows()
+        .groupBy("customer_id", "txn_hour")
+        .agg(((F.count("*") >= BURST_COUNT) & (F.sum("amount") > BURST_VOLUME)).alias("is_burst"))
+        .where("is_burst")
+    )
+    patterns = [
+        (timed.where(is_near_limit("amount")), _structured_days(facts, STRUCTURING_COUNT), ["customer_id", "txn_day"]),
+        (timed, bursts, ["customer_id", "txn_hour"]),
+        (timed.where(_is_link(RING_LINK_AMOUNT)), rings(facts.transactions), ["account_id"]),
+    ]
+    return union_all(
+        suspects.rows().join(found, keys, "left_semi").select("transaction_id") for suspects, found, keys in patterns
+    )

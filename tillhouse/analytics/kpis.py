@@ -4,7 +4,6 @@ Each source is aggregated on its own and the figures are stacked, so no table mu
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import fraud
 from tillhouse.analytics.facts import Facts, summed
 from tillhouse.analytics.loans import is_defaulted, is_delinquent
+from tillhouse.domain import CHURNED_AFTER_DAYS
 from tillhouse.functions.calendar import day_of, days_until, is_weekend
 from tillhouse.functions.columns import first_match, named
 from tillhouse.functions.money import amount_if, or_zero, percent, ratio
+from tillhouse.sources.frames import union_all
 
-CHURNED_AFTER_DAYS = 90
 CONCENTRATION_BRANCHES = 5
 
 
@@ -49,7 +49,7 @@ def catalog(facts: Facts, accounts: DataFrame, loans: DataFrame, holders: DataFr
             hours, txns_per_day=ratio(F.sum("count"), F.count_distinct("day")), peak_hour_load=or_zero(F.max("count"))
         ),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def band(kpi_name: Column, value: Column) -> Column:
@@ -87,4 +87,4 @@ def scorecard(facts: Facts, loans: DataFrame, gold_quality: DataFrame, as_of: da
         _figures(fraud.customer_scores(facts), fraud_score=F.max("risk_score")),
         _figures(gold_quality, gold_quality=F.max("score")),
     ]
-    return reduce(DataFrame.unionByName, parts).withColumn("band", band(F.col("kpi_name"), F.col("kpi_value")))
+    return union_all(parts).withColumn("band", band(F.col("kpi_name"), F.col("kpi_value")))

@@ -9,6 +9,9 @@ ACCOUNT_STATUSES = ("Active", "Closed", "Suspended")
 LOAN_STATUSES = ("Active", "Paid", "Defaulted")
 CHANNELS = ("Branch", "Online", "Mobile", "ATM")
 
+# The first day of the booked history.
+HISTORY_START = date(2021, 1, 1)
+
 # The close that jobs report on unless they are given another `as_of`. No figure depends on the wall clock.
 REPORTING_DAY = date(2025, 12, 31)
 
@@ -18,5 +21,8 @@ PRIOR_EXPORT_DAY = date(2025, 9, 30)
 # The feed runs on after the close. Its freshness is judged at the start of this day.
 FEED_CHECK_DAY = date(2026, 8, 1)
 
+# A customer who has done nothing for this many days counts as lost.
+CHURNED_AFTER_DAYS = 90
+
 # Stands in for the id or key of a customer, account or branch that is not known yet.
 UNKNOWN_ID = -1

@@ -15,6 +15,11 @@ AGE_GROUPS_BY_DAYS = {0: "18-24", 24: "25-35", 35: "36-50", 50: "51+", 150: None
 AGE_GROUPS_BY_YEAR = {float("-inf"): "18-24", 25: "25-35", 36: "36-50", 51: "51+"}
 
 
+def moment_literal(micros: int | None) -> Column:
+    """A timestamp that was collected as `unix_micros`, and so never passed through Python's local time zone."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def day_of(moment: ColumnLike) -> Column:
     return as_column(moment).cast("date")
 
@@ -50,6 +55,11 @@ def is_weekend(moment: ColumnLike) -> Column:
     return F.weekday(moment) >= 5
 
 
+def within_days(moment: ColumnLike, first_day: date, last_day: date) -> Column:
+    """Whether a timestamp falls on one of the days, both included, in a form that reaches a Parquet scan."""
+    return (as_column(moment) >= first_day) & (as_column(moment) < F.date_add(F.lit(last_day), 1))
+
+
 def days_until(moment: ColumnLike, as_of: date) -> Column:
     """Calendar days from a moment's day to `as_of`; negative for a later day."""
     return F.datediff(F.lit(as_of), moment)

@@ -17,6 +17,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def each_named(columns: Mapping[str, Column]) -> Column:
+    """Generates a row for every entry of a mapping, with two columns: its name and its value."""
+    return F.explode(F.create_map(*(part for name, column in columns.items() for part in (F.lit(name), column))))
+
+
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first case whose condition holds, otherwise `default`."""
     (condition, value), *others = cases

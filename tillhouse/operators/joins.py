@@ -1,10 +1,13 @@
-"""Joins that keep every row of their left side exactly once."""
+"""Joins that never multiply the rows of their left side."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most key hashes that are broadcast: 32 MB of them.
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join an aggregate with one row per key back onto detail rows, however many rows a key has.
@@ -30,6 +33,18 @@ def with_parent_flag(rows: DataFrame, column: str, parent_ids: DataFrame, flag:
     )
 
 
+def possible_matches(history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_count: int) -> DataFrame:
+    """A part of `history` that holds all its rows with a key of `batch`, to join the batch against.
+
+    A batch counted as small enough sends the hashes of its keys to the history, which is then scanned but never
+    shuffled. A larger batch is joined with the whole history.
+    """
+    if batch_count > MAX_BROADCAST_HASHES:
+        return history
+    wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
+    return history.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, name: str) -> DataFrame:
     """Add the struct `name`: the key's last version dated on or before the row's `day`, null if none is.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.domain import ACCOUNT_STATUSES, ACCOUNT_TYPES, LOAN_STATUSES, TRANSACTION_TYPES
 from tillhouse.functions.parsing import is_email
 from tillhouse.operators.joins import attach_summary
+from tillhouse.sources.frames import union_all
 
 # For each table, its foreign keys and the table whose id each one names.
 FOREIGN_KEYS = {
@@ -67,7 +68,7 @@ def violations(tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
         for column, parent in FOREIGN_KEYS.get(table, {}).items():
             orphans = rows.dropna(subset=column).join(ids_of(tables[parent]).toDF(column), column, "left_anti")
             found.append(_listed(table, orphans.select(*rows.columns), F.lit(f"fk_{column}")))
-    return reduce(DataFrame.unionByName, found)
+    return union_all(found)
 
 
 def ids_of(table: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import parse_amount, parse_timestamp
 from tillhouse.quality import cleansing
 from tillhouse.quality.validation import Rules, quality_score, run_checks
+from tillhouse.sources.frames import union_all
 from tillhouse.workspace import materialize
 
 MIN_SCORES = {"bronze": 80, "silver": 95, "gold": 99}
@@ -53,7 +53,7 @@ def feed_stages(feed: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
 def feed_scores(feed: DataFrame, accounts: DataFrame, zones: Iterable[str] = tuple(MIN_SCORES)) -> DataFrame:
     """The `zone_score` of the feed's stages."""
     stages = feed_stages(feed, accounts)
-    return reduce(DataFrame.unionByName, [zone_score(zone, stages[zone], accounts) for zone in zones])
+    return union_all(zone_score(zone, stages[zone], accounts) for zone in zones)
 
 
 def require_pass(score: Row) -> None:

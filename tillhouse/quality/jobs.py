@@ -21,7 +21,7 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each rule that the landed transactions break, with its severity and the number of rows."""
     bank = BankTables(spark, data_dir)
     rules = gate.transaction_rules(bank["accounts"], as_landed=True)
-    issues = materialize(validation.issues(validation.run_checks(bank.read("transaction_feed"), rules)))
+    issues = materialize(validation.issues(validation.run_checks(bank.as_delivered("transaction_feed"), rules)))
     severities = [issue.severity for issue in issues.collect()]
     log.info("The feed has %d critical issues and %d warnings", severities.count("critical"), severities.count("warning"))
     return issues.drop("detail")
@@ -68,8 +68,8 @@ def schema_drift_check(
     `enforce`, any such column also fails the job.
     """
     bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
-    feed = bank.read("transaction_feed")
-    report = materialize(drift.schema_drift(feed, bank.read("bank_transactions").schema))
+    feed = bank.as_delivered("transaction_feed")
+    report = materialize(drift.schema_drift(feed, bank.as_delivered("bank_transactions").schema))
     drifted = sorted(column.column_name for column in report.collect() if column.is_critical)
     sighting = spark.range(1, numPartitions=1).select(
         F.lit("transaction_feed").alias("table_name"),

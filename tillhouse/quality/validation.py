@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
 from tillhouse.functions.money import or_zero, percent
+from tillhouse.sources.frames import union_all
 
 SEVERITIES = {
     "schema": "critical",
@@ -24,6 +24,16 @@ SCORE_WEIGHTS = {"completeness": 40, "uniqueness": 20, "validity": 30, "integrit
 CRITICAL_SCORE_CAP = 80
 
 
+class BrokenInvariant(RuntimeError):
+    """A job's own result fails a check that must always hold."""
+
+
+def require_none(offenders: DataFrame, problem: str) -> None:
+    """Fail, naming one of them, if there are any offending rows."""
+    if found := offenders.take(1):
+        raise BrokenInvariant(f"{problem}: {found[0]}")
+
+
 @dataclass(frozen=True)
 class Rules:
     """What a table should satisfy. A rule on a column that the table lacks is skipped.
@@ -70,7 +80,7 @@ def run_checks(rows: DataFrame, rules: Rules) -> DataFrame:
         if name in rules.parents:
             orphans = copies.join(rules.parents[name].toDF(name), name, "left_anti")
             parts.append(_stack(orphans, [_check(name, "fk", F.sum("_copies"), "values have no parent row")]))
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(parts)
 
 
 def _check(column: str, rule: str, issue_count: Column, detail: str, row_count: Column | None = None) -> Column:

@@ -1,5 +1,7 @@
 """CSV files as the core system exchanges them: UTF-8, a header row, quotes doubled inside quotes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,15 +21,15 @@ class MissingColumnsError(ValueError):
     """A source lacks columns that its declared schema requires."""
 
 
-def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file, or a folder of them, keeping every value as text; empty text becomes null.
 
-    The header must hold the declared columns, in any order, and be the same in all files. Values may hold
+    The header must hold the required columns, in any order, and be the same in all files. Values may hold
     line breaks, so a task reads whole files: deliver a large source as many files.
     """
     options = {**DIALECT, "multiLine": "true", "enforceSchema": "false"}
     header = spark.read.options(**options).csv(path).columns
-    if missing := [name for name in schema.names if name not in header]:
+    if missing := [name for name in required if name not in header]:
         raise MissingColumnsError(f"{path} lacks the required columns {', '.join(missing)}")
     return spark.read.options(**options).schema(schema_of(**dict.fromkeys(header, TEXT))).csv(path)
 

@@ -1,57 +1,45 @@
-"""Folders of plain tables: the core system's exports, and the zones of the lake."""
+"""The folder that the core system exports its tables to."""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.session import configure
 from tillhouse.sources.csv import read_csv_text, with_declared_types
 from tillhouse.sources.files import Files
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
-from tillhouse.workspace import counting
 
 log = logging.getLogger(__name__)
 
 
-class TableFolder:
-    """One table per `<name>.parquet`, or else `<name>.csv`; each is a file or a folder of files."""
+class BankTables:
+    """One source table per `<name>.parquet`, or else `<name>.csv`; each is a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, root: str):
         configure(spark)
         self.spark = spark
         self.files = Files(spark, root)
 
+    def __getitem__(self, name: str) -> DataFrame:
+        """A table with its declared columns and types: `bank["accounts"]`."""
+        schema = SOURCE_SCHEMAS[name]
+        path = self._locate(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(schema).parquet(path)
+        return with_declared_types(read_csv_text(self.spark, path, schema.names), schema).select(*schema.names)
+
     def has(self, name: str) -> bool:
         return self.files.exists(f"{name}.parquet") or self.files.exists(f"{name}.csv")
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The columns of `schema` with their declared types; without one, the table as it is stored."""
-        if self.files.exists(f"{name}.parquet"):
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(self.files.path(f"{name}.parquet"))
-        if not self.files.exists(f"{name}.csv"):
-            raise FileNotFoundError(f"{self.files.root} has no table {name}")
-        text = read_csv_text(self.spark, self.files.path(f"{name}.csv"), schema or StructType())
-        return with_declared_types(text, schema).select(*schema.names) if schema else text
-
-    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        return self.read(name, schema) if self.has(name) else small_frame(self.spark, [], schema)
-
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Overwrite a table and return its number of rows."""
-        observed, observation = counting(rows)
-        observed.write.parquet(self.files.path(f"{name}.parquet"), "overwrite", list(partition_by) or None)
-        return observation.get["row_count"]
+    def or_empty(self, name: str) -> DataFrame:
+        return self[name] if self.has(name) else small_frame(self.spark, [], SOURCE_SCHEMAS[name])
 
-
-class BankTables(TableFolder):
-    """The source tables, read against their declared schemas: `bank["accounts"]`."""
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name, SOURCE_SCHEMAS[name])
+    def as_delivered(self, name: str) -> DataFrame:
+        """A table with whatever columns its files have, for the checks that hold them against the declared ones."""
+        path = self._locate(name)
+        return self.spark.read.parquet(path) if path.endswith(".parquet") else read_csv_text(self.spark, path)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table's Parquet files as a stream, which takes up new files as they land."""
@@ -62,6 +50,12 @@ class BankTables(TableFolder):
             .parquet(self.files.path(f"{{{name}.parquet}}"))
         )
 
+    def _locate(self, name: str) -> str:
+        for file_name in (f"{name}.parquet", f"{name}.csv"):
+            if self.files.exists(file_name):
+                return self.files.path(file_name)
+        raise FileNotFoundError(f"{self.files.root} has no table {name}")
+
 
 def first_complete_source(spark: SparkSession, roots: Sequence[str], needed: Sequence[str]) -> BankTables:
     """The first of the folders that holds all the needed tables."""

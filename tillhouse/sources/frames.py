@@ -1,9 +1,11 @@
-"""Small DataFrames built without starting Python workers."""
+"""Putting DataFrames together: from a few literal rows, or from other DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,3 +16,13 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Count several tables in one Spark job."""
+    counts = (rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in tables.items())
+    return dict(union_all(counts).collect())

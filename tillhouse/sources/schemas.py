@@ -98,6 +98,11 @@ TRANSACTION_FEED = schema_of(
     channel=TEXT,
 )
 
+# The feed once its amounts and dates have been read.
+CLEAN_FEED = schema_of(
+    **{field.name: field.dataType for field in TRANSACTION_FEED} | {"amount": AMOUNT, "transaction_date": MOMENT}
+)
+
 SERVICE_REQUESTS = schema_of(
     request_id=ID,
     request_type=TEXT,

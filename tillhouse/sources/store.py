@@ -7,13 +7,16 @@ A job that stops before publishing that file has changed nothing. A store has on
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import possible_matches
 from tillhouse.session import configure, map_concurrently
 from tillhouse.sources.files import Files
 from tillhouse.sources.frames import small_frame
@@ -26,30 +29,30 @@ class Change:
 
     table: str
     rows: DataFrame
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     replaces_all: bool = False
     replaces_partitions: frozenset[str] = frozenset()
 
     def replaces(self, folder: str) -> bool:
-        return self.replaces_all or not self.replaces_partitions.isdisjoint(folder.split("/"))
+        return self.replaces_all or folder.rpartition("/")[2] in self.replaces_partitions
 
 
-def appending(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Change:
+def appending(table: str, rows: DataFrame, partition_by: str | None = None) -> Change:
     return Change(table, rows, partition_by)
 
 
-def replacing(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Change:
+def replacing(table: str, rows: DataFrame, partition_by: str | None = None) -> Change:
     return Change(table, rows, partition_by, replaces_all=True)
 
 
-def rewriting(table: str, rows: DataFrame, partition_by: Sequence[str], values: Iterable[int]) -> Change:
-    """Put `rows` in place of the partitions whose first partition column has one of `values`."""
-    replaced = frozenset(f"{partition_by[0]}={value}" for value in values)
+def rewriting(table: str, rows: DataFrame, partition_by: str, values: Iterable[int]) -> Change:
+    """Put `rows` in place of the partitions that have one of `values`."""
+    replaced = frozenset(f"{partition_by}={value}" for value in values)
     return Change(table, rows, partition_by, replaces_partitions=replaced)
 
 
 def partition_values(rows: DataFrame, column: str) -> list[int]:
-    """The values of a partition column in `rows`: years, months or buckets, and so always few."""
+    """The values of a partition column in `rows`: years, months, days or buckets, and so always few."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
@@ -63,67 +66,105 @@ class TableStore:
         versions = self.files.matching("_versions/*.json")
         empty = {"version": 0, "tables": {}, "marks": {}}
         self._state = json.loads(self.files.read_text(versions[-1])) if versions else empty
+        self._in_transaction = False
 
-    @property
-    def version(self) -> int:
-        return self._state["version"]
+    def has(self, table: str) -> bool:
+        return table in self._state["tables"]
 
     def mark(self, name: str, default: int) -> int:
-        """A counter committed with the tables, such as the last batch of a stream or the last key issued."""
+        """A counter committed with the tables, such as the last batch of a stream."""
         return self._state["marks"].get(name, default)
 
-    def has(self, table: str) -> bool:
-        return table in self._state["tables"]
+    def rows_written(self, table: str) -> int:
+        """How many rows were ever written to a table. It only grows, so keys above it were never issued."""
+        return self._state["tables"][table]["rows_written"] if self.has(table) else 0
 
-    def read(self, table: str, *, after_version: int = 0) -> DataFrame:
-        """The table as it is now, unaffected by later commits; or only the part written after a version."""
-        entry = self._state["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        paths = [self.files.path(name) for name, version in entry["folders"].items() if version > after_version]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.files.path(table))
-        return reader.parquet(*paths).select(*schema.names)
+    def partitions(self, table: str) -> set[int]:
+        """The values that a partitioned table's partition column takes."""
+        return {int(folder.rpartition("=")[2]) for folder in self._state["tables"][table]["folders"]}
+
+    def read(self, table: str) -> DataFrame:
+        """The table as it is now, unaffected by later commits."""
+        return self._read(table, "folders")
+
+    def last_written(self, table: str) -> DataFrame:
+        """The rows that the table's latest change wrote."""
+        return self._read(table, "last_written")
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         return self.read(table) if self.has(table) else small_frame(self.spark, [], schema)
 
-    def absent(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys the table doesn't hold yet."""
-        return rows.join(self.read(table), list(keys), "left_anti") if self.has(table) else rows
+    def absent(self, table: str, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+        """The rows whose keys the table doesn't hold yet. Knowing that they are few spares the table a shuffle."""
+        if not self.has(table):
+            return rows
+        stored = self.read(table) if row_count is None else possible_matches(self.read(table), rows, keys, row_count)
+        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
-    def upserting(self, table: str, rows: DataFrame, keys: Sequence[str], partition_column: str) -> Change:
+    def upserting(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: str) -> Change:
         """Insert or update by key, rewriting only the partitions touched. A key never changes partition.
 
         `rows` is read several times, so materialize it if it is costly to compute.
         """
         if not self.has(table):
-            return appending(table, rows, [partition_column])
-        touched = partition_values(rows, partition_column)
-        kept = self.read(table).where(F.col(partition_column).isin(touched)).join(rows, list(keys), "left_anti")
-        return rewriting(table, rows.unionByName(kept), [partition_column], touched)
+            return appending(table, rows, partition_by)
+        touched = partition_values(rows, partition_by)
+        kept = self.read(table).where(F.col(partition_by).isin(touched)).join(rows, list(keys), "left_anti")
+        return rewriting(table, rows.unionByName(kept), partition_by, touched)
 
     def commit(self, *changes: Change, marks: Mapping[str, int] | None = None) -> list[int]:
-        """Write the changes, then make them all visible at once. Returns the rows that each wrote."""
-        written = map_concurrently(self.spark, self._write, changes)
-        version = self.version + 1
-        tables = dict(self._state["tables"])
-        for change, (folders, _) in zip(changes, written, strict=True):
-            stored = tables.get(change.table, {}).get("folders", {})
-            kept = {folder: since for folder, since in stored.items() if not change.replaces(folder)}
-            tables[change.table] = {
-                "schema": change.rows.schema.jsonValue(),
-                "folders": kept | dict.fromkeys(folders, version),
-            }
-        state = {"version": version, "tables": tables, "marks": {**self._state["marks"], **(marks or {})}}
-        self.files.publish_text(f"_versions/{version:012d}.json", json.dumps(state))
-        self._state = state
+        """Write the changes side by side, then make them all visible at once. Returns the rows that each wrote."""
+        with self.transaction():
+            written = map_concurrently(self.spark, self._write, changes)
+            for change, (folders, row_count) in zip(changes, written, strict=True):
+                stored = self._state["tables"].get(change.table, {}).get("folders", [])
+                self._state["tables"][change.table] = {
+                    "schema": change.rows.schema.jsonValue(),
+                    "folders": [folder for folder in stored if not change.replaces(folder)] + folders,
+                    "last_written": folders,
+                    "rows_written": self.rows_written(change.table) + row_count,
+                }
+            self._state["marks"].update(marks or {})
         return [row_count for _, row_count in written]
 
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Join the enclosed commits into one. They can be read back and checked; an error discards them all."""
+        if self._in_transaction:
+            yield
+            return
+        before, self._in_transaction = deepcopy(self._state), True
+        try:
+            yield
+            self._state["version"] += 1
+            self.files.publish_text(f"_versions/{self._state['version']:012d}.json", json.dumps(self._state))
+        except BaseException:
+            self._state = before
+            raise
+        finally:
+            self._in_transaction = False
+
+    def superseded(self, table: str) -> list[str]:
+        """The folders of replaced rows and of stopped writes. No job deletes them; that is left to their owner."""
+        live = set(self._state["tables"][table]["folders"])
+        holding_files = {
+            name.rpartition("/")[0] for depth in ("*", "*/*") for name in self.files.matching(f"{table}/{depth}/part-*")
+        }
+        return [self.files.path(folder) for folder in sorted(holding_files - live)]
+
+    def _read(self, table: str, part: str) -> DataFrame:
+        entry = self._state["tables"][table]
+        schema = StructType.fromJson(entry["schema"])
+        if not entry[part]:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.files.path(table))
+        return reader.parquet(*map(self.files.path, entry[part])).select(*schema.names)
+
     def _write(self, change: Change) -> tuple[list[str], int]:
-        load = f"{change.table}/load_id=v{self.version + 1}-{uuid.uuid4().hex}"
+        load = f"{change.table}/load_id=v{self._state['version'] + 1}-{uuid.uuid4().hex}"
         observed, observation = counting(change.rows)
-        observed.write.parquet(self.files.path(load), partitionBy=list(change.partition_by) or None)
+        observed.write.parquet(self.files.path(load), partitionBy=change.partition_by)
         row_count = observation.get["row_count"]
-        pattern = "/".join([load, *(f"{column}=*" for column in change.partition_by)])
-        return (self.files.matching(pattern) if row_count else []), row_count
+        if not row_count:
+            return [], 0
+        return (self.files.matching(f"{load}/{change.partition_by}=*") if change.partition_by else [load]), row_count

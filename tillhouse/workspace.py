@@ -3,9 +3,11 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import named
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,13 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("row_count")), observation
 
 
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize `rows` and take aggregates over all of them in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(aggregates))), observation.get
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize `rows` and count them in the same pass."""
-    observed, observation = counting(rows)
-    return materialize(observed), observation.get["row_count"]
+    materialized, measures = materialize_measured(rows, row_count=F.count("*"))
+    return materialized, measures["row_count"]
