@@ -20,18 +20,21 @@ from tillhouse.sources.schemas import ETL_STEP_LOG, schema_of
 log = logging.getLogger(__name__)
 
 LOG_FOLDER = "step_log"
-LOG_SCHEMA = StructType([*ETL_STEP_LOG, *schema_of(rows_in=LongType(), elapsed_seconds=DoubleType())])
+LOG_SCHEMA = StructType(
+    [*ETL_STEP_LOG, *schema_of(rows_in=LongType(), issue_count=LongType(), elapsed_seconds=DoubleType())]
+)
 
 
 @dataclass
 class Step:
-    """One step of a run. The step's code fills in the row counts and the quality score."""
+    """One step of a run. The step's code fills in the row counts and what it found of the data's quality."""
 
     step_name: str
     status: str = "RUNNING"
     rows_in: int | None = None
     rows_processed: int | None = None
     dq_score: float | None = None
+    issue_count: int | None = None
     error_message: str | None = None
     elapsed_seconds: float | None = None
 
