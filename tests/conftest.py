@@ -7,13 +7,15 @@ from tests.support.awkward_bank import awkward_tables
 from tests.support.tables import write_bank
 from tillhouse.operators.slices import TASK_ROWS_SETTING
 from tillhouse.session import build_session
+from tillhouse.sources.store import TableStore
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
@@ -44,6 +46,17 @@ def small_tasks(settings):
     settings({TASK_ROWS_SETTING: 25})
 
 
+@pytest.fixture
+def store_dir(tmp_path):
+    return str(tmp_path / "store")
+
+
+@pytest.fixture
+def stored(spark, store_dir):
+    """Read a table of `store_dir` as a reader outside the job would find it."""
+    return lambda table: TableStore(spark, store_dir).read(table)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

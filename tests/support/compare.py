@@ -53,6 +53,8 @@ def _order(row):
 
 
 def _same(ours, theirs):
+    if isinstance(ours, list) and isinstance(theirs, list):
+        return len(ours) == len(theirs) and all(map(_same, ours, theirs))
     if isinstance(ours, float) and theirs is not None:
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9)
     return ours == theirs

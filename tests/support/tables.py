@@ -1,5 +1,6 @@
 """Source rows with harmless defaults, and folders of source tables made of them. All content is made up."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -40,6 +41,22 @@ def write_bank(folder, **tables):
     return str(folder)
 
 
+def land_file(folder, name, rows):
+    """Add one more file to a table that is a folder of files, stamped later than those before it."""
+    table_dir = Path(folder) / f"{name}.parquet"
+    table_dir.mkdir(parents=True, exist_ok=True)
+    number = len(list(table_dir.iterdir()))
+    path = table_dir / f"part-{number}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    os.utime(path, (1_700_000_000 + number, 1_700_000_000 + number))
+
+
+def copy_tables(source, folder, *names):
+    for name in names:
+        land_file(folder, name, read_rows(source, name))
+    return str(folder)
+
+
 def read_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 

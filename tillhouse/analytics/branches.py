@@ -8,7 +8,7 @@ from tillhouse.functions.calendar import day_of
 from tillhouse.functions.columns import grade
 from tillhouse.functions.money import MONEY_TOTAL, or_zero, percent, ratio, total
 from tillhouse.functions.risk import z_score
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 
 # The absolute z-score from which a day's volume has each severity.
 ANOMALY_SEVERITIES = {2: "Medium", 3: "High", 4: "Critical"}
@@ -162,7 +162,7 @@ def wallet_share(facts: Facts) -> DataFrame:
     """The fraction of a branch's volume that each of its customers brings."""
     per_customer = facts.totals("branch_id", "customer_id").withColumnRenamed("total_volume", "customer_volume")
     per_branch = per_customer.groupBy("branch_id").agg(total("customer_volume").alias("branch_volume"))
-    return attach_summary(per_customer, per_branch, ["branch_id"]).select(
+    return look_up(per_customer, per_branch, ["branch_id"]).select(
         "branch_id",
         "customer_id",
         "customer_volume",

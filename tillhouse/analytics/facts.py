@@ -8,11 +8,10 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import within_days
 from tillhouse.functions.columns import ColumnLike
 from tillhouse.functions.money import ratio, total
 from tillhouse.functions.risk import z_score
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.sources.folders import BankTables
 
 ACCOUNT_COLUMNS = ("account_id", "customer_id", "branch_id", "account_type")
@@ -64,13 +63,13 @@ class Facts:
 
     def between(self, first_day: date | None, last_day: date | None) -> Self:
         """Narrow to whole days; None leaves that end open. Of a stored table, only those years are read."""
-        if first_day is None and last_day is None:
-            return self
-        first_day, last_day = first_day or date.min, last_day or date.max
-        in_period = within_days("transaction_date", first_day, last_day)
-        if YEAR_PARTITION in self.transactions.columns:
-            in_period &= F.col(YEAR_PARTITION).between(first_day.year, last_day.year)
-        return self.where(in_period)
+        facts, moment = self, F.col("transaction_date")
+        year = F.col(YEAR_PARTITION) if YEAR_PARTITION in self.transactions.columns else F.year(moment)
+        if first_day:
+            facts = facts.where((moment >= first_day) & (year >= first_day.year))
+        if last_day:
+            facts = facts.where((moment < F.date_add(F.lit(last_day), 1)) & (year <= last_day.year))
+        return facts
 
     def with_columns(self, **columns: Column) -> Self:
         """Derive further transaction columns."""
@@ -138,7 +137,7 @@ class Facts:
         """`rows` with the customer's `txn_count`, `avg_ticket` and `std_ticket`, and the fact's `amount_z`."""
         profiles = self.amount_profiles().select("customer_id", "txn_count", "avg_ticket", "std_ticket")
         # The profile rides on the account, so the transactions themselves go through one join only.
-        profiled = self.on_accounts(lambda accounts: attach_summary(accounts, profiles, ["customer_id"]))
+        profiled = self.on_accounts(lambda accounts: look_up(accounts, profiles, ["customer_id"]))
         return profiled.rows().withColumn("amount_z", z_score("amount", "avg_ticket", "std_ticket"))
 
 

@@ -9,7 +9,7 @@ from tillhouse.functions.columns import grade
 from tillhouse.functions.money import amount_if, ratio, to_cents, total
 from tillhouse.functions.risk import is_after_hours, is_near_limit, leading_digit, rule_score, z_score
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.windows import with_trailing
 from tillhouse.sources.frames import union_all
 from tillhouse.workspace import materialize
@@ -199,7 +199,7 @@ def rings(transactions: DataFrame, *, min_amount: int = RING_LINK_AMOUNT, min_ac
         total("volume").alias("ring_volume"),
     )
     return (
-        attach_summary(members, summary, ["component"])
+        look_up(members, summary, ["component"])
         .where(F.col("ring_size") >= min_accounts)
         .select(F.col("node").alias("account_id"), "ring_id", "ring_size", "ring_transfers", "ring_volume")
     )

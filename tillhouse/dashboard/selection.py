@@ -14,7 +14,7 @@ from tillhouse.domain import REPORTING_DAY
 from tillhouse.functions.calendar import age_group_by_days
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class Selection:
     """The facts that a tab shows. Bounds are included, and a filter left at None lets everything through."""
 

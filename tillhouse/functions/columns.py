@@ -43,6 +43,11 @@ def clamp(value: ColumnLike, low: object, high: object) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def random_fraction(*columns: ColumnLike) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the columns, so every run draws the same."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold on a row."""
     return sum((condition.cast("int") for condition in conditions), F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import first_match
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.parsing import parse_amount
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.sources.store import TableStore, appending, replacing
 from tillhouse.workspace import materialize
 
@@ -18,7 +18,7 @@ def with_verdicts(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     joined = feed.join(accounts.select("account_id", "status"), "account_id", "left")
     judged = materialize(joined.select(*feed.columns, verdict.alias("verdict")))
     rejected = judged.where(F.col("verdict") != "accepted").groupBy("source_file").count()
-    return attach_summary(judged, rejected, ["source_file"]).select(
+    return look_up(judged, rejected, ["source_file"]).select(
         *judged.columns, F.col("count").isNull().alias("batch_accepted"), or_zero("count").alias("batch_rejections")
     )
 

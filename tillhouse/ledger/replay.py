@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.slices import rows_per_task
 from tillhouse.operators.windows import with_position
 from tillhouse.sources.store import TableStore, appending, replacing
@@ -57,7 +57,7 @@ def net_changes(moves: DataFrame) -> DataFrame:
 def _with_circles(moves: DataFrame) -> DataFrame:
     payers = moves.select(F.col("payer").alias("payee")).distinct()
     links = moves.select("payer", "payee").distinct().join(payers, "payee", "left_semi")
-    circles = attach_summary(moves, connected_components(links).toDF("payer", "circle"), ["payer"])
+    circles = look_up(moves, connected_components(links).toDF("payer", "circle"), ["payer"])
     return materialize(circles.withColumn("circle", F.coalesce("circle", "payer")))
 
 

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import random_fraction
 from tillhouse.models.features import as_numbers
 
 SEED = 42
@@ -64,10 +65,10 @@ def grow(rows: DataFrame, id_column: str, features: Sequence[str], row_count: in
     """One scan draws a pool with enough rows for all trees; every tree then draws its own sample from the pool."""
     pool_rows = min(row_count, OVERDRAW * SAMPLE_ROWS * TREE_COUNT)
     samples = (
-        rows.where(_draw(id_column) < pool_rows / row_count)
+        rows.where(random_fraction(id_column) <= pool_rows / row_count)
         .select(id_column, as_numbers(rows, features).alias("point"))
         .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(TREE_COUNT))))
-        .withColumn("draw", _draw(id_column, "tree"))
+        .withColumn("draw", random_fraction(id_column, "tree"))
         .where(F.col("draw") < OVERDRAW * SAMPLE_ROWS / pool_rows)
     )
     tree_schema = "tree int, split_features array<long>, thresholds array<double>, path_lengths array<double>"
@@ -76,11 +77,6 @@ def grow(rows: DataFrame, id_column: str, features: Sequence[str], row_count: in
     return Forest(features, min(row_count, SAMPLE_ROWS), **arrays)
 
 
-def _draw(*columns: str) -> Column:
-    """A number from 0 to 1 that looks random and depends only on the columns."""
-    return F.xxhash64(F.lit(SEED), *columns) / 2.0**64 + 0.5
-
-
 def _grow_tree(sample: pd.DataFrame) -> pd.DataFrame:
     tree = int(sample["tree"].iloc[0])
     chance = np.random.default_rng([SEED, tree])

@@ -7,7 +7,7 @@ from tillhouse.analytics.facts import Facts
 from tillhouse.analytics.fraud import TIME_ORDER
 from tillhouse.domain import TRANSACTION_TYPES
 from tillhouse.functions.columns import grade
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.windows import with_trailing
 from tillhouse.workspace import materialize
 
@@ -36,7 +36,7 @@ def score_steps(facts: Facts, max_probability: float = 0.001) -> DataFrame:
     rows = facts.rows().select("customer_id", *TIME_ORDER, "amount", step_kind().alias("step"))
     steps = with_trailing(rows, ["customer_id"], TIME_ORDER, 1, looking_back, facts.transactions.count())
     steps = materialize(steps.dropna(subset="previous_step"))
-    return attach_summary(steps, _step_probabilities(steps), ["customer_id", "previous_step", "step"]).select(
+    return look_up(steps, _step_probabilities(steps), ["customer_id", "previous_step", "step"]).select(
         "transaction_id",
         "customer_id",
         "transaction_date",

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.operators.slices import rows_per_task
 from tillhouse.workspace import materialize, materialize_counted
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # What is left has been counted and fits one task, which saves the long tail of nearly empty passes.
     labels = edges.groupBy(F.lit(True)).applyInPandas(_label_remainder, "node long, component long")
     for leaders in reversed(merges):
-        labels = attach_summary(leaders, labels.withColumnRenamed("node", "leader"), ["leader"]).select(
+        labels = look_up(leaders, labels.withColumnRenamed("node", "leader"), ["leader"]).select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return labels
@@ -49,11 +49,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
-    half_moved = attach_summary(edges, leaders, ["node"]).select(
+    half_moved = look_up(edges, leaders, ["node"]).select(
         F.col("leader").alias("other_leader"), F.col("neighbour").alias("node")
     )
     return (
-        attach_summary(half_moved, leaders, ["node"])
+        look_up(half_moved, leaders, ["node"])
         .where(F.col("leader") != F.col("other_leader"))
         .select(
             F.least("leader", "other_leader").alias("node"),

@@ -1,23 +1,25 @@
-"""Choosing one row per key. These are aggregates, so copies of a hot key collapse before the shuffle."""
+"""Choosing one row per key.
 
-from collections.abc import Callable, Sequence
+Spark runs `row_number() = 1` as a group limit on both sides of the shuffle: each input task passes on one row per
+key, so the copies of a hot key never meet in one task.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key; null keys count as one. Rows that tie on `order` must be copies."""
-    return _keep(F.min_by, rows, keys, order)
+    return _keep(rows, keys, [F.asc(name) for name in order])
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key, nulls in `order` coming first. Rows that tie on `order` must be copies."""
-    return _keep(F.max_by, rows, keys, order)
+    return _keep(rows, keys, [F.desc(name) for name in order])
 
 
-def _keep(pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # One aggregate per column, rather than one over a struct, lets Spark prune the columns nobody reads.
-    rank = F.struct(*order)
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+def _keep(rows: DataFrame, keys: Sequence[str], best_first: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

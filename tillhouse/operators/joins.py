@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_HASHES = 4_000_000
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join an aggregate with one row per key back onto detail rows, however many rows a key has.
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a computed table with one row per key onto detail rows, however many rows a key has.
 
-    Spark splits a hot key over several tasks only if both sides of the join come straight from a shuffle, and
-    an aggregate on the join keys doesn't. Joining on a hash of the keys as well gives it its own shuffle.
+    Spark splits a hot key over several tasks only if both sides of the join come straight from a shuffle, and a
+    table that was just aggregated or joined on the same keys doesn't. Comparing a hash of the keys as well gives
+    each side a shuffle of its own.
     """
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(summary.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], "left")
-        .drop("_key_hash")
-    )
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_keys = [F.col(ours) == F.col(other) for ours, other in theirs.items()]
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), [*same_keys, same_hash], how).drop(*theirs.values())
 
 
 def with_parent_flag(rows: DataFrame, column: str, parent_ids: DataFrame, flag: str) -> DataFrame:

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillhouse.functions.columns import random_fraction
+
 SLICE = "_slice"
 
 TASK_ROWS_SETTING = "spark.tillhouse.rowsPerTask"
 DEFAULT_TASK_ROWS = 1_000_000
 
-# A smaller slice is not worth a task of its own.
+# Slices reach tasks by hash, so there are several per core to even out; but none too small to be worth cutting.
+SLICES_PER_CORE = 8
 MIN_SLICE_ROWS = 25_000
 
 # Together these bound the keys drawn, the cut points collected, and anything kept once per slice.
@@ -44,63 +47,54 @@ class Slices:
     tails: Sequence[str] = ()
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice number, found by binary search among the cut points."""
-        cuts, key = self._literal(self.cuts), F.struct(*self.key_type.names)
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length() or 1))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-        return rows.withColumn(SLICE, F.aggregate(F.lit(strides), F.lit(0), advance))
+        """Add each row's slice number by binary search among the cut points: one comparison per bit."""
+        rows = rows.withColumns({"_key": F.struct(*self.key_type.names), SLICE: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            goes_right = F.when(F.get(midpoints, SLICE) <= F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + goes_right)
+        # Behind a generator, the search is not copied into every filter on its result.
+        return rows.drop("_key").withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def runs_on(self, keys: Sequence[str]) -> Column:
         """On assigned rows: whether the row's group goes on in the next slice. One group per slice may."""
-        next_cut = F.get(self._literal(self.cuts), F.col(SLICE))
-        goes_on = next_cut.isNotNull()
+        next_cut = F.get(self._literal(self.cuts), SLICE)
+        goes_on = F.col(SLICE) < len(self.cuts)
         for key in keys:
             goes_on &= next_cut[key].eqNullSafe(F.col(key))
         return goes_on
 
     def in_tail(self) -> Column:
         """On assigned rows: whether the row is among the last of its slice."""
-        return F.get(self._literal(self.tails), F.col(SLICE)) <= F.struct(*self.key_type.names)
+        return F.get(self._literal(self.tails), SLICE) <= F.struct(*self.key_type.names)
 
     def _literal(self, keys: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.key_type), _LOSSLESS_JSON)
 
 
 def plan_slices(
-    rows: DataFrame,
-    order: Sequence[str],
-    row_count: int | None = None,
-    *,
-    slice_rows: int | None = None,
-    lookback: int = 0,
+    rows: DataFrame, order: Sequence[str], row_count: int | None = None, *, ids: Sequence[str] = (), lookback: int = 0
 ) -> Slices:
-    """Choose cut points for `rows` in ascending `order`.
+    """Choose cut points for `rows` in ascending `order`. Each slice's tail holds at least `lookback` rows.
 
-    `row_count` only sizes the slices, so an estimate will do. Unless `slice_rows` is given, they are sized to
-    keep all cores busy. Each slice's tail holds at least `lookback` rows.
+    `row_count` only sizes the slices, so an estimate will do. `ids` are columns whose values hardly ever repeat:
+    rows are then drawn by a hash of those, which Spark can test before any join that produces the rows.
     """
     spark = rows.sparkSession
     keys = rows.select(*order)
     row_count = rows.count() if row_count is None else row_count
-    if slice_rows is None:
-        even_share = math.ceil(row_count / spark.sparkContext.defaultParallelism)
-        slice_rows = min(max(even_share, MIN_SLICE_ROWS), rows_per_task(spark))
+    even_share = math.ceil(row_count / spark.sparkContext.defaultParallelism / SLICES_PER_CORE)
+    slice_rows = min(max(even_share, MIN_SLICE_ROWS), rows_per_task(spark))
     slice_rows = max(slice_rows, lookback + 1, math.ceil(row_count / MAX_SLICES))
     if row_count <= slice_rows:
         return Slices(keys.schema)
 
     stride = min(max(DRAWS_PER_SLICE, lookback + 1), slice_rows)
-    drawn = (
-        keys.sample(stride / slice_rows, seed=0)
-        .repartition(1)
-        .sortWithinPartitions(*order)
-        .withColumn("_place", F.monotonically_increasing_id())
-    )
+    share = stride / slice_rows
+    drawn = keys.where(random_fraction(*ids) <= share) if ids else keys.sample(share, seed=0)
+    numbered = drawn.repartition(1).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
     picked = dict(
-        drawn.where((F.col("_place") % stride).isin(0, stride - lookback))
+        numbered.where((F.col("_place") % stride).isin(0, stride - lookback))
         .select("_place", F.to_json(F.struct(*order), _LOSSLESS_JSON))
         .collect()
     )

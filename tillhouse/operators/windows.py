@@ -1,7 +1,7 @@
 """Running and trailing windows whose groups may be of any size.
 
-In all of them `order` ascends and must tell the rows of a group apart, and `row_count` is an estimate of the
-input's size that saves counting it. The input is read more than once.
+In all of them `order` ascends and includes an id, so that no two rows of a group tie. `row_count` is an estimate
+of the input's size that saves counting it. The input is read more than once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -40,19 +40,12 @@ def with_running(
     row_count: int | None = None,
 ) -> DataFrame:
     """Add running aggregates per group of `keys`; without keys, over the whole table."""
-    slices = plan_slices(rows, [*keys, *order], row_count)
-    return with_running_in_slices(rows, slices, keys, order, columns).drop(SLICE)
-
-
-def with_running_in_slices(
-    rows: DataFrame, slices: Slices, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
-    """`with_running` over slices that were planned on these rows. The slice number stays on each row."""
+    slices = plan_slices(rows, [*keys, *order], row_count, ids=order)
     sliced = slices.assign(rows)
     within = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     own = {name: running.aggregate(running.value).over(within) for name, running in columns.items()}
     if not slices.cuts:
-        return sliced.withColumns(own)
+        return sliced.withColumns(own).drop(SLICE)
 
     # One row per slice at most, for the group that crosses its end: small enough to broadcast.
     across = Window.partitionBy(*keys).orderBy(SLICE)
@@ -62,16 +55,15 @@ def with_running_in_slices(
         .groupBy(*keys, SLICE)
         .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
         .select(
-            *keys,
+            F.struct(*keys, (F.col(SLICE) + 1).alias(SLICE)).alias("_heir"),
             *(running.aggregate(name).over(across).alias(earlier[name]) for name, running in columns.items()),
-            (F.col(SLICE) + 1).alias(SLICE),
         )
     )
     resumed = {name: running.resume(own[name], F.col(earlier[name])) for name, running in columns.items()}
     return (
-        sliced.join(F.broadcast(handed_on), [*keys, SLICE], "left")
+        sliced.join(F.broadcast(handed_on), F.struct(*keys, SLICE) == F.col("_heir"), "left")
         .withColumns(resumed)
-        .select(*dict.fromkeys([*sliced.columns, *columns]))
+        .select(*dict.fromkeys([*rows.columns, *columns]))
     )
 
 
@@ -95,7 +87,7 @@ def with_trailing(
     `columns` is given the ordered window. The tail of each slice is copied into the next as context and
     dropped again afterwards, so the whole computation takes one shuffle.
     """
-    slices = plan_slices(rows, [*keys, *order], row_count, lookback=lookback)
+    slices = plan_slices(rows, [*keys, *order], row_count, ids=order, lookback=lookback)
     steps = F.when(slices.runs_on(keys) & slices.in_tail(), F.lit([0, 1])).otherwise(F.lit([0]))
     return (
         slices.assign(rows)

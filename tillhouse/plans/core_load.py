@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_match
-from tillhouse.operators.joins import attach_summary, with_parent_flag
+from tillhouse.operators.joins import look_up, with_parent_flag
 from tillhouse.quality.constraints import FOREIGN_KEYS, admission_rules, ids_of
 from tillhouse.session import map_concurrently
 from tillhouse.sources.folders import BankTables
@@ -78,4 +78,4 @@ def _with_taken_emails_faulted(customers: DataFrame) -> DataFrame:
     """An e-mail address belongs to the otherwise valid customer with the lowest id."""
     owners = customers.where(F.col("fault").isNull()).groupBy("email").agg(F.min("customer_id").alias("owner_id"))
     taken = F.when(F.col("owner_id") < F.col("customer_id"), "email_unique")
-    return attach_summary(customers, owners, ["email"]).withColumn("fault", F.coalesce("fault", taken))
+    return look_up(customers, owners, ["email"]).withColumn("fault", F.coalesce("fault", taken))

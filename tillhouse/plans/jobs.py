@@ -14,7 +14,7 @@ from tillhouse.plans import audit, views, zones
 from tillhouse.plans.core_load import load_core_tables
 from tillhouse.plans.lake import ZONES, Lake
 from tillhouse.plans.refresh import Close, refresh_warehouse
-from tillhouse.plans.runlog import RunLog
+from tillhouse.plans.runlog import LOG_FOLDER, RunLog, read_step_log
 from tillhouse.sources.folders import BankTables
 from tillhouse.sources.frames import small_frame, union_all
 from tillhouse.sources.store import TableStore
@@ -115,13 +115,19 @@ def semantic_layer_publish(
 def audit_log_steps(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Turn the step log's calls into the audit table: one row per attempt, with its outcome and duration."""
     store = TableStore(spark, store_dir)
-    audit.update_audit_table(store, BankTables(spark, data_dir)["etl_step_log"])
+    audit.update_audit_table(store, _step_calls(spark, data_dir))
     return audit.read_audit_table(store)
 
 
 def audit_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whoever is on call how the latest step went, and which twenty steps failed last."""
-    return audit.run_health(audit.attempts(BankTables(spark, data_dir)["etl_step_log"]))
+    return audit.run_health(audit.attempts(_step_calls(spark, data_dir)))
+
+
+def _step_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported step log or, if the folder is a store, the log that our own jobs kept there."""
+    bank = BankTables(spark, folder)
+    return read_step_log(spark, folder) if bank.files.exists(LOG_FOLDER) else bank["etl_step_log"]
 
 
 def _lake_tables(bank: BankTables) -> dict[str, DataFrame]:

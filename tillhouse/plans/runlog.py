@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from tillhouse.sources.files import Files
-from tillhouse.sources.frames import small_frame
 from tillhouse.sources.schemas import ETL_STEP_LOG, schema_of
 
 log = logging.getLogger(__name__)
@@ -85,7 +84,4 @@ class RunLog:
 
 def read_step_log(spark: SparkSession, root: str) -> DataFrame:
     """The calls of all runs that logged under `root`."""
-    files = Files(spark, root)
-    if not files.exists(LOG_FOLDER):
-        return small_frame(spark, [], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).json(files.path(LOG_FOLDER))
+    return spark.read.schema(LOG_SCHEMA).json(Files(spark, root).path(LOG_FOLDER))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.calendar import age_group_by_days, date_key
+from tillhouse.operators.joins import look_up
 from tillhouse.plans.runlog import Step
 from tillhouse.quality import cleansing, gate, validation
 from tillhouse.session import map_concurrently
@@ -108,7 +109,7 @@ def build_gold(clean: Mapping[str, DataFrame], gold: TableStore, step: Step, as_
 
 
 def _facts(gold: TableStore, clean: Mapping[str, DataFrame]) -> DataFrame:
-    keyed = clean["transactions"].join(dimensions.keyed_accounts(gold, clean["accounts"], "left"), "account_id", "left")
+    keyed = look_up(clean["transactions"], dimensions.keyed_accounts(gold, clean["accounts"], "left"), ["account_id"])
     # The landing id is a unique number already, which spares numbering the largest table.
     return keyed.select(
         F.col("landing_id").alias("transaction_key"),

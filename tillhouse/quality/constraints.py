@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import ACCOUNT_STATUSES, ACCOUNT_TYPES, LOAN_STATUSES, TRANSACTION_TYPES
 from tillhouse.functions.parsing import is_email
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.sources.frames import union_all
 
 # For each table, its foreign keys and the table whose id each one names.
@@ -77,7 +77,7 @@ def ids_of(table: DataFrame) -> DataFrame:
 
 def _sharing_an_email(customers: DataFrame) -> DataFrame:
     with_email = customers.dropna(subset="email")
-    counted = attach_summary(with_email, with_email.groupBy("email").count(), ["email"])
+    counted = look_up(with_email, with_email.groupBy("email").count(), ["email"])
     return counted.where(F.col("count") > 1).select("customer_id")
 
 

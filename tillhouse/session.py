@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,7 +10,7 @@ from tillhouse.analytics.fraud import BURST_COUNT, BURST_VOLUME
 from tillhouse.functions.calendar import moment_literal
 from tillhouse.functions.money import total
 from tillhouse.functions.risk import HIGH_RISK_SCORE, rule_score, z_score
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.sources.store import TableStore, replacing
 from tillhouse.streaming.ingest import feed_facts, keep_first_copies
 
@@ -55,7 +55,7 @@ def update_velocity_alerts(store: TableStore, lines: DataFrame, accounts: DataFr
 def account_profiles(history: Facts) -> DataFrame:
     """Every account with its owner's mean amount and standard deviation, so that scoring takes a single join."""
     profiles = history.amount_profiles().select("customer_id", "avg_ticket", "std_ticket")
-    return attach_summary(history.accounts.select("account_id", "customer_id"), profiles, ["customer_id"])
+    return look_up(history.accounts.select("account_id", "customer_id"), profiles, ["customer_id"])
 
 
 def risk_scores(transactions: DataFrame, profiles: DataFrame) -> DataFrame:

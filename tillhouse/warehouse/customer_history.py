@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.facts import Facts
 from tillhouse.functions.calendar import day_of
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import as_of_join, attach_summary
+from tillhouse.operators.joins import as_of_join, look_up
 from tillhouse.sources.store import TableStore, appending, replacing
 from tillhouse.warehouse.dimensions import customer_members, with_keys
 from tillhouse.workspace import materialize_counted
@@ -78,7 +78,7 @@ def with_place_on_the_day(facts: Facts, customers: DataFrame, edits: DataFrame)
     registered = customers.select("customer_id", place.alias("registered"))
 
     def with_places(accounts: DataFrame) -> DataFrame:
-        return attach_summary(accounts.join(registered, "customer_id", "left"), latest, ["customer_id"])
+        return look_up(accounts.join(registered, "customer_id", "left"), latest, ["customer_id"])
 
     dated = facts.on_accounts(with_places).rows().withColumn("txn_day", day_of("transaction_date"))
     nowhere = F.struct(F.lit(UNKNOWN_PLACE).alias("city"), F.lit(UNKNOWN_PLACE).alias("state"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, ratio, total
-from tillhouse.operators.joins import attach_summary
+from tillhouse.operators.joins import look_up
 from tillhouse.quality.validation import require_none
 
 # Shares are fractions such as a third, so their sum may miss 100 percent by floating-point noise.
@@ -15,7 +15,7 @@ def bridge(holders: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per holder of an existing account. The holders of an account own equal shares."""
     held = holders.join(accounts, "account_id", "left_semi")
     holder_counts = holders.groupBy("account_id").agg(F.count("*").alias("holder_count"))
-    return attach_summary(held, holder_counts, ["account_id"]).withColumn("ownership_pct", 100 / F.col("holder_count"))
+    return look_up(held, holder_counts, ["account_id"]).withColumn("ownership_pct", 100 / F.col("holder_count"))
 
 
 def require_whole_shares(shares: DataFrame) -> None:
@@ -28,7 +28,7 @@ def allocation(shares: DataFrame, accounts: DataFrame, transactions: DataFrame)
     volumes = transactions.groupBy("account_id").agg(total("amount").alias("volume"))
     amounts = accounts.select("account_id", "balance").join(volumes, "account_id", "left")
     return (
-        attach_summary(shares, amounts, ["account_id"])
+        look_up(shares, amounts, ["account_id"])
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("accounts_held"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import loans as loan_book
 from tillhouse.analytics.facts import YEAR_PARTITION, Facts
 from tillhouse.functions.calendar import date_key
+from tillhouse.operators.joins import look_up
 from tillhouse.session import map_concurrently
 from tillhouse.sources.folders import BankTables
 from tillhouse.sources.store import Change, TableStore, appending, replacing
@@ -40,11 +41,9 @@ def new_transactions(
     `transactions` holds each id once. Beside its keys a fact keeps the ids behind them, so that reports need no
     join, and follow a customer through all versions.
     """
-    facts = (
-        store.absent("fact_transaction", transactions.select(*OFFERED_COLUMNS), ["transaction_id"], row_count)
-        .join(dimensions.keyed_accounts(store, accounts), "account_id")
-        .withColumns({"date_key": date_key("transaction_date"), YEAR_PARTITION: F.year("transaction_date")})
-    )
+    unseen = store.absent("fact_transaction", transactions.select(*OFFERED_COLUMNS), ["transaction_id"], row_count)
+    keyed = look_up(unseen, dimensions.keyed_accounts(store, accounts), ["account_id"], "inner")
+    facts = keyed.withColumns({"date_key": date_key("transaction_date"), YEAR_PARTITION: F.year("transaction_date")})
     return appending("fact_transaction", facts, YEAR_PARTITION)
 
 
