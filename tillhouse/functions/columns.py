@@ -24,11 +24,10 @@ def each_named(columns: Mapping[str, Column]) -> Column:
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The value of the first case whose condition holds, otherwise `default`."""
-    (condition, value), *others = cases
-    chain = F.when(condition, value)
-    for condition, value in others:
-        chain = chain.when(condition, value)
-    return chain.otherwise(default)
+    chain = None
+    for condition, value in cases:
+        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
+    return F.lit(default) if chain is None else chain.otherwise(default)
 
 
 def grade(value: ColumnLike, floors: Mapping[float, object], default: object = None) -> Column:

@@ -20,8 +20,9 @@ log = logging.getLogger(__name__)
 SEED = 42
 TEST_SHARE = 0.25
 
-# Shallow trees and small steps. MLlib starts from a fully weighted first tree, so it needs few more.
-BOOSTING = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.1, "seed": SEED}
+# Every level of every tree is a pass over the data. MLlib gives its first tree full weight, so few more are needed.
+TREE_COUNT = 20
+TREE_DEPTH = 3
 
 # What an untrained model says of everyone, and the area under the curve that such a guess earns.
 COIN_TOSS = 0.5
@@ -63,15 +64,25 @@ class Training:
     example_count: int
 
 
-def train(examples: DataFrame, id_column: str, features: Sequence[str], label: str, min_positives: int = 1) -> Training:
+def train(
+    examples: DataFrame,
+    id_column: str,
+    features: Sequence[str],
+    label: str,
+    *,
+    min_positives: int = 1,
+    trees: int = TREE_COUNT,
+) -> Training:
     """Learn the boolean `label`. With fewer than `min_positives` or no negatives, the fit is skipped."""
     examples, counts = materialize_measured(examples, rows=F.count("*"), positives=F.count_if(label))
     if min_positives <= counts["positives"] < counts["rows"]:
         examples = in_fixed_layout(_with_holdout(examples, id_column, label, **counts), id_column, counts["rows"])
         training_rows = examples.where(~F.col("is_test")).select(
-            array_to_vector(as_numbers(examples, features)).alias("features"), F.col(label).cast("double").alias("label")
+            array_to_vector(as_numbers(examples, features)).alias("features"),
+            F.col(label).cast("double").alias("label"),
         )
-        classifier = Classifier(features, GBTClassifier(**BOOSTING).fit(training_rows))
+        boosting = GBTClassifier(maxIter=trees, maxDepth=TREE_DEPTH, seed=SEED)
+        classifier = Classifier(features, boosting.fit(training_rows))
     else:
         log.warning("The fit is skipped: %d of %d examples are %s", counts["positives"], counts["rows"], label)
         examples, classifier = examples.withColumn("is_test", F.lit(False)), Classifier(features, None)

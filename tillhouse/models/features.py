@@ -14,6 +14,7 @@ from tillhouse.analytics.loans import is_defaulted
 from tillhouse.domain import CHURNED_AFTER_DAYS
 from tillhouse.functions.calendar import age_in_years, days_until, is_weekend, moment_literal, whole_days_between
 from tillhouse.functions.money import or_zero
+from tillhouse.operators.slices import rows_per_task
 from tillhouse.operators.windows import with_trailing
 from tillhouse.workspace import materialize
 
@@ -126,5 +127,5 @@ def in_fixed_layout(rows: DataFrame, id_column: str, row_count: int) -> DataFram
 
     MLlib draws its random samples partition by partition, so only then does a rerun learn the same model.
     """
-    partitions = math.ceil(row_count / TRAINING_ROWS_PER_TASK) or 1
+    partitions = math.ceil(row_count / min(TRAINING_ROWS_PER_TASK, rows_per_task(rows.sparkSession))) or 1
     return materialize(rows.repartition(partitions, id_column).sortWithinPartitions(id_column))

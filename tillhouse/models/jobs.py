@@ -13,6 +13,7 @@ from tillhouse.analytics import fraud
 from tillhouse.analytics.facts import account_facts, booked_facts
 from tillhouse.domain import REPORTING_DAY
 from tillhouse.models import anomalies, features, forecast, registry, segments, sequences, suite
+from tillhouse.models.classifier import TREE_COUNT
 from tillhouse.operators.quantiles import ntile
 from tillhouse.sources.folders import BankTables
 from tillhouse.sources.store import TableStore, appending
@@ -26,11 +27,16 @@ def churn_features(spark: SparkSession, data_dir: str, *, as_of: date = REPORTIN
 
 
 def churn_model(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    trees: int = TREE_COUNT,
+    as_of: date = REPORTING_DAY,
 ) -> DataFrame:
     """Train, test and register the classifier for customers who will stop transacting."""
     bank = BankTables(spark, data_dir)
-    training = suite.train_churn(account_facts(bank), bank["customers"], as_of)
+    training = suite.train_churn(account_facts(bank), bank["customers"], as_of, trees)
     registry.register(TableStore(spark, store_dir), "churn", training)
     return training.scored.withColumnsRenamed({"probability": "churn_probability", "predicted": "predicted_churn"})
 
@@ -71,11 +77,16 @@ def loan_default_features(spark: SparkSession, data_dir: str, *, as_of: date = R
 
 
 def loan_default_model(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, as_of: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    trees: int = TREE_COUNT,
+    as_of: date = REPORTING_DAY,
 ) -> DataFrame:
     """Train, test and register the classifier for loans that default."""
     bank = BankTables(spark, data_dir)
-    training = suite.train_default(bank["loans"], bank["customers"], as_of)
+    training = suite.train_default(bank["loans"], bank["customers"], as_of, trees)
     registry.register(TableStore(spark, store_dir), "default", training)
     return training.scored.withColumnsRenamed({"probability": "default_probability", "predicted": "predicted_default"})
 

@@ -40,18 +40,19 @@ class Segmentation:
 
 def segment_customers(facts: Facts) -> Segmentation:
     measures, customer_count = rfm_until_latest(facts, latest_moment(facts))
-    if not customer_count:
-        unnamed = dict.fromkeys(["segment", "next_best_offer"], F.lit(None).cast("string"))
-        return Segmentation(measures.withColumns(unnamed), {})
-
-    clustered = _with_clusters(in_fixed_layout(measures, "customer_id", customer_count))
+    if len(measures.select(*MEASURES).distinct().take(len(OFFERS) + 1)) > len(OFFERS):
+        clustered = _with_clusters(in_fixed_layout(measures, "customer_id", customer_count))
+    else:
+        # With no more distinct points than segments, each point is a cluster.
+        clustered = measures.withColumn("cluster", F.xxhash64(*MEASURES))
     clusters = clustered.groupBy("cluster").agg(F.avg("monetary").alias("mean_value"), F.count("*").alias("size"))
     ranked = dict(zip(OFFERS, sorted(clusters.collect(), key=lambda row: (-row.mean_value, row.cluster)), strict=False))
     sizes = {segment: cluster.size for segment, cluster in ranked.items()}
     log.info("Customers per segment: %s", sizes)
 
     def per_segment(values: dict[str, str]) -> Column:
-        return first_match((F.col("cluster") == row.cluster, values[segment]) for segment, row in ranked.items())
+        cases = [(F.col("cluster") == row.cluster, values[segment]) for segment, row in ranked.items()]
+        return first_match(cases).cast("string")
 
     names = {"segment": per_segment({name: name for name in OFFERS}), "next_best_offer": per_segment(OFFERS)}
     return Segmentation(clustered.withColumns(names).select(*measures.columns, *names), sizes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.facts import Facts
 from tillhouse.models import anomalies, features, forecast, segments
-from tillhouse.models.classifier import Training, train
+from tillhouse.models.classifier import TREE_COUNT, Training, train
 from tillhouse.session import map_concurrently
 from tillhouse.sources.frames import small_frame
 
@@ -23,13 +23,14 @@ MODEL_NAMES = ("churn", "default", "fraud", "seg", "forecast")
 MIN_DEFAULTS = 5
 
 
-def train_churn(facts: Facts, customers: DataFrame, as_of: date) -> Training:
-    return train(features.churn_examples(facts, customers, as_of), "customer_id", features.CHURN_FEATURES, "churned")
+def train_churn(facts: Facts, customers: DataFrame, as_of: date, trees: int = TREE_COUNT) -> Training:
+    examples = features.churn_examples(facts, customers, as_of)
+    return train(examples, "customer_id", features.CHURN_FEATURES, "churned", trees=trees)
 
 
-def train_default(loans: DataFrame, customers: DataFrame, as_of: date) -> Training:
+def train_default(loans: DataFrame, customers: DataFrame, as_of: date, trees: int = TREE_COUNT) -> Training:
     examples = features.loan_examples(loans, customers, as_of)
-    return train(examples, "loan_id", features.LOAN_FEATURES, "defaulted", MIN_DEFAULTS)
+    return train(examples, "loan_id", features.LOAN_FEATURES, "defaulted", min_positives=MIN_DEFAULTS, trees=trees)
 
 
 class Summary(NamedTuple):
