@@ -12,8 +12,8 @@ from tillhouse.domain import ACCOUNT_TYPES, CHANNELS, LOAN_STATUSES, TRANSACTION
 
 TEXTS = [None, "", " ", "NULL", "NaN", "N/A", 'say "hi", ok', "back\\slash\\", "two\nlines", "a\r\nb", "𝔘ni ☃ ", "#1"]
 AMOUNTS = ["0", "-5.00", "0.05", "8999.99", "9000", "9999", "9999.50", "10000", "50000", "50000.01", "73000.03"]
-AMOUNT_TEXTS = [None, "", "N/A", "NaN", "$12.50", "1,250.00", " 7 ", "1e3", "5.", ".5", "+5", "1.234", "5\n", "\t5", "-0"]
-AMOUNT_TEXTS += ["٣", "1000000000.01", "9" * 17]
+AMOUNT_TEXTS = [None, "", "N/A", "NaN", "$12.50", "1,250.00", " 7 ", "1e3", "5.", ".5", "+5", "1.234", "5\n", "\t5"]
+AMOUNT_TEXTS += ["-0", "٣", "1000000000.01", "9" * 17]
 DATE_TEXTS = [None, "", "2026-02-30 10:00:00", "2026-01-05", "05/01/2026 10:00", "2026-01-05 24:00:00"]
 DATE_TEXTS += [" 2026-01-05 10:00:00", "2026-01-05 10:00:00\n", "2026-1-5 10:00:00", "2026-01-05T10:00:00"]
 DATE_TEXTS += ["0000-01-01 00:00:00", "2026-01-05 10:00:60"]
@@ -104,7 +104,7 @@ def awkward_tables(seed):
             "job_name": mostly("refresh", "lake"),
             "step_name": mostly("load", "check"),
             "status": pick(["RUNNING", "RUNNING", "RUNNING", "SUCCESS", "FAILED", "running"]),
-            "logged_at": datetime(2025, 6, 15) + timedelta(days=pick([-400, 0, 0]), milliseconds=pick(range(-9, 30)) * 700),
+            "logged_at": datetime(2025, 6, 15) + timedelta(pick([-400, 0, 0]), milliseconds=pick(range(-9, 30)) * 700),
             "rows_processed": mostly(number, None),
             "error_message": pick(TEXTS),
             "dq_score": pick([None, "99.5"]),
@@ -151,7 +151,10 @@ def awkward_tables(seed):
         ],
         "customer_changes": edits + edits[::7],
         "accounts": accounts,
-        "accounts_prior": [mostly(row, account(row["account_id"]), chance=0.4) for row in accounts[:70]] + [account(404)],
+        "accounts_prior": [
+            *(mostly(row, account(row["account_id"]), chance=0.4) for row in accounts[:70]),
+            account(404),
+        ],
         "account_customers": [
             {"account_id": number, "customer_id": holder, "holder_role": pick(["Primary", "Joint", "primary"])}
             for number in [*ACCOUNT_IDS, 404]

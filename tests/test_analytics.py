@@ -21,7 +21,8 @@ def facts_of(spark):
 
     def build(*bookings):
         rows = [tables.transaction(number, *booking) for number, booking in enumerate(bookings)]
-        return Facts(tables.frame(spark, "bank_transactions", rows), tables.frame(spark, "accounts", [tables.account(1)]))
+        accounts = tables.frame(spark, "accounts", [tables.account(1)])
+        return Facts(tables.frame(spark, "bank_transactions", rows), accounts)
 
     return build
 
@@ -60,12 +61,14 @@ def test_a_trend_looks_back_by_listed_or_by_calendar_months(facts_of, by_calenda
 @pytest.mark.parametrize(("by_calendar", "mean"), [(False, 340), (True, 10)])
 def test_a_daily_baseline_spans_business_or_calendar_days(spark, facts_of, by_calendar, mean):
     facts = facts_of((1000, "2025-01-01"), (9, "2025-06-01"), (11, "2025-06-02"), (99, "2025-06-03"))
-    graded = branches.daily_anomalies(facts, tables.frame(spark, "branches", [tables.branch(1)]), by_calendar=by_calendar)
+    one_branch = tables.frame(spark, "branches", [tables.branch(1)])
+    graded = branches.daily_anomalies(facts, one_branch, by_calendar=by_calendar)
     assert tuples(graded.where("daily_volume = 99"), "rolling_mean") == [(mean,)]
 
 
 @pytest.mark.parametrize(
-    ("recent", "baseline_days", "change"), [(900, None, "Surge"), (91, None, "Normal"), (90, None, "Drop"), (90, 60, "Surge")]
+    ("recent", "baseline_days", "change"),
+    [(900, None, "Surge"), (91, None, "Normal"), (90, None, "Drop"), (90, 60, "Surge")],
 )
 def test_behavior_shifts_at_their_thresholds(facts_of, one_customer, recent, baseline_days, change):
     facts = facts_of((10, "2025-11-30 23:59:59"), (recent, "2025-12-01"))
@@ -81,7 +84,8 @@ def test_structuring_takes_three_amounts_near_the_limit_on_one_day(facts_of, one
 
 def test_known_patterns_are_split_deposits_bursts_and_rings(spark):
     def transfer(name, sender, receiver):
-        return tables.transaction(name, 20_000, account_id=sender, related_account_id=receiver, transaction_type="Transfer")
+        parties = {"account_id": sender, "related_account_id": receiver}
+        return tables.transaction(name, 20_000, transaction_type="Transfer", **parties)
 
     booked = [
         *(tables.transaction(f"split{n}", 9500, f"2025-01-01 0{n}:00") for n in range(3)),

@@ -28,7 +28,8 @@ def test_the_base_notes_its_source_and_keeps_every_loan(spark, awkward_dir, base
         SELECT loan_id, branch_name, DATE '2025-12-31' - start_date AS loan_age_days
         FROM loans LEFT JOIN branches USING (branch_id)
     """
-    assert_matches_sql(store.read("wide_loans").select("loan_id", "branch_name", "loan_age_days"), awkward_dir, statement)
+    loans = store.read("wide_loans").select("loan_id", "branch_name", "loan_age_days")
+    assert_matches_sql(loans, awkward_dir, statement)
 
 
 @pytest.mark.parametrize(
@@ -56,7 +57,8 @@ def test_segmenting_stores_its_summary(spark, awkward_dir, base_dir):
     [
         (Selection(last_day=date(2025, 9, 30)), "txn_day <= DATE '2025-09-30'"),
         (Selection(first_day=date(2025, 10, 1)), "txn_day >= DATE '2025-10-01'"),
-        (Selection(branch_states=["South"], account_types=["Credit"]), "branch_state = 'South' AND account_type = 'Credit'"),
+        (Selection(branch_states=["South"]), "branch_state = 'South'"),
+        (Selection(account_types=["Credit"]), "account_type = 'Credit'"),
         (Selection(age_groups=["51+"], min_amount=Decimal(9000)), "group_by_days = '51+' AND amount >= 9000"),
         (Selection(transaction_types=[]), "false"),
     ],

@@ -48,7 +48,8 @@ def test_flat_and_very_long_series_stay_finite():
 def test_branch_forecasts_keep_the_history_and_beat_repeating_last_year(spark, any_dir):
     forecast = branch_revenue_forecast(spark, any_dir)
     history = expand("SELECT branch_id, month_start, revenue FROM ${branch_revenue_series} WHERE series_months >= 6")
-    assert_matches_sql(forecast.dropna(subset="revenue").select("branch_id", "month_start", "revenue"), any_dir, history)
+    past = forecast.dropna(subset="revenue")
+    assert_matches_sql(past.select("branch_id", "month_start", "revenue"), any_dir, history)
 
     rows = tuples(forecast, "branch_id", "month_start", "revenue", "predicted")
     for branch in {row[0] for row in rows}:
@@ -60,10 +61,12 @@ def test_branch_forecasts_keep_the_history_and_beat_repeating_last_year(spark, a
 @pytest.mark.parametrize(("months", "methods"), [(5, set()), (6, {"naive"}), (17, {"naive"}), (18, {"holt_winters"})])
 def test_the_method_follows_the_length_of_the_history(spark, tmp_path, months, methods):
     data_dir = one_branch(tmp_path, range(months))
-    rows = tuples(branch_revenue_forecast(spark, data_dir).dropna(subset="predicted"), "month_start", "predicted", "forecast_method")
+    predicted = branch_revenue_forecast(spark, data_dir).dropna(subset="predicted")
+    rows = tuples(predicted, "month_start", "predicted", "forecast_method")
     assert {method for *_, method in rows} == methods
     if methods == {"naive"}:
-        assert [row[:2] for row in rows] == tuples(branch_revenue_naive_forecast(spark, data_dir), "month_start", "revenue_forecast")
+        projected = branch_revenue_naive_forecast(spark, data_dir)
+        assert [row[:2] for row in rows] == tuples(projected, "month_start", "revenue_forecast")
 
 
 def test_the_banks_outlook_beats_repeating_last_year(spark, sample_dir):

@@ -53,7 +53,8 @@ def scarce_dir(tmp_path_factory):
         kind = dice.choice(["Transfer", "Transfer", "Transfer", "Deposit", "Withdrawal", "Payment"])
         at = datetime(2026, 1, 2) + timedelta(minutes=dice.randrange(90))
         sender = 0 if kind != "Transfer" and number % 2 else sender
-        return tables.request(number, kind, at, account_id=sender, related_account_id=receiver, amount=dice.randrange(1, 60))
+        amount = dice.randrange(1, 60)
+        return tables.request(number, kind, at, account_id=sender, related_account_id=receiver, amount=amount)
 
     accounts = [tables.account(number, balance=40) for number in range(11)]
     folder = tmp_path_factory.mktemp("scarce")
@@ -78,7 +79,8 @@ def test_requests_that_all_hang_together_are_decided_exactly(spark, scarce_dir,
 def test_postings_are_stored_whole_or_not_at_all_and_only_once(spark, tmp_path, store_dir, stored):
     asked = [("Withdrawal", 150), ("Payment", 100), ("Deposit", 30), ("Withdrawal", 31)]
     requests = [tables.request(n, kind, account_id=1, amount=amount) for n, (kind, amount) in enumerate(asked)]
-    data_dir = tables.write_bank(tmp_path, accounts=[tables.account(1), tables.account(2)], service_requests=requests * 2)
+    accounts = [tables.account(1), tables.account(2)]
+    data_dir = tables.write_bank(tmp_path, accounts=accounts, service_requests=requests * 2)
     with stopping_after_writing("transactions"):
         jobs.post_requests(spark, data_dir, store_dir=store_dir)
     assert not any(map(TableStore(spark, store_dir).has, ["accounts", "transactions", "postings"]))

@@ -1,7 +1,6 @@
 """Models are held to plain baselines on held-out rows, to planted answers, and to their own reruns."""
 
 from collections import Counter
-from datetime import datetime, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -80,7 +79,8 @@ def test_the_registered_model_ranks_todays_customers(spark, large_sample_dir, re
     ranked = scored.sort_values(["churn_probability", "customer_id"], ascending=[False, True]).risk_decile.values
     assert [set(tenth) for tenth in np.array_split(ranked, 10)] == [{decile} for decile in range(1, 11)]
     assert len(scored) == len(churn) and scored.txn_count.sum() > churn.txn_count.sum()
-    assert scored.churn_probability[scored.days_idle >= 365].mean() > scored.churn_probability[scored.days_idle < 30].mean()
+    risk = scored.churn_probability
+    assert risk[scored.days_idle >= 365].mean() > risk[scored.days_idle < 30].mean()
 
 
 def test_scoring_before_training_is_refused(spark, empty_dir):
@@ -98,7 +98,8 @@ def test_too_few_defaults_or_only_defaults_skip_the_fit(spark, tmp_path, caplog,
 
 def test_a_class_of_one_still_trains(spark, tmp_path):
     parents = {"customers": [tables.customer(1), tables.customer(2)], "accounts": [tables.account(1)]}
-    scored = jobs.churn_model(spark, tables.write_bank(tmp_path, bank_transactions=[tables.transaction(1)], **parents), trees=2)
+    data_dir = tables.write_bank(tmp_path, bank_transactions=[tables.transaction(1)], **parents)
+    scored = jobs.churn_model(spark, data_dir, trees=2)
     assert tuples(scored, "churned", "predicted_churn", "test_auc") == [(False, False, 0.5), (True, True, 0.5)]
 
 
@@ -113,7 +114,8 @@ def test_one_percent_is_flagged_and_extreme_amounts_score_high(anomalies):
 @pytest.mark.parametrize("normal_count", [60, 1000])
 def test_the_forest_finds_planted_outliers_however_rows_are_partitioned(spark, normal_count):
     points = [*np.random.default_rng(0).normal(size=(normal_count, 2)), (9, 9), (-9, 8), (10, -10)]
-    rows = small_frame(spark, [(n, x, y, 1) for n, (x, y) in enumerate(points)], "id long, x double, y double, same int")
+    numbered = [(number, x, y, 1) for number, (x, y) in enumerate(points)]
+    rows = small_frame(spark, numbered, "id long, x double, y double, same int")
 
     def scores(laid_out):
         score = isolation.anomaly_score(laid_out, "id", ["x", "y", "same"], len(points))
@@ -154,7 +156,8 @@ def test_few_distinct_customers_make_few_segments(spark, tmp_path, amounts, segm
         accounts=[tables.account(n, customer_id=n) for n in range(3)],
         bank_transactions=[tables.transaction(n, amount, account_id=n) for n, amount in enumerate(amounts)],
     )
-    assert [row[1] for row in tuples(jobs.customer_segments_offers(spark, data_dir), "customer_id", "segment")] == segments
+    segmented = tuples(jobs.customer_segments_offers(spark, data_dir), "customer_id", "segment")
+    assert [segment for _, segment in segmented] == segments
 
 
 def test_the_suite_agrees_with_the_models_run_on_their_own(spark, large_sample_dir, churn, defaults, anomalies):
@@ -200,17 +203,20 @@ def test_step_probabilities_equal_counting_by_hand(spark, awkward_dir):
 def test_a_step_is_odd_for_one_customer_though_usual_for_another(spark, tmp_path):
     habits = {1: ["Deposit", "Payment"] * 400 + ["Deposit", "Withdrawal"], 2: ["Deposit", "Withdrawal"] * 20}
     booked = [
-        tables.transaction(f"{owner}-{n}", at=datetime(2025, 1, 1) + timedelta(hours=n), account_id=owner, transaction_type=kind)
+        tables.transaction(f"{owner}-{n:03d}", account_id=owner, transaction_type=kind)
         for owner, kinds in habits.items()
         for n, kind in enumerate(kinds)
     ]
-    data_dir = tables.write_bank(tmp_path, accounts=[tables.account(n, customer_id=n) for n in habits], bank_transactions=booked)
-    assert tuples(jobs.transaction_sequence_anomalies(spark, data_dir).where("is_anomaly"), "transaction_id") == [("1-801",)]
+    accounts = [tables.account(owner, customer_id=owner) for owner in habits]
+    data_dir = tables.write_bank(tmp_path, accounts=accounts, bank_transactions=booked)
+    flagged = jobs.transaction_sequence_anomalies(spark, data_dir).where("is_anomaly")
+    assert tuples(flagged, "transaction_id") == [("1-801",)]
 
 
 @pytest.mark.parametrize(("telltale", "winner"), [("risk_score", "rule_score"), ("window_volume", "isolation_forest")])
-def test_the_trial_selects_the_model_that_catches_the_cases(spark, sample_dir, tmp_path, store_dir, stored, telltale, winner):
-    signals = transaction_risk_scores(spark, sample_dir).join(jobs.anomaly_features(spark, sample_dir), "transaction_id")
+def test_the_model_that_catches_the_cases_is_selected(spark, sample_dir, tmp_path, store_dir, stored, telltale, winner):
+    features = jobs.anomaly_features(spark, sample_dir)
+    signals = transaction_risk_scores(spark, sample_dir).join(features, "transaction_id")
     # These "confirmed" cases are made up for the test.
     signals.orderBy(signals[telltale].desc()).limit(150).select("transaction_id").write.parquet(f"{tmp_path}/cases")
     verdict = jobs.fraud_model_challenger(spark, sample_dir, confirmed_cases=f"{tmp_path}/cases", store_dir=store_dir)

@@ -92,7 +92,8 @@ def test_the_core_load_quarantines_with_reasons_and_rejections_cascade(spark, tm
 
     assert ("bank_transactions", 1, 1, 1) in tuples(summary)
     assert tuples(stored("bank_transactions"), "transaction_id") == [("sound",)]
-    assert tuples(stored("customers_quarantine"), "customer_id", "reason") == [(1, "missing_phone"), (3, "email_unique")]
+    rejected = tuples(stored("customers_quarantine"), "customer_id", "reason")
+    assert rejected == [(1, "missing_phone"), (3, "email_unique")]
     assert tuples(stored("bank_transactions_quarantine"), "verdict", "reason") == [
         ("invalid", "amount_positive"),
         ("orphaned", "fk_related_account_id"),
@@ -119,7 +120,7 @@ def test_published_views_replace_older_ones_and_hold_their_reports(spark, awkwar
 
 
 def test_a_failing_view_holds_up_no_other(spark, store_dir):
-    defined = {"broken": lambda: spark.range(1).select(F.raise_error(F.lit("made up"))), "sound": lambda: spark.range(3)}
+    defined = {"broken": lambda: spark.sql("SELECT raise_error('made up')"), "sound": lambda: spark.range(3)}
     with pytest.raises(ExceptionGroup, match="1 of 2 views"):
         views.publish(spark, defined, RunLog(spark, store_dir, "views"))
     assert {(step.step_name, step.status, step.rows_processed) for step in ended_steps(spark, store_dir)} == {

@@ -24,7 +24,8 @@ def test_only_plain_amounts_and_real_times_are_read(spark):
     texts = [" 12.5 ", "-7", "1,250.00", "1e3", "1.234", "2024-02-29 23:59:59", "2025-02-29 00:00:00", "2025-01-01"]
     rows = small_frame(spark, [(text,) for text in texts], "text string")
     assert tuples(rows.select(parse_amount("text").alias("value")).dropna()) == [(-7,), (Decimal("12.5"),)]
-    assert tuples(rows.select(parse_timestamp("text").alias("value")).dropna()) == [(datetime(2024, 2, 29, 23, 59, 59),)]
+    leap_night = datetime(2024, 2, 29, 23, 59, 59)
+    assert tuples(rows.select(parse_timestamp("text").alias("value")).dropna()) == [(leap_night,)]
 
 
 def test_missing_columns_are_one_issue_and_their_rules_are_skipped(spark):

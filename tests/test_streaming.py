@@ -31,7 +31,8 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward_dir, tmp_path
         job(spark, data_dir, store_dir=store_dir, files_per_batch=1)
 
     tables.land_file(data_dir, source, rows[2::3])
-    assert_matches_sql(job(spark, data_dir, store_dir=store_dir, files_per_batch=1), awkward_dir, spec_sql(job.__name__))
+    result = job(spark, data_dir, store_dir=store_dir, files_per_batch=1)
+    assert_matches_sql(result, awkward_dir, spec_sql(job.__name__))
 
 
 def test_a_batch_that_spark_repeats_after_it_was_stored_is_skipped(spark, tmp_path, store_dir, stored, monkeypatch):

@@ -36,12 +36,13 @@ def test_edits_may_come_in_any_order_and_batches_and_versions_keep_their_keys(sp
     history = []
     for number, batch in enumerate(batches):
         versions = merged(spark, tmp_path / str(number), store_dir, *batch)
-        history.append({(c, day): key for c, day, key in tuples(versions, "customer_id", "effective_date", "customer_key")})
+        history.append({(row.customer_id, row.effective_date): row.customer_key for row in versions.collect()})
 
     assert_matches_sql(versions.drop("customer_key"), awkward_dir, spec_sql("customer_versions"))
     first, second, repeated = history
     assert repeated == second
-    assert all(key == first[version] if version in first else key not in first.values() for version, key in second.items())
+    assert all(second[version] == first[version] for version in second.keys() & first.keys())
+    assert all(second[version] not in first.values() for version in second.keys() - first.keys())
 
 
 def test_a_late_edit_makes_a_version_of_one_that_had_changed_nothing(spark, tmp_path, store_dir):
@@ -73,7 +74,8 @@ def test_the_incremental_load_survives_a_stop_and_loads_nothing_twice(spark, awk
 def test_the_calendar_only_gains_the_days_it_lacks(spark, tmp_path, empty_dir, store_dir):
     jobs.dim_date_build(spark, empty_dir, store_dir=store_dir)
     later = [tables.transaction(1, at="2025-12-30"), tables.transaction(2, at="2026-01-02")]
-    assert jobs.dim_date_build(spark, tables.write_bank(tmp_path, bank_transactions=later), store_dir=store_dir).count() == 368
+    data_dir = tables.write_bank(tmp_path, bank_transactions=later)
+    assert jobs.dim_date_build(spark, data_dir, store_dir=store_dir).count() == 368
     assert tuples(TableStore(spark, store_dir).last_written("dim_date"), "date_key") == [(20260101,), (20260102,)]
 
 
@@ -112,7 +114,8 @@ def test_a_months_average_balance_weighs_each_day(spark, tmp_path):
         accounts=[tables.account(1, balance=90, open_date="2025-11-11")],
         bank_transactions=[tables.transaction(1, 60, "2025-11-21 10:00")],
     )
-    assert tuples(jobs.monthly_balance_rollup(spark, data_dir), "month_start", "closing_balance", "avg_daily_balance") == [
+    months = jobs.monthly_balance_rollup(spark, data_dir)
+    assert tuples(months, "month_start", "closing_balance", "avg_daily_balance") == [
         (date(2025, 11, 1), Decimal(90), (10 * 30 + 10 * 90) / 30),
         (date(2025, 12, 1), Decimal(90), 90),
     ]
@@ -120,8 +123,9 @@ def test_a_months_average_balance_weighs_each_day(spark, tmp_path):
 
 def test_every_transaction_gets_a_flag_key_or_null(spark, tmp_path, store_dir, stored):
     booked = [tables.transaction("big", 10_000, "2025-06-01", channel="ATM"), tables.transaction("odd", channel="atm")]
+    data_dir = tables.write_bank(tmp_path, bank_transactions=booked)
     for _ in range(2):
-        jobs.transaction_flag_dimension(spark, tables.write_bank(tmp_path, bank_transactions=booked), store_dir=store_dir)
+        jobs.transaction_flag_dimension(spark, data_dir, store_dir=store_dir)
     assert tuples(stored("fact_transaction_flags"), "transaction_id", "flag_key") == [("big", 16), ("odd", None)]
     assert TableStore(spark, store_dir).rows_written("dim_transaction_flags") == 16
 

@@ -28,7 +28,12 @@ RING_LINK_AMOUNT = 9_000
 
 
 def velocity(
-    facts: Facts, customers: DataFrame, *, run_length: int = BURST_COUNT, min_volume: int = BURST_VOLUME, limit: int = 100
+    facts: Facts,
+    customers: DataFrame,
+    *,
+    run_length: int = BURST_COUNT,
+    min_volume: int = BURST_VOLUME,
+    limit: int = 100,
 ) -> DataFrame:
     """The heaviest runs of consecutive transactions by one customer, each named by its last transaction."""
 

@@ -5,6 +5,6 @@ WITH periods AS (
     FROM ${booked_facts} GROUP BY ALL
 )
 SELECT *, recent_volume / expected_volume AS volume_ratio,
-       CASE WHEN volume_ratio >= 3 THEN 'Surge' WHEN volume_ratio <= 0.3 THEN 'Drop' ELSE 'Normal' END AS behavior_change
+       if(volume_ratio >= 3, 'Surge', if(volume_ratio <= 0.3, 'Drop', 'Normal')) AS behavior_change
 FROM periods
 WHERE recent_volume IS NOT NULL AND expected_volume > 0

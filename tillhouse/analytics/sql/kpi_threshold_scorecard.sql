@@ -3,7 +3,8 @@ largest AS (SELECT sum(amount) AS volume FROM facts GROUP BY branch_id ORDER BY
 kpis(kpi_name, v) AS (
     SELECT 'npl_pct', 100 * sum(if(status = 'Defaulted', principal_amount, 0))::DOUBLE
                       / nullif(sum(principal_amount), 0) FROM loans
-    UNION ALL SELECT 'concentration_pct', 100 * (SELECT sum(volume) FROM largest)::DOUBLE / nullif(sum(amount), 0) FROM facts
+    UNION ALL SELECT 'concentration_pct', 100 * (SELECT sum(volume) FROM largest)::DOUBLE / nullif(sum(amount), 0)
+              FROM facts
     UNION ALL SELECT 'weekend_pct', 100 * sum(if(is_weekend, amount, 0))::DOUBLE / nullif(sum(amount), 0) FROM facts
     UNION ALL SELECT 'churn_pct', 100 * avg(if(DATE '2025-12-31' - latest >= 90, 1, 0))
               FROM (SELECT max(txn_day) AS latest FROM facts GROUP BY customer_id)

@@ -30,7 +30,7 @@ def visible_rows(rows: DataFrame, employees: DataFrame, user_name: str) -> DataF
     return rows if None in scopes else rows.where(F.col("branch_id").isin(scopes))
 
 
-def access_review(tables: Mapping[str, DataFrame]) -> DataFrame:
+def visibility_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How much of each secured table every user sees.
 
     Tables are summed per branch and overall, and users pick the sum of their scope: no row is paired with a user.

@@ -16,7 +16,7 @@ from tillhouse.sources.store import TableStore
 def branch_row_security(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many accounts, loans and employees each user sees under branch row security, and how much money."""
     bank = BankTables(spark, data_dir)
-    return access.access_review({name: bank[name] for name in access.SECURED_TABLES})
+    return access.visibility_report({name: bank[name] for name in access.SECURED_TABLES})
 
 
 def secured_table_export(spark: SparkSession, data_dir: str, *, user_name: str, table: str = "accounts") -> DataFrame:

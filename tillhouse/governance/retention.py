@@ -62,7 +62,8 @@ def purge(history: TableStore, as_of: date) -> DataFrame:
     with history.transaction():
         history.commit(*map(removing, POLICIES))
         folders = [(table, folder) for table in POLICIES for folder in history.superseded(table)]
-        history.commit(replacing("folders_to_erase", small_frame(history.spark, folders, "table string, folder string")))
+        to_erase = small_frame(history.spark, folders, "table_name string, folder string")
+        history.commit(replacing("folders_to_erase", to_erase))
     log.info("%d folders of %s are no longer read and can be erased", len(folders), history.files.root)
     return union_all(_report(table, before[table], history.read(table), as_of) for table in POLICIES)
 

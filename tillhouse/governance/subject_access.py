@@ -21,8 +21,8 @@ def export(bank: BankTables, store: TableStore) -> dict[str, DataFrame]:
     subjects = asked.join(bank["customers"], "customer_id", "left_semi")
 
     def own_rows(table: str) -> DataFrame:
-        rows = bank[table]
-        return rows.join(subjects, "customer_id", "left_semi").select(F.col("customer_id").alias(SUBJECT), *rows.columns)
+        marked = bank[table].select(F.col("customer_id").alias(SUBJECT), "*")
+        return marked.join(subjects.toDF(SUBJECT), SUBJECT, "left_semi")
 
     held = union_all(own_rows(table).select(SUBJECT, "account_id") for table in ("accounts", "account_customers"))
     accounts = held.distinct().join(bank["accounts"], "account_id").select(SUBJECT, *bank["accounts"].columns)

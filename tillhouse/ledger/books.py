@@ -57,7 +57,8 @@ class Ledger:
             [(F.col("is_settled"), "settled"), (F.col("balance_after") < F.col("amount"), "insufficient_funds")],
             "not_active",
         )
-        return self._book("transfers", settle(asked.withColumns(sides)).withColumn("outcome", F.coalesce(fault, verdict)))
+        outcomes = settle(asked.withColumns(sides)).withColumn("outcome", F.coalesce(fault, verdict))
+        return self._book("transfers", outcomes)
 
     def _with_own_account(self, requests: DataFrame) -> DataFrame:
         joined = requests.join(self.accounts().select("account_id", "balance", "status"), "account_id", "left")

@@ -35,7 +35,7 @@ def open_accounts(ledger: Ledger, requests: DataFrame, customers: DataFrame, bra
 
 
 def _decide(requests: DataFrame, customers: DataFrame, branches: DataFrame, accounts: DataFrame) -> DataFrame:
-    checked = with_parent_flag(requests.drop("account_id"), "customer_id", customers.select("customer_id"), "is_customer")
+    checked = with_parent_flag(requests, "customer_id", customers.select("customer_id"), "is_customer")
     checked = with_parent_flag(checked, "branch_id", branches.select("branch_id"), "is_branch")
     outcome = first_match(
         [
@@ -47,10 +47,15 @@ def _decide(requests: DataFrame, customers: DataFrame, branches: DataFrame, acco
     )
     is_opened = F.col("outcome") == "opened"
     decided, found = materialize_measured(
-        checked.withColumn("outcome", outcome).drop("is_customer", "is_branch"), opened=F.count_if(is_opened)
+        checked.withColumn("outcome", outcome).drop("account_id", "is_customer", "is_branch"),
+        opened=F.count_if(is_opened),
     )
     opened = _with_free_numbers(decided.where(is_opened), found["opened"], accounts).withColumns(
-        {"opening_balance": or_zero("amount"), "open_date": day_of("requested_at"), "has_deposit": or_zero("amount") > 0}
+        {
+            "opening_balance": or_zero("amount"),
+            "open_date": day_of("requested_at"),
+            "has_deposit": or_zero("amount") > 0,
+        }
     )
     return opened.unionByName(decided.where(~is_opened), allowMissingColumns=True)
 
@@ -71,6 +76,7 @@ def _with_free_numbers(requests: DataFrame, request_count: int, accounts: DataFr
     if used_count + request_count > len(ACCOUNT_NUMBERS):
         raise OverflowError(f"There are not {request_count} account numbers left")
     lowest = ACCOUNT_NUMBERS[: used_count + request_count]
-    unused = accounts.sparkSession.range(lowest.start, lowest.stop).toDF("account_id").join(in_use, "account_id", "anti")
+    candidates = accounts.sparkSession.range(lowest.start, lowest.stop).toDF("account_id")
+    unused = candidates.join(in_use, "account_id", "left_anti")
     numbers = with_position(unused.toDF("new_account_id"), ["new_account_id"], "place", len(lowest))
     return queued.join(numbers, "place").drop("place")

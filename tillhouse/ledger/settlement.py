@@ -65,7 +65,7 @@ def _narrow(moves: DataFrame, move_count: int) -> DataFrame:
     """Fold the funded moves into the `funds` of those in doubt, and return the latter, decided where they can be.
 
     A move is funded if its payer could afford it even after paying every earlier doubtful debit and receiving no
-    doubtful credit. It bounces if the payer could not afford it even the other way round.
+    doubtful credit. It bounces if the payer could not afford it even in the opposite case.
     """
     amount, in_doubt, is_debit = F.col("amount"), F.col("is_funded").isNull(), F.col("side") == 0
     legs = moves.select("*", F.posexplode(F.array("payer", "payee")).alias("side", "account")).dropna(subset="account")

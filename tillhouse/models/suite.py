@@ -62,7 +62,8 @@ class Suite:
 
         spark = self.customers.sparkSession
         rows = map_concurrently(spark, summarize, [name for name in MODEL_NAMES if name in asked])
-        return small_frame(spark, rows, "model_name string, subject_count long, metric_name string, metric_value double")
+        schema = "model_name string, subject_count long, metric_name string, metric_value double"
+        return small_frame(spark, rows, schema)
 
     def churn(self) -> Summary:
         training = train_churn(self.facts, self.customers, self.as_of)

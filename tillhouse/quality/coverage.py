@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import whole_days_between
+from tillhouse.functions.columns import named
 from tillhouse.functions.money import percent
 from tillhouse.functions.parsing import parse_amount, parse_timestamp
 
@@ -74,7 +75,7 @@ class JoinedFeed:
             filled |= {(table, name): F.when(F.col(table)[name], F.col("line_count")).otherwise(0) for name in names}
 
         columns = [
-            F.struct(F.lit(table).alias("source_table"), F.lit(name).alias("column_name"), F.sum(n).alias("filled_rows"))
+            F.struct(*named({"source_table": F.lit(table), "column_name": F.lit(name), "filled_rows": F.sum(n)}))
             for (table, name), n in filled.items()
         ]
         return joined.agg(

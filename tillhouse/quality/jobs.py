@@ -23,7 +23,7 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = gate.transaction_rules(bank["accounts"], as_landed=True)
     issues = materialize(validation.issues(validation.run_checks(bank.as_delivered("transaction_feed"), rules)))
     severities = [issue.severity for issue in issues.collect()]
-    log.info("The feed has %d critical issues and %d warnings", severities.count("critical"), severities.count("warning"))
+    log.info("The feed has %d critical issues and %d warnings", *map(severities.count, ("critical", "warning")))
     return issues.drop("detail")
 
 

@@ -13,7 +13,8 @@ measured AS (
     GROUP BY zone_name
 )
 SELECT zone_name, coalesce(n, 0) AS row_count, coalesce(filled, 0) AS completeness,
-       coalesce(distinct_ids, 100) AS uniqueness, coalesce(in_range, 100) AS validity, coalesce(linked, 100) AS integrity,
+       coalesce(distinct_ids, 100) AS uniqueness, coalesce(in_range, 100) AS validity,
+       coalesce(linked, 100) AS integrity,
        least(0.4 * completeness + 0.2 * uniqueness + 0.3 * validity + 0.1 * integrity,
              if(least(completeness, uniqueness, integrity) < 100, 80, 100)) AS score,
        score >= minimum AS passed

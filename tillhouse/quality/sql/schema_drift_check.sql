@@ -3,7 +3,8 @@ WITH described AS (
     UNION ALL SELECT 'found', column_name, column_type FROM (DESCRIBE transaction_feed)
 ),
 kinds AS (
-    SELECT column_name, max(kind) FILTER (side = 'expected') AS expected_kind, max(kind) FILTER (side = 'found') AS found_kind
+    SELECT column_name, max(kind) FILTER (side = 'expected') AS expected_kind,
+           max(kind) FILTER (side = 'found') AS found_kind
     FROM (SELECT *, CASE WHEN column_type LIKE '%INT%' THEN 'integer' WHEN column_type LIKE 'DECIMAL%' THEN 'decimal'
                          WHEN column_type LIKE 'TIMESTAMP%' THEN 'timestamp' ELSE 'text' END AS kind
           FROM described)

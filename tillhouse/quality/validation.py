@@ -58,7 +58,8 @@ def run_checks(rows: DataFrame, rules: Rules) -> DataFrame:
     """
     present = set(rows.columns)
     missing = [name for name in rules.required if name not in present]
-    single_row = [_check(",".join(missing), "schema", F.lit(len(missing)), "required columns are missing", F.count("*"))]
+    schema_check = _check(",".join(missing), "schema", F.lit(len(missing)), "columns are missing", F.count("*"))
+    single_row = [schema_check]
     for name in rows.columns:
         raw = F.col(name)
         value = rules.formats[name](raw) if name in rules.formats else raw

@@ -40,7 +40,8 @@ def feed_facts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def quarantining(lines: DataFrame) -> Change:
     """Append the unusable lines to `feed_quarantine`, as they landed and with the reason."""
-    return appending("feed_quarantine", lines.withColumn("reason", cleansing.rejection_reason()).dropna(subset="reason"))
+    unusable = lines.withColumn("reason", cleansing.rejection_reason()).dropna(subset="reason")
+    return appending("feed_quarantine", unusable)
 
 
 def keep_first_copies(store: TableStore, table: str, facts: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ WITH started AS (
 SELECT loan_id, loan_type, principal_amount, interest_rate, term_months, status, start_date,
        CASE WHEN status = 'Paid' OR (status = 'Active' AND term_months <= 0) THEN 0
             WHEN status = 'Active'
-            THEN (sign(cent_months) * ((2 * abs(cent_months) + term_months) // (2 * term_months::BIGINT)))::BIGINT * 0.01
+            THEN (sign(cent_months) * ((2 * abs(cent_months) + term_months) // (2 * term_months::BIGINT)))::BIGINT
+                 * 0.01
             ELSE principal_amount END::DECIMAL(18, 2) AS outstanding_balance,
        (DATE '2025-12-31' - start_date)::INT AS days_since_start,
        status = 'Active' AND start_date + to_months(term_months) < DATE '2025-12-31' AS is_delinquent,
