@@ -12,8 +12,9 @@ from tillhouse.plans import audit, jobs, views
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.runlog import RunLog, read_step_log
 from tillhouse.plans.zones import LAKE_SOURCES, read_star
-from tillhouse.sources.csv import MissingColumnsError, write_csv
+from tillhouse.sources.csv import write_csv
 from tillhouse.sources.folders import BankTables
+from tillhouse.sources.schemas import MissingColumnsError
 from tillhouse.sources.store import TableStore
 from tillhouse.specs import spec_sql
 
@@ -51,6 +52,16 @@ def test_a_failing_zone_is_logged_and_holds_back_the_later_ones(spark, tmp_path,
     assert tuples(jobs.audit_run_health(spark, store_dir), "list_name") == [("failed",), ("latest",)]
 
 
+def test_silver_takes_absent_tables_as_empty_but_refuses_a_feed_without_amounts(spark, tmp_path):
+    tables.land_file(tmp_path / "alone", "transaction_feed", [tables.feed_line(1, "a")])
+    assert tuples(jobs.silver_transform(spark, f"{tmp_path}/alone"), "transaction_id") == [("a",)]
+
+    feed = BankTables(spark, f"{tmp_path}/alone")["transaction_feed"]
+    feed.drop("amount").write.parquet(f"{tmp_path}/cut/transaction_feed.parquet")
+    with pytest.raises(MissingColumnsError, match="amount"):
+        jobs.silver_transform(spark, f"{tmp_path}/cut")
+
+
 def test_the_lake_restarts_after_a_stop_and_ends_with_the_whole_star(spark, csv_dir, sample_dir, store_dir):
     with stopping_after_writing("fact_transaction"):
         jobs.medallion_refresh(spark, csv_dir, store_dir=store_dir)

@@ -9,9 +9,10 @@ from tests.support import tables
 from tests.support.awkward_bank import TEXTS
 from tests.support.compare import tuples
 from tests.support.faults import stopping_after_writing
-from tillhouse.sources.csv import MissingColumnsError, read_csv_text, write_csv
+from tillhouse.sources.csv import read_csv_text, write_csv
 from tillhouse.sources.folders import BankTables, first_complete_source
 from tillhouse.sources.frames import small_frame
+from tillhouse.sources.schemas import MissingColumnsError
 from tillhouse.sources.store import TableStore, appending, replacing, rewriting
 from tillhouse.workspace import materialize, shared_folder
 

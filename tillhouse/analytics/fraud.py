@@ -99,7 +99,13 @@ def amount_outliers(
 
 
 def customer_scores(facts: Facts) -> DataFrame:
-    """0 to 100 points per customer for structuring, an outlier, branch spread, weekends and sheer activity."""
+    """Each customer's fraud `risk_score` with the main figures behind it."""
+    shown = ("customer_id", "txn_count", "total_volume", "near_count", "branch_count", "risk_score")
+    return scored_profiles(facts).select(*shown)
+
+
+def scored_profiles(facts: Facts) -> DataFrame:
+    """Amount profiles with 0 to 100 points for structuring, an outlier, branch spread, weekends and activity."""
     signals = facts.amount_profiles(
         near_count=counted(is_near_limit("amount")),
         weekend_count=counted(is_weekend("transaction_date")),
@@ -111,14 +117,7 @@ def customer_scores(facts: Facts) -> DataFrame:
         + F.when(F.col("weekend_count") * 2 > F.col("txn_count"), 15).otherwise(0)
         + F.least(F.col("txn_count") * 0.05, F.lit(10))
     )
-    return signals.select(
-        "customer_id",
-        "txn_count",
-        "total_volume",
-        "near_count",
-        "branch_count",
-        points.cast("decimal(6,2)").alias("risk_score"),
-    )
+    return signals.withColumn("risk_score", points.cast("decimal(6,2)"))
 
 
 def with_rule_scores(facts: Facts) -> DataFrame:

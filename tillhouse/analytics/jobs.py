@@ -37,7 +37,7 @@ def bank_kpi_catalog(spark: SparkSession, data_dir: str, *, as_of: date = REPORT
 def kpi_threshold_scorecard(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DAY) -> DataFrame:
     """Rate the six KPIs that the board steers by as green, amber or red."""
     bank = BankTables(spark, data_dir)
-    gold_quality = gate.feed_scores(bank["transaction_feed"], bank["accounts"], ["gold"])
+    gold_quality = gate.feed_scores(bank["transaction_feed"], bank["accounts"]).where("zone_name = 'gold'")
     return kpis.scorecard(booked_facts(bank), bank["loans"], gold_quality, as_of)
 
 

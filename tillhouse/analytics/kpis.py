@@ -83,8 +83,11 @@ def scorecard(facts: Facts, loans: DataFrame, gold_quality: DataFrame, as_of: da
             concentration_pct=percent(F.sum(top_volume), F.sum("total_volume")),
             weekend_pct=percent(F.sum("weekend_volume"), F.sum("total_volume")),
         ),
-        _figures(facts.totals("customer_id"), churn_pct=percent(F.count_if(has_churned), F.count("*"))),
-        _figures(fraud.customer_scores(facts), fraud_score=F.max("risk_score")),
+        _figures(
+            fraud.scored_profiles(facts),
+            churn_pct=percent(F.count_if(has_churned), F.count("*")),
+            fraud_score=F.max("risk_score"),
+        ),
         _figures(gold_quality, gold_quality=F.max("score")),
     ]
     return union_all(parts).withColumn("band", band(F.col("kpi_name"), F.col("kpi_value")))

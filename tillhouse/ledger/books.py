@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_match
-from tillhouse.functions.money import MONEY, or_zero
+from tillhouse.functions.money import MONEY_TOTAL, or_zero
 from tillhouse.ledger.replay import net_changes
 from tillhouse.ledger.settlement import settle
 from tillhouse.operators.joins import with_parent_flag
@@ -70,7 +70,7 @@ class Ledger:
             self.store.commit(appending(outcomes_table, outcomes))
             settled = self.store.last_written(outcomes_table).where("is_settled")
             moved = self.accounts().join(net_changes(settled), "account_id", "left")
-            accounts = moved.withColumn("balance", (F.col("balance") + or_zero("net")).cast(MONEY)).drop("net")
+            accounts = moved.withColumn("balance", (F.col("balance") + or_zero("net")).cast(MONEY_TOTAL)).drop("net")
             self.store.commit(replacing("accounts", accounts), booking(settled))
         return self.store.read(outcomes_table)
 

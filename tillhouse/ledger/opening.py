@@ -26,9 +26,10 @@ def open_accounts(ledger: Ledger, requests: DataFrame, customers: DataFrame, bra
         store.commit(appending("openings", outcomes), *export)
         opened = store.last_written("openings").where(F.col("outcome") == "opened")
         opened = opened.withColumnsRenamed({"new_account_id": "account_id", "opening_balance": "balance"})
+        as_stored = [F.col(name).cast(data_type) for name, data_type in ledger.accounts().dtypes]
         deposit = {"request_type": F.lit("Deposit"), "description": F.lit("Initial deposit")}
         store.commit(
-            appending("accounts", opened.withColumn("status", F.lit("Active")).select(*ledger.accounts().columns)),
+            appending("accounts", opened.withColumn("status", F.lit("Active")).select(*as_stored)),
             booking(opened.where("has_deposit").withColumns(deposit)),
         )
     return store.read("openings")

@@ -4,6 +4,7 @@ Each tree learns from a small sample of the whole input, so the forest has a fix
 are. Samples are drawn by a hash of the row's id: a rerun, or a task that is run again, grows the same trees.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -62,14 +63,18 @@ def anomaly_score(rows: DataFrame, id_column: str, features: Sequence[str], row_
 
 
 def grow(rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> Forest:
-    """One scan draws a pool with enough rows for all trees; every tree then draws its own sample from the pool."""
-    pool_rows = min(row_count, OVERDRAW * SAMPLE_ROWS * TREE_COUNT)
+    """One scan draws the samples of all trees. A drawn row goes to one tree, or to several if rows are scarce."""
+    draws_per_row = OVERDRAW * SAMPLE_ROWS * TREE_COUNT / row_count
+    first_tree = F.pmod(F.hash(id_column), TREE_COUNT)
+    last_tree = first_tree + min(math.ceil(draws_per_row), TREE_COUNT) - 1
     samples = (
-        rows.where(random_fraction(id_column) <= pool_rows / row_count)
-        .select(id_column, as_numbers(rows, features).alias("point"))
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(TREE_COUNT))))
-        .withColumn("draw", random_fraction(id_column, "tree"))
-        .where(F.col("draw") < OVERDRAW * SAMPLE_ROWS / pool_rows)
+        rows.where(random_fraction(id_column) <= draws_per_row)
+        .withColumn("_tree", F.explode(F.sequence(first_tree, last_tree)))
+        .select(
+            (F.col("_tree") % TREE_COUNT).alias("tree"),
+            random_fraction(id_column, "_tree").alias("draw"),
+            as_numbers(rows, features).alias("point"),
+        )
     )
     tree_schema = "tree int, split_features array<long>, thresholds array<double>, path_lengths array<double>"
     trees = samples.groupBy("tree").applyInPandas(_grow_tree, tree_schema).toArrow().sort_by("tree").drop("tree")

@@ -41,7 +41,7 @@ def update_audit_table(store: TableStore, calls: DataFrame) -> None:
         still_open = store.read(AUDIT_TABLE).where(F.col("ended_at").isNull()).join(calls, "log_id", "left_anti")
         starts = still_open.select("log_id", *STEP, "status", F.col("started_at").alias("logged_at"))
         calls = calls.unionByName(starts, allowMissingColumns=True)
-    rows = attempts(calls).withColumn("started_in", year_month("started_at")).hint("rebalance", "started_in")
+    rows = attempts(calls).withColumn("started_in", year_month("started_at"))
     store.commit(store.upserting(AUDIT_TABLE, rows, ["log_id"], "started_in"))
 
 

@@ -15,8 +15,10 @@ from tillhouse.plans.core_load import load_core_tables
 from tillhouse.plans.lake import ZONES, Lake
 from tillhouse.plans.refresh import Close, refresh_warehouse
 from tillhouse.plans.runlog import LOG_FOLDER, RunLog, read_step_log
+from tillhouse.quality.gate import REQUIRED_COLUMNS
 from tillhouse.sources.folders import BankTables
 from tillhouse.sources.frames import small_frame, union_all
+from tillhouse.sources.schemas import require_columns
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import star
 
@@ -30,9 +32,12 @@ def bronze_ingest(spark: SparkSession, csv_dir: str, *, store_dir: str | None =
 
 def silver_transform(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Type, cleanse and validate already landed tables into the silver zone, and return its transactions."""
-    lake, landed = Lake(spark, store_dir), _lake_tables(BankTables(spark, data_dir))
+    bank, lake = BankTables(spark, data_dir), Lake(spark, store_dir)
     with RunLog(spark, lake.root, "silver_transform").step("silver") as step:
-        zones.build_silver(landed, lake.silver, step)
+        # A column that Parquet files lack would be read as nulls, and the cleansing would drop every line.
+        if bank.has("transaction_feed"):
+            require_columns("transaction_feed", bank.as_delivered("transaction_feed").columns, REQUIRED_COLUMNS)
+        zones.build_silver(_lake_tables(bank), lake.silver, step)
     return lake.cleansed_tables()["transactions"].drop("source_file", "received_at")
 
 

@@ -76,7 +76,7 @@ def build_silver(landed: Mapping[str, DataFrame], silver: TableStore, step: Step
             checks = validation.run_checks(silver.read("transactions"), gate.transaction_rules(tables["accounts"]))
             silver.commit(replacing("transaction_checks", checks))
             quality = validation.quality_score(silver.read("transaction_checks")).first()
-            step.dq_score, step.issue_count = quality.score, quality.critical_issues + quality.warning_issues
+            step.dq_score, step.issue_count = quality.score, quality.failed_checks
 
 
 def build_gold(clean: Mapping[str, DataFrame], gold: TableStore, step: Step, as_of: date) -> bool:

@@ -13,9 +13,13 @@ def typed(feed: DataFrame) -> DataFrame:
     return feed.withColumns({"amount": parse_amount("amount"), "transaction_date": parse_timestamp("transaction_date")})
 
 
+def is_readable() -> Column:
+    """On typed lines: whether a line has an account, an amount and a date."""
+    return F.col("account_id").isNotNull() & F.col("amount").isNotNull() & F.col("transaction_date").isNotNull()
+
+
 def readable(feed: DataFrame) -> DataFrame:
-    """The typed lines that have an account, an amount and a date."""
-    return typed(feed).dropna(subset=["account_id", "amount", "transaction_date"])
+    return typed(feed).where(is_readable())
 
 
 def first_landed(lines: DataFrame) -> DataFrame:

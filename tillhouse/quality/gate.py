@@ -1,16 +1,16 @@
 """The rules for the transaction feed, and the score that its data needs to be promoted from each zone."""
 
-from collections.abc import Iterable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import count_true, named
+from tillhouse.functions.money import or_zero
 from tillhouse.functions.parsing import parse_amount, parse_timestamp
+from tillhouse.operators.joins import with_parent_flag
 from tillhouse.quality import cleansing
-from tillhouse.quality.validation import Rules, quality_score, run_checks
-from tillhouse.sources.frames import union_all
-from tillhouse.workspace import materialize
+from tillhouse.quality.validation import Rules, with_score
 
 MIN_SCORES = {"bronze": 80, "silver": 95, "gold": 99}
 
@@ -35,29 +35,53 @@ def transaction_rules(accounts: DataFrame, *, as_landed: bool = False) -> Rules:
     )
 
 
-def zone_score(zone: str, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row: the quality of a zone's typed transactions, and whether they `passed` its minimum."""
-    scored = quality_score(run_checks(transactions, transaction_rules(accounts)))
-    # Nine places absorb floating-point noise in a score that lies exactly on the minimum.
-    passed = F.round("score", 9) >= MIN_SCORES[zone]
-    return scored.select(F.lit(zone).alias("zone_name"), "*", passed.alias("passed"))
-
-
-def feed_stages(feed: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
-    """What each zone would hold of the feed: every line; the clean ones; those with an id and a known account."""
-    silver = materialize(cleansing.clean(feed).select(*REQUIRED_COLUMNS))
-    gold = silver.where(F.col("transaction_id").isNotNull()).join(accounts, "account_id", "left_semi")
-    return {"bronze": cleansing.typed(feed), "silver": silver, "gold": gold}
-
+def feed_scores(feed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per zone: the quality of what it would hold of the feed, and whether that `passed` its minimum.
+
+    Bronze holds every line, silver the first readable one of each id, and gold those of them with an id and a
+    known account. All three follow from one row per id, so the feed is read once and no zone is built.
+    """
+    lines = with_parent_flag(cleansing.typed(feed), "account_id", accounts.select("account_id"), "has_account")
+    faults = {"invalid": ~F.col("amount").between(*AMOUNT_RANGE), "orphans": ~F.col("has_account")}
+    readable_landing = F.when(cleansing.is_readable(), F.col("landing_id"))
+    per_id = lines.groupBy("transaction_id").agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - 1).alias("repeats"),
+        F.sum(count_true(F.col(name).isNull() for name in FILLED_COLUMNS)).alias("nulls"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        *(F.min_by(fault, readable_landing).alias(f"first_{name}") for name, fault in faults.items()),
+    )
 
-def feed_scores(feed: DataFrame, accounts: DataFrame, zones: Iterable[str] = tuple(MIN_SCORES)) -> DataFrame:
-    """The `zone_score` of the feed's stages."""
-    stages = feed_stages(feed, accounts)
-    return union_all(zone_score(zone, stages[zone], accounts) for zone in zones)
+    def of_first_lines(is_held: Column) -> dict[str, Column]:
+        return {
+            "row_count": F.count_if(is_held),
+            "repeats": F.lit(0),
+            "nulls": F.count_if(is_held & F.col("transaction_id").isNull()),
+            **{name: F.count_if(is_held & F.col(f"first_{name}")) for name in faults},
+        }
+
+    tallies = {
+        "bronze": {name: or_zero(F.sum(name)) for name in ("row_count", "repeats", "nulls", *faults)},
+        "silver": of_first_lines(F.col("first_orphans").isNotNull()),
+        "gold": of_first_lines(~F.col("first_orphans") & F.col("transaction_id").isNotNull()),
+    }
+    zones = [
+        F.struct(F.lit(zone).alias("zone_name"), F.lit(MIN_SCORES[zone]).alias("minimum"), *named(tally))
+        for zone, tally in tallies.items()
+    ]
+    counted = per_id.agg(F.array(*zones).alias("zones")).select(F.inline("zones"))
+    extent = {
+        "required_cells": F.col("row_count") * len(FILLED_COLUMNS),
+        "key_cells": F.col("row_count"),
+        "is_critical": F.col("nulls") + F.col("repeats") + F.col("orphans") > 0,
+    }
+    # Nine places absorb floating-point noise in a score that lies exactly on the minimum.
+    passed = F.round("score", 9) >= F.col("minimum")
+    return with_score(counted.withColumns(extent)).withColumn("passed", passed).drop("minimum")
 
 
 def require_pass(score: Row) -> None:
-    """Stop a promotion unless this `zone_score` row passed."""
+    """Stop a promotion unless this row of `feed_scores` passed."""
     if not score.passed:
         minimum = MIN_SCORES[score.zone_name]
         raise PromotionBlocked(f"{score.zone_name} scores {score.score:.2f}, below its minimum of {minimum}")

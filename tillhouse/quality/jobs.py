@@ -49,7 +49,7 @@ def feed_quality_gate(
             blocked.append(refusal)
     if enforce and blocked:
         raise blocked[0]
-    return scores.drop("critical_issues", "warning_issues")
+    return scores
 
 
 def constraint_violations(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DAY) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
-from tillhouse.functions.money import or_zero, percent
+from tillhouse.functions.money import amount_if, or_zero, percent
 from tillhouse.sources.frames import union_all
 
 SEVERITIES = {
@@ -19,6 +19,14 @@ SEVERITIES = {
     "range": "warning",
 }
 
+# The dimensions of quality, each with the count of its faults and the count of what was checked for them.
+DIMENSIONS = {
+    "completeness": ("nulls", "required_cells"),
+    "uniqueness": ("repeats", "key_cells"),
+    "validity": ("invalid", "row_count"),
+    "integrity": ("orphans", "row_count"),
+}
+
 # Each dimension's weight in the score, in percent, and the most that a table with a critical issue can score.
 SCORE_WEIGHTS = {"completeness": 40, "uniqueness": 20, "validity": 30, "integrity": 10}
 CRITICAL_SCORE_CAP = 80
@@ -105,31 +113,37 @@ def issues(checks: DataFrame) -> DataFrame:
 
 
 def quality_score(checks: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
-    """Sum up `run_checks` in one row: four percentages, their weighted `score`, and the failed checks by severity.
+    """Sum up `run_checks` in one row: `row_count`, the number of `failed_checks`, and what `with_score` adds."""
+    rule, has_failed, row_count = F.col("rule_name"), F.col("issue_count") > 0, F.max("row_count")
 
-    An empty table has no completeness, and nothing wrong with it otherwise.
-    """
-    row_count = F.max("row_count")
+    def issues_of(*rule_names: str) -> Column:
+        return F.sum(amount_if(rule.isin(*rule_names), "issue_count"))
 
-    def sound_pct(rule_names: Sequence[str], cells: Column) -> Column:
-        faults = or_zero(F.sum(F.when(F.col("rule_name").isin(*rule_names), F.col("issue_count"))))
-        return F.coalesce(percent(F.greatest(cells - faults, F.lit(0)), cells), F.lit(100.0))
+    tallies = {
+        "row_count": row_count,
+        "failed_checks": F.count_if(has_failed),
+        "nulls": issues_of("not_null"),
+        "required_cells": row_count * F.count_if(rule == "not_null"),
+        "repeats": issues_of("unique"),
+        "key_cells": row_count * F.count_if(rule == "unique"),
+        "invalid": issues_of("format", "range"),
+        "orphans": issues_of("fk"),
+        "is_critical": F.bool_or(has_failed & (F.col("severity") == "critical")),
+    }
+    return with_score(checks.agg(*named(tallies)), weights)
 
-    def cells_under(rule_name: str) -> Column:
-        return row_count * F.count_if(F.col("rule_name") == rule_name)
 
-    def failed(severity: str) -> Column:
-        return F.count_if((F.col("issue_count") > 0) & (F.col("severity") == severity))
+def with_score(tallies: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
+    """Turn the counts named in `DIMENSIONS` into percentages and their weighted `score`, capped if `is_critical`.
 
-    figures = {
-        "row_count": row_count,
-        "completeness": F.when(row_count > 0, sound_pct(["not_null"], cells_under("not_null"))).otherwise(0.0),
-        "uniqueness": sound_pct(["unique"], cells_under("unique")),
-        "validity": sound_pct(["format", "range"], row_count),
-        "integrity": sound_pct(["fk"], row_count),
-        "critical_issues": failed("critical"),
-        "warning_issues": failed("warning"),
+    An empty table has no completeness, and nothing wrong with it otherwise.
+    """
+    sound = {
+        dimension: F.coalesce(percent(F.greatest(F.col(checked) - F.col(faults), F.lit(0)), checked), F.lit(100.0))
+        for dimension, (faults, checked) in DIMENSIONS.items()
     }
+    sound["completeness"] = F.when(F.col("row_count") > 0, sound["completeness"]).otherwise(0.0)
     weighted = sum(F.col(dimension) * weight for dimension, weight in weights.items()) / sum(weights.values())
-    cap = F.when(F.col("critical_issues") > 0, CRITICAL_SCORE_CAP)
-    return checks.agg(*named(figures)).withColumn("score", F.least(weighted, cap))
+    score = F.least(weighted, F.when(F.col("is_critical"), CRITICAL_SCORE_CAP))
+    spent = {name for pair in DIMENSIONS.values() for name in pair} - {"row_count"}
+    return tallies.withColumns(sound).withColumn("score", score).drop("is_critical", *spent)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.schemas import TEXT, schema_of
+from tillhouse.sources.schemas import TEXT, require_columns, schema_of
 
 DIALECT = {
     "header": "true",
@@ -17,10 +17,6 @@ DIALECT = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """A source lacks columns that its declared schema requires."""
-
-
 def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file, or a folder of them, keeping every value as text; empty text becomes null.
 
@@ -29,8 +25,7 @@ def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ())
     """
     options = {**DIALECT, "multiLine": "true", "enforceSchema": "false"}
     header = spark.read.options(**options).csv(path).columns
-    if missing := [name for name in required if name not in header]:
-        raise MissingColumnsError(f"{path} lacks the required columns {', '.join(missing)}")
+    require_columns(path, header, required)
     return spark.read.options(**options).schema(schema_of(**dict.fromkeys(header, TEXT))).csv(path)
 
 

@@ -1,5 +1,7 @@
 """Declared schemas of the source tables. The first column of each is its id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -20,6 +22,15 @@ AMOUNT = DecimalType(18, 2)
 PERCENTAGE = DecimalType(5, 2)
 
 
+class MissingColumnsError(ValueError):
+    """A source lacks columns that its declared schema requires."""
+
+
+def require_columns(source: str, found: Sequence[str], required: Sequence[str]) -> None:
+    if missing := [name for name in required if name not in found]:
+        raise MissingColumnsError(f"{source} lacks the required columns {', '.join(missing)}")
+
+
 def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 

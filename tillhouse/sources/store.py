@@ -7,7 +7,7 @@ A job that stops before publishing that file has changed nothing. A store has on
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from tillhouse.operators.joins import possible_matches
 from tillhouse.session import configure, map_concurrently
 from tillhouse.sources.files import Files
 from tillhouse.sources.frames import small_frame
-from tillhouse.workspace import counting, output_folder
+from tillhouse.workspace import counting, materialize, output_folder
 
 
 @dataclass(frozen=True)
@@ -101,16 +101,26 @@ class TableStore:
         stored = self.read(table) if row_count is None else possible_matches(self.read(table), rows, keys, row_count)
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
-    def upserting(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: str) -> Change:
+    def upserting(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Change:
         """Insert or update by key, rewriting only the partitions touched. A key never changes partition.
 
-        `rows` is read several times, so materialize it if it is costly to compute.
+        A new row replaces the stored one, unless `combine` is given to make one row of the two.
         """
         if not self.has(table):
-            return appending(table, rows, partition_by)
+            return appending(table, rows.hint("rebalance", partition_by), partition_by)
+        rows = materialize(rows)
         touched = partition_values(rows, partition_by)
-        kept = self.read(table).where(F.col(partition_by).isin(touched)).join(rows, list(keys), "left_anti")
-        return rewriting(table, rows.unionByName(kept), partition_by, touched)
+        nearby = self.read(table).where(F.col(partition_by).isin(touched))
+        updated = combine(rows.unionByName(nearby.join(rows, list(keys), "left_semi"))) if combine else rows
+        merged = updated.select(*rows.columns).unionByName(nearby.join(rows, list(keys), "left_anti"))
+        return rewriting(table, merged.hint("rebalance", partition_by), partition_by, touched)
 
     def commit(self, *changes: Change, marks: Mapping[str, int] | None = None) -> list[int]:
         """Write the changes side by side, then make them all visible at once. Returns the rows that each wrote."""

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.facts import ACCOUNT_COLUMNS, Facts, summed
 from tillhouse.functions.calendar import day_of
 from tillhouse.functions.money import amount_of_type, total
 from tillhouse.operators.dedup import keep_last
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming.runner import merge_into
 from tillhouse.warehouse.customer_history import EDIT_ORDER, TRACKED_COLUMNS
 
 VOLUMES = ("total_volume", "deposit_volume", "withdrawal_volume")
@@ -20,16 +18,20 @@ CUSTOMER_BUCKETS = 16
 def add_to_daily_totals(store: TableStore, transactions: DataFrame, accounts: DataFrame) -> None:
     """Add a batch of booked transactions to `branch_daily_volume`, each on its own day however long ago."""
     keys = ["branch_id", "txn_day"]
-    facts = Facts(transactions.withColumn("txn_day", day_of("transaction_date")), accounts.select(*ACCOUNT_COLUMNS))
-    totals = facts.totals(
-        *keys, deposit_volume=summed(amount_of_type("Deposit")), withdrawal_volume=summed(amount_of_type("Withdrawal"))
-    ).select(*keys, "txn_count", *VOLUMES, F.year("txn_day").alias("txn_year"))
 
     def added_up(parts: DataFrame) -> DataFrame:
         sums = [F.sum("txn_count").alias("txn_count"), *(total(name).alias(name) for name in VOLUMES)]
-        return parts.groupBy(*keys, "txn_year").agg(*sums)
+        return parts.groupBy(*keys).agg(*sums).withColumn("txn_year", F.year("txn_day"))
 
-    merge_into(store, "branch_daily_volume", totals, keys, "txn_year", added_up)
+    singly = transactions.join(accounts, "account_id").select(
+        "branch_id",
+        day_of("transaction_date").alias("txn_day"),
+        F.lit(1).alias("txn_count"),
+        F.col("amount").alias("total_volume"),
+        amount_of_type("Deposit").alias("deposit_volume"),
+        amount_of_type("Withdrawal").alias("withdrawal_volume"),
+    )
+    store.commit(store.upserting("branch_daily_volume", added_up(singly), keys, "txn_year", added_up))
 
 
 def apply_edits(store: TableStore, edits: DataFrame) -> None:
@@ -40,7 +42,7 @@ def apply_edits(store: TableStore, edits: DataFrame) -> None:
 
     bucket = F.pmod(F.hash("customer_id"), CUSTOMER_BUCKETS).alias("bucket")
     rows = newest(edits).select("customer_id", *TRACKED_COLUMNS, "change_id", "changed_at", bucket)
-    merge_into(store, "current_customers", rows, ["customer_id"], "bucket", newest)
+    store.commit(store.upserting("current_customers", rows, ["customer_id"], "bucket", newest))
 
 
 def add_registered_customers(store: TableStore, customers: DataFrame) -> None:

@@ -75,7 +75,7 @@ def new_members(store: TableStore, subject: str, members: DataFrame) -> Change:
     """Insert into `dim_<subject>` the members whose id it lacks. Stored rows and their keys never change."""
     table, member_id = f"dim_{subject}", [f"{subject}_id"]
     absent = store.absent(table, members, member_id)
-    return appending(table, with_keys(absent, f"{subject}_key", member_id, store.rows_written(table)))
+    return appending(table, with_keys(absent, f"{subject}_key", member_id, store.rows_written(table), members.count()))
 
 
 def new_dates(store: TableStore, days: DataFrame) -> Change:
