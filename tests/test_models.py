@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.support import tables
@@ -127,6 +128,19 @@ def test_the_forest_finds_planted_outliers_however_rows_are_partitioned(spark, n
     assert scores(rows.repartition(3)) == ranked
 
 
+def test_bit_masks_find_the_same_leaves_as_testing_every_box():
+    chance = np.random.default_rng(4)
+    samples = [pd.DataFrame({"tree": n, "draw": 0.0, "point": list(chance.random((256, 3)))}) for n in range(20)]
+    leaves = pd.concat(map(isolation._grow_tree, samples), ignore_index=True)
+    leaves.columns = ["tree", "leaf", "lows", "highs", "path_length"]
+    lows, highs = np.stack(leaves.lows), np.stack(leaves.highs)
+    points = np.vstack([chance.normal(size=(200, 3)), highs[::10].clip(0, 1)])
+
+    inside = ((lows < points[:, None]) & (points[:, None] <= highs)).all(axis=2)
+    assert leaves.leaf.max() >= 64 and set(inside.sum(axis=1)) == {20}
+    assert isolation._path_measure(leaves)(points) == pytest.approx(inside @ leaves.path_length)
+
+
 @pytest.mark.parametrize("row_count", [1, 2, 7])
 def test_equal_rows_are_all_ordinary(spark, row_count):
     rows = small_frame(spark, [(n, 5) for n in range(row_count)], "id long, x int")

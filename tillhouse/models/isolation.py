@@ -5,8 +5,8 @@ are. Samples are drawn by a hash of the row's id: a rerun, or a task that is run
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,50 +24,40 @@ SAMPLE_ROWS = 2**TREE_DEPTH
 # Rows are drawn by chance, so twice as many are drawn as a tree needs; it takes the first of them.
 OVERDRAW = 2
 
+# A leaf is a box: it holds the points that lie above its lows and not above its highs.
+LEAF_SCHEMA = "tree int, leaf int, lows array<double>, highs array<double>, path_length double"
 
-@dataclass(frozen=True)
-class Forest:
-    """One row per tree in each array. Node 1 is the root, and node n has the children 2n and 2n + 1.
+# Rows are scored so many at a time, which keeps their bit masks in the processor's cache.
+SCORING_CHUNK = 512
 
-    A leaf above the lowest level has an infinite threshold, which passes its rows down to the left.
-    """
-
-    features: Sequence[str]
-    sample_rows: int
-    split_features: np.ndarray
-    thresholds: np.ndarray
-    path_lengths: np.ndarray
 
-    def score(self) -> Column:
-        """From 0 to 1: the fewer splits isolate a row, the higher. Ordinary rows score about 0.5 or less."""
-
-        @F.pandas_udf("double")
-        def mean_path_length(*columns: pd.Series) -> pd.Series:
-            points = np.column_stack(columns)
-            row_starts = np.arange(0, points.size, len(columns))
-            total = np.zeros(len(points))
-            for feature, threshold, length in zip(self.split_features, self.thresholds, self.path_lengths, strict=True):
-                node = np.ones(len(points), dtype=np.intp)
-                for _ in range(TREE_DEPTH):
-                    node += node + (points.take(row_starts + feature.take(node)) > threshold.take(node))
-                total += length.take(node)
-            return pd.Series(total / len(self.path_lengths))
+def anomaly_score(rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> Column:
+    """Grow a forest on `rows` and return its score, for these or any other rows with the same features.
 
-        path_length = mean_path_length(*(F.col(name).cast("double") for name in self.features))
-        return F.pow(2.0, -path_length / _expected_path_length(self.sample_rows))
+    The score lies between 0 and 1: the fewer splits isolate a row, the higher. Ordinary rows score 0.5 or less.
+    """
+    if row_count < 2:
+        return F.lit(0.5)
+    trees = _samples(rows, id_column, features, row_count).groupBy("tree").applyInPandas(_grow_tree, LEAF_SCHEMA)
+    leaves = trees.toArrow()
 
+    @F.pandas_udf("double")
+    def path_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        measure = _path_measure(leaves.to_pandas().sort_values(["tree", "leaf"]))
+        for points in batches:
+            chunks = np.split(points.to_numpy(), range(SCORING_CHUNK, len(points), SCORING_CHUNK))
+            yield pd.Series(np.concatenate([measure(chunk) for chunk in chunks]))
 
-def anomaly_score(rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> Column:
-    """Grow a forest on `rows` and return its score, for these or other rows. Without two rows, nothing is odd."""
-    return grow(rows, id_column, features, row_count).score() if row_count > 1 else F.lit(0.5)
+    mean_length = path_length(F.struct(*(F.col(name).cast("double").alias(name) for name in features))) / TREE_COUNT
+    return F.pow(2.0, -mean_length / _expected_path_length(min(row_count, SAMPLE_ROWS)))
 
 
-def grow(rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> Forest:
+def _samples(rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> DataFrame:
     """One scan draws the samples of all trees. A drawn row goes to one tree, or to several if rows are scarce."""
     draws_per_row = OVERDRAW * SAMPLE_ROWS * TREE_COUNT / row_count
     first_tree = F.pmod(F.hash(id_column), TREE_COUNT)
     last_tree = first_tree + min(math.ceil(draws_per_row), TREE_COUNT) - 1
-    samples = (
+    return (
         rows.where(random_fraction(id_column) <= draws_per_row)
         .withColumn("_tree", F.explode(F.sequence(first_tree, last_tree)))
         .select(
@@ -76,34 +66,58 @@ def grow(rows: DataFrame, id_column: str, features: Sequence[str], row_count: in
             as_numbers(rows, features).alias("point"),
         )
     )
-    tree_schema = "tree int, split_features array<long>, thresholds array<double>, path_lengths array<double>"
-    trees = samples.groupBy("tree").applyInPandas(_grow_tree, tree_schema).toArrow().sort_by("tree").drop("tree")
-    arrays = {name: np.stack(trees[name].to_numpy()) for name in trees.column_names}
-    return Forest(features, min(row_count, SAMPLE_ROWS), **arrays)
 
 
 def _grow_tree(sample: pd.DataFrame) -> pd.DataFrame:
     tree = int(sample["tree"].iloc[0])
     chance = np.random.default_rng([SEED, tree])
-    node_count = 2 ** (TREE_DEPTH + 1)
-    features, thresholds, lengths = np.zeros(node_count, int), np.full(node_count, np.inf), np.zeros(node_count)
-    unsplit = [(1, 0, np.stack(sample.nsmallest(SAMPLE_ROWS, "draw")["point"].to_numpy()))]
+    drawn = np.stack(sample.nsmallest(SAMPLE_ROWS, "draw")["point"].to_numpy())
+    unbounded = np.full(drawn.shape[1], np.inf)
+    leaves, unsplit = [], [(0, drawn, -unbounded, unbounded)]
     while unsplit:
-        node, depth, points = unsplit.pop()
-        low, high = points.min(axis=0, initial=np.inf), points.max(axis=0, initial=-np.inf)
-        varying = np.flatnonzero(low < high)
+        depth, points, lows, highs = unsplit.pop()
+        varying = np.flatnonzero((points != points[:1]).any(axis=0))
         if depth == TREE_DEPTH or not len(varying):
-            lengths[node << (TREE_DEPTH - depth)] = depth + _expected_path_length(len(points))
+            leaves.append((tree, len(leaves), lows, highs, depth + _expected_path_length(len(points))))
             continue
-        feature = features[node] = varying[chance.integers(len(varying))]
-        thresholds[node] = chance.uniform(low[feature], high[feature])
-        goes_right = points[:, feature] > thresholds[node]
-        unsplit += [(2 * node, depth + 1, points[~goes_right]), (2 * node + 1, depth + 1, points[goes_right])]
-    return pd.DataFrame([(tree, features, thresholds, lengths)])
+        feature = varying[chance.integers(len(varying))]
+        values, left_highs, right_lows = points[:, feature], highs.copy(), lows.copy()
+        cut = left_highs[feature] = right_lows[feature] = chance.uniform(values.min(), values.max())
+        unsplit.append((depth + 1, points[values <= cut], lows, left_highs))
+        unsplit.append((depth + 1, points[values > cut], right_lows, highs))
+    return pd.DataFrame(leaves)
+
+
+def _path_measure(leaves: pd.DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that sums each point's path lengths over all trees, without walking any of them.
+
+    Every leaf is a bit in one of its tree's 64-bit words. Per feature, a table gives the leaves that admit a
+    value. What is left of their intersection is one bit per tree: the leaf that holds the point.
+    """
+    word = leaves.groupby(["tree", leaves["leaf"] // 64]).ngroup().to_numpy()
+    place = (leaves["leaf"] % 64).to_numpy(np.uint64)
+    # A word without any bit counts as place 64, whose length stays 0.
+    lengths = np.zeros((word.max() + 1, 65))
+    lengths[word, place] = leaves["path_length"]
+
+    tables = []
+    for lows, highs in zip(np.stack(leaves["lows"]).T, np.stack(leaves["highs"]).T, strict=True):
+        cuts = np.unique(highs)
+        switches = np.zeros((len(cuts) + 1, len(lengths)), np.uint64)
+        for bounds in (lows, highs):
+            np.bitwise_xor.at(switches, (cuts.searchsorted(bounds, "right"), word), 1 << place)
+        tables.append((cuts, np.bitwise_xor.accumulate(switches)))
+
+    def measure(points: np.ndarray) -> np.ndarray:
+        admitting = (table[cuts.searchsorted(values)] for (cuts, table), values in zip(tables, points.T, strict=True))
+        places = np.bitwise_count(reduce(np.bitwise_and, admitting) - 1)
+        return lengths.take(places + np.arange(0, lengths.size, 65)).sum(axis=1)
+
+    return measure
 
 
 def _expected_path_length(row_count: int) -> float:
     """The mean number of random splits that isolate one of so many rows."""
     if row_count <= 2:
-        return max(row_count - 1, 0)
-    return float(2 * (np.log(row_count - 1) + np.euler_gamma) - 2 * (row_count - 1) / row_count)
+        return max(row_count - 1.0, 0.0)
+    return 2 * (math.log(row_count - 1) + np.euler_gamma) - 2 * (row_count - 1) / row_count
