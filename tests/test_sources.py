@@ -22,7 +22,7 @@ def numbered(spark, *rows):
 
 
 def test_any_text_survives_csv_and_empty_text_becomes_null(spark, tmp_path):
-    texts = [*TEXTS, "007", '"', '""', "a\rb", "\n", "ends with a space ", "x" * 10_000]
+    texts = [*TEXTS, "007", '"', '""', "a\rb", "\n", 'a\0"b', "ends with a space ", "x" * 10_000]
     write_csv(small_frame(spark, [(str(n), t) for n, t in enumerate(texts)], "id string, text string"), f"{tmp_path}/t")
     assert dict(tuples(read_csv_text(spark, f"{tmp_path}/t"))) == {str(n): t or None for n, t in enumerate(texts)}
 

@@ -13,6 +13,7 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.functions.money import total
 from tillhouse.models.smoothing import holt_winters
 from tillhouse.operators.series import fill_month_gaps
+from tillhouse.session import spread_over_cores
 
 HORIZON_MONTHS = 12
 SEASON_MONTHS = 12
@@ -63,8 +64,7 @@ def branch_forecast(facts: Facts, branches: DataFrame) -> DataFrame:
     is_seasonal = F.col("series_months") >= MIN_BRANCH_SEASONAL_MONTHS
     projected = F.concat(F.array_repeat(F.lit(None), F.col("series_months")), _projected())
     predictions = F.when(is_seasonal, _smoothed(is_seasonal)).otherwise(projected)
-    # The series are tiny but each takes a fit, so they are spread by their number and not by their size.
-    series = _branch_series(facts, branches).repartition(branches.sparkSession.sparkContext.defaultParallelism)
+    series = spread_over_cores(_branch_series(facts, branches), "branch_id")
     return _by_month(series, predictions).select(
         "branch_id",
         "month_start",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import random_fraction
 from tillhouse.models.features import as_numbers
+from tillhouse.session import spread_over_cores
 
 SEED = 42
 TREE_COUNT = 200
@@ -38,8 +39,8 @@ def anomaly_score(rows: DataFrame, id_column: str, features: Sequence[str], row_
     """
     if row_count < 2:
         return F.lit(0.5)
-    trees = _samples(rows, id_column, features, row_count).groupBy("tree").applyInPandas(_grow_tree, LEAF_SCHEMA)
-    leaves = trees.toArrow()
+    samples = spread_over_cores(_samples(rows, id_column, features, row_count), "tree")
+    leaves = samples.groupBy("tree").applyInPandas(_grow_tree, LEAF_SCHEMA).toArrow()
 
     @F.pandas_udf("double")
     def path_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:

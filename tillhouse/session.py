@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import tillhouse
 
@@ -45,6 +45,11 @@ def configure(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """For rows that are small but costly to work on, which Spark would leave to one task for their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run `action` on all items at once, so that small Spark jobs share the cluster instead of queueing.
 

@@ -12,6 +12,8 @@ DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -21,7 +23,8 @@ def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ())
     """Read a CSV file, or a folder of them, keeping every value as text; empty text becomes null.
 
     The header must hold the required columns, in any order, and be the same in all files. Values may hold
-    line breaks, so a task reads whole files: deliver a large source as many files.
+    line breaks, so a task reads whole files: deliver a large source as many files. In a file whose rows end in
+    CR LF, Spark reads that pair as a plain line feed inside values too.
     """
     options = {**DIALECT, "multiLine": "true", "enforceSchema": "false"}
     header = spark.read.options(**options).csv(path).columns

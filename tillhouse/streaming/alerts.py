@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.facts import Facts
 from tillhouse.analytics.fraud import BURST_COUNT, BURST_VOLUME
-from tillhouse.functions.calendar import moment_literal
+from tillhouse.functions.calendar import moment_literal, year_month
 from tillhouse.functions.money import total
 from tillhouse.functions.risk import HIGH_RISK_SCORE, rule_score, z_score
 from tillhouse.operators.joins import look_up
 from tillhouse.sources.store import TableStore, replacing
-from tillhouse.streaming.ingest import feed_facts, keep_first_copies
+from tillhouse.streaming.ingest import MONTH, feed_facts, keep_first_copies
 
 WINDOW_LENGTH = timedelta(hours=1)
 WINDOW_SLIDE = timedelta(minutes=15)
@@ -45,8 +45,9 @@ def update_velocity_alerts(store: TableStore, lines: DataFrame, accounts: DataFr
     span = changed.agg(F.unix_micros(F.min("transaction_date")), F.unix_micros(F.max("transaction_date"))).first()
     earliest, latest = map(moment_literal, span)
 
-    is_touched = F.coalesce(F.col("window_start").between(earliest - WINDOW_LENGTH, latest), F.lit(False))
-    in_reach = F.col("transaction_date").between(earliest - WINDOW_LENGTH, latest + WINDOW_LENGTH)
+    start, end = earliest - WINDOW_LENGTH, latest + WINDOW_LENGTH
+    is_touched = F.coalesce(F.col("window_start").between(start, latest), F.lit(False))
+    in_reach = F.col("transaction_date").between(start, end) & F.col(MONTH).between(year_month(start), year_month(end))
     fresh = velocity_windows(store.read("velocity_transactions").where(counts & in_reach)).where(is_touched)
     untouched = store.read_or_empty("velocity_alerts", fresh.schema).where(~is_touched)
     store.commit(replacing("velocity_alerts", fresh.unionByName(untouched)))
