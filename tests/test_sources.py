@@ -38,11 +38,15 @@ def test_missing_columns_and_tables_are_named(spark, tmp_path):
         BankTables(spark, str(tmp_path))["account_customers"]
     with pytest.raises(FileNotFoundError, match="no table loans"):
         BankTables(spark, str(tmp_path))["loans"]
+    with pytest.raises(FileNotFoundError, match="no table loans"):
+        TableStore(spark, str(tmp_path)).read("loans")
+    with pytest.raises(FileNotFoundError, match="no folder"):
+        BankTables(spark, f"{tmp_path}/mistyped")
 
 
 def test_the_first_complete_source_is_used(spark, tmp_path, awkward_dir, empty_dir):
     partial = tables.copy_tables(awkward_dir, tmp_path, "accounts")
-    found = first_complete_source(spark, [partial, empty_dir, awkward_dir], ["accounts", "loans"])
+    found = first_complete_source(spark, [f"{partial}/gone", partial, empty_dir, awkward_dir], ["accounts", "loans"])
     assert found.files.root == empty_dir
     with pytest.raises(FileNotFoundError):
         first_complete_source(spark, [partial], ["loans"])
@@ -57,7 +61,8 @@ def test_appending_rewriting_and_replacing(spark, store_dir, stored):
 
     store.commit(rewriting("t", numbered(spark, (4, 2025)), "year", [2025]))
     assert tuples(stored("t")) == [(1, 2024), (4, 2025)]
-    assert [Path(folder).name for folder in store.superseded("t")] == ["year=2025", "year=2025"]
+    superseded = [tuples(spark.read.parquet(folder), "id") for folder in store.superseded("t")]
+    assert sorted(superseded) == [[(2,)], [(3,)]]
 
     store.commit(replacing("t", numbered(spark)))
     assert tuples(stored("t")) == []

@@ -11,6 +11,7 @@ from typing import get_args, get_origin
 
 from tillhouse.catalog import all_jobs
 from tillhouse.session import build_session
+from tillhouse.sources.files import Files
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
 
     spark = build_session(given.master)
+    if given.output and Files(spark, given.output).exists(""):
+        raise SystemExit(f"{given.output} exists already")
     result = given.job(spark, given.folder, **_values_for(given.job, given))
     if given.sql:
         result.createOrReplaceTempView("result")

@@ -33,7 +33,7 @@ class Lake:
         if unknown := set(only) - set(ZONES):
             raise ValueError(f"Unknown zones {sorted(unknown)}; the lake has {', '.join(ZONES)}")
         builders = {
-            "bronze": lambda step: zones.build_bronze(Files(self.spark, csv_dir), self.bronze, step),
+            "bronze": lambda step: zones.build_bronze(Files.existing(self.spark, csv_dir), self.bronze, step),
             "silver": lambda step: zones.build_silver(self.landed_tables(), self.silver, step),
             "gold": lambda step: zones.build_gold(self.cleansed_tables(), self.gold, step, as_of),
         }

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,14 @@ class Files:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """For sources: a job may skip a missing table, but a missing folder is a mistake."""
+        files = cls(spark, root)
+        if not files.exists(""):
+            raise FileNotFoundError(f"There is no folder {files.root}")
+        return files
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -20,7 +20,7 @@ class BankTables:
     def __init__(self, spark: SparkSession, root: str):
         configure(spark)
         self.spark = spark
-        self.files = Files(spark, root)
+        self.files = Files.existing(spark, root)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table with its declared columns and types: `bank["accounts"]`."""
@@ -60,8 +60,8 @@ class BankTables:
 def first_complete_source(spark: SparkSession, roots: Sequence[str], needed: Sequence[str]) -> BankTables:
     """The first of the folders that holds all the needed tables."""
     for root in roots:
-        bank = BankTables(spark, root)
-        if missing := [name for name in needed if not bank.has(name)]:
+        bank = BankTables(spark, root) if Files(spark, root).exists("") else None
+        if missing := [name for name in needed if not (bank and bank.has(name))]:
             log.warning("Passing over source %s, which lacks %s", root, ", ".join(missing))
         else:
             log.info("Reading from source %s", root)

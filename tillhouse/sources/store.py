@@ -77,11 +77,11 @@ class TableStore:
 
     def rows_written(self, table: str) -> int:
         """How many rows were ever written to a table. It only grows, so keys above it were never issued."""
-        return self._state["tables"][table]["rows_written"] if self.has(table) else 0
+        return self._entry(table)["rows_written"] if self.has(table) else 0
 
     def partitions(self, table: str) -> set[int]:
         """The values that a partitioned table's partition column takes."""
-        return {int(folder.rpartition("=")[2]) for folder in self._state["tables"][table]["folders"]}
+        return {int(folder.rpartition("=")[2]) for folder in self._entry(table)["folders"]}
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now, unaffected by later commits."""
@@ -156,14 +156,19 @@ class TableStore:
 
     def superseded(self, table: str) -> list[str]:
         """The folders of replaced rows and of stopped writes. No job deletes them; that is left to their owner."""
-        live = set(self._state["tables"][table]["folders"])
-        holding_files = {
-            name.rpartition("/")[0] for depth in ("*", "*/*") for name in self.files.matching(f"{table}/{depth}/part-*")
-        }
-        return [self.files.path(folder) for folder in sorted(holding_files - live)]
+        live = set(self._entry(table)["folders"])
+        live_loads = {folder.split("/")[1] for folder in live}
+        loads = [name for name in self.files.matching(f"{table}/*=*") if name.split("/")[1] not in live_loads]
+        partitions = [name for name in self.files.matching(f"{table}/*=*/*=*") if name.split("/")[1] in live_loads]
+        return [self.files.path(folder) for folder in loads + partitions if folder not in live]
+
+    def _entry(self, table: str) -> dict:
+        if not self.has(table):
+            raise FileNotFoundError(f"The store {self.files.root} has no table {table}")
+        return self._state["tables"][table]
 
     def _read(self, table: str, part: str) -> DataFrame:
-        entry = self._state["tables"][table]
+        entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         if not entry[part]:
             return small_frame(self.spark, [], schema)
