@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.awkward_bank import awkward_tables
+from tests.support.awkward_bank import SMALL_TASK_ROWS, awkward_tables
 from tests.support.tables import write_bank
 from tillhouse.operators.slices import TASK_ROWS_SETTING
 from tillhouse.session import build_session
@@ -43,7 +43,7 @@ def settings(spark):
 @pytest.fixture
 def small_tasks(settings):
     """Make a few dozen rows as much as a task may hold, so that small tables are cut up like huge ones."""
-    settings({TASK_ROWS_SETTING: 25})
+    settings({TASK_ROWS_SETTING: SMALL_TASK_ROWS})
 
 
 @pytest.fixture

@@ -21,6 +21,9 @@ EDGE_MOMENTS = ["2022-06-15 00:00:00", "2025-07-01 00:00:00", "2025-09-30 23:59:
 EDGE_MOMENTS += ["2025-12-01 00:00:00", "2025-12-27 22:00:00", "2025-12-28 06:00:00", "2025-12-31 23:59:59"]
 BIRTHS = [None, "1850-01-01", "1899-12-31", "1900-01-01", "2000-12-31", "2002-01-06", "2002-01-07", "2030-01-01"]
 
+# With tasks of so few rows, this bank is cut up like a huge one.
+SMALL_TASK_ROWS = 25
+
 HOT_ACCOUNT = 1_000_000_000
 ACCOUNT_IDS = [HOT_ACCOUNT + step for step in range(0, 180, 2)] + [9_999_999_999]
 

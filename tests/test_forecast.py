@@ -6,7 +6,7 @@ import pytest
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, tuples
 from tillhouse.dashboard.jobs import dashboard_volume_forecast
-from tillhouse.models.jobs import branch_revenue_forecast, branch_revenue_naive_forecast
+from tillhouse.models.jobs import branch_forecast_backtest, branch_revenue_forecast, branch_revenue_naive_forecast
 from tillhouse.models.smoothing import holt_winters
 from tillhouse.specs import expand
 
@@ -79,3 +79,11 @@ def test_the_outlook_needs_three_months_with_business_and_fills_the_gaps(spark,
     assert dashboard_volume_forecast(spark, one_branch(tmp_path / "two", [0, 5])).isEmpty()
     rows = tuples(dashboard_volume_forecast(spark, one_branch(tmp_path / "three", [0, 2, 3])))
     assert [volume for _, _, volume, _ in rows] == [100, 100, 120, 130] + [None] * 12
+
+
+def test_the_backtest_measures_errors_on_the_held_out_year(spark, tmp_path):
+    assert branch_forecast_backtest(spark, one_branch(tmp_path / "short", range(29))).isEmpty()
+    tested = branch_forecast_backtest(spark, one_branch(tmp_path / "long", range(30))).first()
+    assert (tested.mean_revenue, tested.last_year_error, tested.best_method) == (335, 120, "holt_winters")
+    assert tested.holt_winters_error == pytest.approx(0, abs=1e-6)
+    assert tested.naive_error == pytest.approx(335 - (215 + 6.5 * 150 / 18))

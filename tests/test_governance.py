@@ -62,5 +62,7 @@ def test_a_purge_survives_a_stop_and_touches_only_expired_months(spark, tmp_path
     assert tuples(stored("bank_transactions"), "transaction_id") == [("2015-12-15",), ("2016-01-01",)]
     assert recent_files < set(stored("bank_transactions").inputFiles())
     to_erase = [folder for (folder,) in tuples(stored("folders_to_erase"), "folder")]
-    assert {Path(folder).name for folder in to_erase} == {"row_month=201511", "row_month=201512"}
+    on_disk = Path(store_dir, "bank_transactions").rglob("*.parquet")
+    spared = [str(path) for path in on_disk if not any(map(path.is_relative_to, to_erase))]
+    assert tuples(spark.read.parquet(*spared), "transaction_id") == [("2015-12-15",), ("2016-01-01",)]
     assert not any(folder in path for folder in to_erase for path in stored("bank_transactions").inputFiles())

@@ -1,14 +1,35 @@
 """Every job that has a SQL statement returns exactly its rows, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.support.awkward_bank import SMALL_TASK_ROWS
 from tests.support.compare import assert_matches_sql
 from tillhouse.catalog import all_jobs
+from tillhouse.operators.slices import TASK_ROWS_SETTING
 from tillhouse.specs import spec_names, spec_sql
 
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one kind of source folder. Each leaves most cores idle, so they overlap."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, spec_sql(name))
+
+    if request.param == "awkward":
+        spark.conf.set(TASK_ROWS_SETTING, SMALL_TASK_ROWS)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in sorted(selected)}
+    pool.shutdown(cancel_futures=True)
+    spark.conf.unset(TASK_ROWS_SETTING)
+
+
 @pytest.mark.parametrize("name", [name for name in spec_names() if name in JOBS])
-def test_job_matches_its_statement(spark, any_dir, name):
-    assert_matches_sql(JOBS[name](spark, any_dir), any_dir, spec_sql(name))
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -135,3 +135,21 @@ def test_shares_that_miss_100_percent_are_refused(spark):
     ownership.require_whole_shares(shares.where("account_id = 1"))
     with pytest.raises(BrokenInvariant, match="account_id=2"):
         ownership.require_whole_shares(shares)
+
+
+def test_reconciling_tells_held_back_rows_from_lost_and_altered_ones(spark, tmp_path, store_dir):
+    def bank(name, *booked):
+        parents = {"branches": [tables.branch(1)], "customers": [tables.customer(1)], "accounts": [tables.account(1)]}
+        january = [tables.transaction("same", at="2025-01-09"), tables.transaction("x", at="2025-01-09", account_id=4)]
+        return tables.write_bank(tmp_path / name, bank_transactions=[*january, *booked], **parents)
+
+    loaded = bank("loaded", tables.transaction("a", 1, "2025-02-01"), tables.transaction("b", 2, "2025-02-02"))
+    jobs.fact_transaction_incremental_load(spark, loaded, store_dir=store_dir)
+    swapped = [tables.transaction("a", 2, "2025-02-01"), tables.transaction("b", 1, "2025-02-02")]
+    current = bank("current", *swapped, tables.transaction("lost", at="2025-03-01"))
+    months = jobs.warehouse_reconciliation(spark, current, store_dir=store_dir)
+    assert tuples(months, "month_start", "booked_rows", "stored_rows", "held_back_rows", "is_reconciled") == [
+        (date(2025, 1, 1), 2, 1, 1, True),
+        (date(2025, 2, 1), 2, 2, 0, False),
+        (date(2025, 3, 1), 1, 0, 0, False),
+    ]

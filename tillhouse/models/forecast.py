@@ -74,6 +74,34 @@ def branch_forecast(facts: Facts, branches: DataFrame) -> DataFrame:
     )
 
 
+def backtest(facts: Facts, branches: DataFrame) -> DataFrame:
+    """Forecast each branch's latest year from the months before it, and give each method's mean absolute error.
+
+    Repeating the year before is the yardstick. Branches with too little history for all methods are left out.
+    """
+    known_months = F.col("series_months") - HORIZON_MONTHS
+    series = spread_over_cores(_branch_series(facts, branches), "branch_id")
+    split = series.where(known_months >= MIN_BRANCH_SEASONAL_MONTHS).select(
+        "branch_id",
+        "branch_name",
+        known_months.alias("series_months"),
+        F.slice("volumes", 1, known_months).alias("volumes"),
+        F.slice("volumes", -HORIZON_MONTHS, HORIZON_MONTHS).cast("array<double>").alias("held_out"),
+    )
+    forecasts = {
+        "holt_winters": F.slice(_smoothed(F.lit(True)), -HORIZON_MONTHS, HORIZON_MONTHS),
+        "naive": _projected(),
+        "last_year": F.slice("volumes", -SEASON_MONTHS, SEASON_MONTHS),
+    }
+    errors = [
+        _mean(F.zip_with(forecast, "held_out", lambda guess, actual: F.abs(guess - actual))).alias(f"{method}_error")
+        for method, forecast in forecasts.items()
+    ]
+    ranked = [F.struct(F.col(f"{method}_error").alias("error"), F.lit(method).alias("method")) for method in forecasts]
+    tested = split.select("branch_id", "branch_name", _mean(F.col("held_out")).alias("mean_revenue"), *errors)
+    return tested.withColumn("best_method", F.least(*ranked)["method"])
+
+
 def volume_outlook(facts: Facts) -> DataFrame:
     """The monthly volume of all facts and its next twelve months. Too short a history gives no rows."""
     series = monthly_series(facts).where(F.col("months_with_facts") >= MIN_OUTLOOK_MONTHS)
@@ -92,15 +120,14 @@ def _branch_series(facts: Facts, branches: DataFrame) -> DataFrame:
 
 def _projected() -> Column:
     """The mean of the last year, moved on by the monthly change between the first and the last three months."""
-    months = F.col("series_months")
+    volumes, months = F.col("volumes").cast("array<double>"), F.col("series_months")
+    level = _mean(F.slice(volumes, -F.least(months, F.lit(12)), 12))
+    slope = (_mean(F.slice(volumes, -3, 3)) - _mean(F.slice(volumes, 1, 3))) / months
+    return F.transform(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS)), lambda ahead: level + slope * ahead)
 
-    def mean(start: Column | int, length: Column | int) -> Column:
-        part = F.slice(F.col("volumes").cast("array<double>"), start, length)
-        return F.aggregate(part, F.lit(0.0), lambda so_far, volume: so_far + volume) / length
 
-    year = F.least(months, F.lit(12))
-    level, slope = mean(-year, year), (mean(-3, 3) - mean(1, 3)) / months
-    return F.transform(F.sequence(F.lit(1), F.lit(HORIZON_MONTHS)), lambda ahead: level + slope * ahead)
+def _mean(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number) / F.size(numbers)
 
 
 def _smoothed(is_seasonal: Column) -> Column:

@@ -140,6 +140,12 @@ def branch_revenue_naive_forecast(spark: SparkSession, data_dir: str) -> DataFra
     return forecast.naive_branch_forecast(account_facts(bank), bank["branches"])
 
 
+def branch_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each forecasting method would have foretold every branch's latest year."""
+    bank = BankTables(spark, data_dir)
+    return forecast.backtest(account_facts(bank), bank["branches"])
+
+
 def model_suite_run(
     spark: SparkSession, data_dir: str, *, models: Sequence[str] = suite.MODEL_NAMES, as_of: date = REPORTING_DAY
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import year_month
+from tillhouse.functions.money import percent
 from tillhouse.operators.windows import running_min, with_running
 from tillhouse.sources.store import TableStore
 
@@ -64,3 +65,18 @@ def run_health(all_attempts: DataFrame, failures: int = 20) -> DataFrame:
 
     failed = all_attempts.where(F.col("status") == "FAILED")
     return listed("latest", all_attempts, 1).unionByName(listed("failed", failed, failures))
+
+
+def reliability(all_attempts: DataFrame) -> DataFrame:
+    """How often each step of each job is retried, fails or never ends, how long it takes and when it last worked."""
+    failures = F.count_if(F.col("status") == "FAILED")
+    return all_attempts.groupBy("job_name", "step_name").agg(
+        F.count("*").alias("attempts"),
+        (F.count("*") - F.count_distinct("run_id")).alias("retries"),
+        failures.alias("failures"),
+        F.count_if(F.col("ended_at").isNull()).alias("unfinished"),
+        percent(failures, F.count("*")).alias("failure_pct"),
+        F.avg("duration_seconds").alias("avg_seconds"),
+        F.max("duration_seconds").alias("max_seconds"),
+        F.max(F.when(F.col("status") == "SUCCESS", F.col("ended_at"))).alias("last_success_at"),
+    )

@@ -129,6 +129,11 @@ def audit_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.run_health(audit.attempts(_step_calls(spark, data_dir)))
 
 
+def audit_step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which load steps fail, hang or run long, and when each last succeeded."""
+    return audit.reliability(audit.attempts(_step_calls(spark, data_dir)))
+
+
 def _step_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The exported step log or, if the folder is a store, the log that our own jobs kept there."""
     bank = BankTables(spark, folder)

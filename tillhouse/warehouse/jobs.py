@@ -21,6 +21,7 @@ from tillhouse.warehouse import (
     flags,
     late_arrivals,
     ownership,
+    reconciliation,
     star,
     visits,
 )
@@ -168,3 +169,9 @@ def agg_customer_annual_refresh(spark: SparkSession, data_dir: str, *, store_dir
     store = TableStore(spark, store_dir)
     store.commit(aggregates.customer_annual(booked_facts(BankTables(spark, data_dir))))
     return store.read("agg_customer_annual")
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str, *, store_dir: str) -> DataFrame:
+    """Hold the warehouse's facts against the booked transactions, month by month, to find lost or altered rows."""
+    booked, stored = booked_facts(BankTables(spark, data_dir)), star.stored_facts(TableStore(spark, store_dir))
+    return reconciliation.reconcile(booked.transactions, stored.transactions, booked.accounts)
