@@ -21,7 +21,6 @@ CLUSTER_IN_MINIATURE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.shuffle.compress": "false",
     TASK_ROWS_SETTING: "500",
 }

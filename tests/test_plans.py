@@ -116,7 +116,8 @@ def test_a_stopped_refresh_is_audited_and_its_rerun_doubles_nothing(spark, awkwa
     with stopping_after_writing("agg_branch_monthly"):
         jobs.warehouse_refresh(spark, awkward_dir, store_dir=store_dir)
     keys = tuples(stored("dim_account"), "account_id", "account_key")
-    assert ended_steps(spark, store_dir)[-1].error_message == "RuntimeError: made-up power cut"
+    (failed,) = [step for step in ended_steps(spark, store_dir) if step.status == "FAILED"]
+    assert (failed.step_name, failed.error_message) == ("agg_branch_monthly", "RuntimeError: made-up power cut")
 
     jobs.warehouse_refresh(spark, awkward_dir, store_dir=store_dir)
     assert [step.rows_processed for step in ended_steps(spark, store_dir)[-7:-2]] == [0] * 5

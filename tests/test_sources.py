@@ -9,6 +9,7 @@ from tests.support import tables
 from tests.support.awkward_bank import TEXTS
 from tests.support.compare import tuples
 from tests.support.faults import stopping_after_writing
+from tillhouse.session import SKEW_DEFAULTS, configure
 from tillhouse.sources.csv import read_csv_text, write_csv
 from tillhouse.sources.folders import BankTables, first_complete_source
 from tillhouse.sources.frames import small_frame
@@ -96,6 +97,14 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert kept.count() == 3
 
 
+def test_skew_defaults_give_way_to_a_sessions_own_values(spark, settings):
+    chosen, left_unset, _ = SKEW_DEFAULTS
+    settings({chosen: 7})
+    spark.conf.unset(left_unset)
+    configure(spark)
+    assert (spark.conf.get(chosen), spark.conf.get(left_unset)) == ("7", SKEW_DEFAULTS[left_unset])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -81,6 +81,7 @@ def churn_examples(facts: Facts, customers: DataFrame, as_of: date) -> DataFrame
 
 def loan_examples(loans: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Every loan's features and whether it `defaulted`. `type_flags` has a flag for each loan type but the first."""
+    # The types are as few as the columns that they become.
     types = sorted(row.loan_type for row in loans.select("loan_type").distinct().collect())
     flags = F.array(*(F.col("loan_type") == name for name in types[1:])).cast("array<int>")
     return loans.join(customers.select("customer_id", "date_of_birth"), "customer_id", "left").select(

@@ -6,22 +6,25 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.facts import Facts
 from tillhouse.analytics.fraud import TIME_ORDER
 from tillhouse.domain import TRANSACTION_TYPES
-from tillhouse.functions.columns import grade
+from tillhouse.functions.columns import count_true
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.windows import with_trailing
 from tillhouse.workspace import materialize
 
-# The amount from which a transaction has each size; below the first it is small.
-SIZES = {100: "medium", 1_000: "large", 9_000: "very large"}
+# The amount from which a transaction has each size.
+SIZES = {"small": 0, "medium": 100, "large": 1_000, "very large": 9_000}
+
+# A step's kind is its type and size. Odd types count as one, which leaves twenty kinds.
+STEP_KINDS = [f"{kind}, {size}" for kind in ("Other", *TRANSACTION_TYPES) for size in SIZES]
 
 # The bank's habits weigh as much as this many of a customer's own steps, so short histories lean on the bank's.
 BANK_WEIGHT = 5
 
 
 def step_kind() -> Column:
-    """A transaction's type and size, like "Deposit, large". Odd types count as one, which leaves twenty kinds."""
-    known_type = F.when(F.col("transaction_type").isin(*TRANSACTION_TYPES), F.col("transaction_type"))
-    return F.concat_ws(", ", known_type.otherwise("Other"), grade(F.abs("amount"), SIZES, "small"))
+    """A transaction's place in `STEP_KINDS`."""
+    type_place = F.array_position(F.lit(list(TRANSACTION_TYPES)), F.col("transaction_type")).cast("int")
+    return type_place * len(SIZES) + count_true(F.abs("amount") >= floor for floor in SIZES.values()) - 1
 
 
 def score_steps(facts: Facts, max_probability: float = 0.001) -> DataFrame:
@@ -41,8 +44,7 @@ def score_steps(facts: Facts, max_probability: float = 0.001) -> DataFrame:
         "customer_id",
         "transaction_date",
         "amount",
-        "previous_step",
-        "step",
+        *(F.get(F.lit(STEP_KINDS), name).alias(name) for name in ("previous_step", "step")),
         "step_probability",
         F.log2(1 / F.col("step_probability")).alias("surprise_bits"),
         (F.col("step_probability") <= max_probability).alias("is_anomaly"),

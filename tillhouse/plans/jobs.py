@@ -97,10 +97,8 @@ def warehouse_master_refresh(
         Close(prior_close, bank["branches"], bank["customers"], bank["accounts_prior"], booked_by_then),
         Close(as_of, bank["branches"], bank["customers"], bank["accounts"], bank["bank_transactions"]),
     ]
-    return union_all(
-        refresh_warehouse(store, close).select(F.lit(number).alias("run_no"), "*")
-        for number, close in enumerate(closes, start=1)
-    )
+    runs = [refresh_warehouse(store, close) for close in closes]
+    return union_all(steps.select(F.lit(number).alias("run_no"), "*") for number, steps in enumerate(runs, start=1))
 
 
 def semantic_layer_publish(

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import UNKNOWN_ID
 from tillhouse.plans.runlog import RunLog
+from tillhouse.session import map_concurrently
 from tillhouse.sources.frames import union_all
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import aggregates, dimensions, star
 from tillhouse.warehouse.dimensions import new_members
 
+# The phases follow one another. The steps of one phase, each named after its table, run side by side.
+PHASES = (
+    ("dim_date",),
+    ("dim_branch", "dim_customer", "dim_account"),
+    ("fact_transaction",),
+    ("agg_branch_monthly", "agg_customer_annual"),
+)
+
 
 @dataclass(frozen=True)
 class Close:
@@ -30,29 +39,32 @@ def refresh_warehouse(store: TableStore, close: Close) -> DataFrame:
 
     Every step commits on its own and adds nothing twice, so after a stop the refresh is simply run again.
     """
-    steps = {
+    customers = dimensions.customer_members(close.customers, close.day)
+    changes = {
         "dim_date": lambda: dimensions.new_dates(store, dimensions.calendar(close.transactions)),
         "dim_branch": lambda: new_members(store, "branch", dimensions.branch_members(close.branches)),
-        "dim_customer": lambda: new_members(store, "customer", dimensions.customer_members(close.customers, close.day)),
+        "dim_customer": lambda: new_members(store, "customer", customers),
         "dim_account": lambda: new_members(store, "account", dimensions.account_members(close.accounts)),
         "fact_transaction": lambda: star.new_transactions(store, close.transactions, close.accounts),
         "agg_branch_monthly": lambda: aggregates.branch_monthly(star.stored_facts(store)),
         "agg_customer_annual": lambda: aggregates.customer_annual(star.stored_facts(store)),
     }
     run = RunLog(store.spark, store.files.root, "warehouse_refresh")
-    for table, change in steps.items():
-        with run.step(table) as step:
-            (step.rows_processed,) = store.commit(change())
 
-    return union_all(
-        _without_placeholder(store, step.step_name).agg(
-            F.lit(number).alias("step_no"),
-            F.lit(step.step_name).alias("step_name"),
+    def run_step(table: str) -> DataFrame:
+        with run.step(table) as step:
+            (step.rows_processed,) = store.commit(changes[table]())
+        return _without_placeholder(store, table).agg(
+            F.lit(list(changes).index(table) + 1).alias("step_no"),
+            F.lit(table).alias("step_name"),
             F.lit(step.status).alias("status"),
             F.count("*").alias("rows_total"),
         )
-        for number, step in enumerate(run.steps, start=1)
-    )
+
+    reports = []
+    for phase in PHASES:
+        reports += map_concurrently(store.spark, run_step, phase)
+    return union_all(reports)
 
 
 def _without_placeholder(store: TableStore, table: str) -> DataFrame:

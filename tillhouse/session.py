@@ -19,7 +19,15 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-RECOMMENDED_SETTINGS = {
+# Used where a session has no value of its own. Spark's defaults leave a hot key whole until it reaches 256 MB and
+# five times the usual partition, by which time one task has long held up all the others.
+SKEW_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
@@ -36,13 +44,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configure(spark)
+    return spark
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the required settings to a session that was built elsewhere."""
+    """Make any session fit for the jobs, wherever it was built."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in SKEW_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:

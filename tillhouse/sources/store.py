@@ -6,6 +6,7 @@ A job that stops before publishing that file has changed nothing. A store has on
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -52,7 +53,7 @@ def rewriting(table: str, rows: DataFrame, partition_by: str, values: Iterable[i
 
 
 def partition_values(rows: DataFrame, column: str) -> list[int]:
-    """The values of a partition column in `rows`: years, months, days or buckets, and so always few."""
+    """The values of a partition column in `rows`: years, months or buckets, and so always few."""
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
@@ -67,6 +68,7 @@ class TableStore:
         empty = {"version": 0, "tables": {}, "marks": {}}
         self._state = json.loads(self.files.read_text(versions[-1])) if versions else empty
         self._in_transaction = False
+        self._publishing = threading.Lock()
 
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
@@ -124,8 +126,8 @@ class TableStore:
 
     def commit(self, *changes: Change, marks: Mapping[str, int] | None = None) -> list[int]:
         """Write the changes side by side, then make them all visible at once. Returns the rows that each wrote."""
-        with self.transaction():
-            written = map_concurrently(self.spark, self._write, changes)
+        written = map_concurrently(self.spark, self._write, changes)
+        with self._publishing, self.transaction():
             for change, (folders, row_count) in zip(changes, written, strict=True):
                 stored = self._state["tables"].get(change.table, {}).get("folders", [])
                 self._state["tables"][change.table] = {
