@@ -232,10 +232,11 @@ def daily_anomalies(
     """
     days = Window.partitionBy("branch_id").orderBy(F.unix_date("txn_day"))
     baseline = days.rangeBetween(-baseline_days, -1) if by_calendar else days.rowsBetween(-baseline_days, -1)
+    mean = ratio(F.sum("daily_volume").over(baseline), F.count("*").over(baseline))
     return (
         _daily_volume(facts)
         .withColumn("volume", F.col("daily_volume").cast("double"))
-        .withColumns({"rolling_mean": F.avg("volume").over(baseline), "rolling_std": F.stddev("volume").over(baseline)})
+        .withColumns({"rolling_mean": mean, "rolling_std": F.stddev("volume").over(baseline)})
         .where(F.col("rolling_std") > 0)
         .withColumn("z_score", z_score("volume", "rolling_mean", "rolling_std"))
         .join(branches, "branch_id")
