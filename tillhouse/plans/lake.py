@@ -1,13 +1,13 @@
 """The lake as one job: from CSV files through bronze and silver to the star schema in gold."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import count_true
-from tillhouse.functions.money import MONEY_TOTAL, or_zero, total
+from tillhouse.functions.money import MONEY, or_zero, total
 from tillhouse.plans import zones
 from tillhouse.plans.runlog import RunLog
 from tillhouse.plans.zones import GOLD_TABLES, LAKE_SCHEMAS
@@ -66,32 +66,26 @@ class Lake:
                 or_zero(F.sum(characters)).alias("text_chars"),
             )
 
-        profiles = [profile(name) for name in LAKE_SCHEMAS if self.bronze.has(name)]
-        return self._stacked(profiles, "table_name string, row_count long, null_cells long, text_chars long")
+        nothing = small_frame(self.spark, [], "table_name string, row_count long, null_cells long, text_chars long")
+        return union_all([nothing, *(profile(name) for name in LAKE_SCHEMAS if self.bronze.has(name))])
 
     def inventory(self) -> DataFrame:
         """The rows of every stored table, and the money in those of typed transactions.
 
         Empty tables are listed only in bronze, where they show that an empty file was delivered.
         """
-
-        def entry(zone: str, name: str, rows: DataFrame) -> DataFrame:
-            amounts = total("amount") if zone != "bronze" and "amount" in rows.columns else F.lit(None)
-            return rows.agg(
-                F.lit(zone).alias("zone_name"),
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                amounts.alias("amount_total"),
-            )
-
-        entries = [
-            entry(zone, name, store.read(name))
-            for zone, store in zip(ZONES, (self.bronze, self.silver, self.gold), strict=True)
-            for name in (GOLD_TABLES if zone == "gold" else LAKE_SCHEMAS)
-            if store.has(name)
-        ]
-        schema = f"zone_name string, table_name string, row_count long, amount_total {MONEY_TOTAL}"
-        return self._stacked(entries, schema).where((F.col("zone_name") == "bronze") | (F.col("row_count") > 0))
-
-    def _stacked(self, parts: Iterable[DataFrame], schema: str) -> DataFrame:
-        return union_all([small_frame(self.spark, [], schema), *parts])
+        stores = dict(zip(ZONES, (self.bronze, self.silver, self.gold), strict=True))
+        listed = [(zone, name) for zone in ZONES for name in (GOLD_TABLES if zone == "gold" else LAKE_SCHEMAS)]
+        stored = [(zone, name) for zone, name in listed if stores[zone].has(name)]
+
+        def tally_marks(zone: str, name: str) -> DataFrame:
+            rows = stores[zone].read(name)
+            amount = F.col("amount") if zone != "bronze" and "amount" in rows.columns else F.lit(None)
+            return rows.select(F.lit(zone), F.lit(name), F.lit(1), amount)
+
+        delivered = [(zone, name, 0, None) for zone, name in stored if zone == "bronze"]
+        marks = small_frame(self.spark, delivered, f"zone_name string, table_name string, mark int, amount {MONEY}")
+        for zone, name in stored:
+            marks = marks.union(tally_marks(zone, name))
+        tables = marks.groupBy("zone_name", "table_name")
+        return tables.agg(F.sum("mark").alias("row_count"), total("amount").alias("amount_total"))

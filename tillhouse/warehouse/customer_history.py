@@ -75,14 +75,14 @@ def with_place_on_the_day(facts: Facts, customers: DataFrame, edits: DataFrame)
     daily = keep_last(moves, ["customer_id", "txn_day"], EDIT_ORDER).drop(*EDIT_ORDER)
     place = F.struct("city", "state")
     latest = keep_last(daily, ["customer_id"], ["txn_day"]).select("customer_id", place.alias("latest"))
-    registered = customers.select("customer_id", place.alias("registered"))
+    registered = customers.select("customer_id", "city", "state")
 
     def with_places(accounts: DataFrame) -> DataFrame:
-        return look_up(accounts.join(registered, "customer_id", "left"), latest, ["customer_id"])
+        at_home = accounts.join(registered, "customer_id", "left").fillna(UNKNOWN_PLACE, ["city", "state"])
+        return look_up(at_home, latest, ["customer_id"]).withColumn("current_state", F.coalesce("latest", place).state)
 
     dated = facts.on_accounts(with_places).rows().withColumn("txn_day", day_of("transaction_date"))
-    nowhere = F.struct(F.lit(UNKNOWN_PLACE).alias("city"), F.lit(UNKNOWN_PLACE).alias("state"))
-    then, now = (F.coalesce(edited, "registered", nowhere) for edited in ("edited", "latest"))
+    then = F.coalesce("edited", place)
     return as_of_join(dated, daily, "customer_id", "txn_day", "edited").select(
         "transaction_id",
         "customer_id",
@@ -90,5 +90,5 @@ def with_place_on_the_day(facts: Facts, customers: DataFrame, edits: DataFrame)
         "amount",
         then["city"].alias("city"),
         then["state"].alias("state"),
-        now["state"].alias("current_state"),
+        "current_state",
     )
