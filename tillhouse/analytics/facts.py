@@ -75,11 +75,11 @@ class Facts:
         """Derive further transaction columns."""
         return replace(self, transactions=self.transactions.withColumns(columns))
 
-    def on_accounts(self, narrow: Callable[[DataFrame], DataFrame]) -> Self:
-        """Narrow by a filter or semi-join on the account's columns."""
+    def on_accounts(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """Filter by the account's columns, or look further columns up by them, before the transactions are joined."""
         if self.accounts is None:
-            return replace(self, transactions=narrow(self.transactions))
-        return replace(self, accounts=narrow(self.accounts))
+            return replace(self, transactions=change(self.transactions))
+        return replace(self, accounts=change(self.accounts))
 
     def rows(self) -> DataFrame:
         """One row per fact: the transaction with its `customer_id`, `branch_id` and `account_type`."""

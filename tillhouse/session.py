@@ -1,4 +1,4 @@
-"""Spark session settings, and running independent Spark jobs side by side."""
+"""Spark session settings, and keeping the cluster busy with small pieces of work."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +27,7 @@ SKEW_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+# Given to the sessions that are built here; most of them cannot be changed once Spark runs.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key from it.
