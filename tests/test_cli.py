@@ -34,3 +34,10 @@ def test_a_required_option_is_asked_for(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         main(["history_archive", awkward_dir])
     assert "--store-dir" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_an_existing_output_is_refused_before_the_job_changes_anything(awkward_dir, tmp_path):
+    with pytest.raises(SystemExit, match="exists already"):
+        main(["post_requests", awkward_dir, "--store-dir", f"{tmp_path}/ledger", "--output", str(tmp_path)])
+    assert not list(tmp_path.iterdir())

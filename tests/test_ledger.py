@@ -128,6 +128,19 @@ def test_the_jobs_of_one_ledger_build_on_each_other(spark, tmp_path, store_dir,
     assert tuples(stored("transactions"), "amount") == [(25,), (50,), (70,)]
 
 
+def test_a_balance_may_outgrow_the_largest_amount_and_accounts_still_open(spark, tmp_path, store_dir, stored):
+    largest = 10**16 - 1
+    requests = [
+        tables.request(1, "Deposit", account_id=1, amount=largest),
+        tables.request(2, "OpenAccount", customer_id=1, branch_id=1, account_type="Savings", amount=5),
+    ]
+    parents = {"customers": [tables.customer(1)], "branches": [tables.branch(1)], "accounts": [tables.account(1)]}
+    data_dir = tables.write_bank(tmp_path, service_requests=requests, **parents)
+    for job in (jobs.post_requests, jobs.open_accounts):
+        job(spark, data_dir, store_dir=store_dir)
+    assert tuples(stored("accounts"), "balance") == [(5,), (largest + 100,)]
+
+
 @pytest.mark.parametrize(
     ("all_or_nothing", "logged", "rejected"),
     [(False, [1, 3], [(2, "not_active")]), (True, [3], [(1, "batch_rejected"), (2, "not_active")])],

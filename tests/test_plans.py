@@ -82,6 +82,18 @@ def test_the_lake_restarts_after_a_stop_and_ends_with_the_whole_star(spark, csv_
     assert finished.run_id != failed.run_id == bronze.run_id
 
 
+def test_without_branches_no_star_is_built_and_an_earlier_one_stays(spark, tmp_path, store_dir):
+    offered = {
+        "customers": [tables.customer(1)],
+        "accounts": [tables.account(1)],
+        "transaction_feed": [tables.feed_line(1, "a")],
+    }
+    whole = tables.write_bank(tmp_path / "whole", branches=[tables.branch(1)], **offered)
+    assert jobs.gold_star_build(spark, whole, store_dir=store_dir).count() == 1
+    assert jobs.gold_star_build(spark, tables.write_bank(tmp_path / "cut", **offered), store_dir=store_dir).isEmpty()
+    assert read_star(Lake(spark, store_dir).gold).count() == 1
+
+
 def test_the_core_load_quarantines_with_reasons_and_rejections_cascade(spark, tmp_path, store_dir, stored, caplog):
     offered = {
         "branches": [tables.branch(1)],

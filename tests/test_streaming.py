@@ -56,6 +56,15 @@ def test_a_batch_that_spark_repeats_after_it_was_stored_is_skipped(spark, tmp_pa
     assert tuples(stored("copies"), "landing_id") == [(1,)]
 
 
+def test_an_alert_is_withdrawn_when_an_earlier_copy_displaces_its_transaction(spark, tmp_path, store_dir):
+    tables.land_file(tmp_path, "accounts", [tables.account(1)])
+    tables.land_file(tmp_path, "transaction_feed", [tables.feed_line(10 + n, f"t{n}", "11000") for n in range(5)])
+    assert jobs.stream_velocity_alerts(spark, str(tmp_path), store_dir=store_dir).count() == 4
+
+    tables.land_file(tmp_path, "transaction_feed", [tables.feed_line(1, "t0", "11000", "2025-11-01 08:00:00")])
+    assert jobs.stream_velocity_alerts(spark, str(tmp_path), store_dir=store_dir).isEmpty()
+
+
 def test_unusable_lines_are_quarantined_and_resends_only_append(spark, tmp_path, store_dir, stored):
     tables.land_file(tmp_path, "accounts", [tables.account(1)])
     (tmp_path / "transaction_feed.parquet").mkdir()
