@@ -5,13 +5,10 @@ a constant factor on average, long chains included, and takes only aggregates an
 are never gathered in one place.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.slices import rows_per_task
 from tillhouse.workspace import materialize, materialize_counted
 
 
@@ -25,11 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
         edges, edge_count = materialize_counted(_contract(edges, merges[-1]))
-        if edge_count <= rows_per_task(edges.sparkSession):
+        if not edge_count:
             break
 
-    # What is left has been counted and fits one task, which saves the long tail of nearly empty passes.
-    labels = edges.groupBy(F.lit(True)).applyInPandas(_label_remainder, "node long, component long")
+    labels = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):
         labels = look_up(leaders, labels.withColumnRenamed("node", "leader"), ["leader"]).select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -61,15 +57,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-
-
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook the root of each edge's one end under that of the other, flatten the trees, and repeat."""
-    nodes, ends = np.unique(edges[["node", "neighbour"]].to_numpy(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
