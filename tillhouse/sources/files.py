@@ -13,6 +13,7 @@ class Files:
         self.root = str(root).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
@@ -53,5 +54,18 @@ class Files:
         if self.exists(name) or not self._system.rename(draft, self._locate(name)):
             raise FileExistsError(self.path(name))
 
+    def new_folder(self, prefix: str) -> str:
+        """Make an empty folder of a name never used before, and remember it as this object's own."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._locate(name))
+        self._own_folders.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> None:
+        """Delete a folder that `new_folder` of this very object made, or something in it. Anything else stays."""
+        parts = name.split("/")
+        if parts[0] in self._own_folders and ".." not in parts:
+            self._system.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
