@@ -3,8 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import jaccard, repeats
-from tillhouse.llm.corpus import read_table
+from tillhouse.llm import chat, jaccard, mixing, quality, repeats
+from tillhouse.llm.corpus import in_fold, read_table
+from tillhouse.llm.extraction import Extractor
+from tillhouse.llm.language import LanguageModel
+from tillhouse.llm.neighbours import GraphIndex
+from tillhouse.llm.pieces import PieceCodec
+from tillhouse.llm.toxicity import ToxicityModel
+
+# The training mix: sources in name order weigh 5, 2 and 1 in turn, and share one and a half times the corpus.
+MIX_SETTINGS = {"weights": (5, 2, 1), "scale": 1.5, "max_epochs": 2}
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what the quality rules read in each document, and tell whether it is kept."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return quality.judge(read_table(spark, data_dir, "documents")).select("doc_id", *counts, "base_failed", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every twentieth embedding the twenty others of largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many words the training mix takes from each document, beside its source's size and target."""
+    mix = mixing.mix_sources(read_table(spark, data_dir, "documents"), **MIX_SETTINGS)
+    taken = F.col("size") * F.col("copies")
+    return mix.documents.join(F.broadcast(mix.sources), F.col("sources")[0].eqNullSafe(F.col("source"))).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies"
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that never saw a held-out quarter of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold("doc_id", 4, 2))
+    identified = LanguageModel.fit(docs.where("NOT held_out")).identify(docs)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "runner_up", "ambiguous")
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, checked against the original library and by decoding them."""
+    encoded = PieceCodec().encode(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", F.array_size("token_ids").alias("n_tokens"), "token_ids", "parity", "round_trip")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation once per participant, with the spans that a model should learn."""
+    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +59,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.9)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with its nearest examples, without the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 5, 0)
+    scored = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every web page's article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = Extractor.fit(pages).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each document repeats 50 bytes of an earlier one, with a digest of what remains."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
