@@ -26,6 +26,10 @@ class Files:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """The whole URI. Spark's catalog would take a relative path to lie in its warehouse."""
+        return self._system.makeQualified(self._locate(name)).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._locate(name))
 
