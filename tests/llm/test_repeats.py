@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCUMENTS, by_id, documents, prose
 from tillhouse.llm import queries
 from tillhouse.llm.corpus import read_table
-from tillhouse.llm.repeats import PIECE_BYTES, SuffixIndex, _hot_anchors, remove_repeats
-from tillhouse.sources.frames import small_frame
+from tillhouse.llm.repeats import PIECE_BYTES, Layout, SuffixIndex, cut_marked, remove_repeats
+from tillhouse.sources.frames import small_frame, union_all
 
 
 def plain_spans(texts, length=50):
@@ -58,9 +58,9 @@ def patchwork(seed, count):
     return texts
 
 
-@pytest.mark.parametrize(("length", "batches"), [(50, 4), (50, 1), (7, 3), (1, 2), (100, 6)])
-def test_patchwork_matches_the_plain_answer(spark, length, batches):
-    assert_exact(spark, patchwork(length + batches, 150), length, batches=batches)
+@pytest.mark.parametrize(("length", "batches", "passes"), [(50, 4, 2), (50, 1, 3), (7, 3, 1), (1, 2, 2), (100, 6, 1)])
+def test_patchwork_matches_the_plain_answer(spark, length, batches, passes):
+    assert_exact(spark, patchwork(length + batches, 150), length, batches=batches, passes=passes)
 
 
 def test_the_length_is_a_sharp_limit_and_matches_stay_inside_documents(spark):
@@ -77,22 +77,22 @@ def test_very_long_and_periodic_texts(spark):
 def test_a_common_phrase_is_spread_without_changing_the_answer(spark):
     rng = random.Random(3)
     texts = [f"{prose(rng, 6)} all rights are reserved by the author {prose(rng, 6)}" for _ in range(600)]
-    assert len(_hot_anchors(documents(spark, texts), 50, 2048)) > 0
+    assert Layout.plan(documents(spark, texts), 0, shard_bytes=2048).hot
     assert_exact(spark, texts, shard_bytes=2048)
 
 
 def test_levels_merge_like_a_binary_counter_across_sessions(spark, tmp_path):
     texts = patchwork(4, 70)
     docs, root = documents(spark, texts), str(tmp_path / "index")
-    SuffixIndex.create(docs, 10_000, root)
-    found, sizes = {}, []
+    SuffixIndex.create(spark, Layout.plan(docs, 10_000), root)
+    marks, sizes = [], []
     for batch in range(7):
         index = SuffixIndex(spark, root)
-        found |= by_id(index.add(docs.where(F.floor(F.col("doc_id") / 10) == batch)))
+        marks.append(index.add(docs.where(F.floor(F.col("doc_id") / 10) == batch)))
         sizes.append(index.level_sizes)
 
     assert sizes == [[1], [2], [2, 1], [4], [4, 1], [4, 2], [4, 2, 1]]
-    expected = {doc_id: spans for doc_id, spans in plain_spans(dict(enumerate(texts))).items() if spans}
+    found, expected = by_id(cut_marked(docs, union_all(marks))), plain_spans(dict(enumerate(texts)))
     assert {doc_id: list(map(tuple, row.spans)) for doc_id, row in found.items()} == expected
     assert len(list(tmp_path.glob("index/batch-*/kind=suffixes"))) == 7, "levels of earlier runs are never deleted"
     with pytest.raises(ValueError, match="already reaches 69"):

@@ -11,7 +11,8 @@ import json
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from itertools import pairwise
 from typing import Self
 
@@ -33,13 +34,13 @@ from tillhouse.workspace import dropping_shuffles, output_folder
 MATCH_BYTES = 50
 
 # The text whose suffixes make one shard, which a task holds in memory at about five times this size.
-SHARD_BYTES = 2 << 20
-SHARDS_PER_BUCKET = 4
+SHARD_BYTES = 1 << 20
+SHARDS_PER_BUCKET = 12
 MAX_BUCKETS = 100_000
 
 # A task samples this much text at a time, and sorts when it has gathered this many suffixes.
 PIECE_BYTES = 1 << 18
-RUN_ENTRIES = 1 << 17
+RUN_ENTRIES = 1 << 16
 
 # Spark reads some thousand Parquet rows at once, whatever their size, so stored blocks are small.
 STORED_BLOCK_ENTRIES = 64
@@ -56,12 +57,18 @@ _ROW = pa.schema(
 
 
 def remove_repeats(
-    docs: DataFrame, *, match_bytes: int = MATCH_BYTES, batches: int = 4, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    *,
+    match_bytes: int = MATCH_BYTES,
+    batches: int = 4,
+    passes: int = 2,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Cut from each text every byte covered by a string of `match_bytes` that a smaller `doc_id` also holds.
 
     Strings are UTF-8 bytes, compared exactly and on the input; none crosses documents, and a repeat inside one
-    document is no match. The result does not depend on `batches` or `shard_bytes`. For its columns see `cut_spans`.
+    document is no match. For the result's columns see `cut_marked`. The other settings don't change it: each of the
+    `passes` indexes its own share of the suffixes and frees it again, which divides the working space.
 
     Null, empty and short texts stay as they are; a text may be of any length. Rows without `doc_id` are left out,
     rows that share one count once, with the greatest text, and an empty table gives an empty one.
@@ -70,19 +77,19 @@ def remove_repeats(
     docs = identified(docs, "doc_id", "text", *others)
     cuts = F.percentile_approx("doc_id", [batch / batches for batch in range(1, batches + 1)])
     text_bytes, last_ids = docs.agg(F.sum(F.octet_length("text")), cuts).first()
-    last_ids = sorted(set((last_ids or [])[:-1]))
-    doc_id = F.col("doc_id")
-    after = [F.lit(True), *(doc_id > last_id for last_id in last_ids)]
+    after = [F.lit(True), *(F.col("doc_id") > last_id for last_id in sorted(set((last_ids or [])[:-1])))]
 
-    index = SuffixIndex.create(docs, text_bytes or 0, match_bytes=match_bytes, shard_bytes=shard_bytes)
-    spans = [index.add(docs.where(later & ~next_later), checked=True) for later, next_later in pairwise(after)]
-    spans.append(index.scan(docs.where(after[-1]), checked=True))
-    index.drop_own_levels()
-    return cut_spans(docs, union_all(spans))
+    layout, marks = Layout.plan(docs, (text_bytes or 0) // passes, match_bytes, shard_bytes), []
+    for part in range(passes):
+        index = SuffixIndex.create(docs.sparkSession, replace(layout, part=part, parts=passes))
+        marks += [index.add(docs.where(later & ~next_later), checked=True) for later, next_later in pairwise(after)]
+        marks.append(index.scan(docs.where(after[-1]), checked=True))
+        index.drop_own_levels()
+    return cut_marked(docs, union_all(marks), match_bytes)
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Apply the result of `SuffixIndex.add` or `scan`. These columns are added, in place of any of their names:
+def cut_marked(docs: DataFrame, marks: DataFrame, match_bytes: int = MATCH_BYTES) -> DataFrame:
+    """Apply the marks of `SuffixIndex.add` or `scan`. These columns are added, in place of any of their names:
 
     `spans`, the removed byte ranges; `kept_bytes`, exactly what remains; and `text`, the same without the stray
     bytes of characters that a span cuts through.
@@ -105,12 +112,34 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     prepare(docs.sparkSession)
     return (
         docs.drop("spans")
-        .join(spans, "doc_id", "left")
+        .join(_spans(marks, match_bytes), "doc_id", "left")
         .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
         .withColumns({"kept_bytes": kept_bytes(_text_bytes(), "spans"), "text": kept_text(_text_bytes(), "spans")})
     )
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What stays fixed for the life of an index. It may cover just one of several `parts` of the suffixes."""
+
+    match_bytes: int
+    shards: int
+    buckets: int
+    hot: list[int]
+    part: int = 0
+    parts: int = 1
+
+    @classmethod
+    def plan(
+        cls, typical: DataFrame, expected_bytes: int, match_bytes: int = MATCH_BYTES, shard_bytes: int = SHARD_BYTES
+    ) -> Self:
+        """Shards for `expected_bytes` of text, and for the common phrases of `typical` documents."""
+        spark = prepare(typical.sparkSession)
+        shards = shard_count(spark, expected_bytes, shard_bytes)
+        buckets = min(shard_count(spark, shards, SHARDS_PER_BUCKET), MAX_BUCKETS)
+        return cls(match_bytes, shards, buckets, _hot_anchors(typical, match_bytes, shard_bytes).tolist())
+
+
 class SuffixIndex:
     """The levels stored under one root, which any later session can open and add to. It has one writer at a time.
 
@@ -120,33 +149,16 @@ class SuffixIndex:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.files = Files.existing(spark, root)
-        self._layout = json.loads(self.files.read_text("_index/layout.json"))
-        self._sampling = Sampling(self._layout["match_bytes"], np.array(self._layout["hot"], np.int64))
+        self.layout = Layout(**json.loads(self.files.read_text("_index/layout.json")))
         versions = self.files.matching("_index/version-*.json")
         empty = {"batches": 0, "last_id": None, "levels": []}
         self._state = json.loads(self.files.read_text(versions[-1])) if versions else empty
 
     @classmethod
-    def create(
-        cls,
-        typical: DataFrame,
-        expected_bytes: int,
-        root: str | None = None,
-        *,
-        match_bytes: int = MATCH_BYTES,
-        shard_bytes: int = SHARD_BYTES,
-    ) -> Self:
-        """An empty index, sharded for `expected_bytes` of text and for the common phrases of `typical` documents."""
-        spark = prepare(typical.sparkSession)
-        shards = shard_count(spark, expected_bytes, shard_bytes)
-        layout = {
-            "match_bytes": match_bytes,
-            "shards": shards,
-            "buckets": min(shard_count(spark, shards, SHARDS_PER_BUCKET), MAX_BUCKETS),
-            "hot": _hot_anchors(typical, match_bytes, shard_bytes).tolist(),
-        }
+    def create(cls, spark: SparkSession, layout: Layout, root: str | None = None) -> Self:
+        """An empty index. Without a root it lives in the shared folder."""
         files = Files(spark, output_folder(spark, root))
-        files.publish_text("_index/layout.json", json.dumps(layout))
+        files.publish_text("_index/layout.json", json.dumps(asdict(layout)))
         return cls(spark, files.root)
 
     @property
@@ -169,17 +181,17 @@ class SuffixIndex:
         self._state = state
         for merged in merging:
             self.files.remove_if_own(merged)
-        return self._spans(folder)
+        return self._marks(folder)
 
     def scan(self, batch: DataFrame, *, checked: bool = False) -> DataFrame:
-        """`doc_id` and `spans` for the batch's documents that repeat an indexed one or an earlier one of the batch.
+        """The marks of what the batch's documents repeat of an indexed one, or of an earlier one of the batch.
 
         Its ids must exceed all indexed ones. `checked` promises that none is null or occurs twice.
         """
-        return self._spans(self._merge_scan(self._admit(batch, checked)[0], [], stores_level=False))
+        return self._marks(self._merge_scan(self._admit(batch, checked)[0], [], stores_level=False))
 
     def drop_own_levels(self) -> None:
-        """Free the levels that this object wrote, for an index that is not used again. Found spans stay readable."""
+        """Free the levels that this object wrote, for an index that is not used again. Its marks stay readable."""
         for level in self._state["levels"]:
             self.files.remove_if_own(level["folder"])
 
@@ -192,7 +204,8 @@ class SuffixIndex:
 
     def _merge_scan(self, batch: DataFrame, merging: list[str], stores_level: bool) -> str:
         """One pass over all shards that writes the batch's marks and its level to a new folder."""
-        sampling, shards = self._sampling, self._layout["shards"]
+        layout, shards = self.layout, self.layout.shards
+        sampling = Sampling(layout.match_bytes, np.array(layout.hot, np.int64), layout.part, layout.parts)
 
         def sorted_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entries, marks in _suffix_arrays(batches, sampling):
@@ -210,21 +223,17 @@ class SuffixIndex:
 
         schema, folder = from_arrow_schema(_ROW), self.files.new_folder("batch")
         new = batch.select("doc_id", _text_bytes()).mapInArrow(sorted_runs, schema)
-        with ExitStack() as tables, dropping_shuffles(self.spark):
-            levels = [
-                tables.enter_context(self._level(level["folder"])).withColumn("merges", F.lit(level["folder"] in merging))
-                for level in self._state["levels"]
-            ]
-            stored = union_all(levels or [small_frame(self.spark, [], "shard int, block binary, merges boolean")])
+        with self._levels() as levels, self._table_name() as written, dropping_shuffles(self.spark):
+            stored = levels.select("shard", "block", F.col("folder").isin(merging).alias("merges"))
             (
                 new.groupBy("shard")
                 .cogroup(stored.groupBy("shard"))
                 .applyInArrow(scan_shard, schema)
                 .withColumn("kind", F.when(F.col("block").isNull(), "marks").otherwise("suffixes"))
                 .write.partitionBy("kind")
-                .bucketBy(self._layout["buckets"], "shard")
-                .options(path=self.files.path(folder), compression="zstd", **{"parquet.enable.dictionary": "false"})
-                .saveAsTable(tables.enter_context(self._table_name()), format="parquet")
+                .bucketBy(layout.buckets, "shard")
+                .options(path=self.files.qualified(folder), compression="zstd", **{"parquet.enable.dictionary": "false"})
+                .saveAsTable(written, format="parquet")
             )
         return folder
 
@@ -238,38 +247,44 @@ class SuffixIndex:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     @contextmanager
-    def _level(self, folder: str) -> Iterator[DataFrame]:
+    def _levels(self) -> Iterator[DataFrame]:
+        """All levels as one table with a partition per `folder`, so that a task reads the same bucket of each."""
         with self._table_name() as name:
             self.spark.sql(
-                f"CREATE TABLE {name} (shard int, block binary) USING parquet "
-                f"CLUSTERED BY (shard) INTO {self._layout['buckets']} BUCKETS LOCATION {{path}}",
-                path=self.files.path(folder),
+                f"CREATE TABLE {name} (shard int, block binary, folder string) USING parquet PARTITIONED BY (folder) "
+                f"CLUSTERED BY (shard) INTO {self.layout.buckets} BUCKETS LOCATION {{path}}",
+                path=self.files.qualified(""),
             )
+            for folder in (level["folder"] for level in self._state["levels"]):
+                attach = f"ALTER TABLE {name} ADD PARTITION (folder = {{folder}}) LOCATION {{path}}"
+                self.spark.sql(attach, folder=folder, path=self.files.qualified(folder))
             yield self.spark.table(name)
 
-    def _spans(self, folder: str) -> DataFrame:
-        length = self._sampling.length
-
-        @F.arrow_udf(SPANS)
-        def spans_of(marks: pa.Array) -> pa.Array:
-            fields = [field.to_numpy() for field in marks.values.flatten()]
-            bounds = pairwise(marks.offsets.to_pylist())
-            found = [covered_spans(*(field[first:last] for field in fields), length) for first, last in bounds]
-            edges = np.concatenate(found).astype(np.int32)
-            return lists(pa.StructArray.from_arrays(edges.T, ["start", "stop"]), np.array(list(map(len, found))))
-
-        if not self.files.exists(f"{folder}/kind=marks"):
-            return small_frame(self.spark, [], f"doc_id long, spans {SPANS}")
-        return (
-            self.spark.read.schema(from_arrow_schema(_ROW))
-            .parquet(self.files.path(f"{folder}/kind=marks"))
-            .select(*MARK.names)
-            .repartition("doc_id")
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("start", "stop", "distance")).alias("marks"), F.min("distance").alias("least"))
-            .where("least = 0")
-            .select("doc_id", spans_of("marks").alias("spans"))
-        )
+    def _marks(self, folder: str) -> DataFrame:
+        schema, written = from_arrow_schema(_ROW)[2:], f"{folder}/kind=marks"
+        if not self.files.exists(written):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.files.path(written))
+
+
+def _spans(marks: DataFrame, match_bytes: int) -> DataFrame:
+    """`doc_id` and `spans`. A document has fewer marks than bytes, and none matters unless one has distance 0."""
+
+    @F.arrow_udf(SPANS)
+    def spans_of(marks: pa.Array) -> pa.Array:
+        fields = [field.to_numpy() for field in marks.values.flatten()]
+        bounds = pairwise(marks.offsets.to_pylist())
+        found = [covered_spans(*(field[first:last] for field in fields), match_bytes) for first, last in bounds]
+        edges = np.concatenate(found).astype(np.int32)
+        return lists(pa.StructArray.from_arrays(edges.T, ["start", "stop"]), np.array(list(map(len, found))))
+
+    return (
+        marks.repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "stop", "distance")).alias("marks"), F.min("distance").alias("least"))
+        .where("least = 0")
+        .select("doc_id", spans_of("marks").alias("spans"))
+    )
 
 
 def _text_bytes() -> Column:

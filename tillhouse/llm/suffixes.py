@@ -42,10 +42,14 @@ class Sampling:
 
     A window whose anchor has one of the sorted `hot` hashes gets an entry of its own, anchored at its start and
     routed by all its bytes. The many continuations of a very common phrase are so spread over all shards.
+
+    Anchors fall into `parts` by their hash, and only the windows of one `part` are sampled.
     """
 
     length: int
     hot: np.ndarray
+    part: int = 0
+    parts: int = 1
 
     def __post_init__(self):
         if not 1 <= self.length <= _ANCHOR_STEP:
@@ -75,14 +79,14 @@ class Sampling:
         anchor_of = self._anchors(data)
         anchor_of[ranges(bounds[1:-1] - self.length + 1, np.full(len(pieces) - 1, self.length - 1))] = -1
         first, count = runs(anchor_of)
-        first, count = (values[anchor_of[first] >= 0] for values in (first, count))
         anchor = anchor_of[first].astype(np.int64)
-
-        if len(self.hot):
-            is_hot = self._is_hot(_hash(loads(data), anchor, self.anchor_length))
-            singles = ranges(first[is_hot], count[is_hot])
-            first, anchor = (np.concatenate((values[~is_hot], singles)) for values in (first, anchor))
-            count = np.concatenate((count[~is_hot], np.ones_like(singles)))
+        hashes = _hash(loads(data), anchor, self.anchor_length)
+        is_sampled = (anchor >= 0) & ((hashes >> 32) % self.parts == self.part)
+        is_hot = is_sampled & self._is_hot(hashes)
+        is_plain = is_sampled & ~is_hot
+        singles = ranges(first[is_hot], count[is_hot])
+        first, anchor = (np.concatenate((values[is_plain], singles)) for values in (first, anchor))
+        count = np.concatenate((count[is_plain], np.ones_like(singles)))
 
         padded = np.frombuffer(bytes(self.reach) + data + bytes(self.length), np.uint8)
         around = sliding_window_view(padded, self.reach + self.length)[anchor]
