@@ -5,7 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnLike = Column | str
+# A `type` statement would be pickled by name, and executors would then need this package to run what uses it.
+ColumnLike = Column | str
 
 
 def as_column(column: ColumnLike) -> Column:
