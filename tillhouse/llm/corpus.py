@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import random_fraction
 from tillhouse.session import configure
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
 
+# Rows pass a hash filter by chance, so it lets through this many times as many as a sample needs.
+OVERDRAW = 2
+
 # The most hot keys that are sent to every task: 8 MB of them.
 MAX_HOT_KEYS = 1 << 20
 
@@ -65,6 +69,12 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows, drawn by a hash of `key`. The scan thins them first, so few reach the task that picks."""
+    share = OVERDRAW * size / max(rows.count(), 1)
+    return rows.where(random_fraction(key) <= share).orderBy(random_fraction(key)).limit(size)
+
+
 def shard_count(spark: SparkSession, size: int, shard_size: int) -> int:
     """Enough shards to keep each below `shard_size`, and one for every core."""
     return max(math.ceil(size / shard_size), spark.sparkContext.defaultParallelism)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import prepare
+from tillhouse.llm.corpus import bounded_sample, prepare
 from tillhouse.llm.flow import Network
 from tillhouse.llm.logistic import fit_logistic
 from tillhouse.llm.markup import ARTICLE, MAIN, NAMED_CONTENT, Block, Element, Page
@@ -80,7 +80,7 @@ class Extractor:
                     known = known[:: math.ceil(len(known) / blocks_per_page)]
                     yield pa.record_batch({"shape": shapes[known].tolist(), "is_content": markup[known] > 0})
 
-        sample = pages.select(F.make_valid_utf8("html").alias("html")).orderBy(F.xxhash64("html")).limit(max_pages)
+        sample = bounded_sample(pages.select(F.make_valid_utf8("html").alias("html")), "html", max_pages)
         blocks = sample.mapInArrow(labelled_blocks, "shape array<double>, is_content boolean").toArrow()
         shapes = pc.list_flatten(blocks["shape"]).to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
         pull = PRIOR_PULL * max(len(blocks), 1)

@@ -15,8 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import random_fraction
 from tillhouse.llm.arrays import chunks, flat_bytes, lists, loads
-from tillhouse.llm.corpus import prepare, with_fields
+from tillhouse.llm.corpus import OVERDRAW, prepare, with_fields
+from tillhouse.sources.frames import small_frame
 from tillhouse.workspace import materialize
 
 UNDETERMINED = "und"
@@ -54,16 +56,20 @@ class LanguageModel:
 
         Rows without a language or without a letter teach nothing. With no such row at all the model knows no language.
         """
-        prepare(labelled.sparkSession)
+        spark = prepare(labelled.sparkSession)
+        labelled = labelled.dropna(subset="lang").select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
+        sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+        if len(sizes) > MAX_LANGUAGES:
+            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+        # Thinned in the scan, even the largest language brings only a sample's worth of rows to its window.
         sample = materialize(
-            labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-            .select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
+            labelled.join(F.broadcast(small_frame(spark, sizes, "lang string, size long")), "lang")
+            .where(random_fraction("draw") * F.col("size") <= OVERDRAW * docs_per_language)
+            .where(F.col("text").rlike(r"\p{L}"))
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
             .where(F.col("place") <= docs_per_language)
         )
-        counts = dict(sample.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-        if len(counts) > MAX_LANGUAGES:
-            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
+        counts = dict(sample.groupBy("lang").count().collect())
         codewords = design_codewords(len(counts))
         model = cls(sorted(counts), codewords, np.zeros((FEATURES, codewords.shape[1]), np.float32), np.abs(codewords))
         if len(counts) < 2:

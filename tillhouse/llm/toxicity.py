@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.blockmax import BlockMaxIndex, Sparse
-from tillhouse.llm.corpus import prepare, with_fields
+from tillhouse.llm.corpus import bounded_sample, prepare, with_fields
 from tillhouse.llm.logistic import fit_logistic, sigmoid
 from tillhouse.sources.frames import union_all
 from tillhouse.workspace import materialize
@@ -91,13 +91,8 @@ class ToxicityModel:
         With no examples every text gets the same low score.
         """
         prepare(docs.sparkSession)
-        drawn = (
-            labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-            .groupBy("doc_id")
-            .agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_examples)
-        )
+        known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+        drawn = bounded_sample(known, "doc_id", max_examples)
         sample = materialize(
             docs.select("doc_id", "text")
             .join(F.broadcast(drawn), "doc_id")
