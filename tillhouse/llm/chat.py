@@ -35,11 +35,16 @@ def rotate_perspectives(turns: DataFrame, *, speaker: str = "role", max_turns: i
         "turn",
         F.coalesce(quoted(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    said, turn_count = materialize_counted(said.withColumns({"unnumbered": F.isnull("turn"), "digest": F.md5("text")}))
-    placed = with_position(said, ["unnumbered", "turn", "speaker", "digest"], "place", turn_count, ["conv_id"])
+    ).withColumns({"unnumbered": F.isnull("turn"), "digest": F.md5("text")})
 
-    in_order = F.sort_array(F.collect_list(F.struct("place", "speaker", _defused(F.col("text")).alias("text"))))
+    # Turns are numbered without their texts, and only those beyond a first part need to be told their number.
+    order = ["unnumbered", "turn", "speaker", "digest"]
+    key = F.struct("conv_id", *order).alias("key")
+    keys, turn_count = materialize_counted(said.select("conv_id", *order).distinct())
+    placed = with_position(keys, order, "place", turn_count, ["conv_id"])
+    later = placed.select(key, F.expr(f"(place - 1) div {max_turns:d}").alias("part")).where("part > 0")
+
+    in_order = F.sort_array(F.collect_set(F.struct(*order, _defused(F.col("text")).alias("text"))))
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     spans = F.aggregate(
         "rendered",
@@ -48,7 +53,9 @@ def rotate_perspectives(turns: DataFrame, *, speaker: str = "role", max_turns: i
         lambda state: state["spans"],
     )
     return (
-        placed.groupBy("conv_id", F.expr(f"(place - 1) div {max_turns:d}").alias("part"))
+        said.select("*", key)
+        .join(later, "key", "left")
+        .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
         .agg(in_order.alias("turns"))
         .withColumn("participant", F.explode_outer(participants))
         .withColumn("rendered", F.transform("turns", _render))
@@ -70,8 +77,8 @@ def _defused(text: Column) -> Column:
 
 def _render(turn: Column) -> Column:
     is_own = turn["speaker"].eqNullSafe(F.col("participant"))
-    name = F.regexp_replace(_defused(turn["speaker"]), r"\s", "_")
-    role = F.when(is_own, "assistant").when(turn["speaker"] == SYSTEM, SYSTEM).otherwise(F.concat(F.lit("user name="), name))
+    user = F.concat(F.lit("user name="), F.regexp_replace(_defused(turn["speaker"]), r"\s", "_"))
+    role = F.when(is_own, "assistant").when(turn["speaker"] == SYSTEM, SYSTEM).otherwise(user)
     return F.struct(
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("header"),
         F.concat(turn["text"], F.lit(TURN_END)).alias("body"),
@@ -87,4 +94,5 @@ def _advance(state: Column, turn: Column) -> Column:
     start = state["length"] + F.length(turn["header"])
     stop = start + F.length(turn["body"])
     with_turn = F.array_append(state["spans"], F.struct(start.alias("start"), stop.alias("stop")))
-    return F.struct((stop + 1).alias("length"), F.when(turn["is_own"], with_turn).otherwise(state["spans"]).alias("spans"))
+    spans = F.when(turn["is_own"], with_turn).otherwise(state["spans"])
+    return F.struct((stop + 1).alias("length"), spans.alias("spans"))
