@@ -1,20 +1,17 @@
 """A made-up bank in which a third of every large table shares each key, and the tasks that jobs run on it."""
 
-import json
 from collections import Counter
-from pathlib import Path
 
+from tests.support.event_log import finished_tasks, logged_session
 from tillhouse.catalog import all_jobs
 from tillhouse.operators.slices import TASK_ROWS_SETTING
-from tillhouse.session import build_session, map_concurrently
+from tillhouse.session import map_concurrently
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 
 ROW_COUNT = 30_000
 
 # Spark's limits scaled down to these tables: nothing is broadcast, and a few thousand rows are a lot for a task.
 CLUSTER_IN_MINIATURE = {
-    "spark.driver.memory": "4g",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.files.minPartitionNum": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,12 +65,7 @@ def write_skewed_bank(spark, folder):
 
 def largest_tasks(folder, job_names):
     """The most shuffled rows that one task of each job reads. It starts a session, so give it a new process."""
-    events = Path(folder, "events")
-    events.mkdir()
-    logging = {"enabled": "true", "dir": str(events), "compress": "false", "rolling.enabled": "false"}
-    settings = {f"spark.eventLog.{name}": value for name, value in logging.items()}
-    spark = build_session("local[*]", {**CLUSTER_IN_MINIATURE, **settings, "spark.checkpoint.dir": f"{folder}/shared"})
-    spark.sparkContext.setLogLevel("ERROR")
+    spark = logged_session(folder, CLUSTER_IN_MINIATURE)
     write_skewed_bank(spark, folder)
     jobs = all_jobs()
 
@@ -82,14 +74,8 @@ def largest_tasks(folder, job_names):
         jobs[name](spark, folder).write.format("noop").mode("append").save()
 
     map_concurrently(spark, run, job_names)
-    spark.stop()
-
-    job_of_stage, largest = {}, Counter()
-    with next(events.glob("local-*")).open() as lines:
-        for event in map(json.loads, lines):
-            if event["Event"] == "SparkListenerStageSubmitted":
-                job_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"].get("job_name")
-            elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                name = job_of_stage[event["Stage ID"]]
-                largest[name] = max(largest[name], event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+    largest = Counter()
+    for properties, metrics in finished_tasks(spark, folder):
+        name = properties.get("job_name")
+        largest[name] = max(largest[name], metrics["Shuffle Read Metrics"]["Total Records Read"])
     return largest
