@@ -24,7 +24,8 @@ def plain_views(rows, max_turns=512):
     for conv_id, turns in conversations.items():
         for part, said in enumerate(batched(((turn[2], turn[4]) for turn in sorted(turns)), max_turns)):
             for own in {speaker for speaker, _ in said} - {"system"} or {None}:
-                roles = {speaker: f"user name={speaker}" for speaker, _ in said} | {"system": "system", own: "assistant"}
+                roles = {speaker: f"user name={speaker}" for speaker, _ in said}
+                roles |= {"system": "system", own: "assistant"}
                 text = "".join(f"<|im_start|>{roles[speaker]}\n{words}<|im_end|>\n" for speaker, words in said)
                 views[conv_id, part, own] = text, [f"{words}<|im_end|>" for speaker, words in said if speaker == own]
     return views
@@ -40,7 +41,8 @@ def views_of(rendered):
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
-    rows = [(1, 0, "system", "Be kind."), (1, 1, "ash", "Hi 🙂"), (1, 2, "bo", "Yo"), (1, 3, "cy", "Hm"), (1, 4, "ash", "Bye")]
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "ash", "Hi 🙂"), (1, 2, "bo", "Yo")]
+    rows += [(1, 3, "cy", "Hm"), (1, 4, "ash", "Bye")]
     rendered = rotate_perspectives(small_frame(spark, rows, TURNS).withColumnRenamed("role", "who"), speaker="who")
     views = views_of(rendered)
     assert views == plain_views(rows)
@@ -50,8 +52,8 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, 0, "a", "x"), (1, 0, "a", "x"), (1, 0, "a", "y"), (1, 0, "b", None), (1, None, "a", "last"), (1, 5, None, "")]
-    rows += [(2, 0, "system", "alone"), (None, 0, "a", "orphan"), (3, 0, "a", "long " * 400_000)]
+    rows = [(1, 0, "a", "x"), (1, 0, "a", "x"), (1, 0, "a", "y"), (1, 0, "b", None), (1, None, "a", "last")]
+    rows += [(1, 5, None, ""), (2, 0, "system", "alone"), (None, 0, "a", "orphan"), (3, 0, "a", "long " * 400_000)]
     turns = small_frame(spark, rows, TURNS).withColumns({name: F.lit(1) for name in ("speaker", "part", "participant")})
     assert views_of(rotate_perspectives(turns)) == plain_views(rows)
     assert rotate_perspectives(turns.limit(0)).count() == 0

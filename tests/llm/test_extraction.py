@@ -20,21 +20,28 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home"
 STORY, TOLD = f"<h1>Title</h1><p>{ONE}</p><p>Yes</p><p>{TWO}</p>", f"Title {ONE} Yes {TWO}"
 
 LAYOUTS = {
-    "landmarks": f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article><aside><p>{NOISE}</aside></main>",
-    "class names": f'<div id="topNav">{LINKS}</div><div class="cookie-bar">{NOISE}</div><div class="post">{STORY}</div>',
-    "no hints": f'<div class="a1">{LINKS}</div><div class="b2">{STORY}</div><div><p>Buy now!</div><div>© 2024 Site</div>',
+    "landmarks": f"<header><h1>Site</h1>{LINKS}</header>"
+    f"<main><article>{STORY}</article><aside><p>{NOISE}</aside></main>",
+    "class names": f'<div id="topNav">{LINKS}</div><div class="cookie-bar">{NOISE}</div>'
+    f'<div class="post">{STORY}</div>',
+    "no hints": f'<div class="a1">{LINKS}</div><div class="b2">{STORY}</div>'
+    "<div><p>Buy now!</div><div>© 2024 Site</div>",
     "tables": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; Site</table>",
     "bare": STORY,
-    "long comments": f'<article>{STORY}<section id="comments">{f"<article><p>{NOISE}</article>" * 9}</section></article>',
+    "long comments": f'<article>{STORY}<section id="comments">'
+    f'{f"<article><p>{NOISE}</article>" * 9}</section></article>',
     "unmarked comments": f"<div>{STORY}</div><div><h3>3 voices</h3>{f'<div><b>Kim</b><p>{NOISE}</div>' * 3}</div>",
     "advert inside": f'<article><h1>Title</h1><p>{ONE}<div class="ad-slot"><p>{NOISE}</div><p>Yes<p>{TWO}</article>',
     "links inside": f"<article>{STORY}<div>{LINKS}</div></article>",
-    "own header": f"<article><header><h1>Title</h1></header><p>{ONE}<p>Yes<p>{TWO}<footer>Filed under</footer></article>",
+    "own header": f"<article><header><h1>Title</h1></header><p>{ONE}<p>Yes<p>{TWO}"
+    "<footer>Filed under</footer></article>",
     "sections": f"<article><h1>Title</h1><section><p>{ONE}</section><section><h2>Yes</h2><p>{TWO}</section></article>",
     "form around all": f'<form><div class="sidebar-layout"><nav>{LINKS}</nav><div>{STORY}</div></div></form>',
-    "form inside": f"<main>{STORY}<form><label>Mail</label><textarea>{NOISE}</textarea><button>Go</button></form></main>",
+    "form inside": f"<main>{STORY}<form><label>Mail</label>"
+    f"<textarea>{NOISE}</textarea><button>Go</button></form></main>",
     "teasers": f'<div class="has-sidebar">{STORY}</div><div><article><a href="/x">Next story</a> today</article></div>',
-    "hidden": f'<article>{STORY}<p hidden>{NOISE}<div style="display: none"><p>{NOISE}</div><svg><text>x</svg></article>',
+    "hidden": f'<article>{STORY}<p hidden>{NOISE}<div style="display: none"><p>{NOISE}</div>'
+    "<svg><text>x</svg></article>",
 }
 
 
@@ -52,7 +59,7 @@ def test_the_article_is_found_in_any_layout(extractor, layout):
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<p>a &amp;lt; b&#33; &#x1F642; &eacute;&nbsp;x", "a &lt; b! 🙂 é x"),
+        ("<p>a &amp;lt; b&#33; &#x1F642; &eacute;&nbsp;x", "a &lt; b! 🙂 é\N{NO-BREAK SPACE}x"),
         ("<p>\n one \t <b>t</b>wo<br>three <i> four </i></p>five", "one two three four five"),
         ('<P title="a > b">1 < 2 <!-- <p>no --> and <a href=x>a link</a> too</P>', "1 < 2 and a link too"),
         ("<p><b>open<p>still</b> here</i></div><ul><li>x<li>y</ul>", "open still here x y"),

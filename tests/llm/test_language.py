@@ -16,7 +16,8 @@ from tillhouse.sources.frames import small_frame
 def labelled(spark, seed, count):
     rng = random.Random(seed)
     langs = rng.choices(list(SYLLABLES), [20, 2, 2, 1, 1], k=count)
-    return small_frame(spark, [(at, prose(rng, rng.randint(8, 90), lang), lang, "") for at, lang in enumerate(langs)], DOCUMENTS)
+    rows = [(at, prose(rng, rng.randint(8, 90), lang), lang, "") for at, lang in enumerate(langs)]
+    return small_frame(spark, rows, DOCUMENTS)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,8 @@ def test_an_even_blend_is_ambiguous_and_the_whole_text_counts(spark, model):
     blends = [f"{prose(rng, share, 'bb')} {prose(rng, 400 - share, 'cc')}" for share in range(0, 401, 2)]
     rows = by_id(model.identify(documents(spark, [*blends, f"{prose(rng, 2000)} {prose(rng, 200_000, 'dd')}"])))
     ambiguous = [row for row in rows.values() if row.ambiguous]
-    assert ambiguous and all({row.lang_pred, row.runner_up} == {"bb", "cc"} and 50 < row.doc_id < 150 for row in ambiguous)
+    assert ambiguous and all({row.lang_pred, row.runner_up} == {"bb", "cc"} for row in ambiguous)
+    assert all(50 < row.doc_id < 150 for row in ambiguous)
     assert rows[len(blends)].lang_pred == "dd"
 
 
@@ -59,7 +61,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert [(row.lang_pred, row.score > 0) for row in found] == [("und", False)] * 3 + [("ee", True)] * 2
     assert model.identify(docs.limit(0)).count() == 0
     assert {row.lang_pred for row in LanguageModel.fit(docs).identify(docs).collect()} == {"und"}
-    assert LanguageModel.fit(documents(spark, ["word"])).identify(docs).select("lang_pred", "score").tail(1) == [("aa", 1)]
+    monolingual = LanguageModel.fit(documents(spark, ["word"]))
+    assert monolingual.identify(docs).select("lang_pred", "score").tail(1) == [("aa", 1)]
 
 
 def test_the_query_is_accurate_on_the_held_out_sample(spark, sample_dir):

@@ -41,7 +41,9 @@ def field(number, value):
 
     if isinstance(value, float):
         return varint(8 * number + 5) + struct.pack("<f", value)
-    return varint(8 * number) + varint(value) if isinstance(value, int) else varint(8 * number + 2) + varint(len(value)) + value
+    if isinstance(value, int):
+        return varint(8 * number) + varint(value)
+    return varint(8 * number + 2) + varint(len(value)) + value
 
 
 def small_model(algorithm, byte_fallback, normaliser):
@@ -50,8 +52,8 @@ def small_model(algorithm, byte_fallback, normaliser):
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL), ("[sep]", 0.0, USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -rng.uniform(2, 9), NORMAL) for text in spellings]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
-    return listed + field(2, field(3, algorithm) + field(35, int(byte_fallback))) + field(3, normaliser)
+    listed = [field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces]
+    return b"".join(listed) + field(2, field(3, algorithm) + field(35, int(byte_fallback))) + field(3, normaliser)
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -91,19 +93,21 @@ def test_a_disagreement_is_reported_on_its_own_text(rebuilt, original):
         def encode(self, words):
             return [[] if word == "odd" else ids for word, ids in zip(words, original.encode(words), strict=True)]
 
-    assert _encode(pa.array(["a b", "an odd one", ""]), rebuilt[0], Dissenter(), True)[1].to_pylist() == [True, False, True]
+    _, parity = _encode(pa.array(["a b", "an odd one", ""]), rebuilt[0], Dissenter(), by_word=True)
+    assert parity.to_pylist() == [True, False, True]
 
 
 def test_odd_rows_and_clashing_columns(spark, codec, original):
     texts = [None, *AWKWARD, "twice", "twice", prose(random.Random(3), 200_000), "x" * 300_000]
-    docs = small_frame(spark, [(None, text, None, None) for text in texts], DOCUMENTS).withColumn("token_ids", F.lit("x"))
+    docs = small_frame(spark, [(None, text, None, None) for text in texts], DOCUMENTS)
+    docs = docs.withColumn("token_ids", F.lit("x"))
     rows = codec.encode(docs).withColumn("decoded", codec.decode("token_ids")).collect()
     assert (rows[0].token_ids, rows[0].parity, rows[0].round_trip, rows[0].decoded) == (None,) * 4
     for row in rows[1:]:
         assert row.token_ids == original.encode(row.text) and row.decoded == row.text.replace("▁", " ")
         assert row.parity and row.round_trip == ("▁" not in row.text)
     assert codec.encode(docs.limit(0)).count() == 0
-    assert codec.encode(docs.limit(4), verify=False).select("parity", "round_trip").distinct().collect() == [(None, None)]
+    assert set(codec.encode(docs.limit(4), verify=False).select("parity", "round_trip").collect()) == {(None, None)}
 
 
 def test_odd_ids_decode_to_something(spark, codec):

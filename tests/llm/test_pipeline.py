@@ -1,5 +1,6 @@
 """The whole pipeline on a corpus with planted faults. All text is made up for the tests."""
 
+import os
 import random
 from collections import Counter
 
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, prose
+from tests.support.event_log import in_own_process, logged_session
+from tillhouse.llm import queries
 from tillhouse.llm.pieces import PieceCodec
 from tillhouse.sources.frames import small_frame
 
@@ -49,3 +52,17 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 def test_an_unlabelled_corpus_loses_only_its_letterless_texts(spark):
     docs = small_frame(spark, [(1, "word", None, None), (2, "42", None, None)], DOCUMENTS)
     assert [row.doc_id for row in corpus_pipeline.keep_clear_languages(spark, docs, "").collect()] == [1]
+
+
+def run_all_queries(folder, data_dir):
+    """Spark's Python workers inherit the folder and the path, so neither leads them to the package here."""
+    os.chdir(folder)
+    os.environ.pop("PYTHONPATH", None)
+    spark = logged_session(folder, {"spark.sql.shuffle.partitions": "4"})
+    own = [query for query in vars(queries).values() if getattr(query, "__module__", None) == queries.__name__]
+    return [len(query(spark, data_dir).collect()) for query in own]
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path, sample_dir):
+    row_counts = in_own_process(run_all_queries, str(tmp_path), sample_dir)
+    assert len(row_counts) == 10 and all(row_counts)

@@ -42,7 +42,8 @@ def test_thresholds_follow_the_source_and_small_groups_borrow_them(spark):
     def table():
         return prose(rng, 80).replace(" ", "| ")
 
-    rows = [(at, prose(rng, 80), "aa", "news") for at in range(300)] + [(at, table(), "aa", None) for at in range(300, 340)]
+    rows = [(at, prose(rng, 80), "aa", "news") for at in range(300)]
+    rows += [(at, table(), "aa", None) for at in range(300, 340)]
     rows += [(1000, table(), "aa", "news"), (1001, table(), "aa", "tiny"), (1002, table(), None, None)]
     verdicts = by_id(quality.judge(small_frame(spark, rows, DOCUMENTS)))
     assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == {1000, 1001, 1002}
@@ -61,7 +62,8 @@ def test_odd_rows_and_clashing_columns(spark):
     text = prose(random.Random(3), 40)
     docs = small_frame(spark, [(1, text, None, None)] * 2 + [(None, text, "", ""), (2, None, "", "")], DOCUMENTS)
     docs = docs.withColumns({name: F.lit("x") for name in ("words", "kept", "n_words", "peers")})
-    assert Counter(quality.judge(docs).select("doc_id", "kept").collect()) == {(1, True): 2, (None, True): 1, (2, False): 1}
+    verdicts = Counter(quality.judge(docs).select("doc_id", "kept").collect())
+    assert verdicts == {(1, True): 2, (None, True): 1, (2, False): 1}
     assert quality.keep_good(docs).collect() == docs.where("doc_id = 1").collect()
     assert quality.judge(documents(spark, [])).count() == 0
 

@@ -71,7 +71,8 @@ def test_the_length_is_a_sharp_limit_and_matches_stay_inside_documents(spark):
 
 def test_very_long_and_periodic_texts(spark):
     long = prose(random.Random(2), PIECE_BYTES // 2)
-    assert_exact(spark, ["a" * 50, long[PIECE_BYTES - 30 : PIECE_BYTES + 30], long, "a" * 700_000, "xyz" * 200_000, long])
+    across_pieces = long[PIECE_BYTES - 30 : PIECE_BYTES + 30]
+    assert_exact(spark, ["a" * 50, across_pieces, long, "a" * 700_000, "xyz" * 200_000, long])
 
 
 def test_a_common_phrase_is_spread_without_changing_the_answer(spark):
@@ -107,10 +108,10 @@ def test_text_keeps_whole_characters(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(random.Random(6), 30)
-    rows = [(1, text, None, None), (1, text, None, None), (None, text, "aa", "web"), (2, "", None, None), (2, text, "", "")]
+    rows = [(1, text, None, None)] * 2 + [(None, text, "aa", "web"), (2, "", None, None), (2, text, "", "")]
     docs = small_frame(spark, rows, DOCUMENTS).withColumns({name: F.lit(7) for name in ("spans", "data", "a.b", "row")})
-    found = by_id(remove_repeats(docs))
-    assert {doc_id: (row.text, row.data, row["a.b"]) for doc_id, row in found.items()} == {1: (text, 7, 7), 2: ("", 7, 7)}
+    found = {row.doc_id: (row.text, row.data, row["a.b"]) for row in by_id(remove_repeats(docs)).values()}
+    assert found == {1: (text, 7, 7), 2: ("", 7, 7)}
     assert remove_repeats(documents(spark, [])).count() == 0
 
 

@@ -74,7 +74,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
     long = f"{prose(random.Random(3), 200_000)} “BLORG”, zibbik!"
     rows = [(1, None, None, None), (None, "", "", ""), (2, long, None, None), (2, long, None, None)]
     docs = small_frame(spark, rows, DOCUMENTS).withColumns({name: F.lit("x") for name in ("score", "toxic", "fold")})
-    assert [(row.score > 0.5, len(row.evidence)) for row in model.score(docs).collect()] == [(False, 0)] * 2 + [(True, 3)] * 2
+    verdicts = [(row.score > 0.5, len(row.evidence)) for row in model.score(docs).collect()]
+    assert verdicts == [(False, 0)] * 2 + [(True, 3)] * 2
     assert model.score(docs.limit(0)).count() == 0
 
     odd_labels = small_frame(spark, [(None, 1), (1, None), (2, 0), (2, 0), (9, 1)], LABELS)

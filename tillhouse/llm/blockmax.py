@@ -63,7 +63,8 @@ class BlockMaxIndex:
         lengths = self.lengths[slot]
         postings = ranges(self.starts[slot], lengths)
         self.postings_scored += len(postings)
-        pairs, pair_of = np.unique(np.repeat(query, lengths) * self.row_count + self.rows[postings], return_inverse=True)
+        pairs = np.repeat(query, lengths) * self.row_count + self.rows[postings]
+        pairs, pair_of = np.unique(pairs, return_inverse=True)
         product = np.bincount(pair_of, np.repeat(value, lengths) * self.values[postings])
         query, row = np.divmod(pairs, self.row_count)
 

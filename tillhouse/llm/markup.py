@@ -39,6 +39,7 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 # How strongly an element claims to hold the article.
 NAMED_CONTENT, MAIN, ARTICLE = 1, 2, 3
+CLAIMING_TAGS = {"main": MAIN, "article": ARTICLE}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _TOKEN = re.compile(
@@ -87,7 +88,7 @@ class Page:
         self._open, self._open_boxes, self._open_tags = self.elements[:], self.elements[:], Counter()
         self._parts, self._link_chars, self._lowest_depth = [], 0, 0
 
-        for text, _, closing, tag, attributes in _TOKEN.findall(html.removeprefix("﻿")):
+        for text, _, closing, tag, attributes in _TOKEN.findall(html.removeprefix("\N{BYTE ORDER MARK}")):
             if text:
                 self._add_text(text)
             elif closing:
@@ -117,7 +118,7 @@ class Page:
             return
 
         outer, box = self._open[-1], self._open_boxes[-1]
-        element = Element(tag, box, box.depth + 1, tag in FURNITURE_TAGS, {"main": MAIN, "article": ARTICLE}.get(tag, 0))
+        element = Element(tag, box, box.depth + 1, tag in FURNITURE_TAGS, CLAIMING_TAGS.get(tag, 0))
         element.is_unread, element.is_link = outer.is_unread or tag in UNREAD, outer.is_link
         element.start = len(self.blocks) + bool(self._parts)
         if attributes and tag not in ("html", "body"):
@@ -173,7 +174,7 @@ def _read_attributes(element: Element, attributes: str) -> None:
         element.claim = max(element.claim, MAIN)
 
     # A heading's id is made from its words, not from its role on the page.
-    names = [given.get(name, "") for name in (("class", "role") if element.tag[1:].isdigit() else ("class", "role", "id"))]
+    names = given.get("class", ""), given.get("role", ""), "" if element.tag[1:].isdigit() else given.get("id", "")
     if any(names):
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", " ".join(names)))}
         element.is_furniture |= not words.isdisjoint(FURNITURE_WORDS)

@@ -62,7 +62,8 @@ class PieceModel:
         def surface(piece: Piece) -> bytes:
             if piece.kind == BYTE:
                 return bytes.fromhex(piece.text[3:5])
-            return {CONTROL: "", UNKNOWN: self.unknown_surface}.get(piece.kind, piece.text.replace(MARKER, " ")).encode()
+            stand_ins = {CONTROL: "", UNKNOWN: self.unknown_surface}
+            return stand_ins.get(piece.kind, piece.text.replace(MARKER, " ")).encode()
 
         return list(map(surface, self.pieces))
 
@@ -95,11 +96,14 @@ class PieceModel:
     def _unigram(self) -> models.Unigram:
         """Pieces that text must never spell get a score below that of spelling them letter by letter."""
         lowest = min(piece.score for piece in self.pieces if piece.kind == NORMAL)
-        scores = [(p.text, p.score if p.kind in (NORMAL, USER_DEFINED) else (lowest - 10) * len(p.text)) for p in self.pieces]
+        scores = [
+            (text, score if kind in (NORMAL, USER_DEFINED) else (lowest - 10) * len(text))
+            for text, score, kind in self.pieces
+        ]
         return models.Unigram(scores, self._unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
-        """The author's own symbols must be looked up whole. That would find pieces that no merge reaches, so those go."""
+        """Own symbols are looked up whole. That would also find the pieces that no merge reaches, so those go."""
         ids = {piece.text: number for number, piece in enumerate(self.pieces)}
         merging = self._bpe_over(ids, looks_up_whole=False)
         if not self._own_symbols():

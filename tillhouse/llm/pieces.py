@@ -60,7 +60,8 @@ class PieceCodec:
             for texts in batches:
                 ids, parity = _encode(texts, tokenizer, original, by_word)
                 checks = (parity, pc.equal(decoder.decode(ids), texts)) if verify else (pa.nulls(len(ids), "bool"),) * 2
-                yield pa.StructArray.from_arrays([ids, *checks], ["token_ids", "parity", "round_trip"], mask=texts.is_null())
+                names = "token_ids", "parity", "round_trip"
+                yield pa.StructArray.from_arrays([ids, *checks], names, mask=texts.is_null())
 
         # Marked so, the function is not copied into filters on its result and run twice.
         return with_fields(docs, encoded.asNondeterministic()(F.make_valid_utf8("text")))

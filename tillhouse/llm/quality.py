@@ -96,7 +96,8 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
 def norms(signal_sketches: DataFrame, min_peers: int) -> DataFrame:
     """Per `peers`, a language and source, the map `quartiles` by signal.
 
-    A group of fewer than `min_peers` documents takes its language's merged sketch, and a language as small the corpus's.
+    A group of fewer than `min_peers` documents takes the merged sketch of its language, and a language as small takes
+    that of the corpus.
     """
     peers = F.struct("lang", "source").alias("peers")
     scopes = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]"))

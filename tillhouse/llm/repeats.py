@@ -44,6 +44,7 @@ RUN_ENTRIES = 1 << 16
 
 # Spark reads some thousand Parquet rows at once, whatever their size, so stored blocks are small.
 STORED_BLOCK_ENTRIES = 64
+STORAGE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 # How often an anchor that would fill a shard by itself is expected in the sample that looks for such anchors.
 HOT_SIGHTINGS = 100
@@ -232,7 +233,7 @@ class SuffixIndex:
                 .withColumn("kind", F.when(F.col("block").isNull(), "marks").otherwise("suffixes"))
                 .write.partitionBy("kind")
                 .bucketBy(layout.buckets, "shard")
-                .options(path=self.files.qualified(folder), compression="zstd", **{"parquet.enable.dictionary": "false"})
+                .options(path=self.files.qualified(folder), **STORAGE_OPTIONS)
                 .saveAsTable(written, format="parquet")
             )
         return folder

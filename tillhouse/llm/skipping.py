@@ -126,4 +126,5 @@ def similar_sets(
         others, first_common = index.candidates(probe, len(is_owned))
         others = others[waiting[others] & is_owned[first_common]]
         if len(others):
-            yield probe, others[overlaps.of(probe, others) >= sets.needed_overlap(sets.sizes[probe], sets.sizes[others])]
+            needed = sets.needed_overlap(sets.sizes[probe], sets.sizes[others])
+            yield probe, others[overlaps.of(probe, others) >= needed]

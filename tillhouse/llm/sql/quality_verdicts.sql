@@ -9,7 +9,8 @@ placed AS (
 repeated AS (
     SELECT doc_id, place
     FROM (
-        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
+        SELECT doc_id, place,
+            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
         FROM placed
     )
     WHERE len(five) = 5
@@ -43,7 +44,8 @@ signals AS (
     WHERE NOT base_failed
 ),
 rounded AS (
-    SELECT *, 1.005 / 0.995 AS growth, 2 * pow(growth, ceil(ln(greatest(amount, 1e-6)) / ln(growth))) / (growth + 1) AS middle
+    SELECT *, 1.005 / 0.995 AS growth,
+        2 * pow(growth, ceil(ln(greatest(amount, 1e-6)) / ln(growth))) / (growth + 1) AS middle
     FROM signals
 ),
 normed AS (
@@ -57,7 +59,8 @@ normed AS (
     WINDOW peers AS (PARTITION BY signal, lang, source), speakers AS (PARTITION BY signal, lang)
 ),
 widened AS (
-    SELECT *, sqrt(greatest(max(quartiles[2]) FILTER (signal = 'n_words') OVER (PARTITION BY doc_id) / n_words, 1)) AS widening
+    SELECT *,
+        sqrt(greatest(max(quartiles[2]) FILTER (signal = 'n_words') OVER (PARTITION BY doc_id) / n_words, 1)) AS widening
     FROM normed
 ),
 outliers AS (
