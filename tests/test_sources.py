@@ -10,7 +10,7 @@ from tests.support.awkward_bank import TEXTS
 from tests.support.compare import tuples
 from tests.support.faults import stopping_after_writing
 from tillhouse.session import SKEW_DEFAULTS, configure
-from tillhouse.sources.csv import read_csv_text, write_csv
+from tillhouse.sources.csv import read_csv_records, read_csv_text, with_record_numbers, write_csv
 from tillhouse.sources.folders import BankTables, first_complete_source
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.schemas import MissingColumnsError
@@ -28,6 +28,17 @@ def test_any_text_survives_csv_and_empty_text_becomes_null(spark, tmp_path):
     assert dict(tuples(read_csv_text(spark, f"{tmp_path}/t"))) == {str(n): t or None for n, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("single_line", [False, True])
+def test_records_keep_their_numbers_and_raw_text_through_a_large_file(spark, tmp_path, settings, single_line):
+    settings({"spark.sql.files.maxPartitionBytes": "256k"})
+    records = [f"{number},{'x' * 40},extra {number}" for number in range(1, 40_001)]
+    (tmp_path / "t.csv").write_bytes("\r\n".join(["\ufeffRowID,Role", *records]).encode())
+    read = read_csv_records(spark, f"{tmp_path}/t.csv", ["row_id", "job_role"], single_line=single_line)
+    assert (read.rdd.getNumPartitions() > 1) == single_line
+    found = tuples(with_record_numbers(read, "in_file", "overall"), "in_file", "_ragged.raw_text")
+    assert found == list(enumerate(records, start=1))
+
+
 def test_a_csv_table_is_typed_by_its_declared_schema_in_any_column_order(spark, tmp_path):
     (tmp_path / "account_customers.csv").write_text("holder_role,customer_id,account_id\nJoint,7,1\nPrimary,x,2\n")
     assert tuples(BankTables(spark, str(tmp_path))["account_customers"]) == [(1, 7, "Joint"), (2, None, "Primary")]

@@ -54,7 +54,12 @@ def configure(spark: SparkSession) -> None:
     """Make any session fit for the jobs, wherever it was built."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in SKEW_DEFAULTS.items():
+    use_defaults(spark, SKEW_DEFAULTS)
+
+
+def use_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the settings for which the session has no value of its own."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

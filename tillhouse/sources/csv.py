@@ -1,12 +1,20 @@
 """CSV files as the core system exchanges them: UTF-8, a header row, quotes doubled inside quotes."""
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.schemas import TEXT, require_columns, schema_of
+from tillhouse.session import map_concurrently
+from tillhouse.sources.files import opening_reader
+from tillhouse.sources.frames import union_all
+from tillhouse.sources.schemas import TEXT, MissingColumnsError, require_columns, schema_of
+from tillhouse.workspace import materialize
 
 DIALECT = {
     "header": "true",
@@ -18,18 +26,90 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The core system joins capitalized words, as in `BranchID` and `DateOfBirth`. These headers differ beyond that.
+IRREGULAR_HEADERS = {"Role": "job_role"}
+
+MAX_HEADER_BYTES = 1 << 14
+
+# What `read_csv_records` adds: the file's URI, the struct of a record with too many or too few fields, and its place.
+SOURCE_FILE, RAGGED = "_source_file", "_ragged"
+PLACE_COLUMNS = ("_split_start", "_row_id")
+
 
 def read_csv_text(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
+    """The values of `read_csv_records` alone."""
+    return read_csv_records(spark, path, required).drop(SOURCE_FILE, RAGGED, *PLACE_COLUMNS)
+
+
+def read_csv_records(
+    spark: SparkSession, path: str, required: Sequence[str] = (), *, single_line: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of them, keeping every value as text; empty text becomes null.
 
-    The header must hold the required columns, in any order, and be the same in all files. Values may hold
-    line breaks, so a task reads whole files: deliver a large source as many files. In a file whose rows end in
-    CR LF, Spark reads that pair as a plain line feed inside values too.
+    Headers may be spelled as the core system does, and each file may have its own column order and record end.
+    `RAGGED` is null where a record has as many fields as the header, and else holds its `raw_text` and
+    `surplus_fields`. Values may hold line breaks, so a task reads whole files, unless `single_line` promises that none
+    does: then Spark splits large files.
+    """
+    files = spark.read.text(path).inputFiles()
+    first_bytes, alike = opening_reader(spark, MAX_HEADER_BYTES), defaultdict(list)
+    openings = map_concurrently(spark, lambda uri: _header_line(first_bytes(uri)), files)
+    for uri, opening in zip(files, openings, strict=True):
+        if opening[0]:
+            alike[opening].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+    if not alike:
+        raise MissingColumnsError(f"{path} has no header")
+
+    def read(header: str, record_end: str, paths: list[str]) -> DataFrame:
+        names = [column_name(field) for field in next(csv.reader([header]))]
+        require_columns(path, names, required)
+        # With the record end named, Spark leaves the line breaks inside values as they are.
+        options = {"multiLine": not single_line, "lineSep": record_end, "columnNameOfCorruptRecord": RAGGED}
+        reader = spark.read.options(**DIALECT, **options).schema(schema_of(**dict.fromkeys([*names, RAGGED], TEXT)))
+        return reader.csv(path if len(alike) == 1 else paths).select(
+            *names,
+            _ragged(F.col(RAGGED), len(names)).alias(RAGGED),
+            F.col("_metadata.file_path").alias(SOURCE_FILE),
+            F.col("_metadata.file_block_start").alias("_split_start"),
+            F.monotonically_increasing_id().alias("_row_id"),
+        )
+
+    return union_all(read(*opening, paths) for opening, paths in alike.items())
+
+
+def column_name(header: str) -> str:
+    return IRREGULAR_HEADERS.get(header) or re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", header).lower()
+
+
+def with_record_numbers(records: DataFrame, in_file: str, overall: str) -> DataFrame:
+    """Count `read_csv_records` from 1: `in_file` per file, and `overall` through the files in the order of their names.
+
+    A task numbers the rows of a split consecutively, so one row per split is all that is sorted and broadcast; Spark
+    holds as much about them to plan the scan.
     """
-    options = {**DIALECT, "multiLine": "true", "enforceSchema": "false"}
-    header = spark.read.options(**options).csv(path).columns
-    require_columns(path, header, required)
-    return spark.read.options(**options).schema(schema_of(**dict.fromkeys(header, TEXT))).csv(path)
+    records, split = materialize(records), [SOURCE_FILE, "_split_start"]
+    earlier = {in_file: Window.partitionBy(SOURCE_FILE).orderBy(*split), overall: Window.orderBy(*split)}
+    splits = records.groupBy(*split).agg(F.count("*").alias("size"), F.max("_row_id").alias("last"))
+    offsets = splits.select(*split, *((F.sum("size").over(up) - F.col("last")).alias(n) for n, up in earlier.items()))
+    numbers = {name: F.col(name) + F.col("_row_id") for name in earlier}
+    return records.join(F.broadcast(offsets), split).withColumns(numbers)
+
+
+def _header_line(first_bytes: bytes) -> tuple[str, str]:
+    """The first line of a file, and how it ends."""
+    opening = first_bytes.decode("utf-8-sig", errors="replace")
+    header, record_end = re.match(r"[\r\n]*([^\r\n]*)(\r?\n?)", opening).groups()
+    return header, record_end or "\n"
+
+
+def _ragged(raw_text: Column, header_length: int) -> Column:
+    def value(field: Column) -> Column:
+        unquoted = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), raw_text), F.lit(r',("(?:[^"]++|"")*+"|[^,\r\n]*+)'), 1)
+    surplus = F.transform(F.slice(fields, header_length + 1, F.size(fields)), value)
+    return F.when(raw_text.isNotNull(), F.struct(raw_text.alias("raw_text"), surplus.alias("surplus_fields")))
 
 
 def with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -73,3 +74,20 @@ class Files:
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
+
+
+def opening_reader(spark: SparkSession, byte_count: int) -> Callable[[str], bytes]:
+    """A function from a file's URI to its first bytes, unpacked if its name says that it is compressed."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    hadoop_path, java_uri = getattr(jvm, "org.apache.hadoop.fs.Path"), getattr(jvm, "java.net.URI")
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+
+    def first_bytes(uri: str) -> bytes:
+        path = hadoop_path(java_uri(uri))
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(byte_count))
+        finally:
+            stream.close()
+
+    return first_bytes

@@ -22,6 +22,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def union_numbered(parts: Iterable[DataFrame], name: str) -> DataFrame:
+    """`union_all` with a first column `name` that counts the parts from 1."""
+    return union_all(rows.select(F.lit(number).alias(name), "*") for number, rows in enumerate(parts, start=1))
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """Count several tables in one Spark job."""
     counts = (rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in tables.items())

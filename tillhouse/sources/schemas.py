@@ -139,6 +139,8 @@ ETL_STEP_LOG = schema_of(
     dq_score=PERCENTAGE,
 )
 
+FRAUD_CASES = schema_of(case_id=ID, transaction_id=TEXT, confirmed_at=MOMENT, reported_by=TEXT)
+
 SOURCE_SCHEMAS = {
     "branches": BRANCHES,
     "employees": EMPLOYEES,
@@ -152,4 +154,5 @@ SOURCE_SCHEMAS = {
     "transaction_feed": TRANSACTION_FEED,
     "service_requests": SERVICE_REQUESTS,
     "etl_step_log": ETL_STEP_LOG,
+    "fraud_cases": FRAUD_CASES,
 }

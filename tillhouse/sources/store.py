@@ -6,33 +6,51 @@ A job that stops before publishing that file has changed nothing. A store has on
 """
 
 import json
+import math
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import named
 from tillhouse.operators.joins import possible_matches
+from tillhouse.operators.slices import rows_per_task
 from tillhouse.session import configure, map_concurrently
 from tillhouse.sources.files import Files
 from tillhouse.sources.frames import small_frame
-from tillhouse.workspace import counting, materialize, output_folder
+from tillhouse.workspace import materialize, output_folder
+
+# The partition column of tables that are updated by key, and how many buckets hold as many rows as one task.
+BUCKET = "bucket"
+BUCKETS_PER_TASK = 20
+MAX_BUCKETS = 16_384
+
+# Compaction merges this many folders at a time.
+MERGE_WIDTH = 8
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, and what they take the place of."""
+    """Rows to add to a table, and what they take the place of.
+
+    `measures` are aggregates to take while the rows are written. With `unless_empty`, no rows mean no change.
+    """
 
     table: str
     rows: DataFrame
     partition_by: str | None = None
     replaces_all: bool = False
     replaces_partitions: frozenset[str] = frozenset()
+    unless_empty: bool = False
+    measures: Mapping[str, Column] = field(default_factory=dict)
 
     def replaces(self, folder: str) -> bool:
         return self.replaces_all or folder.rpartition("/")[2] in self.replaces_partitions
@@ -42,8 +60,8 @@ def appending(table: str, rows: DataFrame, partition_by: str | None = None) -> C
     return Change(table, rows, partition_by)
 
 
-def replacing(table: str, rows: DataFrame, partition_by: str | None = None) -> Change:
-    return Change(table, rows, partition_by, replaces_all=True)
+def replacing(table: str, rows: DataFrame, partition_by: str | None = None, **options) -> Change:
+    return Change(table, rows, partition_by, replaces_all=True, **options)
 
 
 def rewriting(table: str, rows: DataFrame, partition_by: str, values: Iterable[int]) -> Change:
@@ -64,9 +82,8 @@ class TableStore:
         configure(spark)
         self.spark = spark
         self.files = Files(spark, output_folder(spark, root))
-        versions = self.files.matching("_versions/*.json")
-        empty = {"version": 0, "tables": {}, "marks": {}}
-        self._state = json.loads(self.files.read_text(versions[-1])) if versions else empty
+        version, empty = self._latest_version(), {"version": 0, "tables": {}, "marks": {}}
+        self._state = json.loads(self.files.read_text(_version_file(version))) if version else empty
         self._in_transaction = False
         self._publishing = threading.Lock()
 
@@ -81,17 +98,27 @@ class TableStore:
         """How many rows were ever written to a table. It only grows, so keys above it were never issued."""
         return self._entry(table)["rows_written"] if self.has(table) else 0
 
+    def measured(self, table: str) -> dict:
+        """The `row_count` and `measures` of the table's latest change; decimals come back as text."""
+        return self._entry(table)["measured"]
+
+    def bucketed(self, table: str, rows: DataFrame, key: str, row_count: int = 0) -> DataFrame:
+        """Add the partition column `BUCKET`. The `row_count` of a table's first rows fixes how many buckets it has."""
+        wanted = math.ceil(row_count * BUCKETS_PER_TASK / rows_per_task(self.spark))
+        buckets = self._state["marks"].setdefault(f"{table}_buckets", min(max(wanted, 1), MAX_BUCKETS))
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), buckets).cast("int"))
+
     def partitions(self, table: str) -> set[int]:
         """The values that a partitioned table's partition column takes."""
         return {int(folder.rpartition("=")[2]) for folder in self._entry(table)["folders"]}
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now, unaffected by later commits."""
-        return self._read(table, "folders")
+        return self._read(table, self._entry(table)["folders"])
 
     def last_written(self, table: str) -> DataFrame:
         """The rows that the table's latest change wrote."""
-        return self._read(table, "last_written")
+        return self._read(table, self._entry(table)["last_written"])
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         return self.read(table) if self.has(table) else small_frame(self.spark, [], schema)
@@ -128,16 +155,40 @@ class TableStore:
         """Write the changes side by side, then make them all visible at once. Returns the rows that each wrote."""
         written = map_concurrently(self.spark, self._write, changes)
         with self._publishing, self.transaction():
-            for change, (folders, row_count) in zip(changes, written, strict=True):
-                stored = self._state["tables"].get(change.table, {}).get("folders", [])
-                self._state["tables"][change.table] = {
-                    "schema": change.rows.schema.jsonValue(),
-                    "folders": [folder for folder in stored if not change.replaces(folder)] + folders,
-                    "last_written": folders,
-                    "rows_written": self.rows_written(change.table) + row_count,
-                }
+            for change, (folders, measured) in zip(changes, written, strict=True):
+                if folders or not change.unless_empty:
+                    before = self._state["tables"].get(change.table, {"folders": {}, "rows_written": 0})
+                    kept = {name: merges for name, merges in before["folders"].items() if not change.replaces(name)}
+                    self._state["tables"][change.table] = {
+                        "schema": change.rows.schema.jsonValue(),
+                        "partition_by": change.partition_by,
+                        "folders": kept | dict.fromkeys(folders, 0),
+                        "last_written": folders,
+                        "measured": measured,
+                        "rows_written": before["rows_written"] + measured["row_count"],
+                    }
             self._state["marks"].update(marks or {})
-        return [row_count for _, row_count in written]
+        return [measured["row_count"] for _, measured in written]
+
+    def compact(self) -> None:
+        """Wherever a partition has `MERGE_WIDTH` folders that were merged equally often, merge them into one.
+
+        After n appends a partition so has in the order of log n folders, and a row was rewritten as often.
+        """
+        with self.transaction():
+            for table, entry in self._state["tables"].items():
+                alike, due = defaultdict(list), defaultdict(list)
+                for folder, merges in entry["folders"].items():
+                    alike[merges, *folder.split("/")[2:]].append(folder)
+                for (merges, *_), folders in alike.items():
+                    due[merges] += folders if len(folders) >= MERGE_WIDTH else []
+                for merges, folders in due.items():
+                    if folders:
+                        rows = self._read(table, folders).hint("rebalance", *filter(None, [entry["partition_by"]]))
+                        merged, _ = self._write(appending(table, rows, entry["partition_by"]))
+                        entry["folders"].update(dict.fromkeys(merged, merges + 1))
+                        for folder in folders:
+                            del entry["folders"][folder]
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -149,7 +200,7 @@ class TableStore:
         try:
             yield
             self._state["version"] += 1
-            self.files.publish_text(f"_versions/{self._state['version']:012d}.json", json.dumps(self._state))
+            self.files.publish_text(_version_file(self._state["version"]), json.dumps(self._state))
         except BaseException:
             self._state = before
             raise
@@ -169,19 +220,33 @@ class TableStore:
             raise FileNotFoundError(f"The store {self.files.root} has no table {table}")
         return self._state["tables"][table]
 
-    def _read(self, table: str, part: str) -> DataFrame:
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
-        if not entry[part]:
+    def _latest_version(self) -> int:
+        """Versions count from 1 without gaps, so a search finds the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(_version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def _read(self, table: str, folders: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        if not folders:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.files.path(table))
-        return reader.parquet(*map(self.files.path, entry[part])).select(*schema.names)
+        return reader.parquet(*map(self.files.path, folders)).select(*schema.names)
 
-    def _write(self, change: Change) -> tuple[list[str], int]:
-        load = f"{change.table}/load_id=v{self._state['version'] + 1}-{uuid.uuid4().hex}"
-        observed, observation = counting(change.rows)
+    def _write(self, change: Change) -> tuple[list[str], dict]:
+        load, observation = f"{change.table}/load_id=v{self._state['version'] + 1}-{uuid.uuid4().hex}", Observation()
+        observed = change.rows.observe(observation, *named({**change.measures, "row_count": F.count("*")}))
         observed.write.parquet(self.files.path(load), partitionBy=change.partition_by)
-        row_count = observation.get["row_count"]
-        if not row_count:
-            return [], 0
-        return (self.files.matching(f"{load}/{change.partition_by}=*") if change.partition_by else [load]), row_count
+        measured = json.loads(json.dumps(observation.get, default=str))
+        if not measured["row_count"]:
+            return [], measured
+        return (self.files.matching(f"{load}/{change.partition_by}=*") if change.partition_by else [load]), measured
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:012d}.json"
