@@ -1,6 +1,9 @@
 """Reports on cases worked out by hand, their options, and the error bounds of the estimates."""
 
+import random
 from datetime import date
+from decimal import Decimal
+from statistics import stdev
 
 import numpy as np
 import pytest
@@ -121,3 +124,25 @@ def test_estimated_cut_points_lie_within_half_a_percent_of_their_rank(spark, any
         assert customer_count == len(values)
         assert (values < cut).sum() <= (percent + 0.5) / 100 * len(values) + 1
         assert (values <= cut).sum() >= (percent - 0.5) / 100 * len(values) - 1
+
+
+@pytest.mark.parametrize("usual", ["9000000000000000", "-9999999999999999.99", "9999999.99", "0"])
+def test_an_outlier_is_found_at_any_size_of_amount(spark, tmp_path, usual):
+    booked = [tables.transaction(n, Decimal(usual) + (1000 if n == 39 else 0)) for n in range(40)]
+    parents = {"customers": [tables.customer(1)], "branches": [tables.branch(1)], "accounts": [tables.account(1)]}
+    data_dir = tables.write_bank(tmp_path, bank_transactions=booked, **parents)
+    found = tuples(jobs.fraud_amount_outliers(spark, data_dir), "transaction_id", "z_score")
+    assert found == [("39", pytest.approx(39 / 40**0.5, rel=1e-12))]
+
+
+def test_the_deviation_is_exact_for_any_amounts(spark):
+    dice = random.Random(1)
+    groups = [
+        [Decimal(centre + dice.randint(-spread, spread)).scaleb(-2) for _ in range(50)]
+        for centre in (0, 10**9, -(10**9), 8 * 10**17)
+        for spread in (1, 10**5, 10**17)
+    ]
+    rows = [(n, n, 1, date(2025, 1, 1), amount) for n, amounts in enumerate(groups) for amount in amounts]
+    schema = "account_id long, customer_id long, branch_id long, transaction_date date, amount decimal(18,2)"
+    found = tuples(Facts(small_frame(spark, rows, schema)).amount_profiles(), "customer_id", "std_ticket")
+    assert [deviation for _, deviation in found] == pytest.approx([float(stdev(group)) for group in groups], rel=1e-12)

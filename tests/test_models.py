@@ -1,5 +1,6 @@
 """Models are held to plain baselines on held-out rows, to planted answers, and to their own reruns."""
 
+import inspect
 from collections import Counter
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ from tillhouse.models.registry import ModelNotTrained
 from tillhouse.models.segments import OFFERS
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.store import TableStore
+from tillhouse.specs import expand
 
 
 def as_pandas(rows):
@@ -239,3 +241,41 @@ def test_the_model_that_catches_the_cases_is_selected(spark, sample_dir, tmp_pat
     assert selected.cases_caught > loser.cases_caught
     assert max(selected.alert_count, loser.alert_count) <= selected.scored_count / 100 + 1
     assert stored("fraud_model_trials").count() == 2
+
+
+def test_the_trial_names_its_cases_and_prefers_proven_ones(spark, sample_dir, tmp_path):
+    bare_dir = tables.copy_tables(sample_dir, tmp_path, "bank_transactions", "accounts", "customers", "branches")
+    proven, stand_in = (jobs.fraud_model_challenger(spark, data_dir).collect() for data_dir in (sample_dir, bare_dir))
+    statement = expand("""
+        SELECT count(*) FROM bank_transactions SEMI JOIN ${booked_facts} USING (transaction_id)
+        WHERE transaction_date > (SELECT max(transaction_date) FROM bank_transactions) - INTERVAL 365 DAY
+          AND lower(transaction_id) IN (SELECT lower(transaction_id) FROM fraud_cases)
+    """)
+    _, [(case_count,)] = run_sql(sample_dir, statement)
+    assert {(row.case_source, row.case_count) for row in proven} == {("fraud_cases", case_count)}
+    assert {row.case_source for row in stand_in} == {"known_patterns"}
+    assert all(sum(row.is_selected for row in verdict) == 1 for verdict in (proven, stand_in))
+
+
+def test_nothing_of_the_trial_period_reaches_the_forest(spark, tmp_path, monkeypatch):
+    grow, learned = isolation.Forest.grow, []
+    monkeypatch.setattr(isolation.Forest, "grow", lambda rows, *rest: learned.append(tuples(rows)) or grow(rows, *rest))
+    parents = {"customers": [tables.customer(1)], "branches": [tables.branch(1)], "accounts": [tables.account(1)]}
+    for amount in (10, 90_000):
+        booked = [*(tables.transaction(n, n, at="2025-01-01") for n in range(5)), tables.transaction("tried", amount)]
+        data_dir = tables.write_bank(tmp_path / str(amount), bank_transactions=booked, **parents)
+        jobs.fraud_model_challenger(spark, data_dir, trial_days=30)
+    assert len(learned[0]) == 5 and learned[0] == learned[1]
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.churn_model, jobs.churn_batch_scoring, jobs.loan_default_model, jobs.model_suite_run]
+)
+def test_every_boosting_job_fits_a_hundred_trees_unless_told_otherwise(job):
+    assert inspect.signature(job).parameters["trees"].default == 100
+
+
+def test_an_absurd_number_of_loan_types_is_refused(spark, tmp_path):
+    data_dir = tables.write_bank(tmp_path, loans=[tables.loan(number, loan_type=str(number)) for number in range(1001)])
+    with pytest.raises(ValueError, match="more than 1000 types"):
+        jobs.loan_default_features(spark, data_dir)

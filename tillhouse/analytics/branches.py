@@ -16,16 +16,13 @@ ANOMALY_SEVERITIES = {2: "Medium", 3: "High", 4: "Critical"}
 
 def branch_activity(facts: Facts) -> DataFrame:
     """Transactions, volume, customers and accounts of each branch that has facts."""
-    return (
-        facts.totals("branch_id", "customer_id")
-        .groupBy("branch_id")
-        .agg(
-            F.sum("txn_count").alias("txn_count"),
-            total("total_volume").alias("total_volume"),
-            F.count("*").alias("unique_customers"),
-            F.sum("account_count").alias("unique_accounts"),
-        )
-        .withColumn("avg_ticket", ratio("total_volume", "txn_count"))
+    return facts.totals("branch_id").select(
+        "branch_id",
+        "txn_count",
+        "total_volume",
+        F.col("customer_count").alias("unique_customers"),
+        F.col("account_count").alias("unique_accounts"),
+        "avg_ticket",
     )
 
 

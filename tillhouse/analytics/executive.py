@@ -16,11 +16,10 @@ def headline(facts: Facts) -> DataFrame:
         "deposit_volume": summed(amount_of_type("Deposit")),
         "withdrawal_volume": summed(amount_of_type("Withdrawal")),
     }
-    overall = facts.totals("customer_id", **volumes).agg(
-        *(total(name).alias(name) for name in ("total_volume", *volumes)),
-        or_zero(F.sum("txn_count")).alias("txn_count"),
-        F.count("*").alias("active_customers"),
-        or_zero(F.sum("account_count")).alias("active_accounts"),
+    overall = (
+        facts.totals(**volumes)
+        .withColumn("txn_count", or_zero("txn_count"))
+        .withColumnsRenamed({"customer_count": "active_customers", "account_count": "active_accounts"})
     )
     return overall.select(
         "total_volume",

@@ -8,19 +8,21 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnLike
+from tillhouse.functions import moments
+from tillhouse.functions.calendar import moment_literal
+from tillhouse.functions.columns import ColumnLike, as_column
 from tillhouse.functions.money import ratio, total
-from tillhouse.functions.risk import z_score
 from tillhouse.operators.joins import look_up
 from tillhouse.sources.folders import BankTables
+from tillhouse.workspace import materialize_measured
 
 ACCOUNT_COLUMNS = ("account_id", "customer_id", "branch_id", "account_type")
 
 # The column by which stored tables of transactions are partitioned.
 YEAR_PARTITION = "txn_year"
 
-# Below this, a count times a sum of squared amounts fits decimal(38,4).
-_EXACT_SQUARES_LIMIT = 1e33
+# What `amount_z` reads of a customer's `amount_profiles`.
+PROFILE_COLUMNS = ("txn_count", "total_volume", "std_ticket")
 
 
 class Measure(NamedTuple):
@@ -46,6 +48,20 @@ def highest(value: ColumnLike) -> Measure:
     return Measure(F.max(value), F.max)
 
 
+def amount_z(amount: ColumnLike = "amount") -> Column:
+    """Standard deviations from the customer's mean, 0 without any spread. The distance is taken in exact decimals."""
+    count, deviation = F.col("txn_count"), F.col("std_ticket")
+    distance = (as_column(amount) * count - F.col("total_volume")).cast("double") / count
+    return F.when(deviation > 0, distance / deviation).otherwise(0.0)
+
+
+class Extent(NamedTuple):
+    """How many transactions there are, with or without an account, and the time of the latest."""
+
+    row_count: int
+    latest_micros: int | None
+
+
 @dataclass(frozen=True)
 class Facts:
     """The `transactions` whose account is among `accounts`.
@@ -56,6 +72,33 @@ class Facts:
 
     transactions: DataFrame
     accounts: DataFrame | None = None
+    extent: Extent | None = None
+
+    @property
+    def is_joined(self) -> bool:
+        return self.accounts is None or self.extent is not None
+
+    def loaded(self, *columns: str) -> Self:
+        """Read and join the transactions once, for jobs that go over them many times.
+
+        Their ids, amounts and times are kept, and any further `columns`.
+        """
+        narrow = self.transactions.select("transaction_id", "account_id", "amount", "transaction_date", *columns)
+        joined, extent = materialize_measured(
+            narrow.join(self.accounts, "account_id", "left"),
+            row_count=F.count("*"),
+            latest_micros=F.unix_micros(F.max("transaction_date")),
+        )
+        return replace(self, transactions=joined.dropna(subset="customer_id"), extent=Extent(**extent))
+
+    def size_estimate(self) -> int:
+        return self.extent.row_count if self.extent else self.transactions.count()
+
+    def latest_moment(self) -> Column:
+        """The time of the latest transaction, whether or not its account exists, as a literal."""
+        if self.extent:
+            return moment_literal(self.extent.latest_micros)
+        return moment_literal(*self.transactions.agg(F.unix_micros(F.max("transaction_date"))).first())
 
     def where(self, condition: Column) -> Self:
         """Narrow by a condition on transaction columns."""
@@ -77,22 +120,22 @@ class Facts:
 
     def on_accounts(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter by the account's columns, or look further columns up by them, before the transactions are joined."""
-        if self.accounts is None:
+        if self.is_joined:
             return replace(self, transactions=change(self.transactions))
         return replace(self, accounts=change(self.accounts))
 
     def rows(self) -> DataFrame:
         """One row per fact: the transaction with its `customer_id`, `branch_id` and `account_type`."""
-        if self.accounts is None:
+        if self.is_joined:
             return self.transactions
         return self.transactions.join(self.accounts, "account_id")
 
     def totals(self, *keys: str, **extra: Measure) -> DataFrame:
         """Activity per combination of account or transaction columns, with any further measures.
 
-        Gives `txn_count`, `total_volume`, `avg_ticket`, `first_txn_at`, `last_txn_at`, `account_count` and
-        `branch_count`; Spark computes only those that are used. Transactions are summed per account before the
-        join, so a hot account reaches it as one row.
+        Gives `txn_count`, `total_volume`, `avg_ticket`, `first_txn_at`, `last_txn_at`, `account_count`,
+        `customer_count` and `branch_count`; Spark computes only those that are used. Transactions are summed per
+        account before the join, so a hot account reaches it as one row.
         """
         measures = {
             "txn_count": Measure(F.count("*"), F.sum),
@@ -105,40 +148,36 @@ class Facts:
         grain = [name for name in dict.fromkeys([*ACCOUNT_COLUMNS, *keys]) if name in self.transactions.columns]
         per_account = replace(self, transactions=self.transactions.groupBy(*grain).agg(*first_step)).rows()
         second_step = [measure.merge(name).alias(name) for name, measure in measures.items()]
-        return (
-            per_account.groupBy(*keys)
-            .agg(F.count("*").alias("account_count"), F.count_distinct("branch_id").alias("branch_count"), *second_step)
-            .withColumn("avg_ticket", ratio("total_volume", "txn_count"))
-        )
+        # Stored facts keep the owner and branch that they were loaded with, so there an account may have several rows.
+        counts = [
+            (F.count_distinct("account_id") if self.accounts is None else F.count("*")).alias("account_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.count_distinct("branch_id").alias("branch_count"),
+        ]
+        summed_up = per_account.groupBy(*keys).agg(*counts, *second_step)
+        return summed_up.withColumn("avg_ticket", ratio("total_volume", "txn_count"))
 
     def amount_profiles(self, **extra: Measure) -> DataFrame:
         """`totals` per customer with `std_ticket`, the sample standard deviation; 0 without any spread.
 
-        It comes from exact decimal sums, so it is the same bit for bit however often a task is retried. Only
-        amounts too large for that fall back to floating point.
+        It comes from exact sums at any size of amount, so it is the same bit for bit however often a task is retried.
         """
-        amount = F.col("amount")
-        profiles = self.totals(
-            "customer_id",
-            min_amount=lowest(amount),
-            max_amount=highest(amount),
-            squares=Measure(F.try_sum(amount * amount), F.try_sum),
-            rough_squares=Measure(F.sum(amount.cast("double") ** 2), F.sum),
-            **extra,
-        )
-        count, volume = F.col("txn_count"), F.col("total_volume")
-        exact = F.try_multiply(count, "squares") - F.try_multiply(volume, volume)
-        rough = F.greatest(count * F.col("rough_squares") - volume.cast("double") ** 2, F.lit(0))
-        spread = F.when(count * F.col("rough_squares") < _EXACT_SQUARES_LIMIT, exact.cast("double")).otherwise(rough)
-        deviation = F.when(F.col("min_amount") < F.col("max_amount"), F.sqrt(spread / count / (count - 1)))
-        return profiles.withColumn("std_ticket", deviation.otherwise(0.0)).drop("squares", "rough_squares")
-
-    def rows_with_z_scores(self) -> DataFrame:
-        """`rows` with the customer's `txn_count`, `avg_ticket` and `std_ticket`, and the fact's `amount_z`."""
-        profiles = self.amount_profiles().select("customer_id", "txn_count", "avg_ticket", "std_ticket")
+        squares = {name: Measure(F.sum(part), F.sum) for name, part in moments.square_parts("amount").items()}
+        bounds = {"min_amount": lowest("amount"), "max_amount": highest("amount")}
+        profiles = self.totals("customer_id", **bounds, **squares, **extra)
+        variance = moments.sample_variance("txn_count", "total_volume", "min_amount")
+        deviation = F.when(F.col("min_amount") < F.col("max_amount"), F.sqrt(variance)).otherwise(0.0)
+        return profiles.withColumn("std_ticket", deviation).drop(*squares)
+
+    def rows_with_z_scores(self, history: Self | None = None) -> DataFrame:
+        """`rows` with each fact's `amount_z`, and its customer's `avg_ticket` and `PROFILE_COLUMNS`.
+
+        Those describe the customer's `history`, by default these same facts.
+        """
+        profiles = (history or self).amount_profiles().select("customer_id", "avg_ticket", *PROFILE_COLUMNS)
         # The profile rides on the account, so the transactions themselves go through one join only.
         profiled = self.on_accounts(lambda accounts: look_up(accounts, profiles, ["customer_id"]))
-        return profiled.rows().withColumn("amount_z", z_score("amount", "avg_ticket", "std_ticket"))
+        return profiled.rows().withColumn("amount_z", amount_z())
 
 
 def booked_accounts(accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:

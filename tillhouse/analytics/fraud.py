@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.facts import Facts, counted, highest, summed, with_customer_name
+from tillhouse.analytics.facts import Facts, amount_z, counted, highest, summed, with_customer_name
 from tillhouse.functions.calendar import day_of, is_weekend
 from tillhouse.functions.columns import grade
 from tillhouse.functions.money import amount_if, ratio, to_cents, total
-from tillhouse.functions.risk import is_after_hours, is_near_limit, leading_digit, rule_score, z_score
+from tillhouse.functions.risk import is_after_hours, is_near_limit, leading_digit, rule_score
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.windows import with_trailing
@@ -43,7 +43,7 @@ def velocity(
 
     rows = facts.rows().select("customer_id", *TIME_ORDER, "amount")
     heaviest = (
-        with_trailing(rows, ["customer_id"], TIME_ORDER, run_length - 1, over_run, facts.transactions.count())
+        with_trailing(rows, ["customer_id"], TIME_ORDER, run_length - 1, over_run, facts.size_estimate())
         .where((F.col("run_size") == run_length) & (F.col("window_volume") > min_volume))
         .orderBy(F.desc("window_volume"), "transaction_id")
         .limit(limit)
@@ -112,7 +112,7 @@ def scored_profiles(facts: Facts) -> DataFrame:
     )
     points = (
         grade("near_count", {2: 15, 5: 30}, 0)
-        + F.when(z_score("max_amount", "avg_ticket", "std_ticket") > 4, 25).otherwise(0)
+        + F.when(amount_z("max_amount") > 4, 25).otherwise(0)
         + F.least(F.col("branch_count") * 4, F.lit(20))
         + F.when(F.col("weekend_count") * 2 > F.col("txn_count"), 15).otherwise(0)
         + F.least(F.col("txn_count") * 0.05, F.lit(10))

@@ -12,7 +12,7 @@ from tillhouse.analytics.facts import Facts
 from tillhouse.functions.money import ratio
 from tillhouse.functions.risk import rule_score
 from tillhouse.models.classifier import area_under_roc
-from tillhouse.models.features import ANOMALY_FEATURES, latest_moment, transaction_features
+from tillhouse.models.features import ANOMALY_FEATURES, transaction_features
 from tillhouse.models.isolation import anomaly_score
 from tillhouse.operators.joins import with_parent_flag
 from tillhouse.operators.quantiles import quantiles
@@ -28,6 +28,7 @@ CHAMPION, CHALLENGER = "rule_score", "isolation_forest"
 
 # The challenger takes over only if its lead in cases caught is this many standard errors, by McNemar's test.
 REQUIRED_LEAD = 1.96
+TRIAL_DAYS = 365
 
 
 @dataclass(frozen=True)
@@ -50,21 +51,22 @@ def detect(facts: Facts) -> Detection:
     return detection
 
 
-def trial(facts: Facts, cases: DataFrame, trial_days: int = 365) -> DataFrame:
+def trial(facts: Facts, cases: DataFrame, trial_days: int = TRIAL_DAYS) -> DataFrame:
     """One row each for the rules and the forest: how they do in the latest days, and which one `is_selected`.
 
-    `cases` lists the ids of the transactions that should be caught, each once. The forest is grown on the time
-    before the trial only, and both may raise alerts on the same share of transactions.
+    `cases` lists the ids of the transactions that should be caught, in any case. The forest and the customers'
+    profiles know only the time before the trial, and both models may raise alerts on the same share of transactions.
     """
-    in_trial = F.col("transaction_date") > latest_moment(facts) - timedelta(days=trial_days)
+    in_trial = F.col("transaction_date") > facts.latest_moment() - timedelta(days=trial_days)
     features, counts = materialize_measured(
-        transaction_features(facts, "transaction_date"), earlier=F.count_if(~in_trial)
+        transaction_features(facts, "transaction_date", history=facts.where(~in_trial)), earlier=F.count_if(~in_trial)
     )
     scores = {
         CHAMPION: rule_score("amount_z", "amount", "transaction_date"),
         CHALLENGER: anomaly_score(features.where(~in_trial), "transaction_id", ANOMALY_FEATURES, counts["earlier"]),
     }
-    labelled = with_parent_flag(features.where(in_trial).withColumns(scores), "transaction_id", cases, "is_case")
+    scored = features.where(in_trial).withColumns({**scores, "transaction_id": F.lower("transaction_id")})
+    labelled = with_parent_flag(scored, "transaction_id", cases.select(F.lower("transaction_id")).distinct(), "is_case")
     tried, counts = materialize_measured(
         labelled.select("is_case", *scores), rows=F.count("*"), cases=F.count_if("is_case")
     )

@@ -20,8 +20,7 @@ log = logging.getLogger(__name__)
 SEED = 42
 TEST_SHARE = 0.25
 
-# Every level of every tree is a pass over the data. MLlib gives its first tree full weight, so few more are needed.
-TREE_COUNT = 20
+TREE_COUNT = 100
 TREE_DEPTH = 3
 
 # What an untrained model says of everyone, and the area under the curve that such a guess earns.

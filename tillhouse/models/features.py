@@ -12,7 +12,7 @@ from tillhouse.analytics.facts import Facts, counted
 from tillhouse.analytics.fraud import TIME_ORDER
 from tillhouse.analytics.loans import is_defaulted
 from tillhouse.domain import CHURNED_AFTER_DAYS
-from tillhouse.functions.calendar import age_in_years, days_until, is_weekend, moment_literal, whole_days_between
+from tillhouse.functions.calendar import age_in_years, days_until, is_weekend, whole_days_between
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.slices import rows_per_task
 from tillhouse.operators.windows import with_trailing
@@ -39,10 +39,8 @@ WINDOW_LOOKBACK = 4
 
 TRAINING_ROWS_PER_TASK = 50_000
 
-
-def latest_moment(facts: Facts) -> Column:
-    """The time of the latest transaction, whether or not its account exists, as a literal."""
-    return moment_literal(*facts.transactions.agg(F.unix_micros(F.max("transaction_date"))).first())
+# Each loan type becomes a feature. More of them than this means that the column holds something else.
+MAX_LOAN_TYPES = 1000
 
 
 def customer_features(facts: Facts, customers: DataFrame, cutoff: Column, as_of: date) -> DataFrame:
@@ -76,13 +74,14 @@ def customer_features(facts: Facts, customers: DataFrame, cutoff: Column, as_of:
 
 def churn_examples(facts: Facts, customers: DataFrame, as_of: date) -> DataFrame:
     """`customer_features` at the last moment whose outcome is already known."""
-    return customer_features(facts, customers, latest_moment(facts) - timedelta(days=CHURNED_AFTER_DAYS), as_of)
+    return customer_features(facts, customers, facts.latest_moment() - timedelta(days=CHURNED_AFTER_DAYS), as_of)
 
 
 def loan_examples(loans: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Every loan's features and whether it `defaulted`. `type_flags` has a flag for each loan type but the first."""
-    # The types are as few as the columns that they become.
-    types = sorted(row.loan_type for row in loans.select("loan_type").distinct().collect())
+    types = sorted(row.loan_type for row in loans.select("loan_type").distinct().take(MAX_LOAN_TYPES + 1))
+    if len(types) > MAX_LOAN_TYPES:
+        raise ValueError(f"The loans have more than {MAX_LOAN_TYPES} types")
     flags = F.array(*(F.col("loan_type") == name for name in types[1:])).cast("array<int>")
     return loans.join(customers.select("customer_id", "date_of_birth"), "customer_id", "left").select(
         "loan_id",
@@ -96,11 +95,19 @@ def loan_examples(loans: DataFrame, customers: DataFrame, as_of: date) -> DataFr
     )
 
 
-def transaction_features(facts: Facts, *carried: str) -> DataFrame:
-    """Every fact's size against its customer's history, and the volume and branches of its window.
+def transaction_features(facts: Facts, *carried: str, history: Facts | None = None) -> DataFrame:
+    """Every fact's size against its customer's `history`, and the volume and branches of its window.
 
-    `carried` names further columns of the facts to keep.
+    The history is all the facts unless another is given. `carried` names further columns of the facts to keep.
     """
+    rows = with_window_features(facts.rows_with_z_scores(history), TIME_ORDER, facts.size_estimate(), facts.rows())
+    return rows.select("transaction_id", "customer_id", *ANOMALY_FEATURES, *carried)
+
+
+def with_window_features(
+    rows: DataFrame, order: Sequence[str], row_count: int, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Add `window_volume` and `branch_spread` over each customer's transactions in `order`, and `is_weekend`."""
 
     def over_window(history: WindowSpec) -> dict[str, Column]:
         window = history.rowsBetween(-WINDOW_LOOKBACK, 0)
@@ -109,12 +116,8 @@ def transaction_features(facts: Facts, *carried: str) -> DataFrame:
             "branch_spread": F.size(F.collect_set("branch_id").over(window)),
         }
 
-    rows = facts.rows_with_z_scores()
-    return (
-        with_trailing(rows, ["customer_id"], TIME_ORDER, WINDOW_LOOKBACK, over_window, facts.transactions.count())
-        .withColumn("is_weekend", is_weekend("transaction_date"))
-        .select("transaction_id", "customer_id", *ANOMALY_FEATURES, *carried)
-    )
+    windowed = with_trailing(rows, ["customer_id"], order, WINDOW_LOOKBACK, over_window, row_count, keys_from)
+    return windowed.withColumn("is_weekend", is_weekend("transaction_date"))
 
 
 def as_numbers(rows: DataFrame, features: Sequence[str]) -> Column:

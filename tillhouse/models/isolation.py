@@ -7,9 +7,11 @@ are. Samples are drawn by a hash of the row's id: a rerun, or a task that is run
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ SEED = 42
 TREE_COUNT = 200
 TREE_DEPTH = 8
 SAMPLE_ROWS = 2**TREE_DEPTH
+ORDINARY_SCORE = 0.5
 
 # Rows are drawn by chance, so twice as many are drawn as a tree needs; it takes the first of them.
 OVERDRAW = 2
@@ -32,25 +35,38 @@ LEAF_SCHEMA = "tree int, leaf int, lows array<double>, highs array<double>, path
 SCORING_CHUNK = 512
 
 
-def anomaly_score(rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> Column:
-    """Grow a forest on `rows` and return its score, for these or any other rows with the same features.
+class Forest(NamedTuple):
+    """The leaves of all trees, and the number of rows that they were drawn from. Fewer than two grow no tree."""
 
-    The score lies between 0 and 1: the fewer splits isolate a row, the higher. Ordinary rows score 0.5 or less.
-    """
-    if row_count < 2:
-        return F.lit(0.5)
-    samples = spread_over_cores(_samples(rows, id_column, features, row_count), "tree")
-    leaves = samples.groupBy("tree").applyInPandas(_grow_tree, LEAF_SCHEMA).toArrow()
-
-    @F.pandas_udf("double")
-    def path_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-        measure = _path_measure(leaves.to_pandas().sort_values(["tree", "leaf"]))
-        for points in batches:
-            chunks = np.split(points.to_numpy(), range(SCORING_CHUNK, len(points), SCORING_CHUNK))
-            yield pd.Series(np.concatenate([measure(chunk) for chunk in chunks]))
-
-    mean_length = path_length(F.struct(*(F.col(name).cast("double").alias(name) for name in features))) / TREE_COUNT
-    return F.pow(2.0, -mean_length / _expected_path_length(min(row_count, SAMPLE_ROWS)))
+    leaves: pa.Table
+    row_count: int
+
+    @classmethod
+    def grow(cls, rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> Self:
+        samples = spread_over_cores(_samples(rows, id_column, features, max(row_count, 1)), "tree")
+        leaves = samples.where(F.lit(row_count > 1)).groupBy("tree").applyInPandas(_grow_tree, LEAF_SCHEMA)
+        return cls(leaves.toArrow(), row_count)
+
+    def score(self, features: Sequence[str]) -> Column:
+        """Between 0 and 1: the fewer splits isolate a row, the higher. Ordinary rows score 0.5 or less."""
+        leaves = self.leaves
+        if not len(leaves):
+            return F.lit(ORDINARY_SCORE)
+
+        @F.pandas_udf("double")
+        def path_length(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            measure = _path_measure(leaves.to_pandas().sort_values(["tree", "leaf"]))
+            for points in batches:
+                chunks = np.split(points.to_numpy(), range(SCORING_CHUNK, len(points), SCORING_CHUNK))
+                yield pd.Series(np.concatenate([measure(chunk) for chunk in chunks]))
+
+        lengths = path_length(F.struct(*(F.col(name).cast("double").alias(name) for name in features)))
+        return F.pow(2.0, -lengths / TREE_COUNT / _expected_path_length(min(self.row_count, SAMPLE_ROWS)))
+
+
+def anomaly_score(rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> Column:
+    """Grow a forest on `rows` and return its score, for these or any other rows with the same features."""
+    return Forest.grow(rows, id_column, features, row_count).score(features)
 
 
 def _samples(rows: DataFrame, id_column: str, features: Sequence[str], row_count: int) -> DataFrame:

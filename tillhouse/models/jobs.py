@@ -47,6 +47,7 @@ def churn_batch_scoring(
     *,
     store_dir: str | None = None,
     retrain: bool = True,
+    trees: int = TREE_COUNT,
     as_of: date = REPORTING_DAY,
 ) -> DataFrame:
     """Score today's customers with the churn model, in deciles of risk for a retention campaign.
@@ -56,11 +57,11 @@ def churn_batch_scoring(
     bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
     facts = account_facts(bank)
     if retrain:
-        training = suite.train_churn(facts, bank["customers"], as_of)
+        training = suite.train_churn(facts, bank["customers"], as_of, trees)
         registry.register(store, "churn", training)
     classifier = training.classifier if retrain else registry.load_latest(store, "churn")
 
-    today = features.customer_features(facts, bank["customers"], features.latest_moment(facts), as_of)
+    today = features.customer_features(facts, bank["customers"], facts.latest_moment(), as_of)
     probability = F.col("probability").alias("churn_probability")
     scored, customer_count = materialize_counted(
         classifier.with_probability(today).select("customer_id", "txn_count", "days_idle", probability)
@@ -93,12 +94,12 @@ def loan_default_model(
 
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transaction's size, velocity and branch-spread features."""
-    return features.transaction_features(account_facts(BankTables(spark, data_dir)))
+    return features.transaction_features(account_facts(BankTables(spark, data_dir)).loaded())
 
 
 def transaction_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every transaction with an isolation forest, and flag the most anomalous one percent."""
-    return anomalies.detect(account_facts(BankTables(spark, data_dir))).rows
+    return anomalies.detect(account_facts(BankTables(spark, data_dir)).loaded()).rows
 
 
 def transaction_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,18 +108,27 @@ def transaction_sequence_anomalies(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def fraud_model_challenger(
-    spark: SparkSession, data_dir: str, *, confirmed_cases: str | None = None, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    confirmed_cases: str | None = None,
+    trial_days: int = anomalies.TRIAL_DAYS,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Try the isolation forest against the rule-based score on the latest year, and record which one should run.
+    """Try the isolation forest against the rule-based score on the latest days, and record which one should run.
 
-    `confirmed_cases` is a Parquet table with the `transaction_id` of proven fraud. Without it, the cases are the
-    transactions in split deposits, bursts and rings. Both models see parts of those patterns, so that measures
-    how well they find known patterns and not how much fraud there is.
+    The models are judged by proven fraud: the `transaction_id` of the Parquet table `confirmed_cases`, or else of the
+    source table `fraud_cases`. Without either, the cases are the transactions in split deposits, bursts and rings.
+    Both models see parts of those patterns, so that shows only how well they find them. `case_source` tells which.
     """
     bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
-    facts = booked_facts(bank)
-    cases = spark.read.parquet(confirmed_cases) if confirmed_cases else fraud.in_known_patterns(facts)
-    verdict = anomalies.trial(facts, cases.select("transaction_id").distinct())
+    if confirmed_cases or bank.has("fraud_cases"):
+        facts, source = booked_facts(bank).loaded(), confirmed_cases or "fraud_cases"
+        cases = spark.read.parquet(confirmed_cases) if confirmed_cases else bank["fraud_cases"]
+    else:
+        facts, source = booked_facts(bank).loaded("transaction_type", "related_account_id"), "known_patterns"
+        cases = fraud.in_known_patterns(facts)
+    verdict = anomalies.trial(facts, cases, trial_days).withColumn("case_source", F.lit(source))
     store.commit(appending("fraud_model_trials", verdict.withColumn("decided_at", F.current_timestamp())))
     return store.last_written("fraud_model_trials").drop("decided_at")
 
@@ -147,8 +157,14 @@ def branch_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_suite_run(
-    spark: SparkSession, data_dir: str, *, models: Sequence[str] = suite.MODEL_NAMES, as_of: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: Sequence[str] = suite.MODEL_NAMES,
+    trees: int = TREE_COUNT,
+    as_of: date = REPORTING_DAY,
 ) -> DataFrame:
     """Train and run all five models, or the named ones, and sum each up in one figure."""
     bank = BankTables(spark, data_dir)
-    return suite.Suite(account_facts(bank), bank["customers"], bank["branches"], bank["loans"], as_of).run(models)
+    facts = account_facts(bank).loaded()
+    return suite.Suite(facts, bank["customers"], bank["branches"], bank["loans"], as_of, trees).run(models)

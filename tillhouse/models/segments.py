@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.customers import rfm_until_latest
 from tillhouse.analytics.facts import Facts
 from tillhouse.functions.columns import first_match
-from tillhouse.models.features import as_numbers, in_fixed_layout, latest_moment
+from tillhouse.models.features import as_numbers, in_fixed_layout
 from tillhouse.session import map_concurrently
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ class Segmentation:
 
 
 def segment_customers(facts: Facts) -> Segmentation:
-    measures, customer_count = rfm_until_latest(facts, latest_moment(facts))
+    measures, customer_count = rfm_until_latest(facts, facts.latest_moment())
     if len(measures.select(*MEASURES).distinct().take(len(OFFERS) + 1)) > len(OFFERS):
         clustered = _with_clusters(in_fixed_layout(measures, "customer_id", customer_count))
     else:

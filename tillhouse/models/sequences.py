@@ -37,7 +37,7 @@ def score_steps(facts: Facts, max_probability: float = 0.001) -> DataFrame:
         return {"previous_step": F.lag("step").over(history)}
 
     rows = facts.rows().select("customer_id", *TIME_ORDER, "amount", step_kind().alias("step"))
-    steps = with_trailing(rows, ["customer_id"], TIME_ORDER, 1, looking_back, facts.transactions.count())
+    steps = with_trailing(rows, ["customer_id"], TIME_ORDER, 1, looking_back, facts.size_estimate())
     steps = materialize(steps.dropna(subset="previous_step"))
     return look_up(steps, _step_probabilities(steps), ["customer_id", "previous_step", "step"]).select(
         "transaction_id",

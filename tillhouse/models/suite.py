@@ -41,13 +41,14 @@ class Summary(NamedTuple):
 
 @dataclass(frozen=True)
 class Suite:
-    """The source tables, opened once for all models. Each of `MODEL_NAMES` is a method."""
+    """The source tables, with `facts` loaded once for all models. Each of `MODEL_NAMES` is a method."""
 
     facts: Facts
     customers: DataFrame
     branches: DataFrame
     loans: DataFrame
     as_of: date
+    trees: int = TREE_COUNT
 
     def run(self, names: Iterable[str]) -> DataFrame:
         """Run the named models side by side. Case doesn't matter; an unknown name is reported and passed over."""
@@ -66,11 +67,11 @@ class Suite:
         return small_frame(spark, rows, schema)
 
     def churn(self) -> Summary:
-        training = train_churn(self.facts, self.customers, self.as_of)
+        training = train_churn(self.facts, self.customers, self.as_of, self.trees)
         return Summary(training.example_count, "auc", training.metrics.auc)
 
     def default(self) -> Summary:
-        training = train_default(self.loans, self.customers, self.as_of)
+        training = train_default(self.loans, self.customers, self.as_of, self.trees)
         return Summary(training.example_count, "auc", training.metrics.auc)
 
     def fraud(self) -> Summary:

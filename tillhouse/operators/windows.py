@@ -81,13 +81,15 @@ def with_trailing(
     lookback: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
     row_count: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add window columns that reach at most `lookback` rows back within a group.
 
     `columns` is given the ordered window. The tail of each slice is copied into the next as context and
-    dropped again afterwards, so the whole computation takes one shuffle.
+    dropped again afterwards, so the whole computation takes one shuffle. `keys_from` is a cheaper way to the same
+    rows' keys and order, from which to plan the slices.
     """
-    slices = plan_slices(rows, [*keys, *order], row_count, ids=order, lookback=lookback)
+    slices = plan_slices(keys_from or rows, [*keys, *order], row_count, ids=order, lookback=lookback)
     steps = F.when(slices.runs_on(keys) & slices.in_tail(), F.lit([0, 1])).otherwise(F.lit([0]))
     return (
         slices.assign(rows)
