@@ -113,8 +113,17 @@ def test_opening_again_opens_nothing_and_a_fresh_ledger_gives_the_same_numbers(s
     assert tuples(jobs.open_accounts(spark, awkward_dir)) == first
 
 
+def test_numbers_come_from_the_top_whatever_is_in_use(spark, tmp_path):
+    asked = [tables.request(n, "OpenAccount", customer_id=1, branch_id=1, account_type="Savings") for n in range(3)]
+    parents = {"customers": [tables.customer(1)], "branches": [tables.branch(1)]}
+    accounts = [tables.account(1_000_000_005), tables.account(9_999_999_998)]
+    data_dir = tables.write_bank(tmp_path, service_requests=asked, accounts=accounts, **parents)
+    numbers = tuples(jobs.open_accounts(spark, data_dir), "request_id", "new_account_id")
+    assert numbers == [(0, 9_999_999_999), (1, 9_999_999_997), (2, 9_999_999_996)]
+
+
 def test_the_jobs_of_one_ledger_build_on_each_other(spark, tmp_path, store_dir, stored):
-    old, new = 1_000_000_000, 1_000_000_001
+    old, new = 1_000_000_000, 9_999_999_999
     requests = [
         tables.request(1, "OpenAccount", customer_id=1, branch_id=1, account_type="Savings", amount=50),
         tables.request(2, "Deposit", account_id=new, amount=25),

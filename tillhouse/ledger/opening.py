@@ -64,20 +64,15 @@ def _decide(requests: DataFrame, customers: DataFrame, branches: DataFrame, acco
 def _with_free_numbers(requests: DataFrame, request_count: int, accounts: DataFrame) -> DataFrame:
     """Add `new_account_id`, in the order of the request ids.
 
-    Numbers go on from the highest in use, which keeps those of deleted accounts out of circulation. Only when too
-    few are left up there are the lowest unused ones taken.
+    The highest unused numbers are taken. The core system counts upwards, so the numbers of the accounts that it has
+    deleted are the last to come back into circulation.
     """
     in_use = accounts.where(F.col("account_id").between(ACCOUNT_NUMBERS[0], ACCOUNT_NUMBERS[-1]))
-    used_count, highest = in_use.agg(F.count("*"), F.max("account_id")).first()
-    highest = highest or ACCOUNT_NUMBERS[0] - 1
-    queued = with_position(requests, ["request_id"], "place", request_count)
-    if highest + request_count <= ACCOUNT_NUMBERS[-1]:
-        return queued.withColumn("new_account_id", F.col("place") + highest).drop("place")
-
-    if used_count + request_count > len(ACCOUNT_NUMBERS):
+    enough = in_use.count() + request_count
+    if enough > len(ACCOUNT_NUMBERS):
         raise OverflowError(f"There are not {request_count} account numbers left")
-    lowest = ACCOUNT_NUMBERS[: used_count + request_count]
-    candidates = accounts.sparkSession.range(lowest.start, lowest.stop).toDF("account_id")
-    unused = candidates.join(in_use, "account_id", "left_anti")
-    numbers = with_position(unused.toDF("new_account_id"), ["new_account_id"], "place", len(lowest))
-    return queued.join(numbers, "place").drop("place")
+
+    candidates = accounts.sparkSession.range(enough).withColumn("account_id", ACCOUNT_NUMBERS[-1] - F.col("id"))
+    unused = with_position(candidates.join(in_use, "account_id", "left_anti"), ["id"], "place", enough)
+    numbers = unused.select("place", F.col("account_id").alias("new_account_id"))
+    return with_position(requests, ["request_id"], "place", request_count).join(numbers, "place").drop("place")

@@ -1,48 +1,44 @@
 """Replaying payments in order, for those whose fate depends on that of the ones before them.
 
-Payers who never pay one another cannot affect each other, so each circle of payers is replayed on its own. A
-circle too large for one task takes several turns, handing on what every account has gained or lost.
+Payers who never pay one another cannot affect each other, so each circle of payers is replayed on its own.
 """
 
 import math
-from collections import defaultdict
-from decimal import Decimal
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import total
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.slices import rows_per_task
 from tillhouse.operators.windows import with_position
-from tillhouse.sources.store import TableStore, appending, replacing
 from tillhouse.workspace import materialize
 
 REQUEST_ORDER = ("requested_at", "request_id")
 
 
-def replay_in_order(moves: DataFrame, move_count: int) -> DataFrame:
-    """The ids of the moves that bounce. `funds` is what the payer would hold by then if none of `moves` were made."""
-    task_rows = rows_per_task(moves.sparkSession)
-    if move_count <= task_rows:
-        return _replay_lanes(moves.withColumn("lane", F.lit(0))).where("has_bounced").select("request_id")
+def replay_earliest(moves: DataFrame, move_count: int, has_transfers: bool) -> DataFrame:
+    """Decide `is_funded` for the earliest moves of each circle, as many as a task may hold; the rest stay as they are.
+
+    `funds` is what the payer would hold by then if none of `moves` were made. Without transfers every payer is a
+    circle of their own.
+    """
+    spark, task_rows = moves.sparkSession, rows_per_task(moves.sparkSession)
+    circles = _with_circles(moves) if has_transfers else moves.withColumn("circle", F.col("payer"))
+    placed = with_position(circles, REQUEST_ORDER, "place", move_count, keys=["circle"])
 
     # Circles share lanes by hash. There are lanes to spare, so that two large circles seldom meet in one.
-    placed = with_position(_with_circles(moves), REQUEST_ORDER, "place", move_count, keys=["circle"])
-    lane_count = 4 * math.ceil(move_count / task_rows)
-    queued = placed.select(
-        *moves.columns,
-        F.pmod(F.xxhash64("circle"), lane_count).alias("lane"),
-        F.floor((F.col("place") - 1) / task_rows).alias("turn"),
+    lane_count = max(4 * math.ceil(move_count / task_rows), spark.sparkContext.defaultParallelism)
+    replayed = (
+        placed.where(F.col("place") <= task_rows)
+        .withColumns({f"{name}_cents": (F.col(name) * 100).cast("decimal(30,0)") for name in ("amount", "funds")})
+        .groupBy(F.pmod(F.xxhash64("circle"), lane_count))
+        .applyInArrow(_replay_lane, moves.schema)
     )
-    work = TableStore(moves.sparkSession)
-    work.commit(replacing("queue", queued, "turn"))
-    queue = work.read("queue")
-    for turn in range(queue.agg(F.max("turn")).first()[0] + 1):
-        _take_turn(work, queue.where(F.col("turn") == turn))
-    return work.read("bounced")
+    return replayed.unionByName(placed.where(F.col("place") > task_rows).select(*moves.columns))
 
 
 def net_changes(moves: DataFrame) -> DataFrame:
@@ -61,29 +57,15 @@ def _with_circles(moves: DataFrame) -> DataFrame:
     return materialize(circles.withColumn("circle", F.coalesce("circle", "payer")))
 
 
-def _take_turn(work: TableStore, moves: DataFrame) -> None:
-    handed_on = work.read_or_empty("handed_on", "account_id long, net decimal(28,2)")
-    resumed = moves.join(handed_on.withColumnRenamed("account_id", "payer"), "payer", "left")
-    replayed = materialize(_replay_lanes(resumed.withColumn("funds", F.col("funds") + or_zero("net"))))
-    so_far = handed_on.unionByName(net_changes(replayed.where(~F.col("has_bounced"))))
-    work.commit(
-        appending("bounced", replayed.where("has_bounced").select("request_id")),
-        replacing("handed_on", so_far.groupBy("account_id").agg(total("net").alias("net"))),
-    )
-
-
-def _replay_lanes(moves: DataFrame) -> DataFrame:
-    schema = "request_id long, payer long, payee long, amount decimal(18,2), has_bounced boolean"
-    return moves.groupBy("lane").applyInArrow(_replay_lane, schema)
-
-
 def _replay_lane(moves: pa.Table) -> pa.Table:
-    moves = moves.sort_by([(name, "ascending") for name in REQUEST_ORDER])
-    gained, bounces = defaultdict(Decimal), []
-    columns = (moves[name].to_pylist() for name in ("payer", "payee", "amount", "funds"))
-    for payer, payee, amount, funds in zip(*columns, strict=True):
-        bounces.append(funds + gained[payer] < amount)
-        if not bounces[-1]:
+    moves = moves.sort_by("place")
+    parties = (moves[name].to_pylist() for name in ("payer", "payee"))
+    cents = (map(int, moves[name].cast(pa.string()).to_pylist()) for name in ("amount_cents", "funds_cents"))
+    gained, verdicts = Counter(), []
+    for payer, payee, amount, funds in zip(*parties, *cents, strict=True):
+        verdicts.append(funds + gained[payer] >= amount)
+        if verdicts[-1]:
             gained[payer] -= amount
             gained[payee] += amount
-    return moves.select(["request_id", "payer", "payee", "amount"]).append_column("has_bounced", pa.array(bounces))
+    spent = ["circle", "place", "amount_cents", "funds_cents", "is_funded"]
+    return moves.drop_columns(spent).append_column("is_funded", pa.array(verdicts))

@@ -3,24 +3,23 @@
 A payment that bounces leaves money for later ones and withholds it from its payee, so in principle every
 request depends on all before it. In practice few do. Running sums give the least and the most that a payer can
 hold at each moment, which decides most payments in parallel, however busy an account is. Only the payments that
-stay in doubt are replayed in order.
+stay in doubt are replayed in order, a task's worth of each circle of payers at a time. What that settles narrows the
+later payments again, and breaks large circles up.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_match
 from tillhouse.functions.money import MONEY_TOTAL, amount_if
-from tillhouse.ledger.replay import REQUEST_ORDER, replay_in_order
+from tillhouse.ledger.replay import REQUEST_ORDER, replay_earliest
 from tillhouse.operators.joins import with_parent_flag
-from tillhouse.operators.slices import rows_per_task
 from tillhouse.operators.windows import running_sum, with_running
 from tillhouse.sources.frames import union_all
 from tillhouse.workspace import materialize_counted, materialize_measured
 
-# Another pass of running sums is not worth its shuffle once one leaves this share of its payments in doubt.
-STALLED_SHARE = 0.75
-
 
 def settle(requests: DataFrame) -> DataFrame:
     """Add whether each request `is_settled`, and the `balance_after` it of the account that made it.
@@ -45,20 +44,19 @@ def settle(requests: DataFrame) -> DataFrame:
 
 def _bounced(moves: DataFrame, move_count: int) -> DataFrame:
     """The ids of the moves whose payer lacks the funds."""
-    bounced = []
-    is_funded = F.col("is_funded")
-    while True:
-        moves, found = materialize_measured(
-            _narrow(moves, move_count), moves=F.count("*"), in_doubt=F.count_if(is_funded.isNull())
+    is_funded, bounced, left = F.col("is_funded"), [], {"moves": move_count}
+    stands = is_funded | is_funded.isNull()
+    # The second pass of running sums folds away what the first decided, so that only doubt reaches the replay.
+    for replays in cycle([False, False, True]):
+        size = left["moves"]
+        step = replay_earliest(moves, size, left["transfers"] > 0) if replays else _narrow(moves, size)
+        moves, left = materialize_measured(
+            step, moves=F.count_if(stands), transfers=F.count("payee"), in_doubt=F.count_if(is_funded.isNull())
         )
-        move_count = found["moves"]
-        is_last_pass = move_count <= rows_per_task(moves.sparkSession) or found["in_doubt"] > STALLED_SHARE * move_count
-        if bounced and found["in_doubt"] and is_last_pass:
-            return union_all([*bounced, replay_in_order(moves.drop("is_funded"), move_count)])
         bounced.append(moves.where(~is_funded).select("request_id"))
-        if not found["in_doubt"]:
+        if not left["in_doubt"]:
             return union_all(bounced)
-        moves = moves.where(is_funded | is_funded.isNull())
+        moves = moves.where(stands)
 
 
 def _narrow(moves: DataFrame, move_count: int) -> DataFrame:
