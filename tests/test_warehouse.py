@@ -1,6 +1,7 @@
 """What the warehouse keeps from one load to the next."""
 
 import random
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tables
-from tests.support.compare import assert_matches_sql, tuples
+from tests.support.compare import assert_matches_sql, plan_of, tuples
 from tests.support.faults import stopping_after_writing
 from tillhouse.domain import REPORTING_DAY
 from tillhouse.quality.validation import BrokenInvariant
@@ -16,6 +17,7 @@ from tillhouse.sources.frames import small_frame
 from tillhouse.sources.store import TableStore
 from tillhouse.specs import spec_sql
 from tillhouse.warehouse import jobs, late_arrivals, ownership
+from tillhouse.warehouse.customer_history import with_live_keys
 
 
 def merged(spark, folder, store_dir, customers, edits):
@@ -42,7 +44,36 @@ def test_edits_may_come_in_any_order_and_batches_and_versions_keep_their_keys(sp
     first, second, repeated = history
     assert repeated == second
     assert all(second[version] == first[version] for version in second.keys() & first.keys())
-    assert all(second[version] not in first.values() for version in second.keys() - first.keys())
+    holders = {key: customer_id for (customer_id, _), key in second.items()}
+    issued = small_frame(spark, [(key, version[0]) for version, key in first.items()], "customer_key long, owner long")
+    assert all(holders[key] == owner for key, owner in tuples(with_live_keys(TableStore(spark, store_dir), issued)))
+
+
+def test_a_version_whose_start_moves_keeps_its_key_and_a_vanished_one_has_a_successor(spark, tmp_path, store_dir):
+    def merge(number, changed_at, state):
+        edits = [tables.edit(number, 1, changed_at, state=state)]
+        versions = merged(spark, tmp_path / str(number), store_dir, [tables.customer(1)], edits)
+        return tuples(versions, "customer_key", "effective_date", "state")
+
+    registered = (1, date(1900, 1, 1), "North")
+    assert merge(1, "2023-07-21", "South") == [registered, (2, date(2023, 7, 21), "South")]
+    assert merge(2, "2023-01-01", "South") == [registered, (2, date(2023, 1, 1), "South")]
+    *kept, reopened = merge(3, "2023-01-01 09:00", "North")
+    assert kept == [registered] and reopened[0] > 2
+    fact = small_frame(spark, [(2,)], "customer_key long")
+    assert tuples(with_live_keys(TableStore(spark, store_dir), fact)) == [(1,)]
+
+
+def test_one_edit_rewrites_one_bucket(spark, tmp_path, store_dir, settings):
+    settings({"spark.tillhouse.rowsPerTask": 100})
+    customers = [tables.customer(number) for number in range(50)]
+    before = set(merged(spark, tmp_path / "a", store_dir, customers, []).inputFiles())
+    versions = merged(spark, tmp_path / "b", store_dir, customers, [tables.edit(1, 7, "2024-01-01", city="Birch")])
+    assert len(before) > 5 and len(before - set(versions.inputFiles())) == 1 and versions.count() == 51
+
+
+def test_stored_balances_are_read_by_month(spark, awkward_dir):
+    assert re.search(r"PartitionFilters: \[snapshot_month\S* IN", plan_of(jobs.fact_daily_balance(spark, awkward_dir)))
 
 
 def test_a_late_edit_makes_a_version_of_one_that_had_changed_nothing(spark, tmp_path, store_dir):

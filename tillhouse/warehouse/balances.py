@@ -68,12 +68,7 @@ def daily_balances(
 
 def replacing_days(store: TableStore, balances: DataFrame, first_day: date, last_day: date) -> Change:
     """Put `balances` in place of the period's stored days. Only the months of the period are rewritten."""
-    months = [
-        year * 100 + month
-        for year in range(first_day.year, last_day.year + 1)
-        for month in range(1, 13)
-        if first_day.replace(day=1) <= date(year, month, 1) <= last_day
-    ]
+    months = _months(first_day, last_day)
     rows = balances.withColumn(SNAPSHOT_MONTH, (F.col("snapshot_date_key") / 100).cast("int"))
     stored = store.read_or_empty(SNAPSHOT_TABLE, rows.schema)
     kept = stored.where(F.col(SNAPSHOT_MONTH).isin(months) & ~_in_period(first_day, last_day))
@@ -81,7 +76,17 @@ def replacing_days(store: TableStore, balances: DataFrame, first_day: date, last
 
 
 def stored_days(store: TableStore, first_day: date, last_day: date) -> DataFrame:
-    return store.read(SNAPSHOT_TABLE).where(_in_period(first_day, last_day)).drop(SNAPSHOT_MONTH)
+    in_months = F.col(SNAPSHOT_MONTH).isin(_months(first_day, last_day))
+    return store.read(SNAPSHOT_TABLE).where(in_months & _in_period(first_day, last_day)).drop(SNAPSHOT_MONTH)
+
+
+def _months(first_day: date, last_day: date) -> list[int]:
+    return [
+        year * 100 + month
+        for year in range(first_day.year, last_day.year + 1)
+        for month in range(1, 13)
+        if first_day.replace(day=1) <= date(year, month, 1) <= last_day
+    ]
 
 
 def _in_period(first_day: date, last_day: date) -> Column:

@@ -9,9 +9,10 @@ from tillhouse.analytics.facts import Facts
 from tillhouse.functions.calendar import day_of
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import as_of_join, look_up
-from tillhouse.sources.store import TableStore, appending, replacing
+from tillhouse.sources.frames import union_all
+from tillhouse.sources.store import BUCKET, TableStore, appending, rewriting
 from tillhouse.warehouse.dimensions import customer_members, with_keys
-from tillhouse.workspace import materialize_counted
+from tillhouse.workspace import materialize_counted, materialize_measured
 
 TRACKED_COLUMNS = ("first_name", "last_name", "city", "state")
 EDIT_ORDER = ("changed_at", "change_id")
@@ -19,13 +20,16 @@ VERSION_ID = ["customer_id", "effective_date"]
 
 UNKNOWN_PLACE = "UNK"
 
+RETIRED_KEYS = "retired_customer_keys"
+
 
 def merge_edits(store: TableStore, customers: DataFrame, edits: DataFrame, as_of: date) -> None:
     """Merge edits into the stored `dim_customer`, in whatever order and batches they arrive.
 
-    Only the history of customers with something new is worked out again, and a version that stays keeps its
-    key. Every edit is kept in `customer_edits`, because one that changes nothing today opens a version as soon
-    as a late edit lands before it.
+    Only the history of customers with something new is worked out again, and only their buckets are rewritten.
+    A version keeps its key even if a late edit moves its start; the key of one that merges into another is kept in
+    `RETIRED_KEYS` for `with_live_keys`. Every edit is kept in `customer_edits`, because one that changes nothing
+    today opens a version as soon as a late edit lands before it.
     """
     with store.transaction():
         unseen = store.absent("customer_edits", edits.dropDuplicates(["change_id"]), ["change_id"])
@@ -33,39 +37,72 @@ def merge_edits(store: TableStore, customers: DataFrame, edits: DataFrame, as_of
         # A customer may be registered after the edits that first made them known.
         registrations = store.absent("dim_customer", customer_members(customers, as_of), VERSION_ID)
         touched = store.last_written("customer_edits").select("customer_id").union(registrations.select("customer_id"))
-        touched = touched.distinct()
+        touched, found = materialize_measured(
+            store.bucketed("dim_customer", touched.distinct(), "customer_id"), buckets=F.collect_set(BUCKET)
+        )
+        if not found["buckets"]:
+            return
 
-        stored = store.read("dim_customer")
-        states = stored.drop("customer_key").unionByName(registrations)
+        nearby = store.read("dim_customer").where(F.col(BUCKET).isin(found["buckets"])).drop(BUCKET)
+        states = nearby.drop("customer_key").unionByName(registrations)
         states = states.unionByName(store.read("customer_edits"), allowMissingColumns=True)
-        rebuilt = _versions(states).join(touched, "customer_id", "left_semi")
-        rebuilt, version_count = materialize_counted(
-            rebuilt.join(stored.select("customer_key", *VERSION_ID), VERSION_ID, "left")
+        days = keep_last(states, VERSION_ID, EDIT_ORDER).join(touched, "customer_id", "left_semi")
+        days, day_count = materialize_counted(
+            _with_version_keys(days.join(nearby.select("customer_key", *VERSION_ID), VERSION_ID, "left"))
+        )
+
+        versions, is_new = _versions(days), F.col("customer_key").isNull()
+        opened = versions.where(is_new).drop("customer_key")
+        opened = with_keys(opened, "customer_key", VERSION_ID, store.rows_written("dim_customer"), day_count)
+        untouched = nearby.join(touched, "customer_id", "left_anti").select(*nearby.columns)
+        rows = store.bucketed("dim_customer", union_all([untouched, versions.where(~is_new), opened]), "customer_id")
+        retired = days.where(F.col("customer_key") != F.col("version_key")).select("customer_key", *VERSION_ID)
+        store.commit(
+            rewriting("dim_customer", rows.hint("rebalance", BUCKET), BUCKET, found["buckets"]),
+            appending(RETIRED_KEYS, retired),
         )
-        if version_count:
-            is_new = F.col("customer_key").isNull()
-            opened = rebuilt.where(is_new).drop("customer_key")
-            opened = with_keys(opened, "customer_key", VERSION_ID, store.rows_written("dim_customer"), version_count)
-            untouched = stored.join(touched, "customer_id", "left_anti").select(*stored.columns)
-            store.commit(replacing("dim_customer", untouched.unionByName(rebuilt.where(~is_new)).unionByName(opened)))
 
 
-def _versions(states: DataFrame) -> DataFrame:
-    """Turn dated states into versions. A state without an edit's time and id gives way to any edit of its day.
+def with_live_keys(store: TableStore, facts: DataFrame) -> DataFrame:
+    """Replace each retired `customer_key` by that of the version that now holds the retired one's first day."""
+    if not store.rows_written(RETIRED_KEYS):
+        return facts
+    retired = store.read(RETIRED_KEYS).withColumnRenamed("effective_date", "day")
+    successors = (
+        retired.join(store.read("dim_customer").withColumnRenamed("customer_key", "successor"), "customer_id")
+        .where(F.col("day").between(F.col("effective_date"), F.coalesce("expiration_date", "day")))
+        .select("customer_key", "successor")
+    )
+    followed = facts.join(successors, "customer_key", "left")
+    return followed.withColumn("customer_key", F.coalesce("successor", "customer_key")).select(*facts.columns)
+
 
-    Only the last state of a day reaches the window, so the calendar bounds it however often a customer is edited.
+def _with_version_keys(days: DataFrame) -> DataFrame:
+    """Mark the days whose state `repeats` the one before, and give all days of a version its earliest stored key.
+
+    There is one row per customer and day, so the calendar bounds the window however often a customer is edited.
     """
     history = Window.partitionBy("customer_id").orderBy("effective_date")
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    version = Window.partitionBy("customer_id", "version")
     details = F.struct(*TRACKED_COLUMNS)
-    next_day = F.lead("effective_date").over(history)
+    keyed_day = F.when(F.col("customer_key").isNotNull(), F.col("effective_date"))
     return (
-        keep_last(states, VERSION_ID, EDIT_ORDER)
-        .withColumns({name: F.max(name).over(whole_history) for name in ("date_of_birth", "age_group")})
+        days.withColumns({name: F.max(name).over(whole_history) for name in ("date_of_birth", "age_group")})
         .withColumn("repeats", F.lag(details).over(history).eqNullSafe(details))
-        .where(~F.col("repeats"))
+        .withColumn("version", F.count_if(~F.col("repeats")).over(history))
+        .withColumn("version_key", F.min_by("customer_key", keyed_day).over(version))
+        .drop("version", *EDIT_ORDER)
+    )
+
+
+def _versions(days: DataFrame) -> DataFrame:
+    next_day = F.lead("effective_date").over(Window.partitionBy("customer_id").orderBy("effective_date"))
+    return (
+        days.where(~F.col("repeats"))
         .withColumns({"expiration_date": F.date_sub(next_day, 1), "is_current": next_day.isNull()})
-        .drop("repeats", *EDIT_ORDER)
+        .drop("repeats", "customer_key")
+        .withColumnRenamed("version_key", "customer_key")
     )
 
 

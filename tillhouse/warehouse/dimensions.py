@@ -10,7 +10,7 @@ from tillhouse.analytics.facts import ACCOUNT_COLUMNS
 from tillhouse.domain import UNKNOWN_ID
 from tillhouse.functions.calendar import age_group_by_year, date_key, day_name, day_of, is_weekend, month_name
 from tillhouse.operators.windows import with_position
-from tillhouse.sources.store import Change, TableStore, appending
+from tillhouse.sources.store import BUCKET, Change, TableStore, appending
 
 # A customer's details as first registered hold from this day, which lies before all of the bank's history.
 REGISTRATION_DAY = date(1900, 1, 1)
@@ -73,9 +73,16 @@ def with_keys(
 
 def new_members(store: TableStore, subject: str, members: DataFrame) -> Change:
     """Insert into `dim_<subject>` the members whose id it lacks. Stored rows and their keys never change."""
-    table, member_id = f"dim_{subject}", [f"{subject}_id"]
+    table, member_id, member_count = f"dim_{subject}", [f"{subject}_id"], members.count()
     absent = store.absent(table, members, member_id)
-    return appending(table, with_keys(absent, f"{subject}_key", member_id, store.rows_written(table), members.count()))
+    keyed = with_keys(absent, f"{subject}_key", member_id, store.rows_written(table), member_count)
+    return adding_customers(store, keyed, member_count) if subject == "customer" else appending(table, keyed)
+
+
+def adding_customers(store: TableStore, versions: DataFrame, row_count: int = 0) -> Change:
+    """`dim_customer` is the one dimension whose rows change, so it lies in buckets by customer."""
+    rows = store.bucketed("dim_customer", versions, "customer_id", row_count)
+    return appending("dim_customer", rows.hint("rebalance", BUCKET), BUCKET)
 
 
 def new_dates(store: TableStore, days: DataFrame) -> Change:
@@ -84,7 +91,7 @@ def new_dates(store: TableStore, days: DataFrame) -> Change:
 
 def current_members(store: TableStore, subject: str) -> DataFrame:
     """One row per id of a dimension: no expired version, and no placeholder."""
-    members = store.read(f"dim_{subject}").where(F.col(f"{subject}_key") != UNKNOWN_ID)
+    members = store.read(f"dim_{subject}").drop(BUCKET).where(F.col(f"{subject}_key") != UNKNOWN_ID)
     return members.where("is_current") if "is_current" in members.columns else members
 
 

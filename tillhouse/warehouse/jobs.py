@@ -12,7 +12,7 @@ from tillhouse.analytics.facts import account_facts, booked_facts
 from tillhouse.domain import HISTORY_START, REPORTING_DAY
 from tillhouse.quality import cleansing
 from tillhouse.sources.folders import BankTables
-from tillhouse.sources.store import TableStore, replacing
+from tillhouse.sources.store import BUCKET, TableStore, replacing
 from tillhouse.warehouse import (
     aggregates,
     balances,
@@ -44,7 +44,7 @@ def dim_customer_scd2_merge(
     bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
     star.load_dimensions(store, bank, as_of, "customer")
     customer_history.merge_edits(store, bank["customers"], bank["customer_changes"], as_of)
-    return store.read("dim_customer").drop("date_of_birth", "age_group")
+    return store.read("dim_customer").drop("date_of_birth", "age_group", BUCKET)
 
 
 def transaction_flag_dimension(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

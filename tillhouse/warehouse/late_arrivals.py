@@ -14,7 +14,7 @@ from tillhouse.functions.columns import first_match
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.store import TableStore, appending, rewriting
 from tillhouse.warehouse.customer_history import UNKNOWN_PLACE
-from tillhouse.warehouse.dimensions import customer_members, with_current_keys
+from tillhouse.warehouse.dimensions import adding_customers, customer_members, with_current_keys
 
 FACT_TABLE = "fact_customer_transaction"
 WAITING = "is_waiting"
@@ -28,7 +28,7 @@ def add_placeholder(store: TableStore, as_of: date) -> None:
         "customer_id long, first_name string, last_name string, city string, state string, date_of_birth date",
     )
     keyed = customer_members(unknown, as_of).select(F.lit(UNKNOWN_ID).cast("long").alias("customer_key"), "*")
-    store.commit(appending("dim_customer", store.absent("dim_customer", keyed, ["customer_key"])))
+    store.commit(adding_customers(store, store.absent("dim_customer", keyed, ["customer_key"])))
 
 
 def book(store: TableStore, transactions: DataFrame, accounts: DataFrame) -> None:

@@ -13,6 +13,7 @@ from tillhouse.session import map_concurrently
 from tillhouse.sources.folders import BankTables
 from tillhouse.sources.store import Change, TableStore, appending, replacing
 from tillhouse.warehouse import dimensions
+from tillhouse.warehouse.customer_history import with_live_keys
 from tillhouse.warehouse.dimensions import current_members, with_current_keys
 
 OFFERED_COLUMNS = ("transaction_id", "account_id", "transaction_type", "amount", "transaction_date")
@@ -61,7 +62,8 @@ def load_transactions(
 
 
 def stored_facts(store: TableStore) -> Facts:
-    return Facts(store.read("fact_transaction"))
+    """The stored transactions, each with the key of a customer version that still exists."""
+    return Facts(with_live_keys(store, store.read("fact_transaction")))
 
 
 def loan_snapshot(store: TableStore, loans: DataFrame, as_of: date) -> Change:
