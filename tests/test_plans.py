@@ -17,6 +17,8 @@ from tillhouse.sources.folders import BankTables
 from tillhouse.sources.schemas import MissingColumnsError
 from tillhouse.sources.store import TableStore
 from tillhouse.specs import spec_sql
+from tillhouse.warehouse.jobs import dim_customer_scd2_merge
+from tillhouse.warehouse.star import stored_facts
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +64,63 @@ def test_silver_takes_absent_tables_as_empty_but_refuses_a_feed_without_amounts(
         jobs.silver_transform(spark, f"{tmp_path}/cut")
 
 
+@pytest.mark.parametrize("feed", [[], [tables.feed_line(2, "b", "N/A")]], ids=["empty", "all broken"])
+def test_a_feed_without_a_clean_line_returns_nothing_and_spares_the_stored_ones(spark, tmp_path, store_dir, feed):
+    sound = tables.write_bank(tmp_path / "sound", transaction_feed=[tables.feed_line(1, "a")])
+    jobs.silver_transform(spark, sound, store_dir=store_dir)
+    later = tables.write_bank(tmp_path / "later", transaction_feed=feed)
+    assert jobs.silver_transform(spark, later, store_dir=store_dir).isEmpty()
+    assert tuples(Lake(spark, store_dir).silver.read("transactions"), "transaction_id") == [("a",)]
+
+
+def test_the_core_systems_own_files_are_landed_traced_and_cleansed(spark, tmp_path, store_dir):
+    # The ragged records are made up for the test.
+    files = {
+        "day 1+.csv": "TransactionID,AccountID,TransactionType,Amount,TransactionDate,Description,RelatedAccountID\r\n"
+        'a,1,Deposit,5,2026-01-05 10:00:00,"x\r\ny\nz",\r\n'
+        'b,1,Deposit,6,2026-01-05 10:00:00,,2,"one, ""more""",\r\n'
+        "c,1\r\n",
+        "day2.csv": "Amount,TransactionID,AccountID,TransactionType,TransactionDate,RelatedAccountID,Description\n"
+        "7,a,1,Deposit,2026-01-06 10:00:00,,resent\n",
+    }
+    (tmp_path / "transactions.csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / "transactions.csv" / name).write_bytes(text.encode())
+
+    records = jobs.source_export_ingest(spark, str(tmp_path), store_dir=store_dir)
+    assert tuples(records, "source_file", "record_no", "amount", "description", "is_ragged", "surplus_fields") == [
+        ("day 1+.csv", 1, "5", "x\r\ny\nz", False, []),
+        ("day 1+.csv", 2, "6", None, True, ['one, "more"', None]),
+        ("day 1+.csv", 3, None, None, True, []),
+        ("day2.csv", 1, "7", "resent", False, []),
+    ]
+    assert ended_steps(spark, store_dir)[0].issue_count == 2
+    jobs.medallion_refresh(spark, str(tmp_path), store_dir=store_dir, only=["silver"])
+    lake = Lake(spark, store_dir)
+    assert ("c,1",) in tuples(lake.bronze.read("transactions"), "_ragged.raw_text")
+    assert tuples(lake.silver.read("transactions"), "landing_id", "amount") == [(1, 5), (2, 6)]
+
+
+def test_a_gate_keeps_a_bad_delivery_out_of_gold(spark, tmp_path, store_dir):
+    parents = {"customers": [tables.customer(1)], "branches": [tables.branch(1)], "accounts": [tables.account(1)]}
+
+    def promote(delivery, *lines, **minimums):
+        bank = BankTables(spark, tables.write_bank(tmp_path / delivery, transaction_feed=lines, **parents))
+        for name, source in LAKE_SOURCES.items():
+            write_csv(bank[source], f"{tmp_path}/{delivery}/{name}.csv")
+        report = jobs.gated_lake_promotion(spark, f"{tmp_path}/{delivery}", store_dir=store_dir, **minimums)
+        return [(row.status, row.stored_rows) for row in report.collect()]
+
+    sound, orphan = tables.feed_line(1, "a"), tables.feed_line(2, "b", account_id=404)
+    zero = tables.feed_line(3, "c", "0")
+    assert promote("good", sound) == [("PASSED", 1)] * 3
+    assert promote("orphan", sound, orphan) == [("PASSED", 2), ("BLOCKED", 2), ("SKIPPED", 1)]
+    assert promote("zero", sound, zero, min_silver=85) == [("PASSED", 2), ("PASSED", 2), ("BLOCKED", 1)]
+    assert tuples(read_star(Lake(spark, store_dir).gold), "transaction_id") == [("a",)]
+    logged = [(step.status, step.dq_score) for step in ended_steps(spark, store_dir)[3:6]]
+    assert logged == [("SUCCESS", 80), ("FAILED", 80), ("SKIPPED", None)]
+
+
 def test_the_lake_restarts_after_a_stop_and_ends_with_the_whole_star(spark, csv_dir, sample_dir, store_dir):
     with stopping_after_writing("fact_transaction"):
         jobs.medallion_refresh(spark, csv_dir, store_dir=store_dir)
@@ -143,6 +202,41 @@ def test_published_views_replace_older_ones_and_hold_their_reports(spark, awkwar
         assert_matches_sql(spark.table(name), awkward_dir, spec_sql(name))
 
 
+def test_views_last_and_stay_true_through_moved_accounts_and_late_edits(spark, tmp_path, store_dir, stored):
+    parents = {"customers": [tables.customer(1), tables.customer(2)], "branches": [tables.branch(1), tables.branch(2)]}
+    booked = [tables.transaction(number, account_id=number % 2) for number in range(4)]
+    first = tables.write_bank(
+        tmp_path / "first",
+        accounts=[tables.account(0), tables.account(1)],
+        bank_transactions=booked[:2],
+        customer_changes=[tables.edit(1, 1, "2023-07-21", state="South")],
+        **parents,
+    )
+    second = tables.write_bank(
+        tmp_path / "second",
+        accounts=[tables.account(0, customer_id=2), tables.account(1, branch_id=2)],
+        bank_transactions=booked,
+        customer_changes=[tables.edit(2, 1, "2023-07-21 09:00")],
+        **parents,
+    )
+    for job, data_dir in [
+        (dim_customer_scd2_merge, first),
+        (jobs.semantic_layer_publish, first),
+        (dim_customer_scd2_merge, second),
+        (jobs.warehouse_refresh, second),
+    ]:
+        job(spark, data_dir, store_dir=store_dir)
+    assert stored_facts(TableStore(spark, store_dir)).rows().join(stored("dim_customer"), "customer_key").count() == 4
+
+    analyst, files = spark.newSession(), set(tmp_path.rglob("*"))
+    assert jobs.semantic_layer_open(analyst, store_dir).count() == 14
+    for view in (spark.table, analyst.table):
+        assert tuples(view("executive_kpi"), "txn_count", "active_accounts", "active_customers") == [(4, 2, 2)]
+        assert tuples(view("branch_performance"), "txn_count", "unique_accounts") == [(1, 1), (3, 2)]
+        assert tuples(view("customer_360"), "txn_count", "distinct_accounts") == [(1, 1), (3, 2)]
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_a_failing_view_holds_up_no_other(spark, store_dir):
     defined = {"broken": lambda: spark.sql("SELECT raise_error('made up')"), "sound": lambda: spark.range(3)}
     with pytest.raises(ExceptionGroup, match="1 of 2 views"):

@@ -66,7 +66,7 @@ def test_the_gate_logs_every_score_and_blocks_a_zone_that_falls_short(spark, tmp
         jobs.feed_quality_gate(spark, data_dir, store_dir=store_dir, enforce=True)
     assert tuples(read_step_log(spark, store_dir).where("status != 'RUNNING'"), "step_name", "status", "dq_score") == [
         ("promote_from_bronze", "SUCCESS", 80),
-        ("promote_from_gold", "SUCCESS", 100),
+        ("promote_from_gold", "SKIPPED", 100),
         ("promote_from_silver", "FAILED", 80),
     ]
 

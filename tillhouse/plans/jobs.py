@@ -1,13 +1,13 @@
 """Jobs of several steps. Each takes a session and the folder of its sources, and returns what it stored or found.
 
-Tables and the step log go to `store_dir`. Without one, a job starts from nothing in the shared folder.
+Tables and the step log go to `store_dir`. Without one, a job starts from nothing in the shared folder. Jobs that read
+CSV files can split a large one over many tasks if `single_line` promises that no value holds a line break.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.domain import PRIOR_EXPORT_DAY, REPORTING_DAY
 from tillhouse.plans import audit, views, zones
@@ -15,21 +15,32 @@ from tillhouse.plans.core_load import load_core_tables
 from tillhouse.plans.lake import ZONES, Lake
 from tillhouse.plans.refresh import Close, refresh_warehouse
 from tillhouse.plans.runlog import LOG_FOLDER, RunLog, read_step_log
-from tillhouse.quality.gate import REQUIRED_COLUMNS
+from tillhouse.quality.gate import MIN_SCORES, REQUIRED_COLUMNS
 from tillhouse.sources.folders import BankTables
-from tillhouse.sources.frames import small_frame, union_all
+from tillhouse.sources.frames import small_frame, union_numbered
 from tillhouse.sources.schemas import require_columns
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import star
 
 
-def bronze_ingest(spark: SparkSession, csv_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, csv_dir: str, *, store_dir: str | None = None, single_line: bool = False
+) -> DataFrame:
     """Land the six CSV sources unchanged in the bronze zone, with lineage, and profile what was landed."""
     lake = Lake(spark, store_dir)
-    lake.refresh(csv_dir, REPORTING_DAY, only=["bronze"])
+    lake.refresh(csv_dir, REPORTING_DAY, ["bronze"], single_line)
     return lake.landed_profile()
 
 
+def source_export_ingest(
+    spark: SparkSession, csv_dir: str, *, store_dir: str | None = None, single_line: bool = False
+) -> DataFrame:
+    """Land the core system's own CSV exports, and trace every transaction record back to its place in its file."""
+    lake = Lake(spark, store_dir)
+    lake.refresh(csv_dir, REPORTING_DAY, ["bronze"], single_line)
+    return lake.landed_records()
+
+
 def silver_transform(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Type, cleanse and validate already landed tables into the silver zone, and return its transactions."""
     bank, lake = BankTables(spark, data_dir), Lake(spark, store_dir)
@@ -37,8 +48,8 @@ def silver_transform(spark: SparkSession, data_dir: str, *, store_dir: str | Non
         # A column that Parquet files lack would be read as nulls, and the cleansing would drop every line.
         if bank.has("transaction_feed"):
             require_columns("transaction_feed", bank.as_delivered("transaction_feed").columns, REQUIRED_COLUMNS)
-        zones.build_silver(_lake_tables(bank), lake.silver, step)
-    return lake.cleansed_tables()["transactions"].drop("source_file", "received_at")
+        transactions = zones.build_silver(_lake_tables(bank), lake.silver, step)
+    return transactions.drop("source_file", "received_at")
 
 
 def gold_star_build(
@@ -57,14 +68,31 @@ def medallion_refresh(
     *,
     store_dir: str | None = None,
     only: Sequence[str] = ZONES,
+    single_line: bool = False,
     as_of: date = REPORTING_DAY,
 ) -> DataFrame:
     """Run the lake from CSV sources to star schema, or `only` some of its zones, and list what each zone holds."""
     lake = Lake(spark, store_dir)
-    lake.refresh(csv_dir, as_of, only)
+    lake.refresh(csv_dir, as_of, only, single_line)
     return lake.inventory()
 
 
+def gated_lake_promotion(
+    spark: SparkSession,
+    csv_dir: str,
+    *,
+    store_dir: str | None = None,
+    min_bronze: float = MIN_SCORES["bronze"],
+    min_silver: float = MIN_SCORES["silver"],
+    min_gold: float = MIN_SCORES["gold"],
+    single_line: bool = False,
+    as_of: date = REPORTING_DAY,
+) -> DataFrame:
+    """Run the lake only while each zone passes its quality gate, so that a bad delivery never replaces good gold."""
+    minimums = dict(zip(ZONES, (min_bronze, min_silver, min_gold), strict=True))
+    return Lake(spark, store_dir).promote(csv_dir, as_of, minimums, single_line)
+
+
 def source_bulk_load(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Load the exports into constrained core tables, parents first, and quarantine the rows that break a rule."""
     return load_core_tables(BankTables(spark, data_dir), TableStore(spark, store_dir))
@@ -92,13 +120,8 @@ def warehouse_master_refresh(
     Going through the closes in order leaves each fact with the owner and branch that its account had at the time.
     """
     bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
-    booked_by_then = bank["bank_transactions"].where(F.col("transaction_date") < prior_close + timedelta(days=1))
-    closes = [
-        Close(prior_close, bank["branches"], bank["customers"], bank["accounts_prior"], booked_by_then),
-        Close(as_of, bank["branches"], bank["customers"], bank["accounts"], bank["bank_transactions"]),
-    ]
-    runs = [refresh_warehouse(store, close) for close in closes]
-    return union_all(steps.select(F.lit(number).alias("run_no"), "*") for number, steps in enumerate(runs, start=1))
+    runs = [refresh_warehouse(store, close) for close in _closes(bank, prior_close, as_of)]
+    return union_numbered(runs, "run_no")
 
 
 def semantic_layer_publish(
@@ -112,7 +135,41 @@ def semantic_layer_publish(
     with run.step("facts") as step:
         transactions = star.new_transactions(store, bank["bank_transactions"], bank["accounts"])
         step.rows_processed = sum(store.commit(transactions, star.loan_snapshot(store, bank["loans"], as_of)))
-    return views.publish(spark, views.business_views(store, as_of), run)
+    views.install(store, as_of)
+    return views.publish(spark, views.installed_views(store), run)
+
+
+def semantic_layer_open(spark: SparkSession, store_dir: str, *, only: Sequence[str] | None = None) -> DataFrame:
+    """Open a warehouse's installed views, or `only` some, in this session without loading anything, and list them."""
+    opened = views.open_views(TableStore(spark, store_dir), only)
+    return small_frame(spark, [(name,) for name in opened], "view_name string")
+
+
+def lasting_views_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    prior_close: date = PRIOR_EXPORT_DAY,
+    as_of: date = REPORTING_DAY,
+) -> DataFrame:
+    """Take the warehouse through two closes, and show after each what the views tell an analyst in a new session.
+
+    The views are installed once, after the first close. The result holds the activity of the bank, of each branch
+    and of each customer.
+    """
+    bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
+    seen = []
+    for close in _closes(bank, prior_close, as_of):
+        refresh_warehouse(store, close)
+        if not store.has(views.INSTALLED_VIEWS):
+            star.load_dimensions(store, bank, as_of, "loan")
+            store.commit(star.loan_snapshot(store, bank["loans"], as_of))
+            views.install(store, as_of)
+        seen.append(views.activity_by_subject(TableStore(spark.newSession(), store.files.root)))
+    # A union belongs to the session of its first part, which should be the caller's.
+    seen = union_numbered(seen, "run_no")
+    return small_frame(spark, [], seen.schema).union(seen)
 
 
 def audit_log_steps(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -132,6 +189,14 @@ def audit_step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reliability(audit.attempts(_step_calls(spark, data_dir)))
 
 
+def _closes(bank: BankTables, prior_close: date, as_of: date) -> list[Close]:
+    booked_by_then = bank["bank_transactions"].where(F.col("transaction_date") < prior_close + timedelta(days=1))
+    return [
+        Close(prior_close, bank["branches"], bank["customers"], bank["accounts_prior"], booked_by_then),
+        Close(as_of, bank["branches"], bank["customers"], bank["accounts"], bank["bank_transactions"]),
+    ]
+
+
 def _step_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The exported step log or, if the folder is a store, the log that our own jobs kept there."""
     bank = BankTables(spark, folder)

@@ -1,22 +1,28 @@
 """The lake as one job: from CSV files through bronze and silver to the star schema in gold."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import count_true
-from tillhouse.functions.money import MONEY, or_zero, total
+from tillhouse.functions.money import MONEY_TOTAL, or_zero
 from tillhouse.plans import zones
-from tillhouse.plans.runlog import RunLog
+from tillhouse.plans.runlog import RunLog, Step
 from tillhouse.plans.zones import GOLD_TABLES, LAKE_SCHEMAS
+from tillhouse.quality import cleansing, gate, validation
+from tillhouse.sources.csv import RAGGED, with_declared_types
 from tillhouse.sources.files import Files
 from tillhouse.sources.frames import small_frame, union_all
 from tillhouse.sources.schemas import CLEAN_FEED, TEXT
 from tillhouse.sources.store import TableStore
 from tillhouse.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 ZONES = ("bronze", "silver", "gold")
 
 
@@ -28,20 +34,41 @@ class Lake:
         self.root = output_folder(spark, root)
         self.bronze, self.silver, self.gold = (TableStore(spark, f"{self.root}/{zone}") for zone in ZONES)
 
-    def refresh(self, csv_dir: str, as_of: date, only: Collection[str] = ZONES) -> None:
+    def refresh(self, csv_dir: str, as_of: date, only: Collection[str] = ZONES, single_line: bool = False) -> None:
         """Run the zones in order, each from the stored tables of the one before. A failure skips the later ones."""
         if unknown := set(only) - set(ZONES):
             raise ValueError(f"Unknown zones {sorted(unknown)}; the lake has {', '.join(ZONES)}")
-        builders = {
-            "bronze": lambda step: zones.build_bronze(Files.existing(self.spark, csv_dir), self.bronze, step),
-            "silver": lambda step: zones.build_silver(self.landed_tables(), self.silver, step),
-            "gold": lambda step: zones.build_gold(self.cleansed_tables(), self.gold, step, as_of),
-        }
         run = RunLog(self.spark, self.root, "lake_refresh")
-        for zone, build in builders.items():
+        for zone in ZONES:
             if zone in only:
                 with run.step(zone) as step:
-                    build(step)
+                    self._build(zone, step, csv_dir, as_of, single_line)
+
+    def promote(self, csv_dir: str, as_of: date, minimums: Mapping[str, float], single_line: bool = False) -> DataFrame:
+        """Run the zones for as long as each reaches its minimum score, and tell how it went and what each now holds.
+
+        Bronze and silver keep a delivery that falls short, for inspection. Gold is scored before it is published.
+        """
+        run = RunLog(self.spark, self.root, "gated_lake_promotion")
+        try:
+            for zone in ZONES:
+                with run.step(zone) as step, self.gold.transaction():
+                    self._build(zone, step, csv_dir, as_of, single_line)
+                    step.dq_score = step.dq_score if zone == "silver" else self._score(zone, step)
+                    gate.require_pass(zone, step.dq_score, minimums[zone])
+        except gate.PromotionBlocked as refusal:
+            log.warning("Promotion is blocked: %s", refusal)
+            for zone in ZONES[len(run.steps) :]:
+                run.skip(zone)
+
+        verdicts = {"SUCCESS": "PASSED", "FAILED": "BLOCKED", "SKIPPED": "SKIPPED"}
+        tables = "transactions", "transactions", "fact_transaction"
+        report = [
+            (zone, verdicts[step.status], step.dq_score, *self._holdings(zone, table))
+            for zone, step, table in zip(ZONES, run.steps, tables, strict=True)
+        ]
+        schema = f"zone_name string, status string, score double, stored_rows long, amount_total {MONEY_TOTAL}"
+        return small_frame(self.spark, report, schema)
 
     def landed_tables(self) -> dict[str, DataFrame]:
         """The bronze tables; one that was never landed is empty."""
@@ -69,23 +96,57 @@ class Lake:
         nothing = small_frame(self.spark, [], "table_name string, row_count long, null_cells long, text_chars long")
         return union_all([nothing, *(profile(name) for name in LAKE_SCHEMAS if self.bronze.has(name))])
 
+    def landed_records(self) -> DataFrame:
+        """The landed transactions, each with its file and number in it, and the surplus fields of the ragged ones.
+
+        Files that came with their own `landing_id` are not numbered again.
+        """
+        records = with_declared_types(self.bronze.read("transactions"), LAKE_SCHEMAS["transactions"])
+        record_no = F.col(zones.RECORD_NO) if zones.RECORD_NO in records.columns else F.lit(None).cast("long")
+        return records.select(
+            "source_file",
+            record_no.alias("record_no"),
+            *(name for name in LAKE_SCHEMAS["transactions"].names if name not in zones.OPTIONAL_COLUMNS),
+            F.col(RAGGED).isNotNull().alias("is_ragged"),
+            F.coalesce(F.col(RAGGED)["surplus_fields"], F.array()).alias("surplus_fields"),
+        )
+
     def inventory(self) -> DataFrame:
         """The rows of every stored table, and the money in those of typed transactions.
 
-        Empty tables are listed only in bronze, where they show that an empty file was delivered.
+        Empty tables are listed only in bronze, where they show that an empty file was delivered. The figures were
+        taken as the tables were written, so none is read.
         """
-        stores = dict(zip(ZONES, (self.bronze, self.silver, self.gold), strict=True))
         listed = [(zone, name) for zone in ZONES for name in (GOLD_TABLES if zone == "gold" else LAKE_SCHEMAS)]
-        stored = [(zone, name) for zone, name in listed if stores[zone].has(name)]
-
-        def tally_marks(zone: str, name: str) -> DataFrame:
-            rows = stores[zone].read(name)
-            amount = F.col("amount") if zone != "bronze" and "amount" in rows.columns else F.lit(None)
-            return rows.select(F.lit(zone), F.lit(name), F.lit(1), amount)
-
-        delivered = [(zone, name, 0, None) for zone, name in stored if zone == "bronze"]
-        marks = small_frame(self.spark, delivered, f"zone_name string, table_name string, mark int, amount {MONEY}")
-        for zone, name in stored:
-            marks = marks.union(tally_marks(zone, name))
-        tables = marks.groupBy("zone_name", "table_name")
-        return tables.agg(F.sum("mark").alias("row_count"), total("amount").alias("amount_total"))
+        stored = [(zone, name, *self._holdings(zone, name)) for zone, name in listed if getattr(self, zone).has(name)]
+        schema = f"zone_name string, table_name string, row_count long, amount_total {MONEY_TOTAL}"
+        return small_frame(self.spark, stored, schema).where("zone_name = 'bronze' OR row_count > 0")
+
+    def _holdings(self, zone: str, table: str) -> tuple[int, Decimal | None]:
+        store = getattr(self, zone)
+        measured = store.measured(table) if store.has(table) else {"row_count": 0}
+        amount_total = measured.get("amount_total")
+        return measured["row_count"], amount_total and Decimal(amount_total)
+
+    def _build(self, zone: str, step: Step, csv_dir: str, as_of: date, single_line: bool) -> None:
+        def counts(of_zone: str) -> dict[str, int]:
+            return {name: self._holdings(of_zone, name)[0] for name in LAKE_SCHEMAS}
+
+        if zone == "bronze":
+            zones.build_bronze(Files.existing(self.spark, csv_dir), self.bronze, step, single_line)
+        elif zone == "silver":
+            zones.build_silver(self.landed_tables(), self.silver, step, counts("bronze"))
+        else:
+            zones.build_gold(self.cleansed_tables(), self.gold, step, as_of, counts("silver"))
+
+    def _score(self, zone: str, step: Step) -> float:
+        """The quality of all landed lines, or of the facts that reports count: those with an id and an account."""
+        tables = self.landed_tables() if zone == "bronze" else self.cleansed_tables()
+        rows, accounts = tables["transactions"], with_declared_types(tables["accounts"], LAKE_SCHEMAS["accounts"])
+        if zone == "bronze":
+            rows = cleansing.typed(with_declared_types(rows, LAKE_SCHEMAS["transactions"]))
+        else:
+            # Where no star could be built, it is judged by the facts that it would have held.
+            rows = zones.read_star(self.gold, "transaction_date") if step.rows_processed else rows
+            rows = rows.dropna(subset="transaction_id").join(accounts, "account_id", "left_semi")
+        return validation.quality_score(validation.run_checks(rows, gate.transaction_rules(accounts))).first().score

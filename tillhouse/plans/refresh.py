@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domain import UNKNOWN_ID
 from tillhouse.plans.runlog import RunLog
+from tillhouse.plans.views import renew_open_views
 from tillhouse.session import map_concurrently
 from tillhouse.sources.frames import union_all
 from tillhouse.sources.store import TableStore
@@ -40,12 +41,13 @@ def refresh_warehouse(store: TableStore, close: Close) -> DataFrame:
     Every step commits on its own and adds nothing twice, so after a stop the refresh is simply run again.
     """
     customers = dimensions.customer_members(close.customers, close.day)
+    offered_count = close.transactions.count()
     changes = {
         "dim_date": lambda: dimensions.new_dates(store, dimensions.calendar(close.transactions)),
         "dim_branch": lambda: new_members(store, "branch", dimensions.branch_members(close.branches)),
         "dim_customer": lambda: new_members(store, "customer", customers),
         "dim_account": lambda: new_members(store, "account", dimensions.account_members(close.accounts)),
-        "fact_transaction": lambda: star.new_transactions(store, close.transactions, close.accounts),
+        "fact_transaction": lambda: star.new_transactions(store, close.transactions, close.accounts, offered_count),
         "agg_branch_monthly": lambda: aggregates.branch_monthly(star.stored_facts(store)),
         "agg_customer_annual": lambda: aggregates.customer_annual(star.stored_facts(store)),
     }
@@ -64,6 +66,7 @@ def refresh_warehouse(store: TableStore, close: Close) -> DataFrame:
     reports = []
     for phase in PHASES:
         reports += map_concurrently(store.spark, run_step, phase)
+    renew_open_views(store)
     return union_all(reports)
 
 

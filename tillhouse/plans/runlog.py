@@ -70,6 +70,11 @@ class RunLog:
             self._record(step)
             log.info("%s run %s: %s", self.job_name, self.run_id, step)
 
+    def skip(self, name: str, **found: float) -> None:
+        """Record that a step was not run because of an earlier one."""
+        self.steps.append(Step(name, "SKIPPED", **found))
+        self._record(self.steps[-1])
+
     def _record(self, step: Step) -> None:
         log_id = next(self._log_ids)
         call = {

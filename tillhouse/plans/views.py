@@ -1,7 +1,11 @@
-"""The semantic layer: named views over the warehouse, for anyone who would rather write SQL."""
+"""The semantic layer: named views over the warehouse, for anyone who would rather write SQL.
+
+The warehouse itself lists its installed views and their reporting day. Any session that knows where it is can open
+them, and sees the facts as they are stored at that moment.
+"""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +14,18 @@ from tillhouse.analytics import branches, customers, executive, fraud
 from tillhouse.plans.runlog import RunLog
 from tillhouse.session import map_concurrently
 from tillhouse.sources.frames import small_frame
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import TableStore, replacing
 from tillhouse.warehouse import star
 from tillhouse.warehouse.dimensions import current_members
 from tillhouse.workspace import counting
 
 log = logging.getLogger(__name__)
 
+INSTALLED_VIEWS = "installed_views"
+
+# Names the warehouse whose views a session has open.
+_OPEN_WAREHOUSE = "spark.tillhouse.openWarehouse"
+
 
 def business_views(store: TableStore, as_of: date) -> dict[str, Callable[[], DataFrame]]:
     """How to define each view. They read the warehouse's tables only, never the sources or each other."""
@@ -40,13 +49,43 @@ def business_views(store: TableStore, as_of: date) -> dict[str, Callable[[], Dat
     }
 
 
+def install(store: TableStore, as_of: date) -> None:
+    """List all business views in the warehouse, in place of those listed before."""
+    listed = [(name, as_of) for name in business_views(store, as_of)]
+    store.commit(replacing(INSTALLED_VIEWS, small_frame(store.spark, listed, "name string, as_of date")))
+
+
+def installed_views(store: TableStore) -> dict[str, Callable[[], DataFrame]]:
+    """How to define each installed view over the warehouse as it is now."""
+    days = dict(store.read(INSTALLED_VIEWS).collect())
+    defined = {day: business_views(store, day) for day in set(days.values())}
+    store.spark.conf.set(_OPEN_WAREHOUSE, store.files.root)
+    return {name: defined[day][name] for name, day in sorted(days.items())}
+
+
+def open_views(store: TableStore, names: Sequence[str] | None = None) -> list[str]:
+    """Make the installed views, or the named ones, readable by name in the store's session. The store is only read."""
+    views = installed_views(store)
+    names = list(views if names is None else names)
+    if unknown := sorted(set(names) - set(views)):
+        raise LookupError(f"{store.files.root} has no view {', '.join(unknown)}")
+    map_concurrently(store.spark, lambda name: views[name]().createOrReplaceTempView(name), names)
+    return names
+
+
+def renew_open_views(store: TableStore) -> None:
+    """After a load, bring the views that this session has open on the warehouse up to it."""
+    if store.spark.conf.get(_OPEN_WAREHOUSE, None) == store.files.root:
+        open_views(store, list(filter(store.spark.catalog.tableExists, installed_views(store))))
+
+
 def publish(spark: SparkSession, views: Mapping[str, Callable[[], DataFrame]], run: RunLog) -> DataFrame:
     """Create or replace the views in the session, and read every column of each through its name.
 
     A view that fails doesn't hold up the others. All failures are raised together at the end.
     """
 
-    def install(name: str) -> Exception | None:
+    def read_through(name: str) -> Exception | None:
         try:
             with run.step(name) as step:
                 views[name]().createOrReplaceTempView(name)
@@ -58,7 +97,23 @@ def publish(spark: SparkSession, views: Mapping[str, Callable[[], DataFrame]], r
             return failure
         return None
 
-    if failures := [failure for failure in map_concurrently(spark, install, views) if failure]:
+    if failures := [failure for failure in map_concurrently(spark, read_through, views) if failure]:
         raise ExceptionGroup(f"{len(failures)} of {len(views)} views could not be published", failures)
     report = [(step.step_name, step.status, step.rows_processed) for step in run.steps if step.step_name in views]
     return small_frame(spark, sorted(report), "view_name string, status string, row_count long")
+
+
+def activity_by_subject(store: TableStore) -> DataFrame:
+    """Transactions, volume, accounts and customers of the bank, each branch and each customer, from the views."""
+    open_views(store, ["executive_kpi", "branch_performance", "customer_360"])
+    return store.spark.sql("""
+        SELECT 'executive_kpi' AS view_name, 0L AS subject_id, txn_count, total_volume,
+               active_accounts AS account_count, active_customers AS customer_count
+        FROM executive_kpi
+        UNION ALL
+        SELECT 'branch_performance', branch_id, txn_count, total_volume, unique_accounts, unique_customers
+        FROM branch_performance
+        UNION ALL
+        SELECT 'customer_360', customer_id, txn_count, total_volume, distinct_accounts, NULL
+        FROM customer_360
+    """)

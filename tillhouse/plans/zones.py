@@ -7,7 +7,8 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,10 +17,10 @@ from tillhouse.operators.joins import look_up
 from tillhouse.plans.runlog import Step
 from tillhouse.quality import cleansing, gate, validation
 from tillhouse.session import map_concurrently
-from tillhouse.sources.csv import read_csv_text, with_declared_types
+from tillhouse.sources import csv
 from tillhouse.sources.files import Files
 from tillhouse.sources.frames import row_counts
-from tillhouse.sources.schemas import SOURCE_SCHEMAS
+from tillhouse.sources.schemas import SOURCE_SCHEMAS, TEXT
 from tillhouse.sources.store import Change, TableStore, replacing
 from tillhouse.warehouse import dimensions
 
@@ -37,54 +38,96 @@ LAKE_SOURCES = {
 LAKE_SCHEMAS = {name: SOURCE_SCHEMAS[source] for name, source in LAKE_SOURCES.items()}
 GOLD_TABLES = ("dim_branch", "dim_customer", "dim_account", "dim_date", "fact_transaction", "loans")
 
+# The core system's own transaction files lack these columns. The first three are derived; the channel stays null.
+OPTIONAL_COLUMNS = ("landing_id", "source_file", "received_at", "channel")
+RECORD_NO = "_record_no"
+
 STAR_ROW = (
     "landing_id long, transaction_key long, transaction_id string, date_key int, account_id long, customer_id long,"
     "branch_id long, branch_state string, age_group string, transaction_type string, amount decimal(18,2)"
 )
 
 
-def build_bronze(sources: Files, bronze: TableStore, step: Step) -> None:
-    """Land each `<table>.csv` as text, adding only when and from which file it came."""
+def build_bronze(sources: Files, bronze: TableStore, step: Step, single_line: bool = False) -> None:
+    """Land each `<table>.csv` as text, with when and from which file it came and the raw text of ragged records.
+
+    The number of those is the step's `issue_count`.
+    """
     delivered = [name for name in LAKE_SCHEMAS if sources.exists(f"{name}.csv")]
     for name in sorted(LAKE_SCHEMAS.keys() - delivered):
         log.warning("Skipping %s: %s is missing", name, sources.path(f"{name}.csv"))
 
     def landing(name: str) -> Change:
-        lines = read_csv_text(bronze.spark, sources.path(f"{name}.csv"), LAKE_SCHEMAS[name].names)
-        lineage = {"_ingested_at": F.current_timestamp(), "_source_file": F.col("_metadata.file_path")}
-        return replacing(name, lines.withColumns(lineage))
+        required = [column for column in LAKE_SCHEMAS[name].names if column not in OPTIONAL_COLUMNS]
+        records = csv.read_csv_records(bronze.spark, sources.path(f"{name}.csv"), required, single_line=single_line)
+        records = _with_lineage(records) if name == "transactions" else records
+        rows = records.drop(*csv.PLACE_COLUMNS).withColumn("_ingested_at", F.current_timestamp())
+        return replacing(name, rows, measures={"ragged_count": F.count(csv.RAGGED)})
 
+    # Every record that is read lands as one row, so one count serves for both.
     step.rows_in = step.rows_processed = sum(bronze.commit(*map_concurrently(bronze.spark, landing, delivered)))
+    step.issue_count = sum(bronze.measured(name)["ragged_count"] for name in delivered)
+    if step.issue_count:
+        log.warning("%d records have more or fewer fields than their header", step.issue_count)
+
+
+def _with_lineage(records: DataFrame) -> DataFrame:
+    if "landing_id" not in records.columns:
+        records = csv.with_record_numbers(records, RECORD_NO, "landing_id")
+        records = records.withColumn("landing_id", F.col("landing_id").cast(TEXT))
+    escaped_name = F.substring_index(csv.SOURCE_FILE, "/", -1)
+    derived = {
+        "source_file": F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B"))),
+        "received_at": F.current_timestamp(),
+        "channel": F.lit(None),
+    }
+    return records.withColumns({name: derived[name].cast(TEXT) for name in derived if name not in records.columns})
 
 
 def cleansed(landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The landed tables with their declared types, and of the transactions only the clean ones."""
-    typed = {name: with_declared_types(rows, LAKE_SCHEMAS[name]) for name, rows in landed.items()}
+    typed = {name: csv.with_declared_types(rows, LAKE_SCHEMAS[name]) for name, rows in landed.items()}
     return typed | {"transactions": cleansing.clean(typed["transactions"])}
 
 
-def build_silver(landed: Mapping[str, DataFrame], silver: TableStore, step: Step) -> None:
-    """Replace the silver table of each landed table that has rows, and validate the stored transactions.
+def build_silver(
+    landed: Mapping[str, DataFrame], silver: TableStore, step: Step, counts: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Replace each silver table for which the cleansing leaves any row. Returns this run's clean transactions.
 
-    What the validation finds goes to the table `transaction_checks` and to the step. It stops nothing.
+    What their validation finds goes to the table `transaction_checks` and to the step; it stops nothing here.
+    `counts` are the sizes of the landed tables, where they are known.
     """
-    landed_counts, tables = row_counts(landed), cleansed(landed)
-    step.rows_in = sum(landed_counts.values())
+    step.rows_in, tables = sum((counts or row_counts(landed)).values()), cleansed(landed)
     with silver.transaction():
-        step.rows_processed = sum(silver.commit(*(replacing(n, tables[n]) for n in tables if landed_counts[n])))
-        if landed_counts["transactions"]:
-            checks = validation.run_checks(silver.read("transactions"), gate.transaction_rules(tables["accounts"]))
-            silver.commit(replacing("transaction_checks", checks))
-            quality = validation.quality_score(silver.read("transaction_checks")).first()
-            step.dq_score, step.issue_count = quality.score, quality.failed_checks
+        changes = [replacing(name, rows, unless_empty=True, measures=_money(rows)) for name, rows in tables.items()]
+        written = dict(zip(tables, silver.commit(*changes), strict=True))
+        transactions, accounts = (
+            silver.read(name) if written[name] else tables[name].limit(0) for name in ("transactions", "accounts")
+        )
+        checks = validation.run_checks(transactions, gate.transaction_rules(accounts))
+        silver.commit(replacing("transaction_checks", checks, measures=validation.check_tallies()))
+
+    tallies = silver.measured("transaction_checks") | {"row_count": written["transactions"]}
+    quality = validation.with_score(silver.spark.createDataFrame(pa.Table.from_pylist([tallies]))).first()
+    step.rows_processed, step.dq_score, step.issue_count = sum(written.values()), quality.score, quality.failed_checks
+    return transactions
 
 
-def build_gold(clean: Mapping[str, DataFrame], gold: TableStore, step: Step, as_of: date) -> bool:
+def _money(rows: DataFrame) -> dict[str, Column]:
+    return {"amount_total": F.sum("amount")} if "amount" in rows.columns else {}
+
+
+def build_gold(
+    clean: Mapping[str, DataFrame], gold: TableStore, step: Step, as_of: date, counts: Mapping[str, int] | None = None
+) -> bool:
     """Rebuild the star schema unless a dimension would be empty, and tell whether it was.
 
-    A fact whose account, customer or branch is unknown keeps a null key.
+    A fact whose account, customer or branch is unknown keeps a null key. `counts` are the sizes of the clean tables,
+    where they are known.
     """
-    counts = row_counts({name: clean[name] for name in ("branches", "customers", "accounts", "loans")})
+    masters = ("branches", "customers", "accounts", "loans")
+    counts = {name: counts[name] for name in masters} if counts else row_counts({name: clean[name] for name in masters})
     if empty := [name for name in ("branches", "customers", "accounts") if not counts[name]]:
         log.warning("The star schema is not built: there are no %s", " and no ".join(empty))
         step.rows_in, step.rows_processed = sum(counts.values()), 0
@@ -96,14 +139,17 @@ def build_gold(clean: Mapping[str, DataFrame], gold: TableStore, step: Step, as_
         "customer": (customers.withColumn("age_group", age_group_by_days("date_of_birth", as_of)), counts["customers"]),
         "account": (dimensions.account_members(clean["accounts"]), counts["accounts"]),
     }
-    keyed = [
-        replacing(f"dim_{subject}", dimensions.with_keys(rows, f"{subject}_key", [f"{subject}_id"], row_count=count))
-        for subject, (rows, count) in members.items()
-    ]
+
+    def keyed(subject: str) -> Change:
+        rows, count = members[subject]
+        rows = dimensions.with_keys(rows, f"{subject}_key", [f"{subject}_id"], row_count=count)
+        return replacing(f"dim_{subject}", rows)
+
+    unkeyed = replacing("loans", clean["loans"]), replacing("dim_date", dimensions.calendar(clean["transactions"]))
     with gold.transaction():
-        written = gold.commit(*keyed, replacing("loans", clean["loans"]))
-        (fact_count,) = gold.commit(replacing("fact_transaction", _facts(gold, clean)))
-        written += gold.commit(replacing("dim_date", dimensions.calendar(gold.read("fact_transaction"))))
+        written = gold.commit(*map_concurrently(gold.spark, keyed, members), *unkeyed)
+        facts = _facts(gold, clean)
+        (fact_count,) = gold.commit(replacing("fact_transaction", facts, measures=_money(facts)))
     step.rows_in, step.rows_processed = sum(counts.values()) + fact_count, sum(written) + fact_count
     return True
 
@@ -124,12 +170,12 @@ def _facts(gold: TableStore, clean: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def read_star(gold: TableStore) -> DataFrame:
-    """Every fact, resolved through its dimension keys."""
+def read_star(gold: TableStore, *further: str) -> DataFrame:
+    """Every fact, resolved through its dimension keys: the columns of `STAR_ROW`, and any `further` ones."""
     star = (
         gold.read("fact_transaction")
         .join(gold.read("dim_branch").withColumnRenamed("state", "branch_state"), "branch_key", "left")
         .join(gold.read("dim_account"), "account_key", "left")
         .join(gold.read("dim_customer"), "customer_key", "left")
     )
-    return star.withColumn("landing_id", F.col("transaction_key")).select(*StructType.fromDDL(STAR_ROW).names)
+    return star.withColumn("landing_id", F.col("transaction_key")).select(*StructType.fromDDL(STAR_ROW).names, *further)

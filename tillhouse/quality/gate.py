@@ -14,6 +14,9 @@ from tillhouse.quality.validation import Rules, with_score
 
 MIN_SCORES = {"bronze": 80, "silver": 95, "gold": 99}
 
+# Nine places absorb floating-point noise in a score that lies exactly on the minimum.
+_SCORE_PLACES = 9
+
 REQUIRED_COLUMNS = ("transaction_id", "account_id", "transaction_type", "amount", "transaction_date")
 FILLED_COLUMNS = ("transaction_id", "account_id", "amount")
 AMOUNT_RANGE = (Decimal("0.01"), Decimal(1_000_000_000))
@@ -75,13 +78,11 @@ def feed_scores(feed: DataFrame, accounts: DataFrame) -> DataFrame:
         "key_cells": F.col("row_count"),
         "is_critical": F.col("nulls") + F.col("repeats") + F.col("orphans") > 0,
     }
-    # Nine places absorb floating-point noise in a score that lies exactly on the minimum.
-    passed = F.round("score", 9) >= F.col("minimum")
+    passed = F.round("score", _SCORE_PLACES) >= F.col("minimum")
     return with_score(counted.withColumns(extent)).withColumn("passed", passed).drop("minimum")
 
 
-def require_pass(score: Row) -> None:
-    """Stop a promotion unless this row of `feed_scores` passed."""
-    if not score.passed:
-        minimum = MIN_SCORES[score.zone_name]
-        raise PromotionBlocked(f"{score.zone_name} scores {score.score:.2f}, below its minimum of {minimum}")
+def require_pass(zone: str, score: float, minimum: float) -> None:
+    """Stop a promotion unless a zone's score reaches its minimum."""
+    if round(score, _SCORE_PLACES) < minimum:
+        raise PromotionBlocked(f"{zone} scores {score:.2f}, below its minimum of {minimum:g}")

@@ -32,23 +32,28 @@ def feed_quality_gate(
 ) -> DataFrame:
     """Score the feed from 0 to 100 in each zone and decide whether it may be promoted.
 
-    Every score goes to the step log, where a zone that doesn't pass is a failed step. With `enforce` the first
-    such zone also fails the job, which stops whatever is scheduled after it.
+    Every score goes to the step log, where the first zone that doesn't pass is a failed step and those after it are
+    skipped. With `enforce` it also fails the job, which stops whatever is scheduled after it. `gated_lake_promotion`
+    applies the same gates while it builds the zones.
     """
     bank = BankTables(spark, data_dir)
     scores = materialize(gate.feed_scores(bank["transaction_feed"], bank["accounts"]))
     run = RunLog(spark, output_folder(spark, store_dir), "feed_quality_gate")
-    blocked = []
+    blocked = None
     for score in scores.collect():
+        zone, name = score.zone_name, f"promote_from_{score.zone_name}"
+        if blocked:
+            run.skip(name, rows_in=score.row_count, dq_score=score.score)
+            continue
         try:
-            with run.step(f"promote_from_{score.zone_name}") as step:
+            with run.step(name) as step:
                 step.rows_in, step.dq_score = score.row_count, score.score
-                gate.require_pass(score)
+                gate.require_pass(zone, score.score, gate.MIN_SCORES[zone])
         except gate.PromotionBlocked as refusal:
-            log.warning("Promotion is blocked: %s", refusal)
-            blocked.append(refusal)
+            log.warning("The feed may not be promoted: %s", refusal)
+            blocked = refusal
     if enforce and blocked:
-        raise blocked[0]
+        raise blocked
     return scores
 
 

@@ -114,12 +114,17 @@ def issues(checks: DataFrame) -> DataFrame:
 
 def quality_score(checks: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
     """Sum up `run_checks` in one row: `row_count`, the number of `failed_checks`, and what `with_score` adds."""
+    return with_score(checks.agg(*named(check_tallies())), weights)
+
+
+def check_tallies() -> dict[str, Column]:
+    """The aggregates over `run_checks` that `with_score` reads."""
     rule, has_failed, row_count = F.col("rule_name"), F.col("issue_count") > 0, F.max("row_count")
 
     def issues_of(*rule_names: str) -> Column:
         return F.sum(amount_if(rule.isin(*rule_names), "issue_count"))
 
-    tallies = {
+    return {
         "row_count": row_count,
         "failed_checks": F.count_if(has_failed),
         "nulls": issues_of("not_null"),
@@ -130,7 +135,6 @@ def quality_score(checks: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHT
         "orphans": issues_of("fk"),
         "is_critical": F.bool_or(has_failed & (F.col("severity") == "critical")),
     }
-    return with_score(checks.agg(*named(tallies)), weights)
 
 
 def with_score(tallies: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
