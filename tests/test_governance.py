@@ -66,3 +66,23 @@ def test_a_purge_survives_a_stop_and_touches_only_expired_months(spark, tmp_path
     spared = [str(path) for path in on_disk if not any(map(path.is_relative_to, to_erase))]
     assert tuples(spark.read.parquet(*spared), "transaction_id") == [("2015-12-15",), ("2016-01-01",)]
     assert not any(folder in path for folder in to_erase for path in stored("bank_transactions").inputFiles())
+    assert ("bank_transactions", 0) in tuples(jobs.history_archive(spark, data_dir, store_dir=store_dir))
+
+
+def test_an_erasure_survives_a_stop_and_outlasts_its_request(spark, tmp_path, store_dir, stored):
+    def erase(delivery, edits, *requests):
+        sources = {"customers": [tables.customer(1), tables.customer(2)], "customer_changes": edits}
+        data_dir = tables.write_bank(tmp_path / delivery, service_requests=requests, **sources)
+        return tuples(jobs.customer_erasure(spark, data_dir, store_dir=store_dir), "row_id", "first_name", "city")
+
+    edits, asking = [tables.edit(n, 1, "2024-01-01") for n in (10, 11)], tables.request(1, "DataAccess", customer_id=1)
+    assert erase("before", edits[:1]) == [(1, "Ada", "Alder"), (2, "Ada", "Alder"), (10, "Ada", "Alder")]
+    with stopping_after_writing("customer_changes"):
+        erase("stopped", edits[:1], asking)
+    assert tuples(stored("customers"), "first_name") == [("Ada",), ("Ada",)]
+
+    erased = [(1, None, "Alder"), (2, "Ada", "Alder"), (10, None, "Alder")]
+    assert erase("asked", edits[:1], asking) == erased
+    files = stored("customers").inputFiles()
+    assert erase("later", edits) == [*erased, (11, None, "Alder")]
+    assert stored("customers").inputFiles() == files

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domain import REPORTING_DAY
-from tillhouse.governance import access, retention, subject_access
+from tillhouse.governance import access, erasure, retention, subject_access
 from tillhouse.sources.folders import BankTables
 from tillhouse.sources.frames import small_frame, union_all
 from tillhouse.sources.store import TableStore
@@ -43,6 +43,18 @@ def subject_access_export(spark: SparkSession, data_dir: str, *, store_dir: str
     return subject_access.contents(subject_access.export(BankTables(spark, data_dir), TableStore(spark, store_dir)))
 
 
+def customer_erasure(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, request_type: str = "DataAccess"
+) -> DataFrame:
+    """Blank for good the personal data of the customers whom requests of `request_type` name, and list all rows.
+
+    The master and its edit history are kept in the store; the sources stay as they are.
+    """
+    bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
+    erasure.load_and_erase(bank, store, bank["service_requests"].where(F.col("request_type") == request_type))
+    return erasure.stored_rows(store)
+
+
 def history_archive(spark: SparkSession, data_dir: str, *, store_dir: str) -> DataFrame:
     """Add the booked transactions and the step log to the stored history that `retention_purge` looks after."""
     added = retention.archive(BankTables(spark, data_dir), TableStore(spark, store_dir))

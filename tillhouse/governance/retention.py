@@ -5,6 +5,7 @@ month that its limit falls in.
 """
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from tillhouse.sources.store import Change, TableStore, appending, replacing, re
 log = logging.getLogger(__name__)
 
 MONTH = "row_month"
+PURGE_MARK = "purged_as_of"
 
 
 class Policy(NamedTuple):
@@ -36,10 +38,12 @@ POLICIES = {"etl_step_log": Policy("logged_at", 7), "bank_transactions": Policy(
 
 
 def archive(bank: BankTables, history: TableStore) -> dict[str, int]:
-    """Add to the stored history the source rows that it lacks, and count them per table."""
+    """Add to the stored history the source rows that it lacks, and count them per table. What was purged stays out."""
+    purged_on = _latest_purge(history)
 
     def adding(table: str) -> Change:
-        rows = history.absent(table, bank[table], bank[table].columns[:1])
+        offered = bank[table].where(~POLICIES[table].has_expired(purged_on)) if purged_on else bank[table]
+        rows = history.absent(table, offered, offered.columns[:1])
         by_month = rows.withColumn(MONTH, year_month(POLICIES[table].time_column)).hint("rebalance", MONTH)
         return appending(table, by_month, MONTH)
 
@@ -60,14 +64,24 @@ def purge(history: TableStore, as_of: date) -> DataFrame:
         return rewriting(table, kept, MONTH, [month for month in history.partitions(table) if month <= last_month])
 
     with history.transaction():
-        history.commit(*map(removing, POLICIES))
-        folders = [(table, folder) for table in POLICIES for folder in history.superseded(table)]
-        to_erase = small_frame(history.spark, folders, "table_name string, folder string")
-        history.commit(replacing("folders_to_erase", to_erase))
-    log.info("%d folders of %s are no longer read and can be erased", len(folders), history.files.root)
+        latest = max(as_of, _latest_purge(history) or as_of)
+        history.commit(*map(removing, POLICIES), marks={PURGE_MARK: latest.toordinal()})
+        list_folders_to_erase(history, POLICIES)
     return union_all(_report(table, before[table], history.read(table), as_of) for table in POLICIES)
 
 
+def list_folders_to_erase(store: TableStore, tables: Iterable[str]) -> None:
+    """Store as `folders_to_erase` where the replaced rows of these tables still lie on disk."""
+    folders = [(table, folder) for table in tables for folder in store.superseded(table)]
+    store.commit(replacing("folders_to_erase", small_frame(store.spark, folders, "table_name string, folder string")))
+    log.info("%d folders of %s are no longer read and can be erased", len(folders), store.files.root)
+
+
+def _latest_purge(history: TableStore) -> date | None:
+    ordinal = history.mark(PURGE_MARK, default=0)
+    return date.fromordinal(ordinal) if ordinal else None
+
+
 def _report(table: str, before: DataFrame, after: DataFrame, as_of: date) -> DataFrame:
     policy = POLICIES[table]
     year = F.year(policy.time_column).alias("row_year")
