@@ -82,3 +82,24 @@ def test_the_prior_period_is_as_long_as_the_current_one():
     assert march.with_prior_period().first_day == date(2024, 1, 30)
     with pytest.raises(ValueError, match="first and a last day"):
         Selection().with_prior_period()
+
+
+@pytest.mark.parametrize("top", [None, 3])
+def test_a_drilldown_takes_any_columns_after_the_filters(spark, awkward_dir, base_dir, small_tasks, top):
+    statement = expand("""
+        SELECT 1 AS request_no, row_number() OVER (ORDER BY metric_value DESC, members) AS list_position, *
+        FROM (
+            SELECT [txn_hour::VARCHAR, is_weekend::VARCHAR, customer_id::VARCHAR] AS members, count(*) AS metric_value
+            FROM ${dashboard_base_build}
+            WHERE transaction_type = 'Deposit' AND customer_state IS NOT NULL AND branch_state IS NOT NULL
+            GROUP BY members
+        )
+        ORDER BY list_position
+    """)
+    asked = {"by": ["txn_hour", "is_weekend", "customer_id"], "metric": "Count", "top": top}
+    for store_dir in (None, base_dir):
+        deposits = Selection(transaction_types=["Deposit"])
+        groups = jobs.dashboard_drilldown(spark, awkward_dir, selection=deposits, store_dir=store_dir, **asked)
+        assert_matches_sql(groups, awkward_dir, f"{statement} LIMIT {top or 'ALL'}")
+    with pytest.raises(ValueError, match="no column colour"):
+        jobs.dashboard_drilldown(spark, awkward_dir, by=["colour"])

@@ -16,34 +16,40 @@ NEEDED_TABLES = ("bank_transactions", "accounts", "customers", "branches", "loan
 
 def build(bank: BankTables, store: TableStore, as_of: date) -> None:
     """Replace `wide_transactions` and `wide_loans`, and note in `source_used` what they were built from."""
-    branches = bank["branches"].select("branch_id", "branch_name", F.col("state").alias("branch_state"))
-    transactions = _widened(bank["bank_transactions"], bank["accounts"], bank["customers"], branches, as_of)
     loans = bank["loans"].withColumn("loan_age_days", days_until("start_date", as_of))
     store.commit(
-        replacing("wide_transactions", transactions, YEAR_PARTITION),
-        replacing("wide_loans", loans.join(branches, "branch_id", "left")),
+        replacing("wide_transactions", widened(bank, as_of), YEAR_PARTITION),
+        replacing("wide_loans", loans.join(_places(bank["branches"]), "branch_id", "left")),
         replacing("source_used", small_frame(store.spark, [(bank.files.root, as_of)], "source string, as_of date")),
     )
 
 
 def stored_facts(store: TableStore) -> Facts:
     """The stored wide transactions whose account, customer and branch all exist."""
-    complete = store.read("wide_transactions").dropna(subset=["customer_state", "branch_state"])
     own_columns = ("transaction_id", "transaction_date", "transaction_type", "amount", YEAR_PARTITION)
-    return Facts(complete.select(*own_columns, *ACCOUNT_COLUMNS))
+    return Facts(complete(store.read("wide_transactions")).select(*own_columns, *ACCOUNT_COLUMNS))
 
 
-def _widened(
-    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, branches: DataFrame, as_of: date
-) -> DataFrame:
-    owners = customers.select(
+def _places(branches: DataFrame) -> DataFrame:
+    return branches.select("branch_id", "branch_name", F.col("state").alias("branch_state"))
+
+
+def complete(wide: DataFrame) -> DataFrame:
+    """The wide transactions whose account, customer and branch all exist."""
+    return wide.where(F.col("customer_state").isNotNull() & F.col("branch_state").isNotNull())
+
+
+def widened(bank: BankTables, as_of: date) -> DataFrame:
+    """Every transaction with the columns of its account, customer, branch and day; null where one is unknown."""
+    owners = bank["customers"].select(
         "customer_id",
         F.col("state").alias("customer_state"),
         age_group_by_days("date_of_birth", as_of).alias("age_group"),
     )
-    described = accounts.join(owners, "customer_id", "left").join(branches, "branch_id", "left")
+    branches = _places(bank["branches"])
+    described = bank["accounts"].join(owners, "customer_id", "left").join(branches, "branch_id", "left")
     moment = F.col("transaction_date")
-    return transactions.join(described, "account_id", "left").select(
+    return bank["bank_transactions"].join(described, "account_id", "left").select(
         "transaction_id",
         "transaction_date",
         "transaction_type",

@@ -8,14 +8,17 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import rfm_until_latest
 from tillhouse.analytics.facts import Facts, booked_facts
-from tillhouse.dashboard import base, customers, overview, risk
+from tillhouse.dashboard import base, customers, drilldown, overview, risk
 from tillhouse.dashboard.selection import EVERYDAY_BANKING, EVERYTHING, Selection
 from tillhouse.domain import REPORTING_DAY
 from tillhouse.models import forecast
+from tillhouse.session import map_concurrently
 from tillhouse.sources.folders import BankTables, first_complete_source
+from tillhouse.sources.frames import union_numbered
 from tillhouse.sources.store import TableStore, replacing
 
 
@@ -50,6 +53,28 @@ def dashboard_volume_mix(
     return overview.volume_mix(facts, bank["customers"], bank["branches"], selection.ages_on)
 
 
+def dashboard_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Sequence[str] = (),
+    metric: str = "Sum",
+    top: int | None = None,
+    selection: Selection = EVERYTHING,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Break the transactions down `by` any columns of the wide table, by Sum or Count, keeping all groups or the `top`.
+
+    Without columns it answers the three breakdowns that the tab opens with, told apart by `request_no`.
+    """
+    bank, as_of = BankTables(spark, data_dir), selection.ages_on
+    wide = TableStore(spark, store_dir).read("wide_transactions") if store_dir else base.widened(bank, as_of)
+    shown = selection.apply(Facts(base.complete(wide)), bank["customers"], bank["branches"]).rows()
+    asked = [drilldown.Breakdown(by, metric, top)] if by else drilldown.OPENING_BREAKDOWNS
+    answers = map_concurrently(spark, lambda breakdown: drilldown.break_down(shown, breakdown), asked)
+    return union_numbered(answers, "request_no")
+
+
 def dashboard_branch_scores(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING, store_dir: str | None = None
 ) -> DataFrame:
