@@ -1,16 +1,25 @@
 """Properties of plans and tasks that decide whether a job survives a table a million times larger."""
 
-import multiprocessing
+import random
 import re
-from concurrent.futures import ProcessPoolExecutor
+from collections import Counter
+from datetime import datetime, timedelta
+from pathlib import Path
+from statistics import median
 
 import pytest
 
-from tests.support.compare import plan_of
-from tests.support.skewed_bank import ROW_COUNT, largest_tasks
+from tests.support import tables
+from tests.support.compare import plan_of, run_sql, tuples
+from tests.support.event_log import finished_tasks, in_own_process, logged_session
+from tests.support.skewed_bank import CLUSTER_IN_MINIATURE, ROW_COUNT, largest_tasks
+from tests.test_ledger import transfers_one_at_a_time
 from tillhouse.catalog import all_jobs
 from tillhouse.quality import cleansing
+from tillhouse.session import map_concurrently
 from tillhouse.sources.folders import BankTables
+from tillhouse.sources.store import MERGE_WIDTH, TableStore
+from tillhouse.specs import spec_sql
 
 JOBS = all_jobs()
 
@@ -24,14 +33,83 @@ def test_no_task_receives_even_half_of_a_hot_key(tmp_path):
         "executive_kpi",
         "fact_customer_asof_join",
         "fact_transaction_incremental_load",
+        "fraud_ring_groups",
         "stream_risk_scoring",
         "transfer_legs",
     ]
-    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as own_process:
-        largest = own_process.submit(largest_tasks, str(tmp_path), names).result()
+    largest = in_own_process(largest_tasks, str(tmp_path), names)
     assert {name: largest[name] for name in names if not 0 < largest[name] < ROW_COUNT / 6} == {}
 
 
+def run_logged(folder, data_dir, settings, options):
+    """Run jobs side by side, each with its options. Returns their rows, and the metrics of all tasks."""
+    spark = logged_session(folder, settings)
+
+    def run(name):
+        spark.sparkContext.setLocalProperty("job_name", name)
+        return name, tuples(JOBS[name](spark, data_dir, **options[name]))
+
+    return dict(map_concurrently(spark, run, options)), list(finished_tasks(spark, folder))
+
+
+def test_one_giant_circle_of_scarce_funds_settles_exactly_in_small_tasks(tmp_path):
+    dice = random.Random(5)
+
+    def request(number):
+        sender, receiver = (0 if dice.random() < 1 / 3 else dice.randrange(1, 60) for _ in range(2))
+        kind = "Transfer" if number % 2 else dice.choice(["Deposit", "Payment", "Payment"])
+        amount = dice.randrange(1, 60)
+        return tables.request(number, kind, account_id=sender, related_account_id=receiver, amount=amount)
+
+    accounts = [tables.account(number, balance=40) for number in range(60)]
+    data_dir = tables.write_bank(tmp_path / "bank", accounts=accounts, service_requests=list(map(request, range(4000))))
+    names = {"post_requests": {}, "transfer_settlement": {}}
+    results, tasks = in_own_process(run_logged, str(tmp_path), data_dir, CLUSTER_IN_MINIATURE, names)
+    assert results["transfer_settlement"] == transfers_one_at_a_time(data_dir)[0]
+    assert results["post_requests"] == sorted(run_sql(data_dir, spec_sql("post_requests"))[1])
+    assert max(metrics["Shuffle Read Metrics"]["Total Records Read"] for _, metrics in tasks) < 1000
+
+
+def test_the_models_go_over_the_transactions_once_or_twice(tmp_path, sample_dir):
+    options = {"model_suite_run": {"trees": 2}, "fraud_model_challenger": {}, "anomaly_features": {}}
+    _, tasks = in_own_process(run_logged, str(tmp_path), sample_dir, {"spark.sql.shuffle.partitions": "4"}, options)
+    row_count = len(tables.read_rows(sample_dir, "bank_transactions"))
+    scans = Counter(
+        properties["job_name"]
+        for properties, metrics in tasks
+        if metrics["Input Metrics"]["Records Read"] == row_count and properties["reads_parquet"]
+    )
+    assert scans["model_suite_run"] == scans["fraud_model_challenger"] == 1 and 0 < scans["anomaly_features"] <= 2
+
+
+def test_a_batch_costs_what_it_holds_however_long_the_stream_has_run(spark, tmp_path):
+    batches, batch_size = 32, 200
+    tables.land_file(tmp_path, "accounts", [tables.account(number, customer_id=number) for number in range(10)])
+    for batch in range(batches):
+        at = datetime(2026, 1, 1) + timedelta(hours=20 * batch)
+        ids = [*range(batch * batch_size, (batch + 1) * batch_size), 0]
+        lines = [
+            tables.feed_line(batch * 1000 + n, str(number), "9000", str(at), account_id=number % 10, received_at=at)
+            for n, number in enumerate(ids)
+        ]
+        tables.land_file(tmp_path, "transaction_feed", lines)
+    names = ("stream_fact_ingest", "stream_velocity_alerts")
+    options = {name: {"files_per_batch": 1, "store_dir": f"{tmp_path}/{name}"} for name in names}
+    settings = {"spark.sql.shuffle.partitions": "2"}
+    results, tasks = in_own_process(run_logged, str(tmp_path), str(tmp_path), settings, options)
+    assert [len(results[name]) for name in names] == [batches * batch_size, batches * 10 * 4]
+
+    rows = Counter()
+    for properties, metrics in tasks:
+        moved = metrics["Input Metrics"]["Records Read"] + metrics["Output Metrics"]["Records Written"]
+        rows[properties.get("job_name"), properties.get("streaming.sql.batchId")] += moved
+    for name in names:
+        early, late = (median(rows[name, str(batch)] for batch in span) for span in (range(1, 7), range(25, 31)))
+        assert 0 < late <= 1.2 * early
+    files = TableStore(spark, f"{tmp_path}/stream_fact_ingest").read("fact_feed_transaction").inputFiles()
+    assert len({Path(name).parent for name in files}) <= MERGE_WIDTH
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

@@ -1,5 +1,7 @@
 """Streams end with the same tables whatever their batches, the order of their files and their stops."""
 
+from statistics import median, quantiles
+
 import pytest
 
 from tests.support import tables
@@ -10,6 +12,7 @@ from tillhouse.sources.store import TableStore, appending
 from tillhouse.specs import spec_sql
 from tillhouse.streaming import jobs
 from tillhouse.streaming.runner import run_stream
+from tillhouse.streaming.scoring import VERDICT_COLUMNS
 
 
 @pytest.mark.parametrize(
@@ -84,3 +87,26 @@ def test_unusable_lines_are_quarantined_and_resends_only_append(spark, tmp_path,
         (3, "missing_transaction_id"),
         (4, "unreadable_date"),
     ]
+
+
+def test_anomaly_scores_follow_their_features_and_large_amounts_stand_out(spark, any_dir):
+    scores = jobs.stream_anomaly_scoring(spark, any_dir)
+    assert_matches_sql(scores.drop(*VERDICT_COLUMNS), any_dir, spec_sql("streamed_anomaly_features"))
+    rows = sorted(scores.collect(), key=lambda row: -row.amount)
+    assert all(row.is_anomaly == (row.anomaly_score > rows[0].alert_threshold) for row in rows)
+    if len(rows) >= 2000:
+        by_amount = [row.anomaly_score for row in rows]
+        assert median(by_amount[: len(rows) // 100]) > quantiles(by_amount, n=10)[-1]
+
+
+def test_anomaly_scores_are_the_same_in_batches_after_a_stop_and_out_of_turn(spark, awkward_dir, tmp_path, store_dir):
+    data_dir = tables.copy_tables(awkward_dir, tmp_path, "accounts", "bank_transactions")
+    lines = sorted(tables.read_rows(awkward_dir, "transaction_feed"), key=lambda line: line["landing_id"])
+    held_back = lines[::7]
+    del lines[::7]
+    for part in (lines[: len(lines) // 2], lines[len(lines) // 2 : -20], held_back[:-5], lines[-20:] + held_back[-5:]):
+        tables.land_file(data_dir, "transaction_feed", part)
+    with stopping_after_writing("anomaly_scores", occasion=2):
+        jobs.stream_anomaly_scoring(spark, data_dir, store_dir=store_dir, files_per_batch=1)
+    resumed = jobs.stream_anomaly_scoring(spark, data_dir, store_dir=store_dir, files_per_batch=1)
+    assert tuples(resumed) == tuples(jobs.stream_anomaly_scoring(spark, awkward_dir))

@@ -5,17 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.facts import Facts
+from tillhouse.analytics.facts import PROFILE_COLUMNS, Facts, amount_z
 from tillhouse.analytics.fraud import BURST_COUNT, BURST_VOLUME
-from tillhouse.functions.calendar import moment_literal, year_month
+from tillhouse.functions.calendar import date_key, moment_literal, year_month
 from tillhouse.functions.money import total
-from tillhouse.functions.risk import HIGH_RISK_SCORE, rule_score, z_score
-from tillhouse.operators.joins import look_up
-from tillhouse.sources.store import TableStore, replacing
-from tillhouse.streaming.ingest import MONTH, feed_facts, keep_first_copies
+from tillhouse.functions.risk import HIGH_RISK_SCORE, rule_score
+from tillhouse.operators.joins import look_up, possible_matches
+from tillhouse.sources.store import TableStore, rewriting
+from tillhouse.streaming.ingest import MONTH, FeedBatch, keep_first_copies
+from tillhouse.workspace import materialize_measured
 
 WINDOW_LENGTH = timedelta(hours=1)
 WINDOW_SLIDE = timedelta(minutes=15)
+ALERT_DAY = "window_day"
 
 
 def velocity_windows(facts: DataFrame) -> DataFrame:
@@ -35,27 +37,38 @@ def velocity_windows(facts: DataFrame) -> DataFrame:
     )
 
 
-def update_velocity_alerts(store: TableStore, lines: DataFrame, accounts: DataFrame) -> None:
-    """Take in a batch of feed lines, and work out anew the windows in the stretch of time that it touches.
+def update_velocity_alerts(store: TableStore, batch: FeedBatch, accounts: DataFrame) -> None:
+    """Take in a batch of feed lines, and work out anew its customers' windows in the stretch of time that it touches.
 
-    An alert is thus raised as soon as its window qualifies, without waiting for the window to close.
+    An alert is thus raised as soon as its window qualifies, without waiting for the window to close. Alerts lie by
+    day, and only the touched days are rewritten.
     """
-    counts = F.col("has_account") & ~F.col("is_late")
-    changed = keep_first_copies(store, "velocity_transactions", feed_facts(lines, accounts)).where(counts)
-    span = changed.agg(F.unix_micros(F.min("transaction_date")), F.unix_micros(F.max("transaction_date"))).first()
-    earliest, latest = map(moment_literal, span)
+    counts, moment = F.col("has_account") & ~F.col("is_late"), F.col("transaction_date")
+    customers, touched = materialize_measured(
+        keep_first_copies(store, "velocity_transactions", batch, accounts).where(counts).select("customer_id", moment),
+        size=F.count("*"),
+        earliest=F.unix_micros(F.min(moment)),
+        latest=F.unix_micros(F.max(moment)),
+        days=F.array_union(F.collect_set(date_key(moment)), F.collect_set(date_key(moment - WINDOW_LENGTH))),
+    )
+    latest = moment_literal(touched["latest"])
+    start, end = moment_literal(touched["earliest"]) - WINDOW_LENGTH, latest + WINDOW_LENGTH
+    in_reach = moment.between(start, end) & F.col(MONTH).between(year_month(start), year_month(end))
+    nearby = store.read("velocity_transactions").where(counts & in_reach)
+    theirs = possible_matches(nearby, customers, ["customer_id"], touched["size"])
 
-    start, end = earliest - WINDOW_LENGTH, latest + WINDOW_LENGTH
-    is_touched = F.coalesce(F.col("window_start").between(start, latest), F.lit(False))
-    in_reach = F.col("transaction_date").between(start, end) & F.col(MONTH).between(year_month(start), year_month(end))
-    fresh = velocity_windows(store.read("velocity_transactions").where(counts & in_reach)).where(is_touched)
-    untouched = store.read_or_empty("velocity_alerts", fresh.schema).where(~is_touched)
-    store.commit(replacing("velocity_alerts", fresh.unionByName(untouched)))
+    on_touched_day, in_stretch = F.col(ALERT_DAY).isin(touched["days"]), F.col("window_start").between(start, latest)
+    customers = customers.select(F.col("customer_id").alias("touched_id")).distinct()
+    is_touched = (F.col("customer_id") == F.col("touched_id")) & in_stretch
+    fresh = velocity_windows(theirs).withColumn(ALERT_DAY, date_key("window_start"))
+    untouched = store.read_or_empty("velocity_alerts", fresh.schema).join(customers, is_touched, "left_anti")
+    alerts = fresh.join(customers, is_touched, "left_semi").unionByName(untouched).where(on_touched_day)
+    store.commit(rewriting("velocity_alerts", alerts.hint("rebalance", ALERT_DAY), ALERT_DAY, touched["days"]))
 
 
 def account_profiles(history: Facts) -> DataFrame:
     """Every account with its owner's mean amount and standard deviation, so that scoring takes a single join."""
-    profiles = history.amount_profiles().select("customer_id", "avg_ticket", "std_ticket")
+    profiles = history.amount_profiles().select("customer_id", *PROFILE_COLUMNS)
     return look_up(history.accounts.select("account_id", "customer_id"), profiles, ["customer_id"])
 
 
@@ -63,7 +76,7 @@ def risk_scores(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score typed feed lines against `account_profiles`. Lines of unknown accounts are left out."""
     return (
         transactions.join(profiles, "account_id")
-        .withColumn("amount_z", z_score("amount", "avg_ticket", "std_ticket"))
+        .withColumn("amount_z", amount_z())
         .withColumn("risk_score", rule_score("amount_z", "amount", "transaction_date"))
         .withColumn("is_high_risk", F.col("risk_score") >= HIGH_RISK_SCORE)
         .select("landing_id", "transaction_id", "customer_id", "amount", "amount_z", "risk_score", "is_high_risk")

@@ -1,20 +1,53 @@
-"""The feed as a fact table: the first usable copy of every transaction, however late a resend comes."""
+"""The feed as a fact table: the first usable copy of every transaction, however late a resend comes.
+
+Which copy is the first is kept per id in Spark's keyed state, so a batch never searches the stored facts for resends.
+"""
 
 from datetime import timedelta
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.domain import UNKNOWN_ID
 from tillhouse.functions.calendar import date_key, year_month
-from tillhouse.operators.joins import possible_matches
 from tillhouse.quality import cleansing
-from tillhouse.sources.store import Change, TableStore, appending, partition_values, rewriting
-from tillhouse.workspace import materialize, materialize_counted
+from tillhouse.sources.store import Change, TableStore, appending, rewriting
+from tillhouse.workspace import materialize, materialize_measured
 
 LATE_AFTER = timedelta(hours=24)
 MONTH = "txn_month"
 
+_SIGHTING = ("first_landing_id", "was_seen", "least_month", "greatest_month")
+
+
+def with_sightings(feed: DataFrame) -> DataFrame:
+    """A stream of the feed's lines and, in rows of their own, all that is known of each id that a batch holds."""
+    usable = cleansing.readable(feed.where(F.col("transaction_id").isNotNull()))
+    month = year_month("transaction_date")
+    sightings = (
+        usable.withColumn("batch_time", F.current_timestamp())
+        .groupBy("transaction_id")
+        .agg(
+            F.min("landing_id").alias("first_landing_id"),
+            (F.min("batch_time") < F.max("batch_time")).alias("was_seen"),
+            F.min(month).alias("least_month"),
+            F.max(month).alias("greatest_month"),
+        )
+    )
+    return feed.unionByName(sightings, allowMissingColumns=True)
+
+
+class FeedBatch(NamedTuple):
+    lines: DataFrame
+    sightings: DataFrame
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> Self:
+        """Take a batch of `with_sightings` apart. It is computed just once, since that updates the state."""
+        batch, is_line = materialize(batch), F.col("first_landing_id").isNull()
+        return cls(batch.where(is_line).drop(*_SIGHTING), batch.where(~is_line).select("transaction_id", *_SIGHTING))
+
 
 def feed_facts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """The first usable line of each transaction, typed, with its account's customer and branch or else -1."""
@@ -41,27 +74,28 @@ def feed_facts(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 def quarantining(lines: DataFrame) -> Change:
     """Append the unusable lines to `feed_quarantine`, as they landed and with the reason."""
     unusable = lines.withColumn("reason", cleansing.rejection_reason()).dropna(subset="reason")
-    return appending("feed_quarantine", unusable)
+    return appending("feed_quarantine", unusable.hint("rebalance"))
 
 
-def keep_first_copies(store: TableStore, table: str, facts: DataFrame) -> DataFrame:
+def keep_first_copies(store: TableStore, table: str, batch: FeedBatch, accounts: DataFrame) -> DataFrame:
     """Store those of a batch's `feed_facts` that are no resend. Returns the facts that were added or displaced.
 
     Files normally come in the order they landed, and this only appends. If one is taken up out of turn, its
-    facts displace their later copies, and just the months that hold those are rewritten.
+    facts displace their later copies, and just the months that may hold those are rewritten.
     """
-    if not store.has(table):
-        store.commit(appending(table, facts, MONTH))
-        return store.read(table)
-
-    stored = store.read(table)
-    facts, fact_count = materialize_counted(facts)
-    rivals = possible_matches(stored, facts, ["transaction_id"], fact_count).select(
-        "transaction_id", F.col("landing_id").alias("rival_landing_id"), F.col(MONTH).alias("rival_month")
+    facts = feed_facts(batch.lines, accounts)
+    firsts, rivals = materialize_measured(
+        facts.join(batch.sightings, "transaction_id").where(F.col("landing_id") <= F.col("first_landing_id")),
+        months=F.collect_set(F.when(F.col("was_seen"), F.array("least_month", "greatest_month"))),
     )
-    is_first = F.col("rival_landing_id").isNull() | (F.col("landing_id") < F.col("rival_landing_id"))
-    firsts = materialize(facts.join(rivals, "transaction_id", "left").where(is_first))
-    added, months = firsts.select(*facts.columns), partition_values(firsts.dropna(subset="rival_month"), "rival_month")
-    nearby = stored.where(F.col(MONTH).isin(months))
-    store.commit(rewriting(table, added.unionByName(nearby.join(added, "transaction_id", "left_anti")), MONTH, months))
+    added, stored_months = firsts.select(*facts.columns), store.partitions(table) if store.has(table) else []
+    months = [month for month in stored_months if any(least <= month <= most for least, most in rivals["months"])]
+    nearby = store.read(table).where(F.col(MONTH).isin(months)) if months else added.limit(0)
+    rows = added.unionByName(nearby.join(added, "transaction_id", "left_anti"))
+    store.commit(rewriting(table, by_month(rows), MONTH, months))
     return added.unionByName(nearby.join(added, "transaction_id", "left_semi"))
+
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Lay rows out for few files, each in time order so that a read of a few hours skips most of it."""
+    return rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "transaction_date")

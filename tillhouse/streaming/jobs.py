@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics.facts import account_facts
 from tillhouse.quality import cleansing
 from tillhouse.sources.folders import BankTables
-from tillhouse.sources.store import TableStore, appending, replacing
-from tillhouse.streaming import alerts, ingest, tables
+from tillhouse.sources.store import BUCKET, TableStore, appending, replacing
+from tillhouse.streaming import alerts, ingest, scoring, tables
+from tillhouse.streaming.ingest import FeedBatch, with_sightings
 from tillhouse.streaming.runner import run_stream
 
 FILES_PER_BATCH = 1_000
@@ -27,11 +28,12 @@ def stream_fact_ingest(
     """Load the feed's transactions into a fact table as they arrive, each once, and quarantine unusable lines."""
     bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
 
-    def load(lines: DataFrame) -> None:
-        store.commit(ingest.quarantining(lines))
-        ingest.keep_first_copies(store, "fact_feed_transaction", ingest.feed_facts(lines, bank["accounts"]))
+    def load(rows: DataFrame) -> None:
+        batch = FeedBatch.of(rows)
+        store.commit(ingest.quarantining(batch.lines))
+        ingest.keep_first_copies(store, "fact_feed_transaction", batch, bank["accounts"])
 
-    run_stream(bank.stream("transaction_feed", files_per_batch), store, "fact_ingest", load, every)
+    run_stream(with_sightings(bank.stream("transaction_feed", files_per_batch)), store, "fact_ingest", load, every)
     return store.read("fact_feed_transaction").drop("has_account", ingest.MONTH)
 
 
@@ -65,13 +67,13 @@ def stream_velocity_alerts(
 ) -> DataFrame:
     """Raise an alert when a customer moves more than 50,000 in five or more transactions within an hour."""
     bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
-    feed = bank.stream("transaction_feed", files_per_batch).drop("description")
+    feed = with_sightings(bank.stream("transaction_feed", files_per_batch).drop("description"))
 
-    def watch(lines: DataFrame) -> None:
-        alerts.update_velocity_alerts(store, lines, bank["accounts"])
+    def watch(rows: DataFrame) -> None:
+        alerts.update_velocity_alerts(store, FeedBatch.of(rows), bank["accounts"])
 
     run_stream(feed, store, "velocity_alerts", watch, every)
-    return store.read("velocity_alerts")
+    return store.read("velocity_alerts").drop(alerts.ALERT_DAY)
 
 
 def stream_risk_scoring(
@@ -95,6 +97,27 @@ def stream_risk_scoring(
     return store.read("risk_scores")
 
 
+def stream_anomaly_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Score each arriving transaction by its size, velocity and branch spread with the stored isolation forest.
+
+    A store without a model gets one first, grown on the booked history. It then stays as it is.
+    """
+    bank, store = BankTables(spark, data_dir), TableStore(spark, store_dir)
+    if not store.has("anomaly_model"):
+        scoring.deploy_model(store, account_facts(bank).loaded())
+    scorer = scoring.Scorer(store, bank["accounts"], bank["bank_transactions"].select("transaction_id"))
+    feed = with_sightings(bank.stream("transaction_feed", files_per_batch).drop("description"))
+    run_stream(feed, store, "anomaly_scoring", lambda rows: scorer.score(FeedBatch.of(rows)), every)
+    return store.read("anomaly_scores").select(*scoring.SCORED_COLUMNS)
+
+
 def stream_customer_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -108,4 +131,4 @@ def stream_customer_upsert(
     tables.add_registered_customers(store, bank["customers"])
     edits = bank.stream("customer_changes", files_per_batch)
     run_stream(edits, store, "customer_upsert", lambda batch: tables.apply_edits(store, batch), every)
-    return store.read("current_customers").drop("bucket")
+    return store.read("current_customers").drop(BUCKET)

@@ -1,16 +1,24 @@
 """Running a stream into stored tables, each batch exactly once.
 
-State lives in those tables and not behind a watermark, because a bank may not drop a row for being late.
+No state is kept behind a watermark, because a bank may not drop a row for being late.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import configure
+from tillhouse.session import configure, use_defaults
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.store import TableStore
 
+# Used where a session has no value of its own: keyed state on disk, of which a batch uploads only its changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_stream(
     source: DataFrame, store: TableStore, name: str, update: Callable[[DataFrame], None], every: str | None = None
@@ -18,8 +26,9 @@ def run_stream(
     """Hand each batch to `update`: until what has landed is used up or, `every` so often, until stopped.
 
     All that `update` commits is published together with the batch's number. When Spark repeats a batch after a
-    stop, it has therefore either left no trace or is recognized and skipped.
+    stop, it has therefore either left no trace or is recognized and skipped. The tables are compacted as it goes.
     """
+    use_defaults(store.spark, STATE_DEFAULTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.mark(name, default=-1):
@@ -27,9 +36,11 @@ def run_stream(
             configure(batch.sparkSession)
             with store.transaction():
                 update(batch)
+                store.compact()
                 store.commit(marks={name: batch_id})
 
-    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", store.files.path(f"_streams/{name}"))
+    progress = store.files.path(f"_streams/{name}")
+    writer = source.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", progress)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()

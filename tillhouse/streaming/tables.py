@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import day_of
 from tillhouse.functions.money import amount_of_type, total
 from tillhouse.operators.dedup import keep_last
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import BUCKET, TableStore
 from tillhouse.warehouse.customer_history import EDIT_ORDER, TRACKED_COLUMNS
 
 VOLUMES = ("total_volume", "deposit_volume", "withdrawal_volume")
 
-# Customers are stored in this many buckets, of which a batch rewrites only those that it has edits for.
-CUSTOMER_BUCKETS = 16
-
 
 def add_to_daily_totals(store: TableStore, transactions: DataFrame, accounts: DataFrame) -> None:
     """Add a batch of booked transactions to `branch_daily_volume`, each on its own day however long ago."""
@@ -34,18 +31,22 @@ def add_to_daily_totals(store: TableStore, transactions: DataFrame, accounts: Da
     store.commit(store.upserting("branch_daily_volume", added_up(singly), keys, "txn_year", added_up))
 
 
-def apply_edits(store: TableStore, edits: DataFrame) -> None:
-    """Insert or update `current_customers`. An edit wins only if it is newer than the one that a customer has."""
+def apply_edits(store: TableStore, edits: DataFrame, customer_count: int = 0) -> None:
+    """Insert or update `current_customers`. An edit wins only if it is newer than the one that a customer has.
+
+    Only the edited customers' buckets are rewritten. A new table gets as many as suit `customer_count`.
+    """
 
     def newest(versions: DataFrame) -> DataFrame:
         return keep_last(versions, ["customer_id"], EDIT_ORDER)
 
-    bucket = F.pmod(F.hash("customer_id"), CUSTOMER_BUCKETS).alias("bucket")
-    rows = newest(edits).select("customer_id", *TRACKED_COLUMNS, "change_id", "changed_at", bucket)
-    store.commit(store.upserting("current_customers", rows, ["customer_id"], "bucket", newest))
+    rows = newest(edits).select("customer_id", *TRACKED_COLUMNS, "change_id", "changed_at")
+    rows = store.bucketed("current_customers", rows, "customer_id", customer_count)
+    store.commit(store.upserting("current_customers", rows, ["customer_id"], BUCKET, newest))
 
 
 def add_registered_customers(store: TableStore, customers: DataFrame) -> None:
     """Insert the customers that `current_customers` lacks, as edits that any real edit is newer than."""
     undated = {"change_id": F.lit(None).cast("long"), "changed_at": F.lit(None).cast("timestamp")}
-    apply_edits(store, store.absent("current_customers", customers, ["customer_id"]).withColumns(undated))
+    unlisted = store.absent("current_customers", customers, ["customer_id"])
+    apply_edits(store, unlisted.withColumns(undated), customers.count())
