@@ -8,40 +8,13 @@ import pytest
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.faults import stopping_after_writing
+from tests.support.teller import transfers_one_at_a_time
 from tillhouse.ledger import jobs
 from tillhouse.sources.folders import BankTables
 from tillhouse.sources.store import TableStore
 from tillhouse.specs import spec_sql
 
 
-def transfers_one_at_a_time(data_dir):
-    """The expected outcomes, and the balances that they leave."""
-    accounts = {row["account_id"]: row for row in tables.read_rows(data_dir, "accounts")}
-    requests = {(row["requested_at"], row["request_id"]): row for row in tables.read_rows(data_dir, "service_requests")}
-    outcomes = []
-    for _, request in sorted(requests.items()):
-        if request["request_type"] != "Transfer":
-            continue
-        ids, amount = (request["account_id"], request["related_account_id"]), request["amount"]
-        sender, receiver = map(accounts.get, ids)
-        if amount is None or amount <= 0:
-            outcome = "invalid_amount"
-        elif ids[0] is not None and ids[0] == ids[1]:
-            outcome = "same_account"
-        elif not (sender and receiver):
-            outcome = "unknown_account"
-        elif sender["balance"] < amount:
-            outcome = "insufficient_funds"
-        elif sender["status"] != "Active":
-            outcome = "not_active"
-        else:
-            outcome = "settled"
-            sender["balance"] -= amount
-            receiver["balance"] += amount
-        outcomes.append((request["request_id"], *ids, amount, outcome, sender and sender["balance"]))
-    return sorted(outcomes), sorted((number, account["balance"]) for number, account in accounts.items())
-
-
 @pytest.fixture(scope="module")
 def scarce_dir(tmp_path_factory):
     """Three separate circles of nearly empty accounts, so that almost every request hangs on earlier ones."""

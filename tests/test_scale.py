@@ -13,7 +13,7 @@ from tests.support import tables
 from tests.support.compare import plan_of, run_sql, tuples
 from tests.support.event_log import finished_tasks, in_own_process, logged_session
 from tests.support.skewed_bank import CLUSTER_IN_MINIATURE, ROW_COUNT, largest_tasks
-from tests.test_ledger import transfers_one_at_a_time
+from tests.support.teller import transfers_one_at_a_time
 from tillhouse.catalog import all_jobs
 from tillhouse.quality import cleansing
 from tillhouse.session import map_concurrently

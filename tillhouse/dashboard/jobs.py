@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import rfm_until_latest
 from tillhouse.analytics.facts import Facts, booked_facts

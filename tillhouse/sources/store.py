@@ -105,7 +105,8 @@ class TableStore:
     def bucketed(self, table: str, rows: DataFrame, key: str, row_count: int = 0) -> DataFrame:
         """Add the partition column `BUCKET`. The `row_count` of a table's first rows fixes how many buckets it has."""
         wanted = math.ceil(row_count * BUCKETS_PER_TASK / rows_per_task(self.spark))
-        buckets = self._state["marks"].setdefault(f"{table}_buckets", min(max(wanted, 1), MAX_BUCKETS))
+        with self._publishing:
+            buckets = self._state["marks"].setdefault(f"{table}_buckets", min(max(wanted, 1), MAX_BUCKETS))
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), buckets).cast("int"))
 
     def partitions(self, table: str) -> set[int]:
@@ -199,8 +200,9 @@ class TableStore:
         before, self._in_transaction = deepcopy(self._state), True
         try:
             yield
-            self._state["version"] += 1
-            self.files.publish_text(_version_file(self._state["version"]), json.dumps(self._state))
+            if self._state != before:
+                self._state["version"] += 1
+                self.files.publish_text(_version_file(self._state["version"]), json.dumps(self._state))
         except BaseException:
             self._state = before
             raise
