@@ -93,8 +93,9 @@ class Scorer:
         )
 
     def _scores(self, windowed: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The carried rows, which have no month, only fill the windows."""
         return (
-            look_up(windowed.dropna(subset="landing_id"), profiles, ["customer_id"])
+            look_up(windowed.dropna(subset=MONTH), profiles, ["customer_id"])
             .withColumn("amount_z", amount_z())
             .withColumn("anomaly_score", self.forest.score(ANOMALY_FEATURES))
             .withColumn("alert_threshold", F.lit(self.threshold))
