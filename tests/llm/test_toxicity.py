@@ -58,6 +58,13 @@ def test_unseen_posts_are_told_apart_and_scores_are_calibrated(spark, model):
     assert np.mean([row.score for row in rows]) == pytest.approx(0.2, abs=0.02)
 
 
+def test_an_everyday_word_with_a_slight_lean_is_no_term(spark):
+    texts = [f"{text} today" if at % 5 < 3 else text for at, text in enumerate(forum(4, 600))]
+    labels = small_frame(spark, [(at, int(at % 5 == 0)) for at in range(600)], LABELS)
+    scored = ToxicityModel.fit(documents(spark, texts), labels).score(documents(spark, ["today", "blorg"]))
+    assert [bool(row.evidence) for row in scored.collect()] == [False, True]
+
+
 def test_evidence_is_the_nearest_by_cosine_with_frequencies_from_all_documents(posts, model):
     counts = term_counts(posts.toArrow()["text"].combine_chunks(), model.vocabulary)
     vectors = np.zeros((counts.count, len(model.vocabulary)))

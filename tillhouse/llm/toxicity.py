@@ -29,6 +29,10 @@ FOLDS = 5
 # The least G statistic of a term. Chance alone gets about one term in 30,000 this far.
 MIN_EVIDENCE = 16.0
 
+# A term must also be this many times as common in toxic examples. In a large sample, everyday words pass the test by
+# a slight lean; they would blur the neighbours and put nearly every example on every query's posting lists.
+MIN_LIFT = 5
+
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _CHUNK_BYTES = 1 << 18
@@ -219,14 +223,14 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[np.ndarray]:
 
 
 def _g_statistic(toxic: Column, clean: Column, toxic_total: int, clean_total: int) -> Column:
-    """For a term in so many toxic and clean examples; 0 unless it is more common among the toxic."""
+    """For a term in so many toxic and clean examples; 0 unless it has `MIN_LIFT` among the toxic."""
 
     def log_likelihood(one: Column, other: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / (one + other))).otherwise(0) for part in (one, other))
 
     apart = log_likelihood(toxic, clean) + log_likelihood(toxic_total - toxic, clean_total - clean)
     together = log_likelihood(F.lit(toxic_total), F.lit(clean_total))
-    return F.when(toxic * clean_total > clean * toxic_total, 2 * (apart - together)).otherwise(0)
+    return F.when(toxic * clean_total > MIN_LIFT * clean * toxic_total, 2 * (apart - together)).otherwise(0)
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
