@@ -28,6 +28,12 @@ LAYOUTS = {
     "<div><p>Buy now!</div><div>© 2024 Site</div>",
     "tables": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; Site</table>",
     "bare": STORY,
+    "boxes as paragraphs": f"<div>{LINKS}</div><div><h1>Title</h1><div class=p>{ONE}</div><div class=p>Yes</div>"
+    f"<div class=p>{TWO}</div></div><div class=q>{NOISE}</div>",
+    "title apart": f'<div>{LINKS}</div><div><h1>Title</h1><div class="entry"><p>{ONE}<p>Yes<p>{TWO}</div></div>',
+    "linked title": f'<article><h1><a href="/">Title</a></h1><p>{ONE}<p>Yes<p>{TWO}</article>',
+    "two halves": f"<div class=k><h1>Title</h1><p>{ONE}</div><div class=z>{LINKS}</div><div class=k><p>Yes<p>{TWO}",
+    "long unmarked thread": f"<div>{STORY}</div><div>{f'<div class=c><p>{NOISE}</div>' * 6}</div>",
     "long comments": f'<article>{STORY}<section id="comments">'
     f'{f"<article><p>{NOISE}</article>" * 9}</section></article>',
     "unmarked comments": f"<div>{STORY}</div><div><h3>3 voices</h3>{f'<div><b>Kim</b><p>{NOISE}</div>' * 3}</div>",

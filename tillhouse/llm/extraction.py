@@ -9,7 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import compress
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import bounds_of
 from tillhouse.llm.corpus import bounded_sample, prepare
 from tillhouse.llm.flow import Network
 from tillhouse.llm.logistic import fit_logistic
@@ -25,14 +26,15 @@ from tillhouse.llm.markup import ARTICLE, MAIN, NAMED_CONTENT, Block, Element, P
 
 # The classifier's features, with the weights that it starts from.
 PRIOR_WEIGHTS = {
-    "constant": -2.0,
+    "constant": -3.0,
     "length": 0.5,
     "link_share": -5.0,
     "ends_sentence": 0.5,
     "is_heading": 1.0,
+    "is_title": 2.8,
     "is_prose": 0.5,
     "has_copyright": -3.0,
-    "in_densest_part": 3.5,
+    "in_densest_part": 4.5,
 }
 # The prior pulls this hard per labelled block. The labels come from well-marked pages, and the rest must be served too.
 PRIOR_PULL = 0.05
@@ -46,9 +48,13 @@ UNCLAIMED_ODDS = -5.0
 # The cost of parting two blocks of one element; it falls with their distance in the tree.
 SMOOTHNESS = 4.0
 
+# The text of the container that holds the title counts this many times, so that a long thread of comments loses.
+TITLE_FACTOR = 4
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p blockquote pre".split())
 _TEXT_LEVEL = _HEADINGS | _PROSE | frozenset("ul ol li dl dt dd figure figcaption".split())
+_LAYOUT_BOXES = frozenset("form div section main article".split())
 _CAPACITY_UNIT = 1000
 
 
@@ -126,26 +132,27 @@ def smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]
     for at, block in enumerate(blocks):
         if at:
             yield at - 1, at, SMOOTHNESS / (1 + block.distance**2 / 4)
-        sibling = last_child.get(id(block.element.parent), at - 1)
+        sibling = last_child.get(block.element.parent, at - 1)
         if sibling < at - 1:
             yield sibling, at, SMOOTHNESS / 4
-        last_child[id(block.element.parent)] = at
+        last_child[block.element.parent] = at
 
 
 def weigh(page: Page) -> Evidence:
     blocks = page.blocks
-    plain_chars = [len(block.text) * (1 - block.link_share) for block in blocks]
-    in_furniture = _covered(page, _furniture(page, plain_chars))
+    is_title = np.array([block.element.tag == "h1" for block in blocks], bool)
+    plain_shares = np.array([1 - block.link_share for block in blocks])
+    plain_chars = plain_shares * [len(block.text) for block in blocks]
+    in_furniture = _covered(page, _furniture(page, plain_chars, is_title))
     free_chars = np.where(in_furniture, 0, plain_chars)
-    link_shares = np.array([block.link_share for block in blocks])
 
-    # The strongest claim counts that holds a fair part of the text; a teaser in an `article` tag does not.
+    # The strongest claim counts that holds the title or a fair part of the text; a teaser in an `article` does not.
     markup = np.zeros(len(blocks))
     for claim in (ARTICLE, MAIN, NAMED_CONTENT):
         claimed = _covered(page, (element for element in page.elements if element.claim >= claim))
-        has_title = any(block.element.tag == "h1" for block in compress(blocks, claimed & ~in_furniture))
-        if has_title or 4 * free_chars[claimed].sum() > free_chars.sum():
-            markup = np.where(claimed, CLAIM_ODDS[claim] * (1 - link_shares), UNCLAIMED_ODDS)
+        if (claimed & is_title & ~in_furniture).any() or 4 * free_chars[claimed].sum() > free_chars.sum():
+            inside = CLAIM_ODDS[claim] * np.maximum(plain_shares, is_title)
+            markup = np.where(claimed, inside, UNCLAIMED_ODDS * ~is_title)
             free_chars = free_chars * claimed
             break
 
@@ -155,11 +162,11 @@ def weigh(page: Page) -> Evidence:
 
 
 def _shape(block: Block, in_densest_part: bool) -> tuple:
+    """The features of `PRIOR_WEIGHTS`, in that order."""
     text, tag = block.text, block.element.tag
     length = min(math.log(len(text) / 80), 2)
-    has_copyright = "©" in text and length < 1
-    ends_sentence = text[-1] in '.!?"”。'
-    return 1, length, block.link_share, ends_sentence, tag in _HEADINGS, tag in _PROSE, has_copyright, in_densest_part
+    kinds = tag in _HEADINGS, tag == "h1", tag in _PROSE
+    return 1, length, block.link_share, text[-1] in '.!?"”。', *kinds, "©" in text and length < 1, in_densest_part
 
 
 def _covered(page: Page, elements: Iterable[Element]) -> np.ndarray:
@@ -171,31 +178,39 @@ def _covered(page: Page, elements: Iterable[Element]) -> np.ndarray:
     return np.cumsum(steps[:-2]) > 0
 
 
-def _furniture(page: Page, plain_chars: list[float]) -> Iterator[Element]:
+def _furniture(page: Page, plain_chars: np.ndarray, is_title: np.ndarray) -> Iterator[Element]:
     """The elements marked as furniture, but for two that often are by mistake.
 
-    One is a form or a layout box around most of the page and its title. The other is the article's own header.
+    One is a form or a layout box around most of the page and its title or `main`. The other is the article's header.
     """
-    chars = list(accumulate(plain_chars, initial=0))
-    titles = list(accumulate((block.element.tag == "h1" for block in page.blocks), initial=0))
+    in_main = _covered(page, (element for element in page.elements if element.claim == MAIN))
+    chars, titles, mains = (bounds_of(counts).tolist() for counts in (plain_chars, is_title, in_main))
     for element in page.elements:
-        if element.is_furniture and element.start < element.stop:
-            has_title = titles[element.stop] > titles[element.start]
-            holds_most = 2 * (chars[element.stop] - chars[element.start]) > chars[-1]
-            is_wrapper = holds_most and element.tag in ("form", "div", "section", "main", "article")
-            if not (has_title and (is_wrapper or element.parent.claim)):
+        if element.is_furniture and (start := element.start) < (stop := element.stop):
+            has_title, has_main = titles[stop] > titles[start], mains[stop] > mains[start]
+            is_wide = 2 * (chars[stop] - chars[start]) > chars[-1] and element.tag in _LAYOUT_BOXES
+            if not (is_wide and (has_title or has_main) or has_title and element.parent.claim):
                 yield element
 
 
 def _densest_part(blocks: Sequence[Block], chars: list[float]) -> list[Element]:
-    """The container with the most text directly in it; text one level further down counts half."""
-    scores, containers = Counter(), {}
-    for block, size in zip(blocks, chars, strict=True):
-        element = block.element
-        while element.parent and (element.tag in _TEXT_LEVEL or element.stop - element.start == 1):
-            element = element.parent
-        for container, share in ((element, 1), (element.parent, 0.5)):
-            if container and size:
-                containers[id(container)] = container
-                scores[id(container)] += size * share
-    return [containers[key] for key, _ in scores.most_common(1)]
+    """The container with the most text directly in it, and its siblings of the same class.
+
+    Text one level further down counts half. Like boxes of one block each are paragraphs and not containers.
+    """
+    boxes = []
+    for block in blocks:
+        boxes.append(block.element)
+        while boxes[-1].tag in _TEXT_LEVEL:
+            boxes[-1] = boxes[-1].parent
+    lone_looks = Counter(box.look for box in boxes if box.stop - box.start == 1)
+
+    scores, titled = Counter(), set()
+    for block, box, size in zip(blocks, boxes, chars, strict=True):
+        if size and block.element.tag == "h1":
+            titled.add(box)
+        container = box.parent if box.stop - box.start == 1 and lone_looks[box.look] > 1 else box
+        scores.update({container: size, container.parent: size / 2})
+    del scores[None]
+    best = max(scores, key=lambda box: scores[box] * (TITLE_FACTOR if box in titled else 1), default=None)
+    return [box for box in +scores if box is best or box.classes and box.look == best.look]

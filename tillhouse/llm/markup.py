@@ -57,7 +57,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBING_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     tag: str
     parent: Self | None
@@ -66,10 +66,16 @@ class Element:
     claim: int = 0
     is_unread: bool = False
     is_link: bool = False
+    classes: str = ""
     # The blocks that lie wholly inside it.
     start: int = 0
     stop: int = 0
 
+    @property
+    def look(self) -> tuple:
+        """Equal for siblings that a template made alike."""
+        return self.parent, self.tag, self.classes
+
 
 class Block(NamedTuple):
     text: str
@@ -166,6 +172,7 @@ class Page:
 
 def _read_attributes(element: Element, attributes: str) -> None:
     given = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
+    element.classes = given.get("class", "")
     element.is_link |= element.tag == "a" and "href" in given
     element.is_unread |= "hidden" in given or "style" in given and bool(_HIDING_STYLE.search(given["style"]))
     if given.get("itemprop") == "articleBody" or given.get("role") == "article":
@@ -174,7 +181,7 @@ def _read_attributes(element: Element, attributes: str) -> None:
         element.claim = max(element.claim, MAIN)
 
     # A heading's id is made from its words, not from its role on the page.
-    names = given.get("class", ""), given.get("role", ""), "" if element.tag[1:].isdigit() else given.get("id", "")
+    names = element.classes, given.get("role", ""), "" if element.tag[1:].isdigit() else given.get("id", "")
     if any(names):
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_NAME.sub("", " ".join(names)))}
         element.is_furniture |= not words.isdisjoint(FURNITURE_WORDS)
