@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Python workers hold a small multiple of one Arrow batch, so this bounds their memory.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 # Rows pass a hash filter by chance, so it lets through this many times as many as a sample needs.
 OVERDRAW = 2

@@ -27,6 +27,7 @@ from tillhouse.functions.columns import random_fraction
 from tillhouse.llm.arrays import deal, lists, pack, unpack
 from tillhouse.llm.corpus import hot_keys, identified, prepare, shard_count
 from tillhouse.llm.suffixes import MARK, Piece, Sampling, covered_spans
+from tillhouse.operators.joins import look_up
 from tillhouse.sources.files import Files
 from tillhouse.sources.frames import small_frame, union_all
 from tillhouse.workspace import dropping_shuffles, output_folder
@@ -111,11 +112,14 @@ def cut_marked(docs: DataFrame, marks: DataFrame, match_bytes: int = MATCH_BYTES
         return pc.if_else(texts.is_valid(), pa.array(kept, pa.string()), None)
 
     prepare(docs.sparkSession)
+    docs = docs.drop("spans").withColumn("doc_id", F.col("doc_id").cast("long"))
+    # Each use of a function in a task takes a Python worker. The look-up's own shuffle keeps the spans' function out of
+    # this task, and being nondeterministic keeps these two from being copied into filters on their results.
+    remainders = {"kept_bytes": kept_bytes, "text": kept_text}
     return (
-        docs.drop("spans")
-        .join(_spans(marks, match_bytes), "doc_id", "left")
+        look_up(docs, _spans(marks, match_bytes), ["doc_id"])
         .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
-        .withColumns({"kept_bytes": kept_bytes(_text_bytes(), "spans"), "text": kept_text(_text_bytes(), "spans")})
+        .withColumns({name: cut.asNondeterministic()(_text_bytes(), "spans") for name, cut in remainders.items()})
     )
 
 
