@@ -14,7 +14,7 @@ from tests.llm.support import DOCUMENTS, by_id, documents, prose
 from tillhouse.llm import queries
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
-from tillhouse.llm.pieces import Decoder, PieceCodec, _encode
+from tillhouse.llm.pieces import Decoder, Encoder, PieceCodec
 from tillhouse.sources.frames import small_frame
 
 AWKWARD = ["", " ", "a", " a  b   c ", "\n\ta\r\n", "<s> </s> <unk>", "🙂 漢字 \0", "a▁b ▁ c▁ d", "ﬁ Ａ b", "12 345"]
@@ -32,7 +32,7 @@ def original(codec):
 
 @pytest.fixture(scope="module")
 def rebuilt(codec):
-    return codec.model.tokenizer(), Decoder(codec.model)
+    return Encoder(codec.serialized, verify=True), Decoder(codec.model)
 
 
 def field(number, value):
@@ -59,16 +59,16 @@ def small_model(algorithm, byte_fallback, normaliser):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text() | st.text(" ▁ab\n"), min_size=1, max_size=5))
 def test_any_texts_encode_and_decode_like_the_original(original, rebuilt, texts):
-    tokenizer, decoder = rebuilt
-    ids, parity = _encode(pa.array(texts), tokenizer, original, by_word=True)
+    encoder, decoder = rebuilt
+    ids, parity = encoder.encode(pa.array(texts))
     assert ids.to_pylist() == original.encode(texts) and all(parity.to_pylist())
     assert decoder.decode(ids).to_pylist() == [original.decode(row) for row in ids.to_pylist()]
-    assert decoder.decode(ids).to_pylist() == tokenizer.decode_batch(ids.to_pylist())
+    assert decoder.decode(ids).to_pylist() == encoder.tokenizer.decode_batch(ids.to_pylist())
 
 
 def test_runs_of_spaces_break_ties_like_the_original(original, rebuilt):
     texts = [f"{start}{' ' * count}{end}" for count in range(80) for start in ("", "x") for end in ("", "the", "\n")]
-    assert [encoding.ids for encoding in rebuilt[0].encode_batch(texts)] == original.encode(texts)
+    assert [encoding.ids for encoding in rebuilt[0].tokenizer.encode_batch(texts)] == original.encode(texts)
 
 
 @pytest.mark.parametrize(("algorithm", "byte_fallback"), [(UNIGRAM, True), (UNIGRAM, False), (BPE, False)])
@@ -88,12 +88,14 @@ def test_other_models_and_their_normalisers(spark, tmp_path, algorithm, byte_fal
     assert all(row.parity for row in rows)
 
 
-def test_a_disagreement_is_reported_on_its_own_text(rebuilt, original):
+def test_a_disagreement_is_reported_on_its_own_text(codec, original):
     class Dissenter:
-        def encode(self, words):
-            return [[] if word == "odd" else ids for word, ids in zip(words, original.encode(words), strict=True)]
+        def encode(self, words, num_threads):
+            return [[] if "odd" in word else ids for word, ids in zip(words, original.encode(words), strict=True)]
 
-    _, parity = _encode(pa.array(["a b", "an odd one", ""]), rebuilt[0], Dissenter(), by_word=True)
+    encoder = Encoder(codec.serialized, verify=True)
+    encoder.original = Dissenter()
+    _, parity = encoder.encode(pa.array(["a b", "an odd one", ""]))
     assert parity.to_pylist() == [True, False, True]
 
 

@@ -16,7 +16,6 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import prepare, with_fields
@@ -28,6 +27,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _WORDS_AT_ONCE = 1 << 13
 _BYTES_AT_ONCE = 1 << 18
 
+# A call costs as much as a word, so words are encoded in lines of this many and their ids cut apart again.
+_WORDS_PER_LINE = 32
+
 
 class PieceCodec:
     """A SentencePiece model for use in Spark. Its file is read here, so executors need no copy of it.
@@ -48,17 +50,14 @@ class PieceCodec:
         replaced, every row is encoded by itself, repeated or not, and an empty table gives an empty one.
         """
         prepare(docs.sparkSession)
-        serialized, rebuilt = self.serialized, self.model.tokenizer().to_str()
-        by_word, decoder = self.model.keeps_words_apart, Decoder(self.model)
+        encoder, decoder = Encoder(self.serialized, verify), Decoder(self.model)
 
         @F.arrow_udf("token_ids array<int>, parity boolean, round_trip boolean")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             threads = TaskContext.get().cpus()
-            os.environ["RAYON_NUM_THREADS"] = str(threads)
-            tokenizer = Tokenizer.from_str(rebuilt)
-            original = SentencePieceProcessor(model_proto=serialized, num_threads=threads) if verify else None
+            os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM=str(threads > 1))
             for texts in batches:
-                ids, parity = _encode(texts, tokenizer, original, by_word)
+                ids, parity = encoder.encode(texts, threads)
                 checks = (parity, pc.equal(decoder.decode(ids), texts)) if verify else (pa.nulls(len(ids), "bool"),) * 2
                 names = "token_ids", "parity", "round_trip"
                 yield pa.StructArray.from_arrays([ids, *checks], names, mask=texts.is_null())
@@ -79,12 +78,53 @@ class PieceCodec:
         return decoded(token_ids)
 
 
+class Encoder:
+    """Encodes whole Arrow columns. With `verify`, the `sentencepiece` library encodes the same words beside it."""
+
+    def __init__(self, serialized: bytes, verify: bool):
+        model = PieceModel.parse(serialized)
+        self.tokenizer, self.is_marked = model.tokenizer(), _is_marked(model)
+        self.original = SentencePieceProcessor(model_proto=serialized) if verify else None
+        self.by_word = model.keeps_words_apart
+        # A character map may turn a word into none or several, and then markers don't tell where the words start.
+        self.in_lines = self.by_word and not model.character_map
+
+    def encode(self, texts: pa.Array, threads: int = 1) -> tuple[pa.Array, pa.Array]:
+        """The ids of each text, and whether the original agrees on all its words."""
+        words, word_bounds = _words(texts) if self.by_word else (texts.fill_null(""), np.arange(len(texts) + 1))
+        words = words.dictionary_encode()
+        lots = arrays.chunks(words.dictionary, _BYTES_AT_ONCE, _WORDS_AT_ONCE)
+        spellings, differs = zip(*(self._spell(words.dictionary[lot], threads) for lot in lots), strict=True)
+
+        spelled = pa.concat_arrays(spellings).take(words.indices)
+        disputed = np.flatnonzero(np.concatenate(differs)[words.indices.to_numpy()])
+        parity = np.diff(disputed.searchsorted(word_bounds)) == 0
+        return pa.ListArray.from_arrays(spelled.offsets.take(word_bounds), spelled.values), pa.array(parity)
+
+    def _spell(self, words: pa.Array, threads: int) -> tuple[pa.Array, np.ndarray]:
+        """The ids of each word, and whether the original's differ. A word with blanks of its own has its own line."""
+        is_plain = self.in_lines & ~np.array(pc.match_substring_regex(words, f"^$|[ {MARKER}]"))
+        starts_line = ~(is_plain & np.roll(is_plain, 1)) | (np.arange(len(words)) % _WORDS_PER_LINE == 0)
+        word_counts = np.diff(np.flatnonzero(starts_line), append=len(words))
+        lines = pc.binary_join(arrays.lists(words, word_counts), " ").to_pylist()
+        ours = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+
+        ids, counts = np.fromiter(chain.from_iterable(ours), np.int32), np.fromiter(map(len, ours), int)
+        starts = np.repeat(arrays.bounds_of(counts)[:-1], word_counts)
+        starts[is_plain] = np.flatnonzero(self.is_marked[ids] & np.repeat(is_plain[starts_line], counts))
+        spellings = arrays.lists(ids, np.diff(starts, append=len(ids)))
+        if self.original is None or self.original.encode(lines, num_threads=threads) == ours:
+            return spellings, np.zeros(len(words), bool)
+        theirs = self.original.encode(words.to_pylist(), num_threads=threads)
+        return spellings, np.array([one != other for one, other in zip(spellings.to_pylist(), theirs, strict=True)])
+
+
 class Decoder:
     """Decodes whole Arrow columns by table look-up, to the same text as the rebuilt tokenizer's own decoder."""
 
     def __init__(self, model: PieceModel):
         self.surfaces = pa.array([*model.surfaces(), model.unknown_surface.encode()], pa.binary())
-        self.is_marked = np.array([*(piece.text.startswith(MARKER) for piece in model.pieces), False])
+        self.is_marked = np.append(_is_marked(model), False)
         self.drops_first_space = model.adds_dummy_prefix or model.squeezes_spaces
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
@@ -102,25 +142,8 @@ class Decoder:
         return data[int(skipped) : stops[-1]].to_pybytes().decode(errors="replace")
 
 
-def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, original: SentencePieceProcessor | None, by_word: bool
-) -> tuple[pa.Array, pa.Array]:
-    """The ids of each text, and whether `original` agrees on all its words."""
-    words, word_bounds = _words(texts) if by_word else (texts.fill_null(""), np.arange(len(texts) + 1))
-    words = words.dictionary_encode()
-    ids, counts, differs = [], [], np.zeros(len(words.dictionary), bool)
-    for chunk in arrays.chunks(words.dictionary, _BYTES_AT_ONCE, _WORDS_AT_ONCE):
-        distinct = words.dictionary[chunk].to_pylist()
-        ours = [encoding.ids for encoding in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-        if original is not None and (theirs := original.encode(distinct)) != ours:
-            differs[chunk] = [one != other for one, other in zip(ours, theirs, strict=True)]
-        ids.append(np.fromiter(chain.from_iterable(ours), np.int32))
-        counts.append(np.fromiter(map(len, ours), np.int32))
-
-    spelled = arrays.lists(np.concatenate(ids), np.concatenate(counts)).take(words.indices)
-    disputed = np.flatnonzero(differs[words.indices.to_numpy()])
-    parity = np.diff(disputed.searchsorted(word_bounds)) == 0
-    return pa.ListArray.from_arrays(spelled.offsets.take(word_bounds), spelled.values), pa.array(parity)
+def _is_marked(model: PieceModel) -> np.ndarray:
+    return np.array([piece.text.startswith(MARKER) for piece in model.pieces])
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
