@@ -59,6 +59,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in rows.schema[holder].dataType.names}).drop(holder)
 
 
+def words_of(text: Column) -> Column:
+    """The matches of `WORD`. Replacing and splitting at plain characters is far faster than the pattern."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, computed once. Spark would compute it anew for every element that a lambda visits."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

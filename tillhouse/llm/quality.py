@@ -4,6 +4,7 @@ What is a normal word length or share of capitals differs by language and by sit
 language and source, and a document fails a rule when it lies far outside the quartiles of its peers.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import each_named, named
 from tillhouse.llm import sketches
-from tillhouse.llm.corpus import WORD, let, prepare
+from tillhouse.llm.corpus import WORD, let, prepare, words_of
 from tillhouse.operators.joins import look_up
 from tillhouse.workspace import materialize
 
@@ -62,21 +63,23 @@ def keep_good(docs: DataFrame, **options: float) -> DataFrame:
 
 def measure(docs: DataFrame) -> DataFrame:
     """`doc_id`, `lang`, `source`, the counts that the rules read, and `base_failed`."""
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, unusual = map(F.col, ("text", "words", "lines", "unusual"))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _characters_in(text, SYMBOL),
+        "n_symbols": F.length(_only(unusual, SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(words, _repeated_words),
         "n_lines": F.size(lines),
-        "n_capitals": _characters_in(text, r"\p{Lu}"),
-        "n_non_letters": _characters_in(text, r"[^\p{L}\x20\x09-\x0D\p{M}]"),
+        "n_capitals": F.length(_only(unusual, r"\p{Lu}")),
+        "n_non_letters": F.length(_only(unusual, r"[^\p{L}\p{M}]")),
     }
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
         docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .withColumn("words", words_of(text))
+        # Most characters are small ASCII letters or blanks, which no count of characters needs to see again.
+        .withColumn("unusual", _only(text, r"[^a-z \t\n\x0B\f\r]"))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
         .select("doc_id", "lang", "source", *named({name: count.cast("long") for name, count in counts.items()}))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
@@ -136,27 +139,46 @@ def apply_norms(measured: DataFrame, peer_norms: DataFrame, reach: float) -> Dat
     )
 
 
-def _characters_in(text: Column, character_class: str) -> Column:
-    return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0)))
+def _only(text: Column, character_class: str) -> Column:
+    return F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0))
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Only texts that have one pay for a sort."""
+    """How many words lie in a window that occurs more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    Windows are first sorted as a hash and a position packed in one integer. Only those with a twin there are compared
+    as text.
+    """
+
+    def packed(hashes: Column) -> Column:
+        def key(start: Column) -> Column:
+            window = F.hash(*(F.get(hashes, start + step) for step in range(REPEAT_WINDOW)))
+            return F.shiftleft(window.cast("long"), 32) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(hashes) - REPEAT_WINDOW, F.lit(0))), key)
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    keys = let(F.transform(words, lambda word: F.hash(word)), packed)
+    suspects = _with_twins(keys, lambda key: F.shiftright(key, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["text"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values whose leading part, the one that they sort by, occurs more than once."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, at + step)) for step in (-1, 1))
+            return (leading_part(value) == before) | (leading_part(value) == after)
+
+        return F.filter(ordered, has_twin)
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(1)))
-    return let(F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))), count)
+    return let(F.sort_array(values), twins)
