@@ -13,12 +13,12 @@ from fractions import Fraction
 from itertools import accumulate, cycle
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WORD, identified, prepare, quoted
 from tillhouse.llm.flow import Network
-from tillhouse.operators.windows import running_sum, with_running
+from tillhouse.operators.slices import rows_per_task
 from tillhouse.sources.frames import small_frame
 from tillhouse.workspace import materialize_counted
 
@@ -31,6 +31,9 @@ MAX_MEMBERSHIPS = 200_000
 # The cost of using a pattern rises this many times per pass over it.
 COST_STEPS = 4
 
+# The seeded order of a pattern is cut into at least 2 to this power of segments, which tasks sum side by side.
+MIN_SEGMENT_BITS = 7
+
 
 class Mix(NamedTuple):
     """`documents`: `doc_id`, `size`, `sources`, `copies`, and `uses`, the copies that each source takes.
@@ -150,6 +153,19 @@ def _pattern_sizes(sized: DataFrame) -> dict[Pattern, int]:
     return {tuple(sources): size for sources, size in sorted(patterns.collect(), key=json.dumps)}
 
 
+def _with_reached(sized: DataFrame, doc_count: int) -> DataFrame:
+    """Add the words of a document's pattern up to and including its own, in the order of the draws.
+
+    Draws are uniform, so their leading bits cut even a pattern of all documents into even segments.
+    """
+    bits = max(MIN_SEGMENT_BITS, (doc_count // rows_per_task(sized.sparkSession)).bit_length())
+    segmented, segment = sized.withColumn("segment", F.shiftright("draw", 64 - bits)), ["sources", "segment"]
+    earlier = F.sum("words").over(Window.partitionBy("sources").orderBy("segment")) - F.col("words")
+    offsets = segmented.groupBy(*segment).agg(F.sum("size").alias("words")).select(*segment, earlier.alias("offset"))
+    within = F.sum("size").over(Window.partitionBy(*segment).orderBy("draw", "doc_id"))
+    return segmented.join(offsets, segment).withColumn("reached", F.col("offset") + within)
+
+
 def _deal_documents(
     sized: DataFrame, doc_count: int, patterns: Mapping[Pattern, int], flows: Mapping[Pattern, Mapping[Source, int]]
 ) -> DataFrame:
@@ -176,7 +192,7 @@ def _deal_documents(
         "sources array<string>, circle long, stretches array<struct<source: string, start: long, stop: long>>",
     )
     return (
-        with_running(sized, ["sources"], ["draw", "doc_id"], {"reached": running_sum("size")}, doc_count)
+        _with_reached(sized, doc_count)
         .join(F.broadcast(plan), "sources")
         .withColumn("uses", F.transform("stretches", use))
         .withColumn("copies", F.aggregate("uses.copies", F.lit(0).cast("long"), lambda total, copies: total + copies))
