@@ -60,7 +60,8 @@ normed AS (
 ),
 widened AS (
     SELECT *,
-        sqrt(greatest(max(quartiles[2]) FILTER (signal = 'n_words') OVER (PARTITION BY doc_id) / n_words, 1)) AS widening
+        sqrt(greatest(max(quartiles[2]) FILTER (signal = 'n_words') OVER (PARTITION BY doc_id) / n_words, 1))
+            AS widening
     FROM normed
 ),
 outliers AS (
