@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
-from tillhouse.operators import joins
+from tillhouse.operators import components, joins, slices
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import keep_first, keep_last
 from tillhouse.operators.quantiles import median, ntile, quantiles
@@ -66,6 +67,18 @@ def test_trailing_window_equals_a_plain_window(rows, settings, lookback, task_ro
     assert tuples(with_trailing(rows, ["key"], ["time", "id"], lookback, columns)) == tuples(expected)
 
 
+def test_cut_points_sorted_by_several_tasks_give_the_same_windows(rows, monkeypatch):
+    def columns(window):
+        return {"sum": F.sum("value").over(window.rowsBetween(-4, 0))}
+
+    monkeypatch.setattr(slices, "SLICES_PER_RANGE", 5)
+    sizes = np.bincount([number for (number,) in tuples(plan_slices(rows, ["key", "id"]).assign(rows), SLICE)])
+    assert 25 < sizes.max() <= 50 and sizes[:-1].min() == 25
+    expected = rows.withColumns(columns(Window.partitionBy("key").orderBy("time", "id")))
+    assert tuples(with_trailing(rows, ["key"], ["time", "id"], 4, columns)) == tuples(expected)
+    assert tuples(with_position(rows, ["id"], "place"), "id", "place") == [(n, n + 1) for n in range(ROW_COUNT)]
+
+
 def test_quantiles_interpolate_like_numpy(rows):
     fractions = [Fraction(step, 13) for step in range(14)]
     expected = np.quantile([value for (value,) in tuples(rows, "value")], [float(part) for part in fractions])
@@ -94,6 +107,28 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     assert tuples(groups, "nodes") == [(sorted(chain),), (list(range(5000, 5201)),), *((list(p),) for p in pairs)]
 
 
+@pytest.mark.parametrize(("task_rows", "partitions"), [(3, 4), (1000, 3)])
+def test_components_of_a_random_graph_do_not_depend_on_how_its_edges_are_dealt(spark, settings, task_rows, partitions):
+    dice = random.Random(2)
+    links = [(dice.randrange(-60, 60), dice.randrange(-60, 60)) for _ in range(80)] + [(99, 99)]
+    reached = {node: {node} for link in links for node in link}
+    for one, other in links:
+        joined = reached[one] | reached[other]
+        reached.update(dict.fromkeys(joined, joined))
+
+    settings({"spark.tillhouse.rowsPerTask": task_rows})
+    found = dict(tuples(connected_components(small_frame(spark, links, "a long, b long").repartition(partitions))))
+    assert {node: {other for other in found if found[other] == found[node]} for node in found} == reached
+
+
+def test_a_chain_whose_edges_lie_together_is_contracted_in_one_pass(spark, settings, monkeypatch):
+    settings({"spark.tillhouse.rowsPerTask": 50_000})
+    monkeypatch.setattr(components, "_contract", passes := Mock(wraps=components._contract))
+    labels = connected_components(spark.range(30_000, numPartitions=1).select("id", F.col("id") + 1))
+    assert tuples(labels.groupBy("component").count(), "count") == [(30_001,)]
+    assert passes.call_count == 1
+
+
 def test_as_of_join_takes_the_last_version_up_to_the_day(spark):
     asked = small_frame(spark, [(1, date(2025, 1, day)) for day in (1, 5, 7, 7, 9)], "key int, day date")
     versions = [(1, date(2025, 1, 5), "first"), (1, date(2025, 1, 8), None), (2, date(2025, 1, 1), "other")]

@@ -1,14 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour, or itself, with the least hash. That shrinks any graph by
-a constant factor on average, long chains included, and takes only aggregates and joins: a hub's neighbours
-are never gathered in one place.
+In each pass every node merges into the node of least hash among those it is known to reach: its neighbours, and all
+that the edges within one task lead to. That shrinks any graph by a constant factor on average, long chains included,
+and by far more where related edges lie together. A hub's neighbours are never gathered in one place.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.slices import rows_per_task
 from tillhouse.workspace import materialize, materialize_counted
 
 
@@ -34,15 +39,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("node", "neighbour")
+    """Each lot of edges proposes one candidate per node before the shuffle, however many edges the node has in it."""
+    lot_size = rows_per_task(edges.sparkSession)
+
+    def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_candidates, _lots(batches, lot_size))
+
     return (
-        edges.select(F.explode(ends).alias("node"), ends.alias("ends"))
-        .select("node", F.explode("ends").alias("candidate"))
+        edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")})
+        .mapInArrow(propose, "node long, candidate long")
         .groupBy("node")
         .agg(F.min_by("candidate", F.xxhash64(F.lit(seed), "candidate")).alias("leader"))
     )
 
 
+def _lots(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for piece in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
+        if sum(map(len, held)) + len(piece) > size:
+            yield pa.concat_batches(held)
+            held = []
+        held.append(piece)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _candidates(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node, the node of least hash that these edges lead to. No two bigints share a hash."""
+    hashes = np.stack((edges["node_hash"], edges["neighbour_hash"]))
+    _, first, ends = np.unique(hashes.ravel(), return_index=True, return_inverse=True)
+    least, ends = np.arange(len(first)), ends.reshape(hashes.shape)
+    while ends.size:
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+        ends = least[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    nodes = pa.concat_arrays([edges["node"], edges["neighbour"]]).take(first)
+    return pa.record_batch({"node": nodes, "candidate": nodes.take(least)})
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     half_moved = look_up(edges, leaders, ["node"]).select(

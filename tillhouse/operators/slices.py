@@ -28,6 +28,12 @@ MIN_SLICE_ROWS = 25_000
 MAX_SLICES = 65_536
 DRAWS_PER_SLICE = 64
 
+# The drawn keys are sorted in ranges, a task for so many slices. A slice that spans two ranges may be twice as long.
+SLICES_PER_RANGE = 1024
+
+# Spark's increasing ids count a task's rows below this number, and tell the tasks apart above it.
+_IDS_PER_TASK = 1 << 33
+
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -92,11 +98,13 @@ def plan_slices(
     stride = min(max(DRAWS_PER_SLICE, lookback + 1), slice_rows)
     share = stride / slice_rows
     drawn = keys.where(random_fraction(*ids) <= share) if ids else keys.sample(share, seed=0)
-    numbered = drawn.repartition(1).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
     picked = dict(
-        numbered.where((F.col("_place") % stride).isin(0, stride - lookback))
+        drawn.repartitionByRange(math.ceil(row_count / slice_rows / SLICES_PER_RANGE), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .where((F.col("_place") % _IDS_PER_TASK % stride).isin(0, stride - lookback))
         .select("_place", F.to_json(F.struct(*order), _LOSSLESS_JSON))
         .collect()
     )
-    places = sorted(place for place in picked if place and place % stride == 0)
+    places = sorted(place for place in picked if place % _IDS_PER_TASK and place % _IDS_PER_TASK % stride == 0)
     return Slices(keys.schema, [picked[at] for at in places], [picked[at - lookback] for at in places])
