@@ -92,3 +92,15 @@ def test_the_query_meets_the_samples_targets(spark, sample_dir):
     for row in mixed.values():
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
     assert all(abs(taken[source] - target) <= largest[source] / 2 + 1 for source, target in targets.items())
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_long_document_across_the_end_of_a_quota_is_made_up_for(spark, seed):
+    sizes = [*range(5, 205, 5), *[350] * 12]
+    rows = [(100 * source + at, "word " * size, f"s{source}") for source in range(8) for at, size in enumerate(sizes)]
+    mix = mix_sources(small_frame(spark, rows, "doc_id long, text string, source string"), [1], scale=1.5, seed=seed)
+    chosen, taken = mix.documents.collect(), Counter()
+    for row in chosen:
+        taken[row.sources[0]] += row.size * row.copies
+    assert all(abs(words - 1.5 * sum(sizes)) <= 20 for words in taken.values())
+    assert {row.copies for row in chosen} == {1, 2} and all(row.copies == row.uses[0].copies for row in chosen)

@@ -3,7 +3,8 @@
 A document may belong to several sources, and each use of it counts towards one of them. Documents are summed by
 their pattern of memberships. Words then flow from patterns to the quotas of their sources, each further pass over a
 pattern costing more than the last, so text is repeated only where no fresher text can fill a quota. Last, every
-pattern's documents are put in a seeded order and dealt out, round and round, until its flows are met.
+pattern's documents are put in a seeded order and dealt out, round and round, until its flows are met. Where a long
+document lay across the end of a flow, one more is taken or given back to make up for it.
 """
 
 import json
@@ -20,7 +21,7 @@ from tillhouse.llm.corpus import WORD, identified, prepare, quoted
 from tillhouse.llm.flow import Network
 from tillhouse.operators.slices import rows_per_task
 from tillhouse.sources.frames import small_frame
-from tillhouse.workspace import materialize_counted
+from tillhouse.workspace import materialize, materialize_counted
 
 type Source = str | None
 type Pattern = tuple[Source, ...]
@@ -188,13 +189,54 @@ def _deal_documents(
 
     plan = small_frame(
         sized.sparkSession,
-        [(list(pattern), size, stretches(flows[pattern])) for pattern, size in patterns.items()],
-        "sources array<string>, circle long, stretches array<struct<source: string, start: long, stop: long>>",
+        [(number, list(pattern), patterns[pattern], stretches(flows[pattern])) for number, pattern in enumerate(flows)],
+        "pattern int, sources array<string>, circle long, "
+        "stretches array<struct<source: string, start: long, stop: long>>",
     )
-    return (
+    dealt = materialize(
         _with_reached(sized, doc_count)
         .join(F.broadcast(plan), "sources")
         .withColumn("uses", F.transform("stretches", use))
         .withColumn("copies", F.aggregate("uses.copies", F.lit(0).cast("long"), lambda total, copies: total + copies))
-        .select("doc_id", "size", "sources", "copies", "uses")
+        .select("doc_id", "size", "sources", "copies", "uses", "pattern", "draw")
+    )
+
+    def corrected(use: Column, slot: Column) -> Column:
+        return use.withField("copies", use["copies"] + F.when(F.col("slot") == slot, F.col("step")).otherwise(0))
+
+    return dealt.join(F.broadcast(_corrections(dealt, plan)), "doc_id", "left").select(
+        "doc_id",
+        "size",
+        "sources",
+        (F.col("copies") + F.coalesce("step", F.lit(0))).alias("copies"),
+        F.transform("uses", corrected).alias("uses"),
+    )
+
+
+def _corrections(dealt: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per pattern and `slot` of a source in it, the `doc_id` whose `step` of one copy brings it nearest to its flow.
+
+    These and the gaps are `MAX_MEMBERSHIPS` rows at most. Each source chooses from a share of the documents that is
+    its own, and the copies of a pattern's documents still differ by one at most.
+    """
+    size, slot, gap, step = map(F.col, ("size", "slot", "gap", "step"))
+    uses = dealt.select("*", F.posexplode("uses.copies").alias("slot", "own_copies"))
+    stretch, last = F.get("stretches", slot), F.try_element_at("stretches", F.lit(-1))
+    gaps = (
+        uses.groupBy("pattern", "slot")
+        .agg(F.sum(size * F.col("own_copies")).alias("taken"))
+        .join(F.broadcast(plan), "pattern")
+        .withColumn("gap", stretch["stop"] - stretch["start"] - F.col("taken"))
+        .select("pattern", "slot", "gap", F.try_divide(last["stop"], "circle").alias("passes"))
+    )
+    miss = F.abs(gap - step * size)
+    return (
+        uses.where(F.pmod("draw", F.size("sources")) == slot)
+        .join(F.broadcast(gaps), ["pattern", "slot"])
+        .withColumn("step", F.signum(gap).cast("long"))
+        .where((F.col("copies") + step).between(F.floor("passes"), F.ceil("passes")))
+        .where((F.col("own_copies") + step >= 0) & (miss < F.abs(gap)))
+        .groupBy("pattern", "slot", "step")
+        .agg(F.min_by("doc_id", F.struct(miss, "draw")).alias("doc_id"))
+        .drop("pattern")
     )
