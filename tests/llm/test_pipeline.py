@@ -49,6 +49,13 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_a_map_column_survives_repeated_rows(spark):
+    text = prose(random.Random(2), 40)
+    docs = small_frame(spark, [(1, text, "aa", "web"), (1, text, "aa", "web"), (2, text, "aa", "web")], DOCUMENTS)
+    docs = docs.withColumn("headers", F.create_map(F.lit("type"), F.lit("plain")))
+    assert corpus_pipeline.keep_one_per_group(spark, docs, "").collect() == [(1, text, "aa", "web", {"type": "plain"})]
+
+
 def test_an_unlabelled_corpus_loses_only_its_letterless_texts(spark):
     docs = small_frame(spark, [(1, "word", None, None), (2, "42", None, None)], DOCUMENTS)
     assert [row.doc_id for row in corpus_pipeline.keep_clear_languages(spark, docs, "").collect()] == [1]

@@ -38,13 +38,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def identified(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """`key` and `columns`, one row per key, for the operators that relate rows to each other by it.
 
-    Rows without a key take no part. Of rows that share one, the greatest in the order of `columns` stands for all.
+    Rows without a key take no part. Of rows that share one, the greatest in the order of `columns` stands for all;
+    maps and variants, which have no order, are compared as text.
     """
     rows = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias(key), *map(quoted, columns))
     # Looking at the keys alone spares sound tables a shuffle of their texts.
     if rows.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*map(quoted, columns))).alias("row")).select(key, "row.*")
+    unordered = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
+    order = F.struct(*(quoted(name).cast("string") if name in unordered else quoted(name) for name in columns))
+    return rows.groupBy(key).agg(F.max_by(F.struct(*map(quoted, columns)), order).alias("row")).select(key, "row.*")
 
 
 def quoted(name: str) -> Column:
