@@ -82,7 +82,7 @@ def run_checks(rows: DataFrame, rules: Rules) -> DataFrame:
             single_row.append(_check(name, "range", outside, f"values lie outside {low} to {high}"))
 
     parts = [_stack(rows, single_row)]
-    for name in rows.columns:
+    for name in (name for name in rows.columns if name in rules.unique or name in rules.parents):
         copies = rows.groupBy(name).agg(F.count("*").alias("_copies"))
         if name in rules.unique:
             parts.append(_stack(copies, [_check(name, "unique", F.sum(F.col("_copies") - 1), "values repeat")]))

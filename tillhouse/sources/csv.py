@@ -114,8 +114,9 @@ def _ragged(raw_text: Column, header_length: int) -> Column:
 
 def with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:
     """Convert the columns that `schema` declares. A value that doesn't convert becomes null."""
-    present = [field for field in schema if field.name in rows.columns]
-    return rows.withColumns({field.name: F.col(field.name).try_cast(field.dataType) for field in present})
+    declared = {field.name: field.dataType.simpleString() for field in schema}
+    differing = [name for name, held in rows.dtypes if declared.get(name, held) != held]
+    return rows.withColumns({name: F.col(name).try_cast(declared[name]) for name in differing})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
