semantic_layer_publish: sum the facts per account once

Symptom: Publishing the fourteen views scanned the stored facts thirteen times.
Evidence: Ten views each began by grouping the same 1,988,624 facts by account; fact scans were 25.9 of the 29.6 million rows read.
Fix: Take the per-account totals once, into a checkpoint, and let those ten views go on from it. They are made inside the first view's step, so failures are still logged view by view. Opening views in a later session works as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1258 -> 1112 s, shuffle 3.37 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.23 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 3932 -> 3182 s, shuffle 21.59 -> 16.42 GB, spill 0.00 -> 0.00 GB, read 28.69 -> 12.61 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 286 -> 286 MB; with hot keys, at 1 GB of input CPU 994 -> 1033 s, shuffle 3.24 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 2.17 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.facts import Facts, counted, summed, with_customer_name
+from tillhouse.analytics.facts import Facts, Measure, counted, summed, with_customer_name
 from tillhouse.functions.calendar import (
     age_group_by_year,
     day_of,
@@ -28,6 +28,9 @@ CHURN_BASE_SCORES = {15: 25, 45: 45, 90: 70, 180: 90}
 RECENT_BASE_SCORE = 10
 INACTIVE_BASE_SCORE = 95
 
+# The days that count as recent when looking for a shift in behavior.
+RECENT_DAYS = 30
+
 
 def profiles(facts: Facts, customers: DataFrame, as_of: date) -> DataFrame:
     """Every customer's details with lifetime activity, also those who never transacted."""
@@ -184,8 +187,19 @@ def lifetime_value(facts: Facts, as_of: date, *, horizon_months: int = 24, yearl
     )
 
 
+def period_measures(as_of: date, recent_days: int = RECENT_DAYS) -> dict[str, Measure]:
+    """Transactions and volume of the recent days, and of the time before them."""
+    is_recent = F.col("transaction_date") >= as_of - timedelta(days=recent_days)
+    return {
+        "recent_count": counted(is_recent),
+        "recent_volume": summed(amount_if(is_recent)),
+        "baseline_count": counted(~is_recent),
+        "baseline_volume": summed(amount_if(~is_recent)),
+    }
+
+
 def behavior_shift(
-    facts: Facts, customers: DataFrame, as_of: date, *, recent_days: int = 30, baseline_days: int | None = None
+    facts: Facts, customers: DataFrame, as_of: date, *, recent_days: int = RECENT_DAYS, baseline_days: int | None = None
 ) -> DataFrame:
     """Compare each customer's recent volume with what their earlier history leads one to expect.
 
@@ -195,14 +209,8 @@ def behavior_shift(
     recent_from = as_of - timedelta(days=recent_days)
     if baseline_days:
         facts = facts.where(F.col("transaction_date") >= recent_from - timedelta(days=baseline_days))
-    is_recent = F.col("transaction_date") >= recent_from
-    periods = facts.totals(
-        "customer_id",
-        recent_count=counted(is_recent),
-        recent_volume=summed(amount_if(is_recent)),
-        baseline_count=counted(~is_recent),
-        baseline_volume=summed(amount_if(~is_recent)),
-    ).where((F.col("recent_count") > 0) & (F.col("baseline_volume") > 0))
+    periods = facts.totals("customer_id", **period_measures(as_of, recent_days))
+    periods = periods.where((F.col("recent_count") > 0) & (F.col("baseline_volume") > 0))
 
     baseline_units = F.lit(baseline_days) if baseline_days else F.col("baseline_count")
     scaled_baseline = F.col("baseline_volume") * recent_days

@@ -3,19 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.facts import Facts, summed
+from tillhouse.analytics.facts import Facts, Measure, summed
 from tillhouse.functions.calendar import is_weekend, month_name, month_start
 from tillhouse.functions.money import MONEY_TOTAL, amount_if, amount_of_type, growth_pct, or_zero, ratio, total
 from tillhouse.operators.series import fill_month_gaps
 
 
-def headline(facts: Facts) -> DataFrame:
-    """Volume, activity and liquidity in one row. Without facts the counts are 0 and the rest is null."""
-    volumes = {
+def headline_measures() -> dict[str, Measure]:
+    """The parts of the volume that `headline` shows."""
+    return {
         "weekend_volume": summed(amount_if(is_weekend("transaction_date"))),
         "deposit_volume": summed(amount_of_type("Deposit")),
         "withdrawal_volume": summed(amount_of_type("Withdrawal")),
     }
+
+
+def headline(facts: Facts) -> DataFrame:
+    """Volume, activity and liquidity in one row. Without facts the counts are 0 and the rest is null."""
+    volumes = headline_measures()
     overall = (
         facts.totals(**volumes)
         .withColumn("txn_count", or_zero("txn_count"))

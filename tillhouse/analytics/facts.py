@@ -1,6 +1,6 @@
 """Transactions attributed to the customer and branch of their account: the input of nearly every report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple, Self
@@ -14,7 +14,7 @@ from tillhouse.functions.columns import ColumnLike, as_column
 from tillhouse.functions.money import ratio, total
 from tillhouse.operators.joins import look_up
 from tillhouse.sources.folders import BankTables
-from tillhouse.workspace import materialize_measured
+from tillhouse.workspace import materialize, materialize_measured
 
 ACCOUNT_COLUMNS = ("account_id", "customer_id", "branch_id", "account_type")
 
@@ -48,6 +48,21 @@ def highest(value: ColumnLike) -> Measure:
     return Measure(F.max(value), F.max)
 
 
+def _activity_measures() -> dict[str, Measure]:
+    return {
+        "txn_count": Measure(F.count("*"), F.sum),
+        "total_volume": summed("amount"),
+        "first_txn_at": lowest("transaction_date"),
+        "last_txn_at": highest("transaction_date"),
+    }
+
+
+def spread_measures() -> dict[str, Measure]:
+    """What the standard deviation of `amount_profiles` is made from."""
+    squares = {name: Measure(F.sum(part), F.sum) for name, part in moments.square_parts("amount").items()}
+    return {"min_amount": lowest("amount"), "max_amount": highest("amount"), **squares}
+
+
 def amount_z(amount: ColumnLike = "amount") -> Column:
     """Standard deviations from the customer's mean, 0 without any spread. The distance is taken in exact decimals."""
     count, deviation = F.col("txn_count"), F.col("std_ticket")
@@ -62,6 +77,18 @@ class Extent(NamedTuple):
     latest_micros: int | None
 
 
+class AccountTotals(NamedTuple):
+    """The first step of `measures`, already taken: one row per account, owner and branch."""
+
+    rows: DataFrame
+    measures: Mapping[str, Measure]
+
+    def covers(self, keys: Sequence[str], measures: Mapping[str, Measure]) -> bool:
+        """Whether these totals follow from the rows. A measure must match by its definition as well as its name."""
+        wanted, held = ({(name, str(m.per_account)) for name, m in some.items()} for some in (measures, self.measures))
+        return set(keys) <= set(ACCOUNT_COLUMNS) and wanted <= held
+
+
 @dataclass(frozen=True)
 class Facts:
     """The `transactions` whose account is among `accounts`.
@@ -73,6 +100,7 @@ class Facts:
     transactions: DataFrame
     accounts: DataFrame | None = None
     extent: Extent | None = None
+    account_totals: AccountTotals | None = None
 
     @property
     def is_joined(self) -> bool:
@@ -89,7 +117,15 @@ class Facts:
             row_count=F.count("*"),
             latest_micros=F.unix_micros(F.max("transaction_date")),
         )
-        return replace(self, transactions=joined.dropna(subset="customer_id"), extent=Extent(**extent))
+        return self._changed(transactions=joined.dropna(subset="customer_id"), extent=Extent(**extent))
+
+    def with_account_totals(self, **extra: Measure) -> Self:
+        """Sum the transactions per account once, for jobs that take many `totals` of the same facts.
+
+        Totals that need a transaction column, or a measure that is not among `extra`, still read the transactions.
+        """
+        measures = _activity_measures() | extra
+        return replace(self, account_totals=AccountTotals(materialize(self._per_account((), measures)), measures))
 
     def size_estimate(self) -> int:
         return self.extent.row_count if self.extent else self.transactions.count()
@@ -102,7 +138,7 @@ class Facts:
 
     def where(self, condition: Column) -> Self:
         """Narrow by a condition on transaction columns."""
-        return replace(self, transactions=self.transactions.where(condition))
+        return self._changed(transactions=self.transactions.where(condition))
 
     def between(self, first_day: date | None, last_day: date | None) -> Self:
         """Narrow to whole days; None leaves that end open. Of a stored table, only those years are read."""
@@ -116,13 +152,13 @@ class Facts:
 
     def with_columns(self, **columns: Column) -> Self:
         """Derive further transaction columns."""
-        return replace(self, transactions=self.transactions.withColumns(columns))
+        return self._changed(transactions=self.transactions.withColumns(columns))
 
     def on_accounts(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter by the account's columns, or look further columns up by them, before the transactions are joined."""
         if self.is_joined:
-            return replace(self, transactions=change(self.transactions))
-        return replace(self, accounts=change(self.accounts))
+            return self._changed(transactions=change(self.transactions))
+        return self._changed(accounts=change(self.accounts))
 
     def rows(self) -> DataFrame:
         """One row per fact: the transaction with its `customer_id`, `branch_id` and `account_type`."""
@@ -137,16 +173,8 @@ class Facts:
         `customer_count` and `branch_count`; Spark computes only those that are used. Transactions are summed per
         account before the join, so a hot account reaches it as one row.
         """
-        measures = {
-            "txn_count": Measure(F.count("*"), F.sum),
-            "total_volume": summed("amount"),
-            "first_txn_at": lowest("transaction_date"),
-            "last_txn_at": highest("transaction_date"),
-            **extra,
-        }
-        first_step = [measure.per_account.alias(name) for name, measure in measures.items()]
-        grain = [name for name in dict.fromkeys([*ACCOUNT_COLUMNS, *keys]) if name in self.transactions.columns]
-        per_account = replace(self, transactions=self.transactions.groupBy(*grain).agg(*first_step)).rows()
+        measures = _activity_measures() | extra
+        per_account = self._per_account(keys, measures)
         second_step = [measure.merge(name).alias(name) for name, measure in measures.items()]
         # Stored facts keep the owner and branch that they were loaded with, so there an account may have several rows.
         counts = [
@@ -162,12 +190,10 @@ class Facts:
 
         It comes from exact sums at any size of amount, so it is the same bit for bit however often a task is retried.
         """
-        squares = {name: Measure(F.sum(part), F.sum) for name, part in moments.square_parts("amount").items()}
-        bounds = {"min_amount": lowest("amount"), "max_amount": highest("amount")}
-        profiles = self.totals("customer_id", **bounds, **squares, **extra)
+        profiles = self.totals("customer_id", **spread_measures(), **extra)
         variance = moments.sample_variance("txn_count", "total_volume", "min_amount")
         deviation = F.when(F.col("min_amount") < F.col("max_amount"), F.sqrt(variance)).otherwise(0.0)
-        return profiles.withColumn("std_ticket", deviation).drop(*squares)
+        return profiles.withColumn("std_ticket", deviation).drop(*moments.square_parts("amount"))
 
     def rows_with_z_scores(self, history: Self | None = None) -> DataFrame:
         """`rows` with each fact's `amount_z`, and its customer's `avg_ticket` and `PROFILE_COLUMNS`.
@@ -179,6 +205,17 @@ class Facts:
         profiled = self.on_accounts(lambda accounts: look_up(accounts, profiles, ["customer_id"]))
         return profiled.rows().withColumn("amount_z", amount_z())
 
+    def _per_account(self, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+        if self.account_totals and self.account_totals.covers(keys, measures):
+            return self.account_totals.rows
+        first_step = [measure.per_account.alias(name) for name, measure in measures.items()]
+        grain = [name for name in dict.fromkeys([*ACCOUNT_COLUMNS, *keys]) if name in self.transactions.columns]
+        return self._changed(transactions=self.transactions.groupBy(*grain).agg(*first_step)).rows()
+
+    def _changed(self, **fields) -> Self:
+        """Other facts, for which the account totals of these no longer hold."""
+        return replace(self, account_totals=None, **fields)
+
 
 def booked_accounts(accounts: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
     """The accounts whose customer and branch both exist."""

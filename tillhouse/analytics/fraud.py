@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.facts import Facts, amount_z, counted, highest, summed, with_customer_name
+from tillhouse.analytics.facts import Facts, Measure, amount_z, counted, highest, summed, with_customer_name
 from tillhouse.functions.calendar import day_of, is_weekend
 from tillhouse.functions.columns import grade
 from tillhouse.functions.money import amount_if, ratio, to_cents, total
@@ -104,12 +104,14 @@ def customer_scores(facts: Facts) -> DataFrame:
     return scored_profiles(facts).select(*shown)
 
 
+def signal_measures() -> dict[str, Measure]:
+    """What `scored_profiles` counts beside a customer's amount profile."""
+    return {"near_count": counted(is_near_limit("amount")), "weekend_count": counted(is_weekend("transaction_date"))}
+
+
 def scored_profiles(facts: Facts) -> DataFrame:
     """Amount profiles with 0 to 100 points for structuring, an outlier, branch spread, weekends and activity."""
-    signals = facts.amount_profiles(
-        near_count=counted(is_near_limit("amount")),
-        weekend_count=counted(is_weekend("transaction_date")),
-    )
+    signals = facts.amount_profiles(**signal_measures())
     points = (
         grade("near_count", {2: 15, 5: 30}, 0)
         + F.when(amount_z("max_amount") > 4, 25).otherwise(0)

@@ -137,7 +137,7 @@ def semantic_layer_publish(
         transactions = star.new_transactions(store, bank["bank_transactions"], bank["accounts"])
         step.rows_processed = sum(store.commit(transactions, star.loan_snapshot(store, bank["loans"], as_of)))
     views.install(store, as_of)
-    return views.publish(spark, views.installed_views(store), run)
+    return views.publish(spark, views.installed_views(store, share_totals=True), run)
 
 
 def semantic_layer_open(spark: SparkSession, store_dir: str, *, only: Sequence[str] | None = None) -> DataFrame:

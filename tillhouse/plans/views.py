@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import branches, customers, executive, fraud
+from tillhouse.analytics.facts import Facts, spread_measures
 from tillhouse.plans.runlog import RunLog
-from tillhouse.session import map_concurrently
+from tillhouse.session import map_concurrently, once
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.store import TableStore, replacing
 from tillhouse.warehouse import star
@@ -27,25 +28,41 @@ INSTALLED_VIEWS = "installed_views"
 _OPEN_WAREHOUSE = "spark.tillhouse.openWarehouse"
 
 
-def business_views(store: TableStore, as_of: date) -> dict[str, Callable[[], DataFrame]]:
-    """How to define each view. They read the warehouse's tables only, never the sources or each other."""
+def business_views(store: TableStore, as_of: date, *, share_totals: bool = False) -> dict[str, Callable[[], DataFrame]]:
+    """How to define each view. They read the warehouse's tables only, never the sources or each other.
+
+    Most of them begin by summing the facts per account. With `share_totals`, for a caller that reads them all, the
+    first to be defined does so for the others too, into a checkpoint.
+    """
     facts = star.stored_facts(store)
     dim_customer, dim_branch = current_members(store, "customer"), current_members(store, "branch")
+
+    @once
+    def totalled() -> Facts:
+        if not share_totals:
+            return facts
+        return facts.with_account_totals(
+            **executive.headline_measures(),
+            **customers.period_measures(as_of),
+            **spread_measures(),
+            **fraud.signal_measures(),
+        )
+
     return {
-        "executive_kpi": lambda: executive.headline(facts),
-        "branch_performance": lambda: branches.performance(facts, dim_branch),
-        "customer_360": lambda: customers.profiles(facts, dim_customer, as_of),
+        "executive_kpi": lambda: executive.headline(totalled()),
+        "branch_performance": lambda: branches.performance(totalled(), dim_branch),
+        "customer_360": lambda: customers.profiles(totalled(), dim_customer, as_of),
         "monthly_trend": lambda: executive.monthly_trend(facts),
         "loan_portfolio": lambda: star.loan_portfolio(store, as_of),
-        "rfm_segments": lambda: customers.rfm_segments(facts, as_of),
-        "clv_projection": lambda: customers.lifetime_value(facts, as_of),
-        "churn_risk": lambda: customers.churn_risk(facts, dim_customer, as_of),
+        "rfm_segments": lambda: customers.rfm_segments(totalled(), as_of),
+        "clv_projection": lambda: customers.lifetime_value(totalled(), as_of),
+        "churn_risk": lambda: customers.churn_risk(totalled(), dim_customer, as_of),
         "cohort_retention": lambda: customers.cohort_retention(facts),
-        "branch_efficiency": lambda: branches.efficiency(facts, dim_branch),
-        "state_league": lambda: branches.state_league(facts, dim_branch),
+        "branch_efficiency": lambda: branches.efficiency(totalled(), dim_branch),
+        "state_league": lambda: branches.state_league(totalled(), dim_branch),
         "branch_daily_anomaly": lambda: branches.daily_anomalies(facts, dim_branch),
-        "customer_behavior_shift": lambda: customers.behavior_shift(facts, dim_customer, as_of),
-        "fraud_risk_score": lambda: fraud.customer_scores(facts),
+        "customer_behavior_shift": lambda: customers.behavior_shift(totalled(), dim_customer, as_of),
+        "fraud_risk_score": lambda: fraud.customer_scores(totalled()),
     }
 
 
@@ -55,10 +72,10 @@ def install(store: TableStore, as_of: date) -> None:
     store.commit(replacing(INSTALLED_VIEWS, small_frame(store.spark, listed, "name string, as_of date")))
 
 
-def installed_views(store: TableStore) -> dict[str, Callable[[], DataFrame]]:
+def installed_views(store: TableStore, *, share_totals: bool = False) -> dict[str, Callable[[], DataFrame]]:
     """How to define each installed view over the warehouse as it is now."""
     days = dict(store.read(INSTALLED_VIEWS).collect())
-    defined = {day: business_views(store, day) for day in set(days.values())}
+    defined = {day: business_views(store, day, share_totals=share_totals) for day in set(days.values())}
     store.spark.conf.set(_OPEN_WAREHOUSE, store.files.root)
     return {name: defined[day][name] for name, day in sorted(days.items())}
 

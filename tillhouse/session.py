@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +79,14 @@ def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def once[R](action: Callable[[], R]) -> Callable[[], R]:
+    """Put `action` off until its result is asked for, and give all threads that one result. A failure isn't kept."""
+    remembered, turn = cache(action), Lock()
+
+    def result() -> R:
+        with turn:
+            return remembered()
+
+    return result
