@@ -1,5 +1,6 @@
 """Steps that share a pass over a large table: how often they read it, and that sharing changes no result."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tables
-from tests.support.compare import tuples
+from tests.support.compare import plan_of, tuples
 from tillhouse.analytics.facts import booked_facts, counted
 from tillhouse.plans import jobs, views
+from tillhouse.plans.refresh import Close, refresh_warehouse
 from tillhouse.plans.runlog import RunLog
 from tillhouse.session import map_concurrently
 from tillhouse.sources.folders import BankTables
@@ -40,6 +42,12 @@ def odd_dir(tmp_path_factory):
     )
 
 
+def final_plan(rows):
+    """Run the query, and give the plan that it ended with."""
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
 def test_published_views_share_their_account_totals_and_still_fail_one_by_one(spark, odd_dir, store_dir):
     names = [name for (name,) in tuples(jobs.semantic_layer_publish(spark, odd_dir, store_dir=store_dir), "view_name")]
     store = TableStore(spark, store_dir)
@@ -76,3 +84,42 @@ def test_account_totals_answer_only_what_they_were_summed_for(spark, odd_dir):
     ]
     agree = map_concurrently(spark, lambda report: tuples(report(shared)) == tuples(report(plain)), reports)
     assert agree == [True] * len(reports)
+
+
+def test_three_views_in_one_query_scan_the_facts_once_per_close(spark, odd_dir):
+    seen = jobs.lasting_views_refresh(spark, odd_dir)
+    assert final_plan(seen).count("Scan parquet") <= 2 * len(["fact_transaction", "dim_branch", "dim_customer"])
+    assert [row for row in tuples(seen) if row[3]] == [
+        (1, "branch_performance", 1, 6, 19000, 2, 1),
+        (1, "customer_360", 1, 6, 19000, 2, None),
+        (1, "executive_kpi", 0, 6, 19000, 2, 1),
+        (2, "branch_performance", 1, 6, 19000, 2, 1),
+        (2, "branch_performance", 2, 1, 7, 1, 1),
+        (2, "customer_360", 1, 6, 19000, 2, None),
+        (2, "customer_360", 2, 1, 7, 1, None),
+        (2, "executive_kpi", 0, 7, 19007, 2, 2),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("moments", "days"),
+    [(["2025-06-03 00:00:00", None, "2025-06-01 23:59:59.999999"], [1, 2, 3]), ([], [])],
+    ids=["one undated", "empty"],
+)
+def test_a_refresh_goes_over_a_full_export_twice(spark, odd_dir, store_dir, stored, moments, days):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting_reads(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    bank = BankTables(spark, odd_dir)
+    export = tables.frame(spark, "bank_transactions", [tables.transaction(at, at=at) for at in moments])
+    export = export.mapInArrow(counting_reads, export.schema)
+    close = Close(date(2025, 6, 30), bank["branches"], bank["customers"], bank["accounts"], export)
+    for refreshes in (1, 2):
+        refresh_warehouse(TableStore(spark, store_dir), close)
+        assert rows_read.value == refreshes * 2 * len(moments)
+    assert tuples(stored("dim_date"), "full_date") == [(date(2025, 6, day),) for day in days]
+    assert stored("fact_transaction").count() == len(moments)

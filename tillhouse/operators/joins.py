@@ -32,13 +32,16 @@ def with_parent_flag(rows: DataFrame, column: str, parent_ids: DataFrame, flag:
     )
 
 
-def possible_matches(history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_count: int) -> DataFrame:
+def possible_matches(
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], batch_count: int, history_count: int | None = None
+) -> DataFrame:
     """A part of `history` that holds all its rows with a key of `batch`, to join the batch against.
 
     A batch counted as small enough sends the hashes of its keys to the history, which is then scanned but never
-    shuffled. A larger batch is joined with the whole history.
+    shuffled. A larger batch is joined with the whole history. So is one as large as it, such as a full export:
+    reading that twice and broadcasting it would cost more than it can save.
     """
-    if batch_count > MAX_BROADCAST_HASHES:
+    if batch_count > MAX_BROADCAST_HASHES or (history_count is not None and batch_count >= history_count):
         return history
     wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias("_wanted")))
     return history.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

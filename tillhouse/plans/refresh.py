@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.domain import UNKNOWN_ID
 from tillhouse.plans.runlog import RunLog
 from tillhouse.plans.views import renew_open_views
-from tillhouse.session import map_concurrently
-from tillhouse.sources.frames import union_all
+from tillhouse.session import map_concurrently, once
+from tillhouse.sources.frames import small_frame, union_all
 from tillhouse.sources.store import TableStore
 from tillhouse.warehouse import aggregates, dimensions, star
 from tillhouse.warehouse.dimensions import new_members
@@ -35,19 +36,28 @@ class Close:
     transactions: DataFrame
 
 
+class _Offered(NamedTuple):
+    """How many transactions are offered, and the `transaction_date` of the first and the last."""
+
+    row_count: int
+    first_and_last: DataFrame
+
+
 def refresh_warehouse(store: TableStore, close: Close) -> DataFrame:
     """Insert what the warehouse lacks and rebuild its aggregates. Returns each step with its table's size after it.
 
     Every step commits on its own and adds nothing twice, so after a stop the refresh is simply run again.
     """
     customers = dimensions.customer_members(close.customers, close.day)
-    offered_count = close.transactions.count()
+    offered = once(lambda: _measure(close.transactions))
     changes = {
-        "dim_date": lambda: dimensions.new_dates(store, dimensions.calendar(close.transactions)),
+        "dim_date": lambda: dimensions.new_dates(store, dimensions.calendar(offered().first_and_last)),
         "dim_branch": lambda: new_members(store, "branch", dimensions.branch_members(close.branches)),
         "dim_customer": lambda: new_members(store, "customer", customers),
         "dim_account": lambda: new_members(store, "account", dimensions.account_members(close.accounts)),
-        "fact_transaction": lambda: star.new_transactions(store, close.transactions, close.accounts, offered_count),
+        "fact_transaction": lambda: star.new_transactions(
+            store, close.transactions, close.accounts, offered().row_count
+        ),
         "agg_branch_monthly": lambda: aggregates.branch_monthly(star.stored_facts(store)),
         "agg_customer_annual": lambda: aggregates.customer_annual(star.stored_facts(store)),
     }
@@ -70,6 +80,13 @@ def refresh_warehouse(store: TableStore, close: Close) -> DataFrame:
     return union_all(reports)
 
 
+def _measure(transactions: DataFrame) -> _Offered:
+    bounds = (F.unix_micros(bound("transaction_date")) for bound in (F.min, F.max))
+    row_count, first, last = transactions.agg(F.count("*"), *bounds).first()
+    ends = small_frame(transactions.sparkSession, [(first,), (last,)], "micros long")
+    return _Offered(row_count, ends.select(F.timestamp_micros("micros").alias("transaction_date")))
+
+
 def _without_placeholder(store: TableStore, table: str) -> DataFrame:
     rows = store.read(table)
     return rows.where(F.col("customer_key") != UNKNOWN_ID) if table == "dim_customer" else rows

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics import branches, customers, executive, fraud
 from tillhouse.analytics.facts import Facts, spread_measures
@@ -34,7 +35,9 @@ def business_views(store: TableStore, as_of: date, *, share_totals: bool = False
     Most of them begin by summing the facts per account. With `share_totals`, for a caller that reads them all, the
     first to be defined does so for the others too, into a checkpoint.
     """
-    facts = star.stored_facts(store)
+    # No fact is stored without these ids. Spark would add one filter or the other to each view that joins on them;
+    # with both in every view, a query that takes the same sums from several views scans the facts once.
+    facts = star.stored_facts(store).where(F.col("customer_id").isNotNull() & F.col("branch_id").isNotNull())
     dim_customer, dim_branch = current_members(store, "customer"), current_members(store, "branch")
 
     @once

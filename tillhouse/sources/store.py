@@ -128,7 +128,9 @@ class TableStore:
         """The rows whose keys the table doesn't hold yet. Knowing that they are few spares the table a shuffle."""
         if not self.has(table):
             return rows
-        stored = self.read(table) if row_count is None else possible_matches(self.read(table), rows, keys, row_count)
+        stored = self.read(table)
+        if row_count is not None:
+            stored = possible_matches(stored, rows, keys, row_count, self.rows_written(table))
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
     def upserting(
