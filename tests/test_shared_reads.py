@@ -13,6 +13,7 @@ from tillhouse.analytics.facts import booked_facts, counted
 from tillhouse.plans import jobs, views
 from tillhouse.plans.refresh import Close, refresh_warehouse
 from tillhouse.plans.runlog import RunLog
+from tillhouse.quality import cleansing, gate, validation
 from tillhouse.session import map_concurrently
 from tillhouse.sources.folders import BankTables
 from tillhouse.sources.store import TableStore
@@ -123,3 +124,38 @@ def test_a_refresh_goes_over_a_full_export_twice(spark, odd_dir, store_dir, stor
         assert rows_read.value == refreshes * 2 * len(moments)
     assert tuples(stored("dim_date"), "full_date") == [(date(2025, 6, day),) for day in days]
     assert stored("fact_transaction").count() == len(moments)
+
+
+def test_a_gate_scans_once_per_key_and_reads_no_column_twice(spark, tmp_path):
+    # The broken lines are made up for the test.
+    feed = [
+        tables.feed_line(1, "a"),
+        tables.feed_line(2, "a", "0"),
+        tables.feed_line(3, None, "N/A", account_id=404),
+        tables.feed_line(4, None, "-1", account_id=None),
+        tables.feed_line(5, "b", None, account_id=404),
+    ]
+    accounts = [tables.account(1), tables.account(1), tables.account(None)]
+    bank = BankTables(spark, tables.write_bank(tmp_path, transaction_feed=feed, accounts=accounts))
+    lines = cleansing.typed(bank["transaction_feed"])
+
+    def found(rows, parents):
+        checks = validation.run_checks(rows, gate.transaction_rules(parents))
+        return tuples(checks, "column_name", "rule_name", "issue_count", "row_count")
+
+    assert found(lines, bank["accounts"]) == [
+        ("", "schema", 0, 5),
+        ("account_id", "fk", 3, None),
+        ("account_id", "not_null", 1, None),
+        ("amount", "not_null", 2, None),
+        ("amount", "range", 2, None),
+        ("transaction_id", "not_null", 2, None),
+        ("transaction_id", "unique", 2, None),
+    ]
+    assert ("account_id", "fk", 5, None) in found(lines, bank["accounts"].limit(0))
+    assert [check[2:] for check in found(lines.limit(0), bank["accounts"])] == [(0, 0), *[(0, None)] * 6]
+
+    plan = plan_of(validation.run_checks(lines, gate.transaction_rules(bank["accounts"])))
+    assert plan.count("transaction_feed.parquet") == 2
+    assert "ReadSchema: struct<transaction_id:string,amount:string>" in plan
+    assert plan.count("ReadSchema: struct<account_id:bigint>") == 2

@@ -1,6 +1,6 @@
 """Declarative checks for any table, and the 0 to 100 quality score that follows from them."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -61,37 +61,54 @@ class Rules:
 def run_checks(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row per check, passed or not: `column_name`, `rule_name`, `severity`, `issue_count` and `detail`.
 
-    The schema check also carries the table's `row_count`. All checks of single rows share one scan. Keys are
-    counted per value before they are shuffled, so a much-repeated id costs no more than any other.
+    The schema check also carries the table's `row_count`. Each key rule takes one scan, and all other checks ride on
+    those. Keys are counted per value before they are shuffled, so a much-repeated id costs no more than any other.
     """
-    present = set(rows.columns)
-    missing = [name for name in rules.required if name not in present]
-    schema_check = _check(",".join(missing), "schema", F.lit(len(missing)), "columns are missing", F.count("*"))
-    single_row = [schema_check]
+    missing = [name for name in rules.required if name not in rows.columns]
+    unique = [name for name in rows.columns if name in rules.unique]
+    copies = F.col("_copies")
+    tallies = {"_copies": F.count("*")}
+    pending = [_check(",".join(missing), "schema", F.lit(len(missing)), "columns are missing", or_zero(F.sum(copies)))]
+    parts = []
     for name in rows.columns:
-        raw = F.col(name)
-        value = rules.formats[name](raw) if name in rules.formats else raw
-        if name in rules.not_null:
-            single_row.append(_check(name, "not_null", F.count_if(raw.isNull()), "values are missing"))
-        if name in rules.formats:
-            malformed = F.count_if(raw.isNotNull() & value.isNull())
-            single_row.append(_check(name, "format", malformed, "values cannot be read"))
-        if name in rules.ranges:
-            low, high = rules.ranges[name]
-            outside = F.count_if(~value.between(low, high))
-            single_row.append(_check(name, "range", outside, f"values lie outside {low} to {high}"))
-
-    parts = [_stack(rows, single_row)]
-    for name in (name for name in rows.columns if name in rules.unique or name in rules.parents):
-        copies = rows.groupBy(name).agg(F.count("*").alias("_copies"))
-        if name in rules.unique:
-            parts.append(_stack(copies, [_check(name, "unique", F.sum(F.col("_copies") - 1), "values repeat")]))
+        of_orphans = []
+        for rule, fault, detail in _value_faults(name, rules):
+            # A key's faults follow from its counts per value, and a missing foreign key is always among the orphans.
+            from_copies = _check(name, rule, F.sum(amount_if(fault, copies)), detail)
+            if name in unique[:1]:
+                pending.append(from_copies)
+            elif name in rules.parents and rule == "not_null":
+                of_orphans.append(from_copies)
+            else:
+                tallies[f"_{rule}_{name}"] = F.count_if(fault)
+                pending.append(_check(name, rule, F.sum(f"_{rule}_{name}"), detail))
         if name in rules.parents:
-            orphans = copies.join(rules.parents[name].toDF(name), name, "left_anti")
-            parts.append(_stack(orphans, [_check(name, "fk", F.sum("_copies"), "values have no parent row")]))
+            per_value = rows.groupBy(name).agg(F.count("*").alias("_copies"))
+            orphans = per_value.join(rules.parents[name].toDF(name), name, "left_anti")
+            parts.append(_stack(orphans, [*of_orphans, _check(name, "fk", F.sum(copies), "values have no parent row")]))
+
+    for name in unique:
+        per_value = rows.groupBy(name).agg(*named(tallies))
+        parts.append(_stack(per_value, [*pending, _check(name, "unique", F.sum(copies - 1), "values repeat")]))
+        pending = []
+    if pending:
+        parts.append(_stack(rows.agg(*named(tallies)), pending))
     return union_all(parts)
 
 
+def _value_faults(name: str, rules: Rules) -> Iterator[tuple[str, Column, str]]:
+    """The rules that a column's value can break by itself: each one's name, when it is broken, and its detail."""
+    raw = F.col(name)
+    value = rules.formats[name](raw) if name in rules.formats else raw
+    if name in rules.not_null:
+        yield "not_null", raw.isNull(), "values are missing"
+    if name in rules.formats:
+        yield "format", raw.isNotNull() & value.isNull(), "values cannot be read"
+    if name in rules.ranges:
+        low, high = rules.ranges[name]
+        yield "range", ~value.between(low, high), f"values lie outside {low} to {high}"
+
+
 def _check(column: str, rule: str, issue_count: Column, detail: str, row_count: Column | None = None) -> Column:
     return F.struct(
         F.lit(column).alias("column_name"),
